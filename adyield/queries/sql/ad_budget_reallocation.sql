@@ -12,7 +12,9 @@ WITH ads AS (
            coalesce(low - (high - low) * under / (above - under), low, 0) AS best
     FROM bends
 )
-SELECT ad_id, spend, revenue,
-       spend * least(greatest((SELECT best FROM solution) * pull, 0.8), 1.3) AS new_budget,
-       greatest(revenue, 0) * sqrt(new_budget / spend) AS expected_revenue
-FROM ads
+SELECT *, greatest(revenue, 0) * sqrt(new_budget / spend) AS expected_revenue
+FROM (
+    SELECT ad_id, spend, revenue,
+           spend * least(greatest((SELECT best FROM solution) * pull, 0.8), 1.3) AS new_budget
+    FROM ads
+)
