@@ -1,15 +1,36 @@
-"""Naming columns and combining conditions."""
+"""Naming columns, combining conditions and reusing expressions."""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import lru_cache, reduce, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse the expressions that ``build`` returns for the same hashable arguments.
+
+    Every operator in an expression is a call into the JVM. For the scoring rules that adds up to
+    about a second, which each stage, delivery and streaming batch would otherwise pay again.
+    """
+
+    @lru_cache(maxsize=128)
+    def remembered(context: SparkContext, *args, **kwargs) -> Built:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def for_this_context(*args, **kwargs) -> Built:
+        return remembered(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return for_this_context
 
 
 def as_column(column: ColumnLike) -> Column:

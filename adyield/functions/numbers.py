@@ -63,9 +63,9 @@ def divide_half_even(numerator: Column, denominator: Column) -> Column:
     The even part of the quotient is split off in integers, so only a remainder smaller than two
     goes through a double.
     """
-    twice = F.nullif(denominator * 2, F.lit(0))
+    twice = F.when(denominator != 0, denominator * 2)
     even_part = F.call_function("div", numerator, twice) * 2
-    return even_part + F.rint(F.try_divide(numerator % twice, denominator)).cast("long")
+    return even_part + F.rint(numerator % twice / denominator).cast("long")
 
 
 def total(count: ColumnLike) -> Column:

@@ -21,7 +21,9 @@ def title_case(text: ColumnLike) -> Column:
     text = as_column(text)
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
     titled = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-    return F.when(text.rlike(_ONE_TITLED_WORD), text).otherwise(titled)
+    result = F.when(text.rlike(_ONE_TITLED_WORD), text).otherwise(titled)
+    # Spelling out that only null gives null lets Spark test for null without recasing the text.
+    return F.when(text.isNotNull(), F.coalesce(result, F.lit("")))
 
 
 def ascii_lower(text: ColumnLike) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import ColumnLike, all_of, first_match, holds
+from adyield.functions.columns import ColumnLike, all_of, built_once, first_match, holds
 from adyield.functions.numbers import total
 from adyield.functions.text import title_case
 from adyield.operators.joins import join_skewed
@@ -39,7 +39,8 @@ def keep_first(
     Spark keeps one row per key in every task before it shuffles, so a key with very many copies
     costs no more than any other.
     """
-    earliest = Window.partitionBy(*keys).orderBy(*(order or _file_order(rows)))
+    # Leading with a hash lets both sorts compare integers; text is compared only on a collision.
+    earliest = Window.partitionBy(F.hash(*keys), *keys).orderBy(*(order or _file_order(rows)))
     return rows.withColumn("_copy", F.row_number().over(earliest)).where("_copy = 1").drop("_copy")
 
 
@@ -53,20 +54,24 @@ def validity_checks(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     }
 
 
+@built_once
 def is_valid(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a record passes every check; a missing value fails its check."""
     return holds(all_of(validity_checks(rules).values()))
 
 
+@built_once
+def _normalized_columns() -> dict[str, Column]:
+    return {
+        "gender": F.upper("gender"),
+        "location": title_case("location"),
+        "ad_platform": title_case("ad_platform"),
+    }
+
+
 def normalize_text(rows: DataFrame) -> DataFrame:
     """Upper-case gender and title-case location and platform. Nothing is trimmed."""
-    return rows.withColumns(
-        {
-            "gender": F.upper("gender"),
-            "location": title_case("location"),
-            "ad_platform": title_case("ad_platform"),
-        }
-    )
+    return rows.withColumns(_normalized_columns())
 
 
 def clean(priced: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = ()) -> DataFrame:

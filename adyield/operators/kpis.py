@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import first_match
+from adyield.functions.columns import built_once, first_match
 from adyield.functions.numbers import or_one, round_cents
 from adyield.operators.cleaning import clean
 from adyield.rules import DEFAULT_RULES, Band, Rules
@@ -23,15 +23,11 @@ def roi_percentage() -> Column:
     return round_cents(gain / or_one("amount_spent") * 100)
 
 
-def add_kpis(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add eight KPIs, each rounded to two decimals.
-
-    A zero divisor counts as 1, so a conversion that cost nothing has a return of 5,000% rather
-    than none. The quality score is built from the rounded rates.
-    """
+@built_once
+def _ratios() -> dict[str, Column]:
     clicks, conversions = F.col("clicks"), F.col("conversion")
     spend, revenue = F.col("amount_spent"), F.col("conversion_value")
-    kpis = {
+    return {
         "ctr": round_cents(clicks / or_one("impressions") * 100),
         "conversion_rate": round_cents(conversions / or_one(clicks) * 100),
         "cost_per_click": round_cents(spend / or_one(clicks)),
@@ -40,14 +36,27 @@ def add_kpis(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "roi_percentage": roi_percentage(),
         "profit": profit(),
     }
-    quality = (
+
+
+@built_once
+def _quality_score(rules: Rules) -> Column:
+    return round_cents(
         F.col("ctr") * rules.ctr_weight
         + F.col("conversion_rate") * rules.conversion_weight
         + F.col("engagement_score") * 100 * rules.engagement_weight
     )
-    return rows.withColumns(kpis).withColumn("quality_score", round_cents(quality))
 
 
+def add_kpis(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add eight KPIs, each rounded to two decimals.
+
+    A zero divisor counts as 1, so a conversion that cost nothing has a return of 5,000% rather
+    than none. The quality score is built from the rounded rates.
+    """
+    return rows.withColumns(_ratios()).withColumn("quality_score", _quality_score(rules))
+
+
+@built_once
 def band_label(band: Band) -> Column:
     """The label of the interval that the value lies in; null outside all of them."""
     value = F.col(band.source)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import first_match, present
+from adyield.functions.columns import built_once, first_match, present
 from adyield.functions.numbers import finite, round_cents
 from adyield.operators.joins import join_skewed
 from adyield.rules import DEFAULT_RULES, Rules
@@ -19,18 +19,21 @@ def click_rate(platform: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return first_match(rates, otherwise=float(rules.default_click_rate))
 
 
+@built_once
+def _priced_columns(rules: Rules) -> dict[str, Column]:
+    return {
+        "engagement_score": finite("engagement_score"),
+        "amount_spent": round_cents(F.col("clicks") * click_rate(F.col("ad_platform"), rules)),
+        "conversion_value": F.col("conversion") * float(rules.conversion_worth),
+    }
+
+
 def price(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``amount_spent`` and ``conversion_value``, and null engagement that is not a number.
 
     This comes before cleaning, whose title case would turn ``LinkedIn`` into an unknown platform.
     """
-    return raw.withColumns(
-        {
-            "engagement_score": finite("engagement_score"),
-            "amount_spent": round_cents(F.col("clicks") * click_rate(F.col("ad_platform"), rules)),
-            "conversion_value": F.col("conversion") * float(rules.conversion_worth),
-        }
-    )
+    return raw.withColumns(_priced_columns(rules))
 
 
 def price_by_rate_card(

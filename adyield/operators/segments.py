@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import first_match, present
+from adyield.functions.columns import built_once, first_match, named, present
 from adyield.functions.numbers import cents, divide_half_even, rounded_mean, total, total_money
 from adyield.functions.times import weekday_rank
 from adyield.rules import DEFAULT_RULES, Rules
@@ -90,9 +90,14 @@ def _measure_of(column_name: str) -> str:
     return column_name.removeprefix("total_")
 
 
+@built_once
+def _measure(name: str) -> Column:
+    return MEASURES[_measure_of(name)]().alias(name)
+
+
 def measures(*names: str) -> list[Column]:
     """Aggregates by their column names: a key of ``MEASURES``, with or without ``total_``."""
-    return [MEASURES[_measure_of(name)]().alias(name) for name in names]
+    return [_measure(name) for name in names]
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
@@ -103,7 +108,7 @@ def aggregate(rows: DataFrame, keys: Sequence[str], names: Iterable[str]) -> Dat
 def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Each row once for every dimension in which it has a value, as ``dimension`` and ``segment``."""
     rows = rows.withColumn(OVERALL, F.lit("")) if OVERALL in dimensions else rows
-    kept = [rows[index] for index, name in enumerate(rows.columns) if name not in dimensions]
+    kept = [named(name) for name in rows.columns if name not in dimensions]
     return rows.unpivot(kept, list(dimensions), "dimension", "segment").where(present("segment"))
 
 
@@ -122,6 +127,16 @@ def recommendation(avg_roi: Column, rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
+@built_once
+def _advice_columns(rules: Rules, *within: str) -> dict[str, Column]:
+    roi = cents("avg_roi")
+    tenths = divide_half_even(roi * 1000, F.sum(roi).over(Window.partitionBy(*within)))
+    return {
+        "budget_recommendation": recommendation(F.col("avg_roi"), rules),
+        "suggested_budget_allocation_pct": tenths / 10,
+    }
+
+
 def with_budget_advice(
     platforms: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -130,14 +145,7 @@ def with_budget_advice(
     The share is the platform's part of the summed mean returns, in percent to one decimal. It
     can be negative or above 100, and is null if the returns cancel out.
     """
-    roi = cents("avg_roi")
-    tenths = divide_half_even(roi * 1000, F.sum(roi).over(Window.partitionBy(*within)))
-    return platforms.withColumns(
-        {
-            "budget_recommendation": recommendation(F.col("avg_roi"), rules),
-            "suggested_budget_allocation_pct": tenths / 10,
-        }
-    )
+    return platforms.withColumns(_advice_columns(rules, *within))
 
 
 def with_weekday_position(days: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import present
+from adyield.functions.columns import built_once, present
 from adyield.functions.numbers import exact_mean, total, total_money
 from adyield.functions.text import dollars, percent
 from adyield.functions.times import weekday_rank
@@ -115,9 +115,8 @@ def best_segments(figures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
-def executive_summary(figures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Eleven formatted headline figures, also when there are no rows to summarise."""
-
+@built_once
+def _executive_lines(rules: Rules) -> Column:
     def mean(name: str) -> Column:
         return F.max(F.when(F.col("dimension") == OVERALL, F.col(name)))
 
@@ -140,8 +139,14 @@ def executive_summary(figures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         "Best Performing Platform": best["segment"],
         "Recommended Action": F.when(best.isNotNull(), recommendation(best["avg_roi"], rules)),
     }
-    rows = (
-        F.struct(F.lit(position).alias("position"), F.lit(metric).alias("metric"), text.alias("value"))
-        for position, (metric, text) in enumerate(lines.items(), start=1)
+    return F.array(
+        *(
+            F.struct(F.lit(place).alias("position"), F.lit(name).alias("metric"), text.alias("value"))
+            for place, (name, text) in enumerate(lines.items(), start=1)
+        )
     )
-    return figures.agg(F.array(*rows).alias("lines")).select(F.inline("lines"))
+
+
+def executive_summary(figures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Eleven formatted headline figures, also when there are no rows to summarise."""
+    return figures.agg(_executive_lines(rules).alias("lines")).select(F.inline("lines"))

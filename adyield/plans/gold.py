@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from adyield.functions.times import weekday_rank
 from adyield.operators import segments, summaries
 from adyield.operators.joins import union_all
 from adyield.plans import silver

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 from math import inf
+from types import MappingProxyType
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 class Rules:
     """Every business constant, passed to the jobs that need one."""
 
-    click_rates: Mapping[str, float] = field(default_factory=lambda: dict(CLICK_RATES))
+    click_rates: Mapping[str, float] = field(default_factory=CLICK_RATES.copy, hash=False)
     default_click_rate: float = 1.50
     conversion_worth: float = 50.0
     min_age: int = 18
@@ -93,6 +94,7 @@ class Rules:
     advice: tuple[Advice, ...] = ADVICE
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "click_rates", MappingProxyType(dict(self.click_rates)))
         if len(self.advice) < 2:
             raise ValueError("advice needs at least two levels")
         if any(better.roi_above <= worse.roi_above for better, worse in pairwise(self.advice)):
