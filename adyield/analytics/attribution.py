@@ -20,7 +20,6 @@ from adyield.schemas import PAIR
 from adyield.sources.scratch import materialize
 
 _SLOT_MINUTES = 60
-_TOUCHES_PER_BLOCK = 100_000
 
 # Shares are added on entering a path and subtracted on leaving it; decimals cancel exactly.
 _SHARE = "decimal(38,18)"
@@ -69,7 +68,9 @@ def _number_touches(raw: DataFrame, lookback_hours: int) -> DataFrame:
     ).drop("event_time")
 
 
-def conversion_attribution(raw: DataFrame, lookback_hours: int = 168) -> DataFrame:
+def conversion_attribution(
+    raw: DataFrame, lookback_hours: int = 168, touches_per_block: int = 100_000
+) -> DataFrame:
     """Each platform's conversions by last touch, by first touch and in equal shares.
 
     The path of a conversion is the user's touches within the lookback, and so a range of touch
@@ -84,35 +85,32 @@ def conversion_attribution(raw: DataFrame, lookback_hours: int = 168) -> DataFra
     )
     length = (F.col("after") - F.col("first")).cast("decimal(17,0)")
     share = (F.col("conversions").cast("decimal(19,0)") / length).cast(_SHARE)
+    first, conversions = F.col("first"), F.col("conversions")
     switches = paths.select(
         "user_id",
         F.stack(
-            F.lit(2),
-            *(F.col("first"), share, F.col("conversions")),
-            *(F.col("after"), -share, F.lit(0).cast("long")),
-        ).alias("touch_no", "switch", "opened"),
-    )
-    places = (
-        numbered.where("is_touch")
-        .unionByName(switches, allowMissingColumns=True)
-        .groupBy("user_id", "touch_no")
-        .agg(
-            F.max("ad_platform").alias("ad_platform"),
-            *(F.sum(name).alias(name) for name in ("conversions", "opened", "switch")),
-        )
+            F.lit(3),
+            *(first, share, conversions),
+            *(first + 1, F.lit(None), -conversions),
+            *(F.col("after"), -share, F.lit(None)),
+        ).alias("touch_no", "share_step", "first_step"),
     )
     credited = running(
-        materialize(places.where(present("ad_platform"))),
+        numbered.where("is_touch").unionByName(materialize(switches), allowMissingColumns=True),
         keys=["user_id"],
-        block=floor_div("touch_no", _TOUCHES_PER_BLOCK),
-        order=["touch_no"],
-        folds={"share": (F.sum, F.col("switch"))},
+        block=floor_div("touch_no", touches_per_block),
+        order=["touch_no", F.asc_nulls_first("is_touch")],
+        folds={"share": (F.sum, F.col("share_step")), "opened": (F.sum, F.col("first_step"))},
     )
-    return credited.groupBy("ad_platform").agg(
-        F.count("*").alias("touches"),
-        total("conversions").alias("last_touch"),
-        total("opened").alias("first_touch"),
-        total("share").cast("double").alias("equal_share"),
+    return (
+        credited.where("is_touch")
+        .groupBy("ad_platform")
+        .agg(
+            F.count("*").alias("touches"),
+            total("conversions").alias("last_touch"),
+            total("opened").alias("first_touch"),
+            total("share").cast("double").alias("equal_share"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import first_match, holds, present
-from adyield.operators.cleaning import keep_first
+from adyield.operators.cleaning import file_position
 from adyield.operators.joins import join_skewed
 from adyield.operators.kpis import to_silver
 from adyield.operators.pricing import price
@@ -21,14 +21,11 @@ def snapshot_diff(older: DataFrame, newer: DataFrame) -> DataFrame:
     A pair is represented by its first record in each export. NaN counts as null.
     """
     compared = [name for name in RAW.names if name not in PAIR]
-
-    def records(export: DataFrame, side: str) -> DataFrame:
-        # With the pair as one struct, null ids match and the join reuses the shuffle before it.
-        rows = export.withColumns(
-            {"pair": F.struct(*PAIR), "engagement_score": F.nanvl("engagement_score", F.lit(None))}
-        )
-        return keep_first(rows, ["pair"]).select("pair", F.struct(*compared).alias(side))
-
+    both = older.withColumn("is_newer", F.lit(False)).unionByName(
+        newer.withColumn("is_newer", F.lit(True))
+    )
+    position, is_newer = file_position(both), F.col("is_newer")
+    record = F.struct(*compared)
     before, after = F.col("before"), F.col("after")
     differing = (
         F.when(present("before", "after") & ~before[name].eqNullSafe(after[name]), name)
@@ -36,11 +33,15 @@ def snapshot_diff(older: DataFrame, newer: DataFrame) -> DataFrame:
     )
     kind = first_match([(before.isNull(), "added"), (after.isNull(), "removed")], "changed")
     return (
-        records(older, "before")
-        .join(records(newer, "after"), "pair", "full")
+        both.withColumn("engagement_score", F.nanvl("engagement_score", F.lit(None)))
+        .groupBy(*PAIR)
+        .agg(
+            F.min_by(record, F.when(~is_newer, position)).alias("before"),
+            F.min_by(record, F.when(is_newer, position)).alias("after"),
+        )
         .where(~before.eqNullSafe(after))
         .select(
-            "pair.*",
+            *PAIR,
             kind.alias("change_kind"),
             F.array_compact(F.array(*differing)).alias("changed_columns"),
         )

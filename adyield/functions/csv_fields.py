@@ -23,16 +23,7 @@ _COUNT = r"\A *+[+-]?[0-9]++(?:\.0)? *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def split_line(line: Column) -> Column:
-    """The fields of a line, still quoted; null if a quoted field is not properly closed."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_SOUND_LINE), quoted_fields
-    )
-
-
-def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes, and with doubled quotes made single."""
+def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
@@ -41,6 +32,15 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_WORDS), text)
 
 
+def split_line(line: Column) -> Column:
+    """The values of a line's fields; null instead if a quoted field is not properly closed."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(_SOUND_LINE), F.transform(quoted, _unquote)
+    )
+    return F.transform(fields, null_if_missing)
+
+
 def parse_digits(text: Column) -> Column:
     """Signed digits that fit 64 bits, else null."""
     return F.when(text.rlike(_DIGITS), text.try_cast("long"))

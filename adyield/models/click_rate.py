@@ -33,8 +33,7 @@ def _with_context_rate(rows: DataFrame) -> DataFrame:
     )
     if model is None:
         return rows.withColumn("rate", F.lit(_LOWEST_RATE))
-    predicted = features.predict(model, rows, FEATURES)
-    return predicted.select(*rows.columns, clamp(F.col("prediction"), _LOWEST_RATE, 1).alias("rate"))
+    return rows.withColumn("rate", clamp(features.linear_score(model, FEATURES), _LOWEST_RATE, 1))
 
 
 def _adjust(rows: DataFrame, key: str) -> DataFrame:
@@ -61,11 +60,7 @@ def predict_click_rates(clean: DataFrame, cutoff: date) -> DataFrame:
             "ingest_order", *PAIR, *_INPUTS, "clicks", features.is_before(cutoff).alias("is_history")
         )
     )
-    rated = materialize(
-        _with_context_rate(rows).select(
-            "ingest_order", *PAIR, "impressions", "clicks", "is_history", "rate"
-        )
-    )
+    rated = _with_context_rate(rows)
     for key in _PRIOR_CLICKS:
         rated = _adjust(rated, key)
     return rated.where("NOT is_history").select(

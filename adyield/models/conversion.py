@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import present
 from adyield.models import features
+from adyield.sources.scratch import materialize
 
-FEATURES = ("platform", "category", "device", "weekday", "age", "clicks", "click_rate", "engagement")
+FEATURES = (
+    "platform",
+    "category",
+    "device",
+    "weekday",
+    "age",
+    "clicks",
+    "click_rate",
+    "engagement",
+)
+_INPUTS = (
+    "ad_platform",
+    "ad_category",
+    "device_type",
+    "day_of_week",
+    "age",
+    "impressions",
+    "clicks",
+    "engagement_score",
+)
 
 
 def train(clean: DataFrame, path: str) -> str | None:
@@ -24,7 +44,6 @@ def train(clean: DataFrame, path: str) -> str | None:
         FEATURES,
         LogisticRegression(regParam=0.002, maxIter=100, tol=1e-5),
         label=F.col("conversion") > 0,
-        is_class=True,
     )
     if model is None:
         return None
@@ -36,6 +55,14 @@ def score(clean: DataFrame, path: str | None) -> DataFrame:
     """Add the ``probability`` that the stored model gives each row; one half without a model."""
     if path is None:
         return clean.withColumn("probability", F.lit(0.5))
-    scored = features.predict(PipelineModel.load(path), clean, FEATURES)
-    converts = F.zeroifnull(F.get(vector_to_array("probability"), 1))
-    return scored.select(*clean.columns, converts.alias("probability"))
+    log_odds = features.linear_score(LogisticRegressionModel.load(path), FEATURES)
+    return clean.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+
+
+def train_and_score(clean: DataFrame, cutoff: date, path: str) -> DataFrame:
+    """Store a model of the rows before ``cutoff``, and score those from it on with that model."""
+    rows = materialize(clean.select("ingest_order", "event_time", "conversion", *_INPUTS))
+    stored = train(rows.where(features.is_before(cutoff)), path)
+    return score(rows.where(~features.is_before(cutoff)), stored).select(
+        "ingest_order", "probability", (F.col("conversion") > 0).alias("converted")
+    )

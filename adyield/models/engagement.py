@@ -31,12 +31,9 @@ def impute_engagement(clean: DataFrame, cutoff: date) -> DataFrame:
         LinearRegression(solver="normal", regParam=1e-4),
         label=score,
     )
-    if model is None:
-        predicted = rows.withColumn("prediction", F.lit(0.5))
-    else:
-        predicted = features.predict(model, rows, FEATURES)
+    predicted = F.lit(0.5) if model is None else clamp(features.linear_score(model, FEATURES), 0, 1)
     estimate = F.col("predicted_score")
-    return predicted.withColumn("predicted_score", clamp(F.col("prediction"), 0, 1)).select(
+    return rows.withColumn("predicted_score", predicted).select(
         "ingest_order",
         score,
         estimate,

@@ -7,17 +7,22 @@ hashed into a vector of fixed width: there is no vocabulary, and unseen values n
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adyield.functions.columns import built_once
 from adyield.functions.times import midnight
 from adyield.sources.scratch import materialize
 
+LinearModel = LinearRegressionModel | LogisticRegressionModel
+
 _WIDTH = 1024
 
 # Each feature as a SQL expression over cleaned rows.
@@ -41,43 +46,43 @@ def is_before(cutoff: date) -> Column:
     return F.col("event_time") < midnight(cutoff)
 
 
-def _values(features: Sequence[str]) -> dict[str, Column]:
-    return {f"_{name}": F.expr(FEATURES[name]) for name in features}
-
-
-def _tokens(values: dict[str, Column]) -> Column:
-    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
+@built_once
+def _slot(feature: str) -> Column:
+    """The place in the feature vector that a row's value of ``feature`` switches on."""
+    return F.pmod(F.hash(F.lit(feature), F.expr(FEATURES[feature])), F.lit(_WIDTH))
 
 
 def fit(
     rows: DataFrame,
     features: Sequence[str],
-    estimator: Estimator,
+    estimator: LinearRegression | LogisticRegression,
     label: Column,
     weight: Column | None = None,
-    is_class: bool = False,
-) -> PipelineModel | None:
+) -> LinearModel | None:
     """Fit ``estimator`` to weighted cells; None if there are no rows to learn from.
 
     A cell's label is the weighted mean of its rows' labels. Classes are kept in separate cells.
     """
-    values = _values(features)
+    slots = [_slot(name).alias(f"_{name}") for name in features]
     weight = F.lit(1.0) if weight is None else weight.cast("double")
     label = label.cast("double")
+    classes = [label] if isinstance(estimator, LogisticRegression) else []
+    switched_on = F.array(*(f"_{name}" for name in features)).cast("array<string>")
     cells = materialize(
-        rows.withColumns(values)
-        .groupBy(*values, *([label] if is_class else []))
+        rows.groupBy(*slots, *classes)
         .agg((F.sum(label * weight) / F.sum(weight)).alias("label"), F.sum(weight).alias("weight"))
-        .select(*values, "label", "weight")
+        .select(switched_on.alias("slots"), "label", "weight")
     )
     if cells.isEmpty():
         return None
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_WIDTH)
-    tokens = _tokens({name: F.col(name) for name in values})
-    vectors = hasher.transform(cells.withColumn("tokens", tokens))
-    return PipelineModel([hasher, estimator.fit(vectors, {estimator.weightCol: "weight"})])
+    encoder = CountVectorizerModel.from_vocabulary(list(map(str, range(_WIDTH))), "slots", "features")
+    return estimator.fit(encoder.transform(cells), {estimator.weightCol: "weight"})
 
 
-def predict(model: PipelineModel, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``rows`` with the output columns of a model from :func:`fit`."""
-    return model.transform(rows.withColumn("tokens", _tokens(_values(features))))
+def linear_score(model: LinearModel, features: Sequence[str]) -> Column:
+    """The intercept plus the coefficients of a row's values.
+
+    As a plain expression this runs in generated code, without building a vector for every row.
+    """
+    coefficients = F.from_json(F.lit(json.dumps(list(model.coefficients))), "array<double>")
+    return sum((F.get(coefficients, _slot(name)) for name in features), F.lit(model.intercept))

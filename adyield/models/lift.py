@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import present
-from adyield.operators.joins import SkewedRows
+from adyield.operators.joins import SkewedRows, join_skewed
 from adyield.schemas import PAIR
 from adyield.sources.scratch import materialize
 
@@ -45,6 +45,11 @@ class _Pass:
         return f"change_{self.number}"
 
 
+def _numbered(table: DataFrame, key: str) -> DataFrame:
+    """Store ``table`` with an integer ``key``, which every pass joins on faster than on text."""
+    return materialize(table.withColumn(key, F.monotonically_increasing_id()))
+
+
 def _balancing_shift(lifts: float, propensities: float, ads: int, users: int) -> float:
     """At the solution, lifts and propensities exceed 1 by the same total; solve for the scale."""
     surplus = ads - users
@@ -57,14 +62,15 @@ def _measure(
 ) -> tuple[_Pass, np.ndarray]:
     """The finished pass, and the inner products of its and the earlier passes' balanced changes."""
     latest = _Pass(number)
-    vectors = [*(F.col(step.change) for step in (*earlier, latest)), F.lit(1.0)]
-    count, lifts, propensities, lowest, highest, products = ads.agg(
-        F.count("*"),
-        F.sum(F.exp(latest.result)),
-        F.sum("propensities"),
-        F.min(latest.change),
-        F.max(latest.change),
-        F.array(*(F.sum(a * b) for a, b in product(vectors, repeat=2))),
+    vectors = [*(step.change for step in (*earlier, latest)), "1D"]
+    sums = ", ".join(f"sum({min(pair)} * {max(pair)})" for pair in product(vectors, repeat=2))
+    count, lifts, propensities, lowest, highest, products = ads.selectExpr(
+        "count(*)",
+        f"sum(exp({latest.result}))",
+        "sum(propensities)",
+        f"min({latest.change})",
+        f"max({latest.change})",
+        f"array({sums})",
     ).first()
     shift = _balancing_shift(lifts, propensities, count, users)
     shifts = [*(step.shift for step in earlier), shift]
@@ -91,15 +97,18 @@ def adjusted_ad_lift(
     ``prior_clicks`` are added to both the actual and the expected clicks of every ad and user,
     which pulls those with little data towards 1 and makes the solution unique.
     """
-    rows = materialize(clean.where(present(*PAIR)).select(*PAIR, "impressions", "clicks"))
+    named = materialize(clean.where(present(*PAIR)).select(*PAIR, "impressions", "clicks"))
     totals = [F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")]
-    ads = materialize(rows.groupBy("ad_id").agg(F.count("*").alias("users"), *totals))
-    users = materialize(rows.groupBy("user_id").agg(*totals))
-    user_count, impressions, clicks = users.agg(F.count("*"), *totals).first()
+    ads = _numbered(named.groupBy("ad_id").agg(F.count("*").alias("users"), *totals), "ad")
+    users = _numbered(named.select("user_id").distinct(), "user")
+    impressions, clicks = ads.agg(*totals).first()
     if not clicks:
-        return ads.withColumn("lift", F.lit(1.0))
-    by_ad = SkewedRows(rows, ["ad_id"], spread_by=["user_id"])
-    by_user = SkewedRows(rows, ["user_id"], spread_by=["ad_id"])
+        return ads.select(*_AD_COLUMNS, F.lit(1.0).alias("lift"))
+    user_count = users.count()
+    rows = join_skewed(named, ads.select("ad_id", "ad"), ["ad_id"], ["user_id"])
+    rows = materialize(join_skewed(rows, users, ["user_id"], ["ad"]).drop(*PAIR))
+    by_ad = SkewedRows(rows, ["ad"], spread_by=["user"])
+    by_user = SkewedRows(rows, ["user"], spread_by=["ad"])
 
     def fitted_to(other: str) -> Column:
         expected = F.sum(F.col("impressions") * F.col(other)) * (clicks / impressions)
@@ -107,26 +116,26 @@ def adjusted_ad_lift(
 
     def refit(guessed: DataFrame, step: _Pass) -> DataFrame:
         propensities = (
-            by_ad.join(guessed.select("ad_id", F.exp("guess").alias("lift")))
-            .groupBy("user_id")
+            by_ad.join(guessed.select("ad", F.exp("guess").alias("lift")))
+            .groupBy("user")
             .agg(fitted_to("lift").alias("propensity"), F.count("*").alias("ads"))
         )
         results = (
             by_user.join(propensities, sized_like=users)
-            .groupBy("ad_id")
+            .groupBy("ad")
             .agg(
                 F.log(fitted_to("propensity")).alias(step.result),
                 F.sum(F.col("propensity") / F.col("ads")).alias("propensities"),
             )
         )
         change = F.col(step.result) - F.col("guess")
-        return guessed.join(results, "ad_id").withColumn(step.change, change)
+        return guessed.join(results, "ad").withColumn(step.change, change)
 
     passes: list[_Pass] = []
     guess = F.lit(0.0)
     for number in range(max_passes):
         remembered = [name for step in passes for name in (step.result, step.change)]
-        guessed = ads.select(*_AD_COLUMNS, *remembered, guess.alias("guess"))
+        guessed = ads.select("ad", *_AD_COLUMNS, *remembered, guess.alias("guess"))
         ads = materialize(refit(guessed, _Pass(number)))
         latest, inner = _measure(ads, passes, number, user_count)
         if latest.error < tolerance:

@@ -18,7 +18,8 @@ from adyield.sources.scratch import materialize
 _COUNTS = ("impressions", "clicks", "conversion")
 
 
-def _file_order(rows: DataFrame) -> list[str]:
+def file_order(rows: DataFrame) -> list[str]:
+    """The columns that hold file order, which ``rows`` must have."""
     order = order_columns(rows)
     if not order:
         raise ValueError("telling which record came first needs an ingest_order column")
@@ -27,7 +28,7 @@ def _file_order(rows: DataFrame) -> list[str]:
 
 def file_position(rows: DataFrame) -> Column:
     """One sortable value for a row's place in file order."""
-    order = _file_order(rows)
+    order = file_order(rows)
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
@@ -40,7 +41,7 @@ def keep_first(
     costs no more than any other.
     """
     # Leading with a hash lets both sorts compare integers; text is compared only on a collision.
-    earliest = Window.partitionBy(F.hash(*keys), *keys).orderBy(*(order or _file_order(rows)))
+    earliest = Window.partitionBy(F.hash(*keys), *keys).orderBy(*(order or file_order(rows)))
     return rows.withColumn("_copy", F.row_number().over(earliest)).where("_copy = 1").drop("_copy")
 
 
@@ -123,7 +124,7 @@ def rejected_rows(priced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .select(pair, "_first", "_counts")
     )
     rows = join_skewed(
-        priced.select("*", pair), materialize(repeated), ["_pair"], _file_order(priced), "left"
+        priced.select("*", pair), materialize(repeated), ["_pair"], file_order(priced), "left"
     )
     is_duplicate = position > F.col("_first")
     faults = ((~holds(check), name) for name, check in validity_checks(rules).items())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +59,8 @@ def add_kpis(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def band_label(band: Band) -> Column:
     """The label of the interval that the value lies in; null outside all of them."""
     value = F.col(band.source)
-    return first_match(
-        ((value > lower) & (value <= upper), label)
-        for (lower, upper), label in zip(pairwise(band.edges), band.labels, strict=True)
-    )
+    labels = (None, *band.labels)
+    return first_match((value <= edge, label) for edge, label in zip(band.edges, labels, strict=True))
 
 
 def add_bands(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -150,5 +150,8 @@ def preview(table: DataFrame, count: int = 5) -> DataFrame:
     if not order:
         head = table.limit(count).withColumn("ingest_order", F.monotonically_increasing_id())
         return preview(head, count).drop("ingest_order")
+    # The order alone says where the first rows end; other columns are then read only up to there.
+    leading = table.select(order[0]).orderBy(order[0]).take(count)
+    head = table.where(F.col(order[0]) <= leading[-1][0]) if leading else table
     position = F.row_number().over(Window.orderBy(*order))
-    return table.orderBy(*order).limit(count).select(position.alias("position"), "*")
+    return head.orderBy(*order).limit(count).select(position.alias("position"), "*")

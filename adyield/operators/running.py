@@ -44,7 +44,7 @@ def running(
     )
     # What a block inherits enters it as one more row, which sorts first.
     so_far = (
-        Window.partitionBy(*cell)
+        Window.partitionBy(F.hash(*cell), *cell)
         .orderBy("_is_row", *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

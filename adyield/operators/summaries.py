@@ -9,7 +9,7 @@ from adyield.functions.columns import built_once, present
 from adyield.functions.numbers import exact_mean, total, total_money
 from adyield.functions.text import dollars, percent
 from adyield.functions.times import weekday_rank
-from adyield.operators.cleaning import file_position, keep_first
+from adyield.operators.cleaning import file_order, file_position, keep_first
 from adyield.operators.segments import OVERALL, measures, recommendation
 from adyield.rules import DEFAULT_RULES, Rules
 from adyield.schemas import data_columns
@@ -46,6 +46,10 @@ def ingest_totals(bronze: DataFrame) -> DataFrame:
 
 def platform_spellings(rows: DataFrame) -> DataFrame:
     """Every spelling of a platform, null included, numbered in order of first appearance."""
+    *block, line = file_order(rows)
+    if block:
+        # Within a block the order is one integer, whose minimum needs no sort.
+        rows = rows.groupBy("ad_platform", *block).agg(F.min(line).alias(line))
     spellings = rows.groupBy("ad_platform").agg(
         F.min(file_position(rows)).alias("first_ingest_order")
     )

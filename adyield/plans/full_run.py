@@ -33,9 +33,12 @@ def run(
 
     Each stage reads what the one before stored, and a failure stops the later ones. To resume a
     run, call this again with its ``stamp``: only what storage does not hold yet is computed.
+    ``should_stop`` is asked after bronze and before each gold write.
     """
     stamp = lake.new_stamp() if stamp is None else stamp
     bronze.run(lake, source, rules, stamp, file_format)
+    if should_stop():
+        raise gold.RunStopped(f"run {stamp} stopped after bronze")
     silver.run(lake, rules, stamp, source=stamp, file_format=file_format)
     gold.run(lake, rules, stamp, source=stamp, should_stop=should_stop)
     if database:

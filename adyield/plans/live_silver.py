@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import holds
+from adyield.functions.columns import ColumnLike, holds, named
 from adyield.functions.numbers import total_cents
 from adyield.operators.cleaning import is_valid, keep_first, normalize_text
-from adyield.operators.joins import join_nulls_equal, union_all
+from adyield.operators.joins import union_all
 from adyield.operators.kpis import score
 from adyield.operators.pricing import price
 from adyield.rules import DEFAULT_RULES, Rules
@@ -31,6 +31,10 @@ MOVEMENT_COLUMNS = (
     "roi_percentage",
 )
 
+# Up to this many records, their key hashes (8 bytes each) are broadcast to pick out the stored
+# rows that they could displace, so a small batch does not shuffle the whole table's keys.
+_FEW_RECORDS = 1_000_000
+
 _DELIVERY_REPORT = (
     "delivery_month date, rows_received long, inserted long, replaced long, removed long, "
     "silver_rows long, silver_spend double"
@@ -47,6 +51,41 @@ def _precedence() -> Column:
     )
 
 
+def _movement(rows: DataFrame) -> Column:
+    return F.struct(*(name for name in MOVEMENT_COLUMNS if name in rows.columns))
+
+
+def _challenge(
+    stored: DataFrame, records: DataFrame, order: Sequence[ColumnLike], inherited: Sequence[str]
+) -> DataFrame:
+    """Each pair's first record, if it outranks the stored one, with the silver row it displaces.
+
+    A few columns of the stored rows are sorted in front of the new records of their pair. So one
+    shuffle both removes duplicates and compares, and no pair takes over two rows per task into it.
+    """
+    if records.count() <= _FEW_RECORDS:
+        hashes = F.broadcast(records.select(F.xxhash64(*PAIR).alias("wanted")))
+        stored = stored.join(hashes, F.xxhash64(*PAIR) == F.col("wanted"), "left_semi")
+    held = F.struct(
+        _precedence().alias("precedence"),
+        F.when(F.col("in_silver"), _movement(stored)).alias("displaced"),
+        *map(named, inherited),
+    )
+    in_turn = Window.partitionBy("pair_hash", *PAIR).orderBy("is_new", *order)
+    return (
+        records.unionByName(stored.select(*PAIR, held.alias("held")), allowMissingColumns=True)
+        .withColumns({"pair_hash": F.hash(*PAIR), "is_new": F.isnull("held")})
+        .withColumn("turn", F.row_number().over(in_turn))
+        .where("turn <= 2")
+        .withColumn("held", F.lag("held").over(in_turn))
+        .where(F.col("is_new") & ((F.col("turn") == 1) | (_precedence() > F.col("held.precedence"))))
+        .select(
+            *map(named, records.columns),
+            *(F.col("held")[name].alias(name) for name in (*inherited, "displaced")),
+        )
+    )
+
+
 class LiveSilver:
     """Stores the deciding record of every user and ad, whether or not it belongs in silver.
 
@@ -72,9 +111,11 @@ class LiveSilver:
     def merge_delivery(self, change_id: str, raw: DataFrame) -> None:
         """Merge raw records. One that comes earlier in file order displaces the stored record."""
         require_columns(raw.columns, ["ingest_order", *RAW.names], f"delivery {change_id}")
-        records = self._prepare(keep_first(raw), F.lit(True))
-        unset = {n: F.lit(None).cast(CORRECTIONS[n].dataType) for n in ("correction_id", "issued_at")}
-        self._merge(change_id, records.withColumns(unset))
+        unset = {
+            name: F.lit(None).cast(CORRECTIONS[name].dataType)
+            for name in ("correction_id", "issued_at", "change_type")
+        }
+        self._merge(change_id, raw.withColumns(unset), order=["ingest_order"])
 
     def apply_corrections(self, change_id: str, corrections: DataFrame) -> None:
         """Replace, add and remove pairs as their latest corrections say.
@@ -88,11 +129,9 @@ class LiveSilver:
         feed = corrections.select(*CORRECTIONS.names)
         is_known = holds(F.col("change_type").isin(*CHANGE_TYPES))
         self._set_aside.apply(change_id, feed.where(~is_known).dropDuplicates(["correction_id"]))
-        latest = keep_first(
-            feed.where(is_known), PAIR, [F.desc("issued_at"), F.desc("correction_id")]
-        )
-        records = self._prepare(latest, F.col("change_type") == "upsert")
-        self._merge(change_id, records.drop("change_type"))
+        latest_first = [F.desc("issued_at"), F.desc("correction_id")]
+        records = feed.where(is_known).withColumn("ingest_order", F.lit(None).cast("long"))
+        self._merge(change_id, records, order=latest_first)
 
     def movements(self, change_id: str) -> DataFrame:
         """The rows that a change put into silver (``sign`` 1) and took out of it (``sign`` -1)."""
@@ -116,34 +155,24 @@ class LiveSilver:
             (spend_in - total_cents("displaced.amount_spent")).alias("added_cents"),
         )
 
-    def _prepare(self, records: DataFrame, is_wanted: Column) -> DataFrame:
-        scored = score(normalize_text(price(records, self._rules)), self._rules)
-        return scored.withColumn("in_silver", is_wanted & is_valid(self._rules))
-
-    def _merge(self, change_id: str, records: DataFrame) -> None:
-        """Store the records, one per pair, that outrank what is stored for their pair."""
+    def _merge(self, change_id: str, records: DataFrame, order: Sequence[ColumnLike]) -> None:
+        """Store each pair's first record in ``order``, if it outranks what is stored for it."""
         if self._pairs.has(change_id):
             return
-        if not self._pairs.exists():
-            nothing = F.when(F.lit(False), self._movement(records))
-            self._pairs.apply(change_id, records.withColumn("displaced", nothing))
-            return
-        stored = self._pairs.rows_matching(records.select(*PAIR))
-        inherited = [name for name in stored.columns if name not in (*records.columns, "displaced")]
-        held = stored.select(
-            *PAIR,
-            *inherited,
-            _precedence().alias("to_beat"),
-            F.when(F.col("in_silver"), self._movement(stored)).alias("displaced"),
-        )
-        winners = join_nulls_equal(records, held, PAIR, "left").where(
-            F.col("to_beat").isNull() | (_precedence() > F.col("to_beat"))
-        )
-        self._pairs.apply(change_id, winners.select(*stored.columns))
-
-    @staticmethod
-    def _movement(rows: DataFrame) -> Column:
-        return F.struct(*(name for name in MOVEMENT_COLUMNS if name in rows.columns))
+        in_silver = ~holds(F.col("change_type") == "delete") & is_valid(self._rules)
+        priced = price(records, self._rules).withColumn("in_silver", in_silver).drop("change_type")
+        if self._pairs.exists():
+            stored = self._pairs.read()
+            derived = {*self._scored(priced).columns, "displaced"}
+            inherited = [name for name in stored.columns if name not in derived]
+            rows = self._scored(_challenge(stored, priced, order, inherited))
+        else:
+            rows = self._scored(keep_first(priced, PAIR, order))
+            rows = rows.withColumn("displaced", F.when(F.lit(False), _movement(rows)))
+        self._pairs.apply(change_id, rows)
+
+    def _scored(self, priced: DataFrame) -> DataFrame:
+        return score(normalize_text(priced), self._rules)
 
 
 def land_monthly_deliveries(raw: DataFrame, path: str) -> dict[date, DataFrame]:

@@ -51,6 +51,11 @@ def read(lake: Lake, stamp: str | None = None) -> DataFrame:
     return lake.read(LAYER, TABLE, stamp)
 
 
+def source_rows(lake: Lake, stamp: str) -> DataFrame:
+    """The bronze snapshot that a silver snapshot was made from."""
+    return bronze.read(lake, lake.snapshot(LAYER, TABLE, stamp).source)
+
+
 def quarantine(
     lake: Lake, priced: DataFrame, rules: Rules = DEFAULT_RULES, stamp: str | None = None
 ) -> DataFrame:
@@ -60,8 +65,7 @@ def quarantine(
 
 
 def reports(lake: Lake, stamp: str) -> dict[str, DataFrame]:
-    silver = read(lake, stamp)
-    priced = bronze.read(lake, lake.snapshot(LAYER, TABLE, stamp).source)
+    silver, priced = read(lake, stamp), source_rows(lake, stamp)
     return {
         "Rows removed and remaining": summaries.rows_removed(priced, silver),
         "Size and mean KPIs": summaries.silver_summary(silver, priced),

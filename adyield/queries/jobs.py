@@ -122,7 +122,7 @@ def gold_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run after four gold tables, start it again, and list what storage then holds."""
     raw, lake = raw_rows(spark, data_dir), new_lake(spark)
-    stamp, writes = lake.new_stamp(), count(1)
+    stamp, writes = lake.new_stamp(), count()
     with suppress(gold.RunStopped):
         full_run.run(lake, raw, stamp=stamp, database=None, should_stop=lambda: next(writes) > 4)
     reopened = Lake(spark, lake.root)

@@ -26,10 +26,8 @@ CUTOFF = date(2025, 3, 17)
 
 def conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a conversion model, and score the newest interactions with it."""
-    clean = clean_rows(spark, data_dir)
-    path = conversion.train(clean.where(is_before(CUTOFF)), f"{scratch_folder(spark, 'model')}/model")
-    scored = conversion.score(clean.where(~is_before(CUTOFF)), path)
-    return scored.selectExpr("ingest_order", "probability", "conversion > 0 AS converted")
+    folder = scratch_folder(spark, "conversion")
+    return conversion.train_and_score(clean_rows(spark, data_dir), CUTOFF, f"{folder}/model")
 
 
 def click_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM does not compile longer methods, so wide rows are better off without fused stages.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression costs more than planning small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adyield.functions.columns import named
+from adyield.functions.columns import backticked
 from adyield.operators.joins import join_nulls_equal
 from adyield.sources.files import Files, unique_suffix
 
@@ -72,12 +72,19 @@ class VersionedTable:
         """
         if self.has(change_id):
             return
-        earlier = self._version().folder_bytes if self.exists() else {}
+        if not self.exists():
+            self.replace(change_id, rows)
+            return
+        current = self._version()
         change = rows.withColumn(_REMOVED, F.lit(False))
-        if removed is not None and earlier:
+        schema = StructType.fromJson(current.schema)
+        if dict(change.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
+            raise ValueError(f"change {change_id} does not have the columns of {self._data}")
+        if removed is not None:
             removals = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
             change = change.unionByName(removals, allowMissingColumns=True)
-        first, *later = self._publish(change_id, change, earlier).folder_bytes.values()
+        change = change.select(*map(backticked, schema.names))
+        first, *later = self._publish(change_id, change, current.folder_bytes).folder_bytes.values()
         if self.keys and len(later) >= _CHANGES_BEFORE_COMPACTION and sum(later) >= first:
             self.compact()
 
@@ -141,4 +148,4 @@ class VersionedTable:
     @staticmethod
     def _visible(version: _Version, rows: DataFrame) -> DataFrame:
         names = [name for name in StructType.fromJson(version.schema).names if name != _REMOVED]
-        return rows.where(~F.col(_REMOVED)).select(*map(named, names))
+        return rows.where(~F.col(_REMOVED)).select(*map(backticked, names))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import present
@@ -23,8 +23,11 @@ _INTERACTION = (*PAIR, "event_time", "ingest_order", *_COUNTS)
 _CORRECTION = (*PAIR, "issued_at", "correction_id", *_COUNTS)
 
 
-def _of_pairs(rows: DataFrame, others: DataFrame, spread_by: str) -> DataFrame:
-    return join_skewed(rows, materialize(others.select(*PAIR).distinct()), PAIR, [spread_by])
+def _near(rows: DataFrame, moment: str, others: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The rows whose ``moment`` lies within the span that ``others`` cover for the same pair."""
+    spans = others.groupBy(*PAIR).agg(F.min(start).alias("start"), F.max(end).alias("end"))
+    spanned = join_skewed(rows, materialize(spans), PAIR, spread_by=rows.columns)
+    return spanned.where(F.col(moment).between(F.col("start"), F.col("end"))).drop("start", "end")
 
 
 def match_corrections(corrections: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -83,14 +86,16 @@ class CorrectionMatch(StreamJob):
         if self._matches.has(change_id):
             return
         is_correction = present("correction_id")
-        arrivals = both.where(~is_correction).select(*_INTERACTION)
-        self._interactions.apply(change_id, keep_first(arrivals, [*PAIR, "event_time"]))
+        self._interactions.apply(change_id, both.where(~is_correction).select(*_INTERACTION))
 
+        happened, issued, week = F.col("event_time"), F.col("issued_at"), hours(LOOKBACK_HOURS)
         affected = both.where(is_correction).select(*_CORRECTION)
         if self._matches.exists():
             stored = self._matches.read().select(*_CORRECTION)
             arrived = self._interactions.written_by(change_id)
-            affected = affected.unionByName(_of_pairs(stored, arrived, "correction_id"))
+            reopened = _near(stored, "issued_at", arrived, happened, happened + week)
+            affected = affected.unionByName(reopened)
         affected = materialize(affected.distinct())
-        candidates = _of_pairs(self._interactions.read(), affected, "ingest_order")
+        nearby = _near(self._interactions.read(), "event_time", affected, issued - week, issued)
+        candidates = materialize(keep_first(nearby, [*PAIR, "event_time"]))
         self._matches.apply(change_id, match_corrections(affected, candidates))
