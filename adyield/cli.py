@@ -1,4 +1,4 @@
-"""The command line: one command per stage or job. Each returns 1 if it had nothing to work on."""
+"""The command line: one command per stage or job. It exits with 1 if the work was not done."""
 
 from __future__ import annotations
 
@@ -125,15 +125,19 @@ def _run(spark: SparkSession, options: Namespace) -> int:
     stamp = options.stamp or lake.new_stamp()
     log.info("starting run %s", stamp)
     deadline = time.monotonic() + options.stop_after_minutes * 60
-    full_run.run(
-        lake,
-        _raw_input(spark, options),
-        _rules(options),
-        stamp,
-        options.database,
-        options.format,
-        should_stop=lambda: time.monotonic() > deadline,
-    )
+    try:
+        full_run.run(
+            lake,
+            _raw_input(spark, options),
+            _rules(options),
+            stamp,
+            options.database,
+            options.format,
+            should_stop=lambda: time.monotonic() > deadline,
+        )
+    except gold.RunStopped as stop:
+        log.warning("%s; resume it with --stamp %s", stop, stamp)
+        return 1
     for stage in (bronze, silver, gold):
         log_reports(stage.reports(lake, stamp))
     return 0

@@ -17,13 +17,14 @@ FEATURES = ("log_impressions", "click_rate", "engagement")
 _NO_SPREAD = 1e-12
 
 
-def _standardized(users: DataFrame) -> Column:
+def _standardized(users: DataFrame) -> list[Column]:
+    """The features that vary, scaled to mean 0 and variance 1."""
     moments = users.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    scaled = (
-        (F.col(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+    return [
+        (F.col(name) - mean) / spread
         for name, (mean, spread) in zip(FEATURES, moments, strict=True)
-    )
-    return array_to_vector(F.array(*scaled))
+        if spread is not None and spread > _NO_SPREAD
+    ]
 
 
 def audience_clusters(clean: DataFrame, count: int = 5, starts: int = 3) -> DataFrame:
@@ -41,9 +42,10 @@ def audience_clusters(clean: DataFrame, count: int = 5, starts: int = 3) -> Data
             F.avg("engagement_score").alias("engagement"),
         )
     )
-    if users.isEmpty():
+    scaled = _standardized(users)
+    if not scaled:
         return users.withColumn("cluster_no", F.lit(0))
-    points = users.withColumn("features", _standardized(users))
+    points = users.withColumn("features", array_to_vector(F.array(*scaled)))
     searches = [
         KMeans(k=count, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster_no")
         for seed in range(starts)

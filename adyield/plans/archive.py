@@ -25,6 +25,8 @@ def import_runs(lake: Lake, rows: DataFrame, runs: DataFrame) -> None:
     a run that the log does not know belong to no snapshot.
     """
     log = runs.select("run_ts", "committed_at").collect()
+    if not log:
+        return
     stamps = F.lit([run["run_ts"] for run in log]).cast("array<string>")
     outputs = {
         number: Output(TABLE, run["run_ts"], rows.columns) for number, run in enumerate(log, start=1)

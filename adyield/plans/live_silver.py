@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import ColumnLike, holds, named
+from adyield.functions.columns import ColumnLike, backticked, holds
 from adyield.functions.numbers import total_cents
 from adyield.operators.cleaning import is_valid, keep_first, normalize_text
 from adyield.operators.joins import union_all
@@ -69,7 +69,7 @@ def _challenge(
     held = F.struct(
         _precedence().alias("precedence"),
         F.when(F.col("in_silver"), _movement(stored)).alias("displaced"),
-        *map(named, inherited),
+        *map(backticked, inherited),
     )
     in_turn = Window.partitionBy("pair_hash", *PAIR).orderBy("is_new", *order)
     return (
@@ -80,7 +80,7 @@ def _challenge(
         .withColumn("held", F.lag("held").over(in_turn))
         .where(F.col("is_new") & ((F.col("turn") == 1) | (_precedence() > F.col("held.precedence"))))
         .select(
-            *map(named, records.columns),
+            *map(backticked, records.columns),
             *(F.col("held")[name].alias(name) for name in (*inherited, "displaced")),
         )
     )
@@ -102,7 +102,8 @@ class LiveSilver:
     def read(self) -> DataFrame:
         """Silver as it stands. ``correction_id`` names the correction that a row came from."""
         rows = self._pairs.read().where("in_silver")
-        return rows.drop("issued_at", "in_silver", "displaced")
+        columns = rows.drop("correction_id", "issued_at", "in_silver", "displaced").columns
+        return rows.select(*map(backticked, columns), "correction_id")
 
     def set_aside(self) -> DataFrame:
         """Corrections that were not applied because their change type is unknown."""

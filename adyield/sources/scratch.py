@@ -24,7 +24,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts until the application ends."""
-    return Files(spark).make_temporary_folder(_shared_folder(spark), f"adyield-{label}")
+    shared = _shared_folder(spark)
+    return Files(spark).make_temporary_folder(shared, f"adyield-{label}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

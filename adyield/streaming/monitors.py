@@ -36,7 +36,7 @@ class HourlySpend(StreamJob):
             .agg(*measures("row_count", "clicks", "conversions", "spend", "revenue"))
         )
         return [
-            Flow("hours", hours, self._hours.apply, "update"),
+            Flow("hours", hours, self._store_hours, "update"),
             Flow("late_rows", priced.where(~is_on_time), self._set_aside.apply),
         ]
 
@@ -46,6 +46,12 @@ class HourlySpend(StreamJob):
     def late_rows(self) -> DataFrame:
         return self._set_aside.read()
 
+    def _store_hours(self, change_id: str, hours: DataFrame) -> None:
+        if self._hours.has(change_id):
+            # Spark saves the running sums only if the batch is computed, even a repeated one.
+            hours.write.format("noop").mode("append").save()
+        self._hours.apply(change_id, hours)
+
 
 class WastedSpendAlerts(StreamJob):
     """Alerts on ads that spend more than a conversion is worth within 24 hours without one.

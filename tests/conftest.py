@@ -5,7 +5,9 @@ import pytest
 
 from adyield.operators.joins import BROADCAST_SETTING
 from adyield.session import build_session, session_setting
+from adyield.sources.files import unique_suffix
 from adyield.sources.lake import Lake
+from tests.awkward_data import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,16 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def database():
+    return f"test_{unique_suffix()}"
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from adyield.queries import crosscheck
 from adyield.schemas import CORRECTIONS, INTERACTIONS, RAW
@@ -59,6 +60,7 @@ def arrow_table(rows, schema):
 
 
 def frame(spark, rows, schema):
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
@@ -123,6 +125,11 @@ def duckdb_over(data_dir):
     return connection
 
 
+def expected_frame(name, data_dir):
+    """The result of the statement called ``name``, as a pandas frame."""
+    return duckdb_over(data_dir).sql(crosscheck.statement(name)).df()
+
+
 def assert_matches_sql(result, name, data_dir):
     """``result`` has the columns, types and rows of the statement called ``name``."""
     expected = pa.table(duckdb_over(data_dir).sql(crosscheck.statement(name)))

@@ -12,11 +12,6 @@ EXACT = sorted(set(QUERIES) & crosscheck.names())
 INEXACT = sorted(set(QUERIES) - crosscheck.names())
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), count=0)
