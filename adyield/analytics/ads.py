@@ -1,4 +1,4 @@
-"""Reports with one row per ad. Ads grow with the data, so none of them sorts all ads in one task."""
+"""Reports with one row per ad. Ads grow with the data, so they are never sorted in one task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adyield.functions.columns import holds
 from adyield.functions.numbers import cents, total_cents
-from adyield.operators.running import running_by_range
+from adyield.operators.running import running
 from adyield.operators.segments import aggregate, recommendation
 from adyield.rules import DEFAULT_RULES, Rules
 from adyield.sources.scratch import materialize
@@ -55,7 +55,7 @@ def top_ads(silver: DataFrame, count: int = 5) -> DataFrame:
 def spend_concentration(clean: DataFrame) -> DataFrame:
     """All ads from the highest spend down, with the share of spend and revenue reached so far."""
     ads = materialize(aggregate(clean, ["ad_id"], ["spend", "revenue"]))
-    ranked = running_by_range(
+    ranked = running(
         ads,
         keys=[],
         order=[F.desc("spend"), "ad_id"],

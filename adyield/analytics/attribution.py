@@ -1,7 +1,7 @@
 """Crediting conversions to the platforms that led up to them.
 
 A shared or robotic user id can hold a large part of all touches, so a user's touches are put in
-order one hour at a time and the hours are then linked up.
+order in blocks of even size, which are then linked up.
 """
 
 from __future__ import annotations
@@ -10,17 +10,15 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import first_match, holds, present
+from adyield.functions.columns import present
 from adyield.functions.numbers import floor_div, total
 from adyield.functions.text import title_case
-from adyield.functions.times import hours, time_slot
+from adyield.functions.times import hours
 from adyield.operators.cleaning import keep_first
-from adyield.operators.running import running
+from adyield.operators.running import BLOCK, in_blocks, running
 from adyield.schemas import PAIR
 from adyield.sources.scratch import materialize
 
-_SLOT_MINUTES = 60
-
 # Shares are added on entering a path and subtracted on leaving it; decimals cancel exactly.
 _SHARE = "decimal(38,18)"
 
@@ -62,7 +60,6 @@ def _number_touches(raw: DataFrame, lookback_hours: int) -> DataFrame:
     return running(
         events,
         keys=["user_id"],
-        block=time_slot("event_time", _SLOT_MINUTES),
         order=["event_time", "is_touch", "ingest_order"],
         folds={"touch_no": (F.sum, is_touch.cast("long"))},
     ).drop("event_time")
@@ -98,9 +95,9 @@ def conversion_attribution(
     credited = running(
         numbered.where("is_touch").unionByName(materialize(switches), allowMissingColumns=True),
         keys=["user_id"],
-        block=floor_div("touch_no", touches_per_block),
         order=["touch_no", F.asc_nulls_first("is_touch")],
         folds={"share": (F.sum, F.col("share_step")), "opened": (F.sum, F.col("first_step"))},
+        block=floor_div("touch_no", touches_per_block),
     )
     return (
         credited.where("is_touch")
@@ -120,29 +117,26 @@ def journey_steps(raw: DataFrame) -> DataFrame:
     The origin is the platform of the user's touch before, or null at the start of a journey, which
     is the user's first touch and any touch after a conversion.
     """
+    order = ("event_time", "ingest_order")
     converts = F.col("conversions") > 0
-    hour = Window.partitionBy("user_id", "slot").orderBy("event_time", "ingest_order")
     leads_on = F.when(~converts, F.col("ad_platform"))
-    linked = (
-        touches(raw)
-        .withColumn("slot", time_slot("event_time", _SLOT_MINUTES))
-        .withColumns(
-            {
-                "origin": F.lag(leads_on).over(hour),
-                "opens_hour": F.row_number().over(hour) == 1,
-                "closes_hour": F.lead("ingest_order").over(hour).isNull(),
-            }
-        )
+    block = Window.partitionBy("user_id", BLOCK).orderBy(*order)
+    linked = in_blocks(materialize(touches(raw)), ["user_id"], order).withColumns(
+        {
+            "origin": F.lag(leads_on).over(block),
+            "opens_block": F.row_number().over(block) == 1,
+            "closes_block": F.lead("ingest_order").over(block).isNull(),
+        }
     )
-    # Only the first and last touch of each hour meet those of the user's other hours. The touches
-    # between them already know their origin, and stay spread out by hour.
-    lane = F.when(~F.col("opens_hour") & ~F.col("closes_hour"), F.col("slot"))
-    across_hours = Window.partitionBy("user_id", lane).orderBy("event_time", "ingest_order")
-    origin = first_match([(F.col("opens_hour"), F.lag(leads_on).over(across_hours))], F.col("origin"))
+    # Only the first and last touch of each block meet those of the user's other blocks. The touches
+    # between them already know their origin, and stay spread out by block.
+    lane = F.when(~F.col("opens_block") & ~F.col("closes_block"), F.col(BLOCK))
+    inherited = F.lag(leads_on).over(Window.partitionBy("user_id", lane).orderBy(*order))
+    origin = F.when(F.col("opens_block"), inherited).otherwise(F.col("origin"))
     return (
         linked.withColumn("origin", origin)
         .groupBy("origin", "ad_platform")
-        .agg(F.count("*").alias("touches"), F.count_if(holds(converts)).alias("wins"))
+        .agg(F.count("*").alias("touches"), F.count_if(converts).alias("wins"))
     )
 
 
@@ -166,7 +160,8 @@ def removal_effect_attribution(raw: DataFrame) -> DataFrame:
     first-order Markov chain, which is solved exactly.
     """
     steps = materialize(journey_steps(raw))
-    platforms = sorted(row[0] for row in steps.select("ad_platform").distinct().take(MAX_PLATFORMS + 1))
+    touched = steps.groupBy("ad_platform").agg(F.sum("touches").alias("touches"))
+    platforms = sorted(row["ad_platform"] for row in touched.take(MAX_PLATFORMS + 1))
     if len(platforms) > MAX_PLATFORMS:
         raise ValueError(f"journeys span more than {MAX_PLATFORMS} platforms; clean their names")
     state = {platform: index for index, platform in enumerate(platforms)}
@@ -181,8 +176,6 @@ def removal_effect_attribution(raw: DataFrame) -> DataFrame:
         effects = _removal_effects(starts, moves, wins).tolist()
         effect = F.map_from_arrays(F.lit(platforms), F.lit(effects))[F.col("ad_platform")]
         total_effect = sum(effects)
-    return (
-        steps.groupBy("ad_platform")
-        .agg(F.sum("touches").alias("touches"))
-        .withColumns({"removal_effect": effect, "credit_share": effect / F.lit(total_effect)})
+    return touched.withColumns(
+        {"removal_effect": effect, "credit_share": effect / F.lit(total_effect)}
     )

@@ -18,7 +18,7 @@ from adyield.functions.numbers import (
     total_money,
 )
 from adyield.operators.kpis import profit, roi_percentage
-from adyield.operators.running import running_by_range
+from adyield.operators.running import running
 from adyield.operators.segments import aggregate, with_budget_advice
 from adyield.rules import DEFAULT_RULES, Rules
 from adyield.sources.scratch import materialize
@@ -74,12 +74,11 @@ def pricing_scenarios(
         )
     )
     rows, roi = F.col("rows"), cents(roi_percentage())
+    mean_roi = divide_half_even(F.sum(roi * rows), F.sum(F.when(roi.isNotNull(), rows)))
     platforms = repriced.groupBy(*scenario, "ad_platform").agg(
         (total(cents("amount_spent") * rows) / 100).alias("total_spend"),
         (total(cents(profit()) * rows) / 100).alias("total_profit"),
-        (divide_half_even(F.sum(roi * rows), F.sum(F.when(roi.isNotNull(), rows))) / 100).alias(
-            "avg_roi"
-        ),
+        (mean_roi / 100).alias("avg_roi"),
     )
     advice = F.col("budget_recommendation")
     is_today = (F.col("rate_pct") == 100) & (F.col("conversion_worth") == rules.conversion_worth)
@@ -105,7 +104,7 @@ def _water_level(ads: DataFrame, lowest: float, highest: float) -> float | None:
         ).alias("level", "slope_step", "offset_step")
     )
     steps = bends.groupBy("level").agg(*(F.sum(c).alias(c) for c in ("slope_step", "offset_step")))
-    pieces = running_by_range(
+    pieces = running(
         steps,
         keys=[],
         order=["level"],

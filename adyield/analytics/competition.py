@@ -12,7 +12,7 @@ from adyield.operators.components import connected_components
 from adyield.operators.joins import join_skewed
 from adyield.operators.similarity import overlapping_sets
 from adyield.schemas import PAIR
-from adyield.sources.scratch import materialize
+from adyield.sources.scratch import materialize, materialize_outcome
 
 MIN_USERS = 20
 MIN_OVERLAP = Fraction(1, 2)
@@ -31,13 +31,13 @@ def _audiences(raw: DataFrame, min_users: int, min_overlap: Fraction) -> tuple[D
         .agg(F.count("*").alias("users"), F.concat_ws("-", *halves).alias("audience"))
         .where(F.col("users") >= min_users)
     )
-    audiences = materialize(
-        ads.groupBy("audience", "users").agg(F.min("ad_id").alias("ad_id"), F.count("*").alias("ads"))
-    )
+    twins = ads.groupBy("audience", "users")
+    audiences = materialize(twins.agg(F.min("ad_id").alias("ad_id"), F.count("*").alias("ads")))
     members = join_skewed(viewers, audiences, ["ad_id"], ["user_id"]).select(
         F.col("audience").alias("set_id"), F.col("user_id").alias("member")
     )
-    return ads, audiences, materialize(overlapping_sets(members, min_overlap))
+    links = materialize_outcome(raw.sparkSession, lambda: overlapping_sets(members, min_overlap))
+    return ads, audiences, links
 
 
 def similar_ads(
@@ -88,7 +88,8 @@ def competing_groups(
             F.min("ad_id").alias("group_id"), F.sum("ads").alias("group_size")
         )
     )
-    placed = join_skewed(ads, linked.select("audience", "links", "component"), ["audience"], ["ad_id"])
+    membership = linked.select("audience", "links", "component")
+    placed = join_skewed(ads, membership, ["audience"], ["ad_id"])
     return join_skewed(placed, groups, ["component"], ["ad_id"]).select(
         "ad_id", "users", "links", "group_id", "group_size"
     )

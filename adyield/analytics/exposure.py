@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import present
-from adyield.functions.numbers import total, total_cents, wide
+from adyield.functions.numbers import total_cents, wide
+from adyield.operators.segments import measures
 from adyield.schemas import PAIR
 from adyield.sources.scratch import materialize
 
@@ -119,11 +120,12 @@ def platform_audience_overlap(clean: DataFrame) -> DataFrame:
     )
 
 
-def suspicious_clickers(priced: DataFrame, min_clicks: int = 100, times_normal: int = 3) -> DataFrame:
+def suspicious_clickers(
+    priced: DataFrame, min_clicks: int = 100, times_normal: int = 3
+) -> DataFrame:
     """Users with many clicks, a click rate several times the overall one and no conversion."""
     rows = priced.where(present("user_id") & (F.col("impressions") > 0) & (F.col("clicks") >= 0))
-    overall = rows.agg(F.struct(total("clicks").alias("clicks"), total("impressions").alias("shown")))
-    normal = overall.scalar()
+    normal = rows.agg(F.struct(*measures("clicks", "impressions"))).scalar()
     sums = ("row_count", "impressions", "clicks", "spend_cents", "converting")
     users = (
         rows.groupBy(*PAIR)
@@ -137,9 +139,8 @@ def suspicious_clickers(priced: DataFrame, min_clicks: int = 100, times_normal:
         .groupBy("user_id")
         .agg(F.count("ad_id").alias("ads"), *(F.sum(name).alias(name) for name in sums))
     )
-    is_far_above = wide("clicks") * wide(normal["shown"]) >= wide("impressions") * wide(
-        normal["clicks"] * times_normal
-    )
+    bar = wide("impressions") * wide(normal["clicks"] * times_normal)
+    is_far_above = wide("clicks") * wide(normal["impressions"]) >= bar
     return users.where(
         (F.col("clicks") >= min_clicks) & (F.col("converting") == 0) & is_far_above
     ).select(

@@ -51,9 +51,8 @@ def daily_quality_report(
     )
     rule = Window.partitionBy("rule_name")
     failed, rows = F.col("failed_rows"), F.col("row_count")
-    is_unusual = wide(failed) * wide(F.sum(rows).over(rule)) > wide(rows) * wide(
-        F.sum(failed).over(rule) * times_usual
-    )
+    all_failed, all_rows = F.sum(failed).over(rule), F.sum(rows).over(rule)
+    is_unusual = wide(failed) * wide(all_rows) > wide(rows) * wide(all_failed * times_usual)
     return days.select(
         "received_date",
         "rule_name",

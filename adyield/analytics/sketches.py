@@ -118,6 +118,7 @@ def bootstrap_roi_interval(
     ends = F.percentile_approx("mean", [0.025, 0.975], accuracy=100 * resamples)
     intervals = (
         counts.withColumn("key", F.xxhash64("ad_platform", "roi"))
+        .repartition("key")
         .mapInPandas(resample, "ad_platform string, no int, rows long, roi long")
         .groupBy("ad_platform", "no")
         .agg(F.try_divide(F.sum("roi"), F.sum("rows") * 100).alias("mean"))

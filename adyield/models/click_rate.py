@@ -56,9 +56,9 @@ def predict_click_rates(clean: DataFrame, cutoff: date) -> DataFrame:
     the ad and one for the user, each shrunk towards 1 where there is little history.
     """
     rows = materialize(
-        clean.where(present("event_time")).select(
-            "ingest_order", *PAIR, *_INPUTS, "clicks", features.is_before(cutoff).alias("is_history")
-        )
+        clean.where(present("event_time"))
+        .withColumn("is_history", features.is_before(cutoff))
+        .select("ingest_order", *PAIR, *_INPUTS, "clicks", "is_history")
     )
     rated = _with_context_rate(rows)
     for key in _PRIOR_CLICKS:

@@ -2,7 +2,7 @@
 
 Every feature is a category or a bucket. Rows that agree in all of them are merged into one weighted
 cell before fitting, so the solver's passes cost the same however many rows there are. Values are
-hashed into a vector of fixed width: there is no vocabulary, and unseen values need no special care.
+hashed into a vector of fixed width: none is collected, and unseen values need no special care.
 """
 
 from __future__ import annotations
@@ -75,7 +75,8 @@ def fit(
     )
     if cells.isEmpty():
         return None
-    encoder = CountVectorizerModel.from_vocabulary(list(map(str, range(_WIDTH))), "slots", "features")
+    every_slot = [str(slot) for slot in range(_WIDTH)]
+    encoder = CountVectorizerModel.from_vocabulary(every_slot, "slots", "features")
     return estimator.fit(encoder.transform(cells), {estimator.weightCol: "weight"})
 
 

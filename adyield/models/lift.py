@@ -1,8 +1,8 @@
 """Each ad's pull on clicks, after allowing for how click-prone its viewers are.
 
 Expected clicks are impressions times the overall click rate, the ad's lift and the user's
-propensity. Each pass fits propensities to the lifts and then lifts to those propensities. Two things
-cut the number of passes over the rows by more than half:
+propensity. Each pass fits propensities to the lifts and then lifts to those propensities. Two
+things cut the number of passes over the rows by more than half:
 
 * Doubling all lifts and halving all propensities barely changes the fit, so passes settle that
   balance very slowly. It is solved for directly instead.
@@ -54,7 +54,9 @@ def _balancing_shift(lifts: float, propensities: float, ads: int, users: int) ->
     """At the solution, lifts and propensities exceed 1 by the same total; solve for the scale."""
     surplus = ads - users
     root = sqrt(surplus**2 + 4 * lifts * propensities)
-    return log((surplus + root) / (2 * lifts) if surplus > 0 else 2 * propensities / (root - surplus))
+    if surplus > 0:
+        return log((surplus + root) / (2 * lifts))
+    return log(2 * propensities / (root - surplus))
 
 
 def _measure(
@@ -114,19 +116,18 @@ def adjusted_ad_lift(
         expected = F.sum(F.col("impressions") * F.col(other)) * (clicks / impressions)
         return (F.sum("clicks") + prior_clicks) / (expected + prior_clicks)
 
+    # Each row carries its part of its user's propensity, so the ads' sums add up to all users'.
+    user_figures = [fitted_to("lift").alias("propensity"), F.count("*").alias("ads")]
+    propensity_part = F.sum(F.col("propensity") / F.col("ads")).alias("propensities")
+    log_lift = F.log(fitted_to("propensity"))
+
     def refit(guessed: DataFrame, step: _Pass) -> DataFrame:
-        propensities = (
-            by_ad.join(guessed.select("ad", F.exp("guess").alias("lift")))
-            .groupBy("user")
-            .agg(fitted_to("lift").alias("propensity"), F.count("*").alias("ads"))
-        )
+        lifts = guessed.select("ad", F.exp("guess").alias("lift"))
+        propensities = by_ad.join(lifts).groupBy("user").agg(*user_figures)
         results = (
             by_user.join(propensities, sized_like=users)
             .groupBy("ad")
-            .agg(
-                F.log(fitted_to("propensity")).alias(step.result),
-                F.sum(F.col("propensity") / F.col("ads")).alias("propensities"),
-            )
+            .agg(log_lift.alias(step.result), propensity_part)
         )
         change = F.col(step.result) - F.col("guess")
         return guessed.join(results, "ad").withColumn(step.change, change)

@@ -2,8 +2,8 @@
 
 Spend carries over to later days with geometric decay and has diminishing returns (Jin et al. 2017).
 The baseline has a weekly pattern and a trend. Spark reduces the interactions to one row per day and
-platform, fits the model to many reweightings of those days in parallel, and averages the fits, whose
-spread shows how well the data pin the answer down.
+platform, fits the model to many reweightings of those days in parallel, and averages the fits.
+Their spread shows how well the data pin the answer down.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ _OTHER_PLATFORMS, _BASELINE, _UNEXPLAINED = 0, -1, -2
 
 _CHANNEL_FIGURES = ("daily_decay", "half_saturation", "marginal_return", "suggested_spend_share")
 _FIT_SCHEMA = ", ".join(
-    ["event_date date", "channel long"]
+    ["event_date date", "channel int"]
     + [f"{name} double" for name in ("spend", "revenue", *_CHANNEL_FIGURES)]
 )
 
@@ -52,7 +52,7 @@ def _responses(days: np.ndarray, relative_spend: np.ndarray) -> np.ndarray:
 def _backfit(
     effects: np.ndarray, target: np.ndarray, prior: float, stiffness: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Give each channel in turn the shape and non-negative return that best explain what is left."""
+    """Give each channel in turn the shape and return, 0 or more, that best explain the rest."""
     channels = effects.shape[1]
     shapes, returns, residual = np.zeros(channels, int), np.zeros(channels), target.copy()
     power = (effects**2).sum(axis=0) + stiffness
@@ -60,7 +60,8 @@ def _backfit(
         before = returns.copy()
         for channel in range(channels):
             residual += effects[:, channel, shapes[channel]] * returns[channel]
-            best = np.maximum((residual @ effects[:, channel] + stiffness * prior) / power[channel], 0)
+            evidence = residual @ effects[:, channel] + stiffness * prior
+            best = np.maximum(evidence / power[channel], 0)
             shapes[channel] = np.argmax(best**2 * power[channel])
             returns[channel] = best[shapes[channel]]
             residual -= effects[:, channel, shapes[channel]] * returns[channel]
@@ -88,7 +89,8 @@ def _fit(panel: pd.DataFrame, limits: tuple[float, float]) -> pd.DataFrame:
     revenue = panel.groupby("event_date")["revenue"].sum().to_numpy()
     days = np.array([day.toordinal() for day in spend.index])
     weeks = np.unique(days // 7, return_inverse=True)[1]
-    weight = np.sqrt(np.random.default_rng(panel["fit_no"].iat[0]).exponential(size=len(days)))[weeks]
+    rng = np.random.default_rng(panel["fit_no"].iat[0])
+    weight = np.sqrt(rng.exponential(size=weeks.max() + 1))[weeks]
 
     means = spend.mean().to_numpy()
     effects = _responses(days, spend.to_numpy() / np.where(means > 0, means, 1)) * means[:, None]
@@ -138,8 +140,8 @@ def media_mix(
         .groupBy("ad_platform", F.to_date("event_time").alias("event_date"))
         .agg(*measures("spend", "revenue"))
     )
-    by_spend = days.where(present("ad_platform")).groupBy("ad_platform").agg(F.sum("spend").alias("sum"))
-    largest = by_spend.orderBy(F.desc("sum"), "ad_platform").take(max_platforms)
+    platforms = days.where(present("ad_platform")).groupBy("ad_platform").sum("spend")
+    largest = platforms.orderBy(F.desc("sum(spend)"), "ad_platform").take(max_platforms)
     names = F.lit([row["ad_platform"] for row in largest]).cast("array<string>")
     factors = [advice.budget_factor for advice in rules.advice]
     limits = (min(factors), max(factors))
@@ -155,13 +157,15 @@ def media_mix(
     )
     likely = F.percentile_approx("revenue", [0.05, 0.95])
     return (
-        days.groupBy("event_date", F.zeroifnull(F.array_position(names, F.col("ad_platform"))).alias("channel"))
+        days.withColumn("channel", F.zeroifnull(F.array_position(names, F.col("ad_platform"))))
+        .groupBy("event_date", "channel")
         .agg(F.sum("spend").alias("spend"), F.sum("revenue").alias("revenue"))
         .withColumn("fit_no", F.explode(F.sequence(F.lit(1), F.lit(fits))))
         .repartition(min(fits, clean.sparkSession.sparkContext.defaultParallelism), "fit_no")
         .groupBy("fit_no")
         .applyInPandas(lambda panel: _fit(panel, limits), _FIT_SCHEMA)
-        .groupBy("event_date", component.alias("component"), F.get(names, (channel - 1).cast("int")).alias("ad_platform"))
+        .withColumns({"component": component, "ad_platform": F.get(names, channel - 1)})
+        .groupBy("event_date", "component", "ad_platform")
         .agg(
             F.max("spend").alias("spend"),
             F.avg("revenue").alias("revenue"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adyield.functions.columns import holds, present
 from adyield.functions.numbers import floor_div
 from adyield.operators.joins import join_skewed
-from adyield.operators.running import running_by_range
+from adyield.operators.running import running
 from adyield.schemas import PAIR
 from adyield.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def _shelves(met: DataFrame) -> DataFrame:
     )
     shelf = F.explode(F.array(F.lit(_ALL_ADS), "category")).alias("shelf")
     shelved = materialize(ads.select("ad_id", "clickers", shelf).where(present("shelf")))
-    ranked = running_by_range(
+    ranked = running(
         shelved, ["shelf"], [F.desc("clickers"), "ad_id"], {"rank": (F.sum, F.lit(1).cast("long"))}
     )
     totals = materialize(shelved.groupBy("shelf").agg(F.sum("clickers").alias("all_clickers")))
@@ -91,17 +91,18 @@ def _first_unseen(seen: DataFrame, count: int, page_size: int) -> DataFrame:
 def recommend_ads(history: DataFrame, count: int = 10, page_size: int = _PAGE_SIZE) -> DataFrame:
     """For each user who has clicked, the best ``count`` clicked ads that they have not met."""
     category = F.when(present("ad_category"), F.xxhash64(F.lower(F.trim("ad_category"))))
+    clicked = F.bool_or(holds(F.col("clicks") > 0))
     met = materialize(
         history.where(present(*PAIR))
         .groupBy(*PAIR)
-        .agg(F.bool_or(holds(F.col("clicks") > 0)).alias("clicked"), F.max(category).alias("category"))
+        .agg(clicked.alias("clicked"), F.max(category).alias("category"))
     )
     overall_share = F.max(F.when(F.col("shelf") == _ALL_ADS, F.col("share")))
     shelves = materialize(
         _shelves(met).withColumn("overall_share", overall_share.over(Window.partitionBy("ad_id")))
     )
-    seen = join_skewed(met, shelves, ["ad_id"], ["user_id"])
-    offers = join_skewed(_first_unseen(seen, count, page_size), shelves, ["shelf", "rank"], ["user_id"])
+    unseen = _first_unseen(join_skewed(met, shelves, ["ad_id"], ["user_id"]), count, page_size)
+    offers = join_skewed(unseen, shelves, ["shelf", "rank"], ["user_id"])
     own_interest = F.when(F.col("shelf") != _ALL_ADS, F.col("met") * F.col("share")).otherwise(0)
     score = (own_interest + _PRIOR_ADS * F.col("overall_share")) / (F.col("all_met") + _PRIOR_ADS)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "ad_id")

@@ -54,7 +54,8 @@ def _best_splits(cells: DataFrame, leaves: dict[int, Column], min_rows: int) ->
     all_rows, all_roi = F.sum("rows").over(column), F.sum("roi").over(column)
     high_rows = all_rows - low_rows
     gap = low_roi / low_rows - F.try_divide(all_roi - low_roi, high_rows)
-    gain = F.when(F.least(low_rows, high_rows) >= min_rows, gap**2 * low_rows * high_rows / all_rows)
+    is_allowed = F.least(low_rows, high_rows) >= min_rows
+    gain = F.when(is_allowed, gap**2 * low_rows * high_rows / all_rows)
     best = F.max(F.struct("gain", "dimension", "place")).over(Window.partitionBy("leaf"))
     chosen = (
         values.withColumns({"gain": gain, "place": F.row_number().over(lower)})
@@ -66,6 +67,16 @@ def _best_splits(cells: DataFrame, leaves: dict[int, Column], min_rows: int) ->
     return {leaf: _Split(*split) for leaf, *split in chosen.collect()}
 
 
+def _grow(splits: dict[int, _Split], max_rules: int) -> dict[int, Column]:
+    """Apply the known splits, greatest gain first. Leaf n divides into leaves 2n and 2n + 1."""
+    leaves = {1: F.lit(True)}
+    while len(leaves) < max_rules and (ready := sorted(leaves.keys() & splits.keys())):
+        parent = max(ready, key=lambda leaf: splits[leaf].gain)
+        rule, is_low = leaves.pop(parent), F.col(splits[parent].column).isin(splits[parent].values)
+        leaves |= {2 * parent: rule & is_low, 2 * parent + 1: rule & ~is_low}
+    return leaves
+
+
 def targeting_rules(silver: DataFrame, max_rules: int = 12, min_percent: int = 2) -> DataFrame:
     """Rules that divide all rows among them, each with ``min_percent`` or more, best first."""
     cells = materialize(
@@ -76,17 +87,14 @@ def targeting_rules(silver: DataFrame, max_rules: int = 12, min_percent: int = 2
     )
     all_rows = cells.agg(F.sum("rows")).first()[0] or 0
     min_rows = -(-all_rows * min_percent // 100)
-    leaves = {1: F.lit(True)}
-    splits = _best_splits(cells, leaves, min_rows)
-    while splits and len(leaves) < max_rules:
-        parent = max(sorted(splits), key=lambda leaf: splits[leaf].gain)
-        split, condition, last = splits.pop(parent), leaves[parent], max(leaves)
-        is_low = F.col(split.column).isin(split.values)
-        children = {last + 1: condition & is_low, last + 2: condition & ~is_low}
-        del leaves[parent]
-        leaves |= children
-        if len(leaves) < max_rules:
-            splits |= _best_splits(cells, children, min_rows)
+    # Each pass examines every leaf of the best tree known so far, until none is left to examine.
+    splits: dict[int, _Split] = {}
+    examined: set[int] = set()
+    leaves = _grow(splits, max_rules)
+    while pending := {leaf: rule for leaf, rule in leaves.items() if leaf not in examined}:
+        splits |= _best_splits(cells, pending, min_rows)
+        examined.update(pending)
+        leaves = _grow(splits, max_rules)
     rules = (
         _in_leaves(cells, leaves)
         .groupBy("leaf")

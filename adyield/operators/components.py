@@ -7,7 +7,7 @@ so even a long chain takes a number of passes that is only logarithmic in its le
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adyield.operators.joins import join_skewed
@@ -21,12 +21,11 @@ def _follow(rows: DataFrame, column: str, moves: DataFrame, spread_by: str) -> D
 
 
 def _moves(edges: DataFrame, pass_no: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(pass_no)).alias("draw"), F.col(node).alias("node"))
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(priority("a"), priority("b")).alias("to")
-    )
+    first = F.least(priority("a"), priority("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("to"))
     return ends.groupBy("node").agg(F.min("to")["node"].alias("component"))
 
 

@@ -59,8 +59,8 @@ def add_kpis(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def band_label(band: Band) -> Column:
     """The label of the interval that the value lies in; null outside all of them."""
     value = F.col(band.source)
-    labels = (None, *band.labels)
-    return first_match((value <= edge, label) for edge, label in zip(band.edges, labels, strict=True))
+    up_to = zip(band.edges, (None, *band.labels), strict=True)
+    return first_match((value <= edge, label) for edge, label in up_to)
 
 
 def add_bands(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

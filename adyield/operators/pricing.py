@@ -47,7 +47,8 @@ def price_by_rate_card(
     """
     keys = ["ad_platform", "_day"]
     dated = raw.withColumn("_day", F.to_date("event_time"))
-    cards = rate_cards.where(present("ad_platform", "valid_from") & (finite("cpc_rate") >= 0)).select(
+    is_usable = present("ad_platform", "valid_from") & (finite("cpc_rate") >= 0)
+    cards = rate_cards.where(is_usable).select(
         "ad_platform",
         F.col("valid_from").alias("_day"),
         F.struct("valid_from", "rate_id", "cpc_rate").alias("card"),

@@ -5,14 +5,13 @@ Columns that only record file order are left out. NaN and the infinities count a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
-from adyield.functions.columns import named
-from adyield.functions.numbers import finite
+from adyield.functions.columns import backticked
 from adyield.operators.quantiles import exact_quantiles
 from adyield.schemas import data_columns, order_columns
 from adyield.sources.scratch import materialize
@@ -25,6 +24,14 @@ SKETCH_BITS = 14
 # An estimated quantile is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 1000
 
+_COUNTS = {"value_count": "count({0})"}
+_MOMENTS = {
+    "mean_value": "avg({0})",
+    "stddev_value": "stddev_samp({0})",
+    "min_value": "min({0})",
+    "max_value": "max({0})",
+}
+
 
 def _fields(table: DataFrame) -> dict[int, StructField]:
     return {position: table.schema[name] for position, name in enumerate(data_columns(table), 1)}
@@ -34,86 +41,77 @@ def _is_numeric(field: StructField) -> bool:
     return isinstance(field.dataType, NumericType)
 
 
-def _value(field: StructField) -> Column:
-    column = named(field.name)
-    return finite(column) if isinstance(field.dataType, (FloatType, DoubleType)) else column
-
-
-def _if_numeric(field: StructField, statistic: Callable[[Column], Column]) -> Column:
-    if not _is_numeric(field):
-        return F.lit(None).cast("double")
-    return statistic(_value(field).cast("double"))
+def _value(field: StructField) -> str:
+    """SQL for the column's value, with missing ones as null."""
+    name = backticked(field.name)
+    is_float = isinstance(field.dataType, (FloatType, DoubleType))
+    return f"if(abs({name}) < double('inf'), {name}, NULL)" if is_float else name
 
 
 def _per_column(
-    table: DataFrame, statistics: Callable[[StructField], dict[str, Column]]
+    table: DataFrame, of_any: Mapping[str, str], of_numbers: Mapping[str, str]
 ) -> DataFrame:
-    """One row for each column, all from a single aggregation of the table."""
+    """One row for each column, all from a single aggregation of the table.
+
+    The statistics are SQL templates; those ``of_numbers`` are null for other columns.
+    """
     fields = _fields(table)
-    rows = (
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count(_value(field)).alias("value_count"),
-            *(statistic.alias(name) for name, statistic in statistics(field).items()),
-        )
-        for position, field in fields.items()
-    )
+
+    def statistics(field: StructField) -> str:
+        value = _value(field)
+        terms = [f"{sql.format(value)} AS {name}" for name, sql in (_COUNTS | of_any).items()]
+        for name, sql in of_numbers.items():
+            term = sql.format(f"double({value})") if _is_numeric(field) else "double(NULL)"
+            terms.append(f"{term} AS {name}")
+        return f"struct({', '.join(terms)})"
+
+    def for_this_column(texts: Iterable[str]) -> Column:
+        return F.get(F.lit(list(texts)), "index")
+
+    columns = ", ".join(map(statistics, fields.values()))
     return (
-        table.agg(F.count("*").alias("row_count"), F.array(*rows).alias("columns"))
-        .select(F.inline("columns"), "row_count", F.lit(len(fields)).alias("column_count"))
-        .withColumn("missing_count", F.col("row_count") - F.col("value_count"))
+        table.selectExpr("count(*) AS row_count", f"array({columns}) AS columns")
+        .select("row_count", F.posexplode("columns").alias("index", "statistics"))
+        .select(
+            (F.col("index") + 1).alias("position"),
+            for_this_column(field.name for field in fields.values()).alias("column_name"),
+            for_this_column(f.dataType.simpleString() for f in fields.values()).alias("data_type"),
+            "row_count",
+            F.lit(len(fields)).alias("column_count"),
+            (F.col("row_count") - F.col("statistics.value_count")).alias("missing_count"),
+            "statistics.*",
+        )
     )
 
 
 def column_counts(table: DataFrame) -> DataFrame:
-    """Each column's position, type and numbers of present and missing values."""
-    return _per_column(table, lambda field: {})
+    """Each column's position, type and numbers of missing and present values."""
+    return _per_column(table, {}, {})
 
 
 def profile(table: DataFrame) -> DataFrame:
     """:func:`column_counts` with the mean, sample deviation, extremes and exact quartiles."""
-    moments = {
-        "mean_value": F.avg,
-        "stddev_value": F.stddev_samp,
-        "min_value": F.min,
-        "max_value": F.max,
-    }
-    summary = materialize(
-        _per_column(table, lambda field: {n: _if_numeric(field, m) for n, m in moments.items()})
-    )
+    summary = materialize(_per_column(table, {}, _MOMENTS))
     numbers = [
-        column
+        f"{position}, double({_value(field)})"
         for position, field in _fields(table).items()
         if _is_numeric(field)
-        for column in (F.lit(position), _value(field).cast("double"))
     ]
+    counts = summary.drop(*_MOMENTS).columns
     if numbers:
-        values = table.select(
-            F.stack(F.lit(len(numbers) // 2), *numbers).alias("position", "value"),
-            F.lit(1).alias("weight"),
-        )
+        stacked = f"stack({len(numbers)}, {', '.join(numbers)}) AS (position, value)"
+        values = table.selectExpr(stacked, "1 AS weight")
         quartiles = exact_quantiles(values, summary, ["position"], QUARTILES)
         summary = summary.join(quartiles, "position", "left")
     else:
-        summary = summary.withColumns({name: F.lit(None).cast("double") for name in QUARTILES})
-    return summary.select(
-        "position",
-        "column_name",
-        "data_type",
-        "row_count",
-        "column_count",
-        "missing_count",
-        "value_count",
-        *STATISTICS,
-    )
+        summary = summary.withColumns(dict.fromkeys(QUARTILES, F.lit(None).cast("double")))
+    return summary.select(*counts, *STATISTICS)
 
 
 def describe(table: DataFrame) -> DataFrame:
     """The statistics of :func:`profile` for the numeric columns; no other column is read."""
     numeric = [field.name for field in _fields(table).values() if _is_numeric(field)]
-    described = profile(table.select(*map(named, numeric or table.columns)))
+    described = profile(table.select(*map(backticked, numeric or table.columns)))
     return described.where(F.col("column_name").isin(numeric)).select(
         "column_name", "missing_count", "value_count", *STATISTICS
     )
@@ -121,24 +119,12 @@ def describe(table: DataFrame) -> DataFrame:
 
 def approximate_profile(table: DataFrame) -> DataFrame:
     """Exact missing counts with sketched distinct counts and quartiles, in a single pass."""
-
-    def quartiles(number: Column) -> Column:
-        return F.percentile_approx(number, list(QUARTILES.values()), QUANTILE_ACCURACY)
-
-    def sketches(field: StructField) -> dict[str, Column]:
-        value = _value(field)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-        estimates = F.lit(None).cast("array<double>")
-        if _is_numeric(field):
-            estimates = quartiles(value.cast("double"))
-        return {"distinct_estimate": F.hll_sketch_estimate(sketch), "quartiles": estimates}
-
-    return _per_column(table, sketches).select(
-        "column_name",
-        "missing_count",
-        "distinct_estimate",
-        *(F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES)),
-    )
+    hashes = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {SKETCH_BITS})"
+    distinct = {"distinct_estimate": f"hll_sketch_estimate({hashes})"}
+    sketch = f"percentile_approx({{0}}, array{tuple(QUARTILES.values())}, {QUANTILE_ACCURACY})"
+    quartiles = {name: f"get({sketch}, {index})" for index, name in enumerate(QUARTILES)}
+    sketched = _per_column(table, distinct, quartiles)
+    return sketched.select("column_name", "missing_count", *distinct, *quartiles)
 
 
 def preview(table: DataFrame, count: int = 5) -> DataFrame:

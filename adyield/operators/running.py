@@ -15,26 +15,39 @@ from pyspark.sql import functions as F
 from adyield.functions.columns import ColumnLike, any_of
 from adyield.sources.scratch import materialize
 
-# An aggregate that can be applied to its own results, such as ``F.sum`` or ``F.max``, and its input.
+# An aggregate that can be applied to its own results, such as sum or max, and its input.
 Fold = tuple[Callable[[ColumnLike], Column], Column]
 
+BLOCK = "block_no"
+
+
+def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+    """Add ``BLOCK``, which numbers consecutive runs of even size however skewed the rows are.
+
+    The bounds of the runs come from a sample, which takes a pass of its own over ``rows``. The
+    result is stored, so that every later use and every retry sees the same blocks.
+    """
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
     order: Sequence[ColumnLike],
     folds: Mapping[str, Fold],
+    block: Column | None = None,
 ) -> DataFrame:
     """Add one column per fold, taken over a key's rows up to and including each row.
 
-    ``block`` must never fall along ``order``; an hour number does for an order by time. ``rows``
-    is read twice, so store it first if it is costly to compute.
+    Blocks come from :func:`in_blocks`, unless ``block`` gives numbers that never fall along
+    ``order``. Either way ``rows`` is read twice, so store it first if it is costly to compute.
     """
-    cell = [*keys, "_block"]
-    inputs = rows.withColumns({"_block": block, **{name: v for name, (_, v) in folds.items()}})
+    blocked = in_blocks(rows, keys, order) if block is None else rows.withColumn(BLOCK, block)
+    inputs = blocked.withColumns({name: value for name, (_, value) in folds.items()})
+    cell = [*keys, BLOCK]
     earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
         inputs.groupBy(*cell)
@@ -53,17 +66,5 @@ def running(
         .unionByName(carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
         .withColumns({name: fold(name).over(so_far) for name, (fold, _) in folds.items()})
         .where("_is_row")
-        .drop("_is_row", "_block")
+        .drop("_is_row", BLOCK)
     )
-
-
-def running_by_range(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], folds: Mapping[str, Fold]
-) -> DataFrame:
-    """:func:`running` for an order without natural blocks, which must have no ties.
-
-    Range partitioning supplies blocks of even size. Its bounds come from a sample, so the block
-    numbers are stored before they are used twice.
-    """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    return running(materialize(ranged), keys, F.col("_range"), order, folds).drop("_range")

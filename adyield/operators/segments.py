@@ -106,7 +106,7 @@ def aggregate(rows: DataFrame, keys: Sequence[str], names: Iterable[str]) -> Dat
 
 
 def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Each row once for every dimension in which it has a value, as ``dimension`` and ``segment``."""
+    """Each row once for every ``dimension`` in which it has a value, its ``segment``."""
     rows = rows.withColumn(OVERALL, F.lit("")) if OVERALL in dimensions else rows
     kept = [named(name) for name in rows.columns if name not in dimensions]
     return rows.unpivot(kept, list(dimensions), "dimension", "segment").where(present("segment"))

@@ -121,11 +121,11 @@ def best_segments(figures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 @built_once
 def _executive_lines(rules: Rules) -> Column:
-    def mean(name: str) -> Column:
+    def overall(name: str) -> Column:
         return F.max(F.when(F.col("dimension") == OVERALL, F.col(name)))
 
     def summed(name: str) -> Column:
-        return F.coalesce(mean(name), F.lit(0))
+        return F.coalesce(overall(name), F.lit(0))
 
     is_rated_platform = (F.col("dimension") == "ad_platform") & present("avg_roi")
     best = F.min(F.when(is_rated_platform, F.struct(-F.col("avg_roi"), "segment", "avg_roi")))
@@ -135,22 +135,21 @@ def _executive_lines(rules: Rules) -> Column:
         "Total Ad Spend": dollars(summed("spend")),
         "Total Revenue": dollars(summed("revenue")),
         "Total Profit": dollars(summed("profit")),
-        "Overall ROI %": percent(mean("avg_roi")),
-        "Average CTR %": percent(mean("avg_ctr")),
-        "Average Conversion Rate %": percent(mean("avg_conversion_rate")),
+        "Overall ROI %": percent(overall("avg_roi")),
+        "Average CTR %": percent(overall("avg_ctr")),
+        "Average Conversion Rate %": percent(overall("avg_conversion_rate")),
         "Total Conversions": summed("conversions").cast("string"),
-        "Cost Per Conversion": dollars(mean("avg_cpa"), grouped=False),
+        "Cost Per Conversion": dollars(overall("avg_cpa"), grouped=False),
         "Best Performing Platform": best["segment"],
         "Recommended Action": F.when(best.isNotNull(), recommendation(best["avg_roi"], rules)),
     }
-    return F.array(
-        *(
-            F.struct(F.lit(place).alias("position"), F.lit(name).alias("metric"), text.alias("value"))
-            for place, (name, text) in enumerate(lines.items(), start=1)
-        )
-    )
+    return F.map_from_arrays(F.lit(list(lines)), F.array(*lines.values()))
 
 
 def executive_summary(figures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Eleven formatted headline figures, also when there are no rows to summarise."""
-    return figures.agg(_executive_lines(rules).alias("lines")).select(F.inline("lines"))
+    return (
+        figures.agg(_executive_lines(rules).alias("lines"))
+        .select(F.posexplode("lines").alias("position", "metric", "value"))
+        .withColumn("position", F.col("position") + 1)
+    )

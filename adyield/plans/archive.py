@@ -22,17 +22,14 @@ def import_runs(lake: Lake, rows: DataFrame, runs: DataFrame) -> None:
     """Store each run of a run log as a snapshot, and commit those that have a ``committed_at``.
 
     ``rows`` holds the records of all runs, told apart by ``run_ts``, and is read once. Records of
-    a run that the log does not know belong to no snapshot.
+    a run that the log, with its one row per run, does not know belong to no snapshot.
     """
     log = runs.select("run_ts", "committed_at").collect()
     if not log:
         return
-    stamps = F.lit([run["run_ts"] for run in log]).cast("array<string>")
-    outputs = {
-        number: Output(TABLE, run["run_ts"], rows.columns) for number, run in enumerate(log, start=1)
-    }
-    run_no = F.array_position(stamps, F.col("run_ts"))
-    lake.write_many(LAYER, rows.where(run_no > 0), run_no, outputs)
+    outputs = {run["run_ts"]: Output(TABLE, run["run_ts"], rows.columns) for run in log}
+    known = rows.where(F.col("run_ts").isin(list(outputs)))
+    lake.write_many(LAYER, known.withColumn("stamp", F.col("run_ts")), "stamp", outputs)
     for run in log:
         if run["committed_at"] is not None:
             lake.commit(LAYER, run["run_ts"], run["committed_at"])

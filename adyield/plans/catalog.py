@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
-from adyield.functions.columns import backticked, first_match
+from adyield.functions.columns import backticked
 from adyield.operators.joins import union_all
 from adyield.plans import gold
 from adyield.sources.formats import FORMATS
@@ -71,13 +71,13 @@ def _literal(text: str) -> str:
 
 def _require_values_fit(lake: Lake, stamp: str, tables: dict[str, StoredTable]) -> None:
     def too_large(name: str) -> DataFrame:
-        limits = {
-            field.name: 10 ** (field.dataType.precision - field.dataType.scale)
+        checks = "".join(
+            f", if(abs({field.name}) >= 1e{field.dataType.precision - field.dataType.scale}, "
+            f"'{name}.{field.name}', NULL)"
             for field in _served_schema(tables[name])
             if isinstance(field.dataType, DecimalType)
-        }
-        column = first_match((F.abs(c) >= limit, f"{name}.{c}") for c, limit in limits.items())
-        return gold.read(lake, name, stamp).select(column.cast("string").alias("column"))
+        )
+        return gold.read(lake, name, stamp).selectExpr(f"coalesce(string(NULL){checks}) AS column")
 
     culprit = union_all(map(too_large, tables)).agg(F.min("column")).first()[0]
     if culprit:
@@ -132,19 +132,16 @@ def describe(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     listed = spark.sql(f"SHOW TABLES IN {backticked(database)} LIKE '{'|'.join(folders)}'")
 
     def columns_of(name: str) -> DataFrame:
-        table = f"{backticked(database)}.{name}"
+        table = spark.table(f"{backticked(database)}.{name}")
         columns = ", ".join(
             f"{position}, {_literal(column)}, {_literal(data_type)}"
-            for position, (column, data_type) in enumerate(spark.table(table).dtypes, start=1)
+            for position, (column, data_type) in enumerate(table.dtypes, start=1)
         )
-        return spark.sql(
-            f"""
-            SELECT '{name}' AS table_name, '{folders[name]}' AS gold_folder,
-                   stack({len(spark.table(table).columns)}, {columns})
-                       AS (position, column_name, data_type),
-                   row_count
-            FROM (SELECT count(*) AS row_count FROM {table})
-            """
+        return table.selectExpr("count(*) AS row_count").selectExpr(
+            f"'{name}' AS table_name",
+            f"'{folders[name]}' AS gold_folder",
+            f"stack({len(table.columns)}, {columns}) AS (position, column_name, data_type)",
+            "row_count",
         )
 
     return union_all(columns_of(row["tableName"]) for row in listed.collect())

@@ -126,22 +126,17 @@ def cells(lake: Lake, stamp: str) -> DataFrame:
 
     def cells_of(name: str) -> DataFrame:
         table = read(lake, name, stamp)
-        key, *fields = table.schema
-        values = []
-        for field in fields:
-            cell, nothing = F.col(field.name), F.lit(None)
-            is_text = isinstance(field.dataType, StringType)
-            values.append(
-                F.struct(
-                    F.lit(field.name).alias("measure"),
-                    (nothing if is_text else cell).cast("double").alias("number_value"),
-                    (cell if is_text else nothing).cast("string").alias("text_value"),
-                )
-            )
-        return table.select(
-            F.lit(name).alias("table_name"),
-            F.col(key.name).alias("segment"),
-            F.inline(F.array(*values)),
+        key, *measures = table.columns
+        stacked = ", ".join(
+            f"'{measure}', NULL, {measure}"
+            if isinstance(table.schema[measure].dataType, StringType)
+            else f"'{measure}', double({measure}), NULL"
+            for measure in measures
+        )
+        return table.selectExpr(
+            f"'{name}' AS table_name",
+            f"{key} AS segment",
+            f"stack({len(measures)}, {stacked}) AS (measure, number_value, text_value)",
         )
 
     return union_all(map(cells_of, TABLES))

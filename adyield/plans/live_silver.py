@@ -72,13 +72,14 @@ def _challenge(
         *map(backticked, inherited),
     )
     in_turn = Window.partitionBy("pair_hash", *PAIR).orderBy("is_new", *order)
+    wins = (F.col("turn") == 1) | (_precedence() > F.col("held.precedence"))
     return (
         records.unionByName(stored.select(*PAIR, held.alias("held")), allowMissingColumns=True)
         .withColumns({"pair_hash": F.hash(*PAIR), "is_new": F.isnull("held")})
         .withColumn("turn", F.row_number().over(in_turn))
         .where("turn <= 2")
         .withColumn("held", F.lag("held").over(in_turn))
-        .where(F.col("is_new") & ((F.col("turn") == 1) | (_precedence() > F.col("held.precedence"))))
+        .where(F.col("is_new") & wins)
         .select(
             *map(backticked, records.columns),
             *(F.col("held")[name].alias(name) for name in (*inherited, "displaced")),
@@ -183,8 +184,8 @@ def land_monthly_deliveries(raw: DataFrame, path: str) -> dict[date, DataFrame]:
     raw.withColumn("delivery", month).write.partitionBy("delivery").parquet(path)
     reader = spark.read.schema(raw.schema)
     return {
-        date.fromisoformat(name.removeprefix("delivery=")): reader.parquet(f"{path}/{name}")
-        for name in Files(spark).names(path)
+        date.fromisoformat(day): reader.parquet(f"{path}/{folder}")
+        for day, folder in Files(spark).partitions(path).items()
     }
 
 

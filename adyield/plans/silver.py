@@ -65,6 +65,7 @@ def quarantine(
 
 
 def reports(lake: Lake, stamp: str) -> dict[str, DataFrame]:
+    """What cleaning removed and how the remaining rows perform, by title."""
     silver, priced = read(lake, stamp), source_rows(lake, stamp)
     return {
         "Rows removed and remaining": summaries.rows_removed(priced, silver),

@@ -35,6 +35,12 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(archive.LAYER, bronze.TABLE, stamp).select("file_name", *RAW.names)
 
 
+def unreadable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines that a bronze run sets aside, each with what is wrong with it."""
+    lake = new_lake(spark)
+    return bronze.unreadable_lines(lake, bronze.run(lake, export_files(spark, data_dir)))
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each export column's values allow, and how many values are of each kind."""
     lines = read_table(spark, data_dir, "export_lines").where("line_no <> 1 AND line_text <> ''")

@@ -66,5 +66,5 @@ def audience_adjusted_ad_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue split into a baseline and each platform's part, with a suggested budget split."""
+    """Daily revenue split into a baseline and each platform's part, with a budget split."""
     return media_mix.media_mix(clean_rows(spark, data_dir))

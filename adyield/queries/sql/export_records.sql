@@ -1,17 +1,8 @@
--- uses: export_fields
-WITH parsed AS (
-    SELECT *,
-           list_transform(f, lambda t: CASE WHEN regexp_full_match(t, ' *[+-]?[0-9]+(\.0)? *')
-               THEN try_cast(split_part(trim(t), '.', 1) AS BIGINT) END) AS n,
-           CASE WHEN regexp_full_match(f[14], ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-               THEN try_cast(trim(f[14]) AS DOUBLE) END AS score
-    FROM export_fields
-)
+-- uses: export_numbers
 SELECT row_number() OVER (ORDER BY file_name, line_no) AS ingest_order, file_name,
        f[1] AS user_id, f[2] AS ad_id, n[3] AS age, f[4] AS gender, f[5] AS location,
        f[6] AS ad_category, f[7] AS ad_platform, f[8] AS ad_type, n[9] AS impressions,
        n[10] AS clicks, n[11] AS conversion, f[12] AS day_of_week, f[13] AS device_type,
        score AS engagement_score
-FROM parsed
-WHERE list_bool_and(list_transform([3, 9, 10, 11], lambda i: f[i] IS NULL OR n[i] IS NOT NULL))
-  AND (f[14] IS NULL OR isfinite(score))
+FROM export_numbers
+WHERE bad_number IS NULL

@@ -50,8 +50,8 @@ def daily_gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_card_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every interaction priced at the click rate in force on its day."""
-    priced = price_by_rate_card(raw_rows(spark, data_dir), read_table(spark, data_dir, "rate_cards"))
-    return priced.select(
+    cards = read_table(spark, data_dir, "rate_cards")
+    return price_by_rate_card(raw_rows(spark, data_dir), cards).select(
         "ingest_order", "ad_platform", "event_time", "clicks", "rate_id", "cpc_rate", "amount_spent"
     )
 

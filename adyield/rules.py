@@ -1,4 +1,4 @@
-"""Business rules: what a click costs, which records are plausible and how results are judged."""
+"""Business rules: what a click costs, which records are plausible and how results are rated."""
 
 from __future__ import annotations
 

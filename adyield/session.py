@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile longer methods, so wide rows are better off without fused stages.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One run generates several hundred classes, many of which later stages and batches reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than planning small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def unique_suffix() -> str:
     """A name part that no other write uses."""
@@ -16,9 +21,8 @@ class Files:
     """The session's Hadoop file systems, addressed by path or URI."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._uri = spark._jvm.java.net.URI
-        self._path = self._hadoop.fs.Path
+        self._uri = getattr(spark._jvm, "java.net.URI")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _open(self, path):
@@ -52,6 +56,17 @@ class Files:
         system.deleteOnExit(location)
         return path
 
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Create a folder with a new name that is removed when the ``with`` block ends."""
+        path = self.make_temporary_folder(parent, label)
+        try:
+            yield path
+        finally:
+            system, location = self._open(path)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``, hidden ones left out; empty if it does not exist."""
         system, location = self._open(folder)
@@ -60,6 +75,11 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def partitions(self, folder: str) -> dict[str, str]:
+        """The subfolders that ``partitionBy`` made, by their value; null counts as empty text."""
+        values = {name: unquote(name.partition("=")[2]) for name in self.names(folder)}
+        return {"" if value == _NO_VALUE else value: name for name, value in values.items()}
+
     def folder_bytes(self, folder: str) -> int:
         system, location = self._open(folder)
         return system.getContentSummary(location).getLength()

@@ -18,17 +18,15 @@ from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta, timezone
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from adyield.functions.columns import named
 from adyield.sources.files import Files, unique_suffix
 from adyield.sources.formats import FORMATS
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 _RECORD = "_table.json"
-_OUTPUT = "output_no"
 
 
 class SnapshotNotFound(LookupError):
@@ -59,6 +57,10 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def _run_folder(layer: str, table: str, stamp: str) -> str:
+    return f"{layer}/{table}/run_ts={quote(stamp, safe='')}"
+
+
 class Lake:
     """Writes, commits and reads snapshots. It keeps no state: storage alone says what is done."""
 
@@ -90,7 +92,7 @@ class Lake:
         """Store one table of a run. Readers do not see it before :meth:`commit`."""
         if self.stored(layer, table, stamp):
             raise FileExistsError(f"{layer}/{table} already has run {stamp}")
-        folder = f"{self._run_folder(layer, table, stamp)}/attempt-{unique_suffix()}"
+        folder = f"{_run_folder(layer, table, stamp)}/attempt-{unique_suffix()}"
         FORMATS[file_format].write(rows, f"{self.root}/{folder}")
         stored = StoredTable(folder, file_format, rows.schema.jsonValue(), rows.columns, source)
         self._record(layer, table, stamp, stored)
@@ -99,23 +101,25 @@ class Lake:
         self,
         layer: str,
         rows: DataFrame,
-        output_no: Column,
-        outputs: Mapping[int, Output],
+        by: str,
+        outputs: Mapping[str, Output],
         file_format: str = "parquet",
     ) -> None:
-        """Store several tables or runs in one pass; ``output_no`` says where each row belongs.
+        """Store several tables or runs in one pass; ``outputs`` maps values of ``by`` to them.
 
-        Outputs that an earlier attempt finished are kept as they are.
+        They share an attempt folder, which lies with the last output. Outputs that an earlier
+        attempt finished are kept as they are.
         """
-        folder = f"{layer}/_shared/attempt-{unique_suffix()}"
-        wanted = {name for output in outputs.values() for name in output.columns}
-        kept = [named(name) for name in rows.columns if name in wanted]
-        routed = rows.select(*kept, output_no.alias(_OUTPUT))
-        FORMATS[file_format].write(routed, f"{self.root}/{folder}", [_OUTPUT])
-        schema = routed.drop(_OUTPUT).schema.jsonValue()
-        for number, output in outputs.items():
+        *_, main = outputs.values()
+        is_one_run = all(output.stamp == main.stamp for output in outputs.values())
+        home = _run_folder(layer, main.table, main.stamp) if is_one_run else f"{layer}/{main.table}"
+        folder = f"{home}/attempt-{unique_suffix()}"
+        FORMATS[file_format].write(rows, f"{self.root}/{folder}", [by])
+        parts = self._files.partitions(f"{self.root}/{folder}")
+        schema = rows.drop(by).schema.jsonValue()
+        for value, output in outputs.items():
             if not self.stored(layer, output.table, output.stamp):
-                part = f"{folder}/{_OUTPUT}={number}"
+                part = f"{folder}/{parts.get(value, 'empty')}"
                 self._files.make_folder(f"{self.root}/{part}")
                 stored = StoredTable(part, file_format, schema, list(output.columns))
                 self._record(layer, output.table, output.stamp, stored)
@@ -140,7 +144,8 @@ class Lake:
 
     def stamps(self, layer: str) -> list[str]:
         """The committed runs from oldest to newest: by commit time, then by stamp."""
-        markers = (name.split("-", 1) for name in self._files.names(f"{self.root}/{layer}/_commits"))
+        names = self._files.names(f"{self.root}/{layer}/_commits")
+        markers = (name.split("-", 1) for name in names)
         return [stamp for _, stamp in sorted((at, unquote(name)) for at, name in markers)]
 
     def latest(self, layer: str) -> str | None:
@@ -180,15 +185,12 @@ class Lake:
         stored = self.snapshot(layer, table, stamp)
         schema = StructType.fromJson(stored.file_schema)
         rows = FORMATS[stored.file_format].read(self.spark, self.location(stored), schema)
-        return rows.drop(*(name for name in schema.names if name not in stored.columns))
+        foreign = [name for name in schema.names if name not in stored.columns]
+        return rows.drop(*foreign) if foreign else rows
 
     def _record(self, layer: str, table: str, stamp: str, stored: StoredTable) -> None:
         text = json.dumps(asdict(stored))
         self._files.publish_text(self._run_path(layer, table, stamp), _RECORD, text)
 
     def _run_path(self, layer: str, table: str, stamp: str) -> str:
-        return f"{self.root}/{self._run_folder(layer, table, stamp)}"
-
-    @staticmethod
-    def _run_folder(layer: str, table: str, stamp: str) -> str:
-        return f"{layer}/{table}/run_ts={quote(stamp, safe='')}"
+        return f"{self.root}/{_run_folder(layer, table, stamp)}"

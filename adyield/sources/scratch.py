@@ -1,20 +1,29 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
 Anything written here outlives the executors that made it, so losing one never restarts a long
-chain of work.
+chain of work. Only folders that this module has just created are ever removed.
 """
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adyield.sources.files import Files
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+def _parent_folder(spark: SparkSession) -> str:
+    folder = (
+        _scope_folder.get()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if folder:
         return folder
     if not spark.sparkContext.master.startswith("local"):
@@ -23,9 +32,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    shared = _shared_folder(spark)
-    return Files(spark).make_temporary_folder(shared, f"adyield-{label}")
+    """A new, empty folder that lasts until its :func:`scratch_scope` or the application ends."""
+    parent = _parent_folder(spark)
+    return Files(spark).make_temporary_folder(parent, f"adyield-{label}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside a ``with`` block; results that read it end with it."""
+    parent = _parent_folder(spark)
+    with Files(spark).temporary_folder(parent, "adyield-scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,7 +60,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but later steps can prune columns, and joins
     know the true size of the table.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free whatever it stored on the way."""
+    folder = scratch_folder(spark, "step")
+    with scratch_scope(spark):
+        return _store(compute(), folder)

@@ -20,11 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    """The option that bounds the batches of a file stream: by files if given, else by bytes."""
+def stream_options(files_per_batch: int | None) -> dict[str, object]:
+    """Options that bound the batches of a file stream: by files if given, else by bytes."""
+    # By default Spark skips a file that lands with a modification time over a week old.
+    any_age = {"maxFileAge": "36500d"}
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": BATCH_BYTES}
+        return {**any_age, "maxFilesPerTrigger": files_per_batch}
+    return {**any_age, "maxBytesPerTrigger": BATCH_BYTES}
 
 
 def stream_parquet(
@@ -34,7 +36,7 @@ def stream_parquet(
     if Files(spark).is_file(path):
         # A file stream takes only folders and patterns; this pattern matches just the file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).options(**batch_limit(files_per_batch)).parquet(path)
+    return spark.readStream.schema(schema).options(**stream_options(files_per_batch)).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

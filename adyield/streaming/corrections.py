@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import present
-from adyield.functions.times import hours, time_slot
+from adyield.functions.times import hours
 from adyield.operators.cleaning import keep_first
 from adyield.operators.joins import join_skewed
 from adyield.operators.running import running
@@ -38,15 +38,12 @@ def match_corrections(corrections: DataFrame, interactions: DataFrame) -> DataFr
     """
     # Complemented, the lowest ingest order is the greatest, and so wins among equal times.
     candidate = F.struct("event_time", F.bitwise_not("ingest_order"), "ingest_order", *_COUNTS)
-    timeline = corrections.withColumn("moment", F.col("issued_at")).unionByName(
-        interactions.select(*PAIR, F.col("event_time").alias("moment"), candidate.alias("candidate")),
-        allowMissingColumns=True,
-    )
+    candidates = interactions.select(*PAIR, "event_time", candidate.alias("candidate"))
+    asked = corrections.withColumn("event_time", F.col("issued_at"))
     carried = running(
-        timeline,
+        asked.unionByName(candidates, allowMissingColumns=True),
         keys=PAIR,
-        block=time_slot("moment", 60),
-        order=["moment", F.col("correction_id").isNotNull()],
+        order=["event_time", F.asc_nulls_first("correction_id")],
         folds={"match": (F.max, F.col("candidate"))},
     )
     is_recent = F.col("match.event_time") >= F.col("issued_at") - hours(LOOKBACK_HOURS)
@@ -58,8 +55,8 @@ def match_corrections(corrections: DataFrame, interactions: DataFrame) -> DataFr
 class CorrectionMatch(StreamJob):
     """Shows how late, and by how much, corrections move the figures.
 
-    Either side may arrive first and however late, which a join of two streams with watermarks cannot
-    allow. Both are stored, and a batch matches again only the corrections that it can affect.
+    Either side may arrive first and however late, which a watermarked join of two streams
+    cannot allow. Both are stored, and a batch matches again only the corrections it can affect.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adyield.functions.columns import first_match
 from adyield.functions.numbers import total, total_money
 from adyield.operators.pricing import price
 from adyield.rules import DEFAULT_RULES, Rules
 from adyield.schemas import RAW
-from adyield.sources.exports import number_lines, parse_lines
+from adyield.sources.exports import DAMAGE, number_lines, parse_lines
 from adyield.sources.versioned import VersionedTable
 from adyield.streaming.job import Flow, StreamJob
 
@@ -42,20 +41,16 @@ class BronzeIngest(StreamJob):
         )
 
     def bronze(self) -> DataFrame:
-        return self._lines.read().where("outcome = 'loaded'").drop("line_text", "outcome")
+        return self._lines.read().where("outcome = 'loaded'").drop(*DAMAGE, "outcome")
 
     def unreadable_lines(self) -> DataFrame:
-        return self._lines.read().where("outcome = 'unreadable'").select("file_name", "line_text")
+        return self._lines.read().where("outcome = 'unreadable'").select("file_name", *DAMAGE)
 
     def _store(self, change_id: str, lines: DataFrame) -> None:
-        text, is_readable = F.col("line_text"), F.col("is_readable")
-        outcome = first_match([(text.isNull(), "listed"), (is_readable, "loaded")], "unreadable")
-        records = (
-            price(parse_lines(number_lines(lines), self._schema), self.rules)
-            .withColumns({"line_text": F.when(~is_readable, text), "outcome": outcome})
-            .drop("is_readable")
-        )
-        self._lines.apply(change_id, records)
+        lines = number_lines(lines).withColumn("outcome", F.when(F.isnull("line_text"), "listed"))
+        parsed = F.when(F.isnull("fault"), "loaded").otherwise("unreadable")
+        records = price(parse_lines(lines, self._schema), self.rules)
+        self._lines.apply(change_id, records.withColumn("outcome", F.coalesce("outcome", parsed)))
 
         is_loaded = F.col("outcome") == "loaded"
         entries = (

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adyield.rules import DEFAULT_RULES, Rules
 from adyield.session import session_setting
 from adyield.sources.files import Files
+from adyield.sources.scratch import scratch_scope
 from adyield.sources.tables import no_rows
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -72,11 +73,15 @@ class StreamJob(ABC):
         return f"{self.path}/checkpoints/{flow.name}"
 
     def _start(self, flow: Flow, **trigger: object) -> StreamingQuery:
+        def store(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                flow.store(f"batch-{number}", batch)
+
         # No row is ever too late, so state is never dropped and must not have to fit in memory.
         with session_setting(self.spark, _STATE_STORE, self.spark.conf.get(_STATE_STORE, _ON_DISK)):
             return (
                 flow.stream.writeStream.outputMode(flow.output_mode)
-                .foreachBatch(lambda batch, number: flow.store(f"batch-{number}", batch))
+                .foreachBatch(store)
                 .option("checkpointLocation", self._checkpoint(flow))
                 .trigger(**trigger)
                 .start()

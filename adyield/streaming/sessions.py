@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import holds, present
@@ -17,6 +17,8 @@ from adyield.streaming.job import Flow, StreamJob
 
 GAP_MINUTES = 30
 
+_INPUTS = ("user_id", "event_time", "clicks", "conversion", "amount_spent", "conversion_value")
+_KEYS = ("user_id", "session_start")
 _COUNTS = ("row_count", "clicks", "conversions")
 _AMOUNTS = ("spend", "revenue")
 
@@ -37,9 +39,7 @@ def _pieces(priced: DataFrame) -> DataFrame:
 def _with_joined_start(pieces: DataFrame) -> DataFrame:
     """Add ``joined_start``: the start of the session that each piece is part of."""
     in_order = Window.partitionBy("user_id").orderBy("session_start", "is_new")
-    latest_end: Column = F.max("session_end").over(
-        in_order.rowsBetween(Window.unboundedPreceding, -1)
-    )
+    latest_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = holds(F.col("session_start") <= latest_end + minutes(GAP_MINUTES))
     opened = pieces.withColumn("joined_start", F.when(~continues, F.col("session_start")))
     return opened.withColumn("joined_start", F.max("joined_start").over(in_order))
@@ -54,12 +54,11 @@ class UserSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, path, rules)
-        self._sessions = VersionedTable(spark, f"{path}/sessions", keys=["user_id", "session_start"])
+        self._sessions = VersionedTable(spark, f"{path}/sessions", keys=_KEYS)
 
     def flows(self, interactions: DataFrame) -> list[Flow]:
         priced = price(interactions, self.rules).where(present("user_id", "event_time"))
-        needed = ("user_id", "event_time", "clicks", "conversion", "amount_spent", "conversion_value")
-        return [Flow("sessions", priced.select(*needed), self._store)]
+        return [Flow("sessions", priced.select(*_INPUTS), self._store)]
 
     def read(self) -> DataFrame:
         return self._sessions.read()

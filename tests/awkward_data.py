@@ -10,15 +10,16 @@ from math import inf, nan
 
 from pyspark.sql.types import StructType
 
+from adyield.rules import CLICK_RATES
 from adyield.schemas import CORRECTIONS, INTERACTIONS, RAW
 from tests.support import write_parquet
 
 CHOICES = {
     "age": [17, 18, 25, 26, 35, 36, 45, 46, 55, 56, 100, 101, 30, 40],
     "gender": ["F", "f", "M", " F", "", "Other"],
-    "location": ["USA", "usa", "port d'ambrelle", "zone 7b", "N/A", "", 'a "b", c', "x\r\ny", "île"],
+    "location": ["USA", "usa", "port d'ambrelle", "zone 7b", "N/A", "", '"b", île', "x\r\ny"],
     "ad_category": ["Food", "food", "Home, Garden", "", "None"],
-    "ad_platform": ["Facebook", "facebook", "Instagram", "Twitter", "LinkedIn", " twitter ", "", "NA"],
+    "ad_platform": [*CLICK_RATES, "facebook", " twitter ", "", "NA"],
     "ad_type": ["Image", "Video", "360° Video", "#1"],
     "impressions": [-1, 0, 1, 8, 32, 32, 40, 400, 400, 10**7],
     "clicks": [-3, 0, 0, 1, 1, 2, 3, 8, 33],
@@ -32,6 +33,8 @@ ODD_FIELDS = [
     *("26.0", "26.00", " +7 ", '"12"', "1e3", ".5", "0.", "1e999", "inf", "ten", " ", "0x1F", "1d"),
     *("9223372036854775808", "-0", "007", "٣"),
 ]
+BEFORE_THE_EPOCH = datetime(1969, 12, 31, 23, 59, 59, 500_000)
+HEADER = ",".join(RAW.names)
 RUNS = [
     ("20250101_000000", datetime(2025, 3, 5)),
     ("20250302_020003", None),
@@ -45,7 +48,8 @@ SCHEMAS = {
     "snapshot_runs": "run_ts string, committed_at timestamp_ntz",
     "rate_cards": "rate_id long, ad_platform string, valid_from date, cpc_rate double",
     "lineitem": "l_orderkey long, l_partkey long, l_suppkey long, l_linenumber int, "
-    "l_quantity double, l_extendedprice double, l_discount double, l_tax double, l_returnflag string",
+    "l_quantity double, l_extendedprice double, l_discount double, l_tax double, "
+    "l_returnflag string",
 }
 
 
@@ -73,7 +77,7 @@ def _interactions(rng, count):
         delay = timedelta(hours=rng.choice([-100, 0, 1, 24, 25, 900]))
         yield _raw(rng) | {
             "ingest_order": order,
-            "event_time": _pick(rng, [moment] * 200 + [datetime(1969, 12, 31, 23, 59, 59, 500_000)]),
+            "event_time": _pick(rng, [moment] * 200 + [BEFORE_THE_EPOCH]),
             "received_at": moment + delay,
             "landing_url": _pick(rng, ["", "a\nb", '\\"', " x ", "\r", "null", "u" * 9000]),
         }
@@ -86,13 +90,14 @@ def _export_line(rng):
     if rng.random() < 0.4:
         fields[rng.randrange(len(fields))] = rng.choice(ODD_FIELDS)
     line = ",".join(fields).replace("\r\n", " ")
-    damaged = ["", "  ", line[: rng.randrange(len(line))], line + ",", line * 2, ",".join(RAW.names)]
+    damaged = ["", "  ", line[: rng.randrange(len(line))], line + ",", line * 2, HEADER]
     return rng.choice(damaged) if rng.random() < 0.15 else line
 
 
 def _export_lines(rng, count):
-    for name, lines in {"b.csv": count, "a b+%41.csv": count // 2, "007": 9, "": 5, "_h": 0}.items():
-        yield {"file_name": name, "line_no": 1, "line_text": ",".join(RAW.names)}
+    sizes = {"b.csv": count, "a b+%41.csv": count // 2, "007": 9, "": 5, "_h": 0}
+    for name, lines in sizes.items():
+        yield {"file_name": name, "line_no": 1, "line_text": HEADER}
         for number in range(2, lines + 2):
             yield {"file_name": name, "line_no": number * 997, "line_text": _export_line(rng)}
 

@@ -3,17 +3,20 @@ from pathlib import Path
 
 import pytest
 
-from adyield.operators.joins import BROADCAST_SETTING
-from adyield.session import build_session, session_setting
+from adyield.session import build_session
 from adyield.sources.files import unique_suffix
 from adyield.sources.lake import Lake
 from tests.awkward_data import write_tables
+from tests.support import planned_like_a_large_input
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "4m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with a clock change inside the data shows up any dependence on the session's zone.
@@ -46,10 +49,5 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def like_a_large_input(spark):
-    """Plan as for big data: nothing is broadcast and small partitions are not merged."""
-    with (
-        session_setting(spark, BROADCAST_SETTING, "-1"),
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
+    with planned_like_a_large_input(spark):
         yield

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,8 +11,10 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from adyield.operators.joins import BROADCAST_SETTING
 from adyield.queries import crosscheck
 from adyield.schemas import CORRECTIONS, INTERACTIONS, RAW
+from adyield.session import session_setting
 
 START = datetime(2025, 1, 6)
 
@@ -86,6 +89,17 @@ def write_export(path, *lines, header=",".join(RAW.names), end="\n"):
     Path(path).write_bytes("".join(line + end for line in (header, *lines)).encode())
 
 
+@contextmanager
+def planned_like_a_large_input(spark):
+    """Nothing is broadcast and small partitions are not merged."""
+    with (
+        session_setting(spark, BROADCAST_SETTING, "-1"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
 def files_under(folder):
     """Every file with its time of last change, to tell whether anything was rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

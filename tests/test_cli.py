@@ -45,7 +45,7 @@ def test_a_run_that_is_out_of_time_is_finished_by_the_next(spark, export, lake,
 
 def test_profiling_a_csv_file(export, caplog):
     assert main(["profile", export]) == 0
-    assert ["3", "age", "bigint", "3", "14", "0"] in (line.split()[:6] for line in caplog.text.split("\n"))
+    assert "3 age bigint 3 14 0 3 30.0" in " ".join(caplog.text.split())
 
 
 def test_streaming_and_merging(export, tmp_path, caplog):
@@ -65,4 +65,4 @@ def test_listing_and_running_queries(spark, data_root, tmp_path, capsys):
 
 
 def test_a_long_report_says_that_it_is_cut(spark):
-    assert render(spark.range(5), 2).split("\n") == ["id", "0", "1", "(only the first 2 rows are shown)"]
+    assert render(spark.range(5), 2) == "id\n0\n1\n(only the first 2 rows are shown)"

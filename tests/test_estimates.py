@@ -79,7 +79,7 @@ def test_bootstrap_intervals_match_drawing_rows_with_replacement(spark, data_dir
     silver = expected_frame("silver_job", data_dir).dropna(subset="roi_percentage")
     groups = dict(list(silver.groupby("ad_platform")["roi_percentage"]))
     rows = analysis.bootstrap_roi_interval(spark, data_dir).collect()
-    assert {row.ad_platform: row.row_count for row in rows} == {p: len(v) for p, v in groups.items()}
+    assert dict(row[:2] for row in rows) == {name: len(values) for name, values in groups.items()}
     rng = np.random.default_rng(0)
     for platform, count, mean, low, high, is_firm in rows:
         values = groups[platform].to_numpy()
@@ -123,7 +123,8 @@ def test_removal_effects_match_removing_each_platform_in_turn(spark, data_dir):
     steps.update((place, "lost") for place in places.values() if place != "start")
 
     counts = touches["ad_platform"].value_counts().to_dict()
-    effects = {name: 1 - chance_of_winning(steps, name) / chance_of_winning(steps) for name in counts}
+    with_all = chance_of_winning(steps)
+    effects = {name: 1 - chance_of_winning(steps, name) / with_all for name in counts}
     assert tuples(analysis.removal_effect_attribution(spark, data_dir)) == [
         (name, counts[name], pytest.approx(effect), pytest.approx(effect / sum(effects.values())))
         for name, effect in sorted(effects.items())

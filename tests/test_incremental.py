@@ -34,7 +34,8 @@ def test_a_late_earlier_record_displaces_removes_or_revives_its_pair(spark, silv
         {"ingest_order": 21, "user_id": "kept", "clicks": 9},
     )
     silver.merge_delivery("february", february)
-    assert tuples(silver.read(), "ingest_order", "user_id") == [(1, None), (3, "revived"), (14, "kept")]
+    remaining = tuples(silver.read(), "ingest_order", "user_id")
+    assert remaining == [(1, None), (3, "revived"), (14, "kept")]
     assert tuples(silver.change_counts("february")) == [(1, 1, 1, 344)]
 
     before = files_under(tmp_path)
@@ -85,14 +86,16 @@ def test_a_backfill_writes_only_the_days_it_changes(spark, tmp_path):
     first = files_under(tmp_path / "daily")
     late = interactions(spark, {"user_id": "moves", "event_time": at(days=2), "ad_platform": "x"})
     daily.load("late", late)
-    assert tuples(daily.revised_since("first"), "event_date", "ad_platform", "spend", "revised") == [
+    days = daily.revised_since("first")
+    assert tuples(days, "event_date", "ad_platform", "spend", "revised") == [
         (date(2025, 1, 7), "Facebook", 1.72, False),
         (date(2025, 1, 8), "Facebook", 1.72, False),
         (date(2025, 1, 8), "X", 1.5, True),
     ]
     second = files_under(tmp_path / "daily")
     assert first.items() <= second.items()
-    written = {path.parent.name for path in second.keys() - first.keys() if path.suffix == ".parquet"}
+    added = second.keys() - first.keys()
+    written = {path.parent.name for path in added if path.suffix == ".parquet"}
     assert written == {"event_date=2025-01-06", "event_date=2025-01-08"}
 
     daily.load("late", late)

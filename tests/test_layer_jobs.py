@@ -28,8 +28,9 @@ def test_duplicates_go_by_file_order_and_unreadable_lines_take_no_part(lake, tmp
     write_export(tmp_path / "in/a.csv", csv_line(age="thirty"), csv_line(clicks=2))
     write_export(tmp_path / "in/b.csv", csv_line(clicks=3))
     stamp = bronze.run(lake, Exports(str(tmp_path / "in")), file_format=file_format)
-    assert tuples(bronze.read(lake), "file_name", "amount_spent") == [("a.csv", 3.44), ("b.csv", 5.16)]
-    assert tuples(bronze.unreadable_lines(lake)) == [("a.csv", csv_line(age="thirty"))]
+    spends = tuples(bronze.read(lake), "file_name", "amount_spent")
+    assert spends == [("a.csv", 3.44), ("b.csv", 5.16)]
+    assert tuples(bronze.unreadable_lines(lake)) == [("a.csv", csv_line(age="thirty"), "bad age")]
     assert tuples(bronze.reports(lake, stamp)["Totals"]) == [(2, 20, 5, 0, 8.6, 0)]
 
     stamp = silver.run(lake, file_format=file_format)
@@ -61,8 +62,9 @@ def test_a_stopped_run_stays_hidden_and_is_finished_without_redoing_work(
 
     checks = count()
     with pytest.raises(gold.RunStopped):
-        full_run.run(lake, newer, stamp="b", database=database, should_stop=lambda: next(checks) > 4)
-    assert sum(bool(lake.stored(gold.LAYER, name, "b")) for name in gold.TABLES) == 4
+        full_run.run(lake, newer, stamp="b", should_stop=lambda: next(checks) > 4)
+    unfinished = {name for name in gold.TABLES if not lake.stored(gold.LAYER, name, "b")}
+    assert len(unfinished) == 5
     assert catalog.register(lake, database) == first
     assert summary(spark, database)["Total Ad Spend"] == "$1,720.00"
 
@@ -70,9 +72,8 @@ def test_a_stopped_run_stays_hidden_and_is_finished_without_redoing_work(
     full_run.run(Lake(spark, lake.root), older, stamp="b", database=database)
     finished = files_under(tmp_path)
     assert before.items() <= finished.items()
-    assert {path.parts[-4] for path in finished.keys() - before.keys() if path.suffix == ".csv"} == {
-        name for name in gold.TABLES if not any(f"{name}/run_ts=b" in str(path) for path in before)
-    }
+    added = finished.keys() - before.keys()
+    assert {path.parts[-4] for path in added if path.name.startswith("part-")} == unfinished
     assert catalog.ask(spark, "executive_summary", database).count() == 11
     assert summary(spark, database)["Total Ad Spend"] == "$3,440.00"
     assert tuples(spark.table(f"{database}.location_performance"), "location") == [("N/A",)]

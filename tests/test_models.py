@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, and must not look at what they predict."""
+"""Models are measured on held-out rows, and must not look at what they predict."""
 
 from datetime import date
 
@@ -176,7 +176,8 @@ def test_the_forecast_repeats_a_clean_weekly_pattern_and_is_flat_for_a_new_platf
 
 def test_targeting_rules_divide_all_rows_and_explain_more_than_platforms(spark, data_dir):
     columns = targeting.RULE_COLUMNS
-    rows = expected_frame("silver_job", data_dir).dropna(subset=["roi_percentage", *columns.values()])
+    silver = expected_frame("silver_job", data_dir)
+    rows = silver.dropna(subset=["roi_percentage", *columns.values()])
     rules = predictions.targeting_rules(spark, data_dir).orderBy("rule_no").collect()
     assert [rule.rule_no for rule in rules] == list(range(1, len(rules) + 1)) and len(rules) <= 12
     assert [rule.mean_roi for rule in rules] == sorted((r.mean_roi for r in rules), reverse=True)
@@ -232,7 +233,11 @@ def test_the_media_mix_recovers_a_delayed_and_a_useless_platform(spark):
             ["ingest_order", "predicted_rate"],
         ),
         (engagement.impute_engagement, ["engagement_score"], ["ingest_order", "predicted_score"]),
-        (forecast.forecast_spend, ["amount_spent"], ["ad_platform", "forecast_date", "forecast_spend"]),
+        (
+            forecast.forecast_spend,
+            ["amount_spent"],
+            ["ad_platform", "forecast_date", "forecast_spend"],
+        ),
     ],
 )
 def test_what_is_predicted_does_not_inform_the_prediction(

@@ -15,7 +15,7 @@ from adyield.operators import profiling
 from adyield.operators.components import connected_components
 from adyield.operators.joins import fits_broadcast, join_skewed
 from adyield.operators.quantiles import exact_quantiles
-from adyield.operators.running import running, running_by_range
+from adyield.operators.running import BLOCK, in_blocks, running
 from adyield.operators.similarity import overlapping_sets
 from adyield.schemas import INTERACTIONS
 from adyield.sources.scratch import materialize
@@ -54,18 +54,24 @@ def test_only_stored_tables_of_known_size_are_broadcast(spark):
     assert not fits_broadcast(spark.range(10**12))
 
 
-def test_running_folds_equal_a_window(skewed):
+def test_running_folds_equal_a_window(skewed, like_a_large_input):
     value = F.nullif("value", F.lit(0))
     folds = {"total": (F.sum, value), "peak": (F.max, value)}
     window = Window.partitionBy("key").orderBy("id")
     expected = skewed.withColumns({name: fold(v).over(window) for name, (fold, v) in folds.items()})
-    actual = running(skewed, ["key"], F.floor(F.col("id") / 700), ["id"], folds)
+    actual = running(skewed, ["key"], ["id"], folds, block=F.floor(F.col("id") / 700))
     assert tuples(actual) == tuples(expected)
+    assert tuples(running(skewed, ["key"], ["id"], folds)) == tuples(expected)
 
 
-def test_running_by_range_numbers_rows_across_tasks(skewed, like_a_large_input):
+def test_blocks_divide_a_hot_key(skewed, like_a_large_input):
+    sizes = in_blocks(skewed, ["key"], ["id"]).groupBy(BLOCK).count()
+    assert max(size for _, size in sizes.collect()) < 12_000 / 5
+
+
+def test_running_without_keys_numbers_all_rows_across_tasks(skewed, like_a_large_input):
     order = [F.desc("value"), "id"]
-    actual = running_by_range(skewed, [], order, {"place": (F.sum, F.lit(1))})
+    actual = running(skewed, [], order, {"place": (F.sum, F.lit(1))})
     assert tuples(actual) == tuples(skewed.select("*", F.row_number().over(Window.orderBy(*order))))
 
 
@@ -125,7 +131,7 @@ def test_the_overlap_join_finds_exactly_the_pairs_that_comparing_all_would(spark
     sets = drifting_sets(200, seed=1) | {"half": set(range(20)), "whole": set(range(40))}
     members = ({"set_id": name, "member": member} for name in sets for member in sets[name])
     found = overlapping_sets(frame(spark, members, "set_id string, member long"), threshold)
-    pairs = [(*sorted(row[:2]), row[2]) for row in tuples(found, "set_small", "set_large", "shared")]
+    pairs = [(*sorted((row.set_small, row.set_large)), row.shared) for row in found.collect()]
     assert sorted(pairs) == [
         (a, b, len(sets[a] & sets[b]))
         for a, b in combinations(sorted(sets), 2)

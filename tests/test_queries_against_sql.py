@@ -1,11 +1,13 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from adyield import queries
 from adyield.queries import crosscheck
 from tests.awkward_data import write_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, planned_like_a_large_input
 
 QUERIES = queries.by_name()
 EXACT = sorted(set(QUERIES) & crosscheck.names())
@@ -17,20 +19,46 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), count=0)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), name, data_dir)
+@pytest.fixture(scope="class")
+def comparisons(request, spark, data_dir):
+    """Runs a class's selected comparisons a few at a time; one alone leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, str(data_dir)), name, data_dir)
+
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class AgainstSql:
+    @pytest.mark.parametrize("name", EXACT)
+    def test_matches_sql(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestOnSampleData(AgainstSql):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(data_root):
+        return data_root / "sf0.01"
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_data_planned_like_a_large_input(spark, awkward_dir, like_a_large_input, name):
-    assert_matches_sql(QUERIES[name](spark, str(awkward_dir)), name, awkward_dir)
+class TestOnAwkwardDataPlannedLikeALargeInput(AgainstSql):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(spark, awkward_dir):
+        with planned_like_a_large_input(spark):
+            yield awkward_dir
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(empty_dir)), name, empty_dir)
+class TestOnEmptyTables(AgainstSql):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(empty_dir):
+        return empty_dir
 
 
 @pytest.mark.parametrize("name", INEXACT)

@@ -5,17 +5,17 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
+from adyield.sources.files import Files
 from adyield.sources.lake import STAMP_FORMAT, SnapshotNotFound
-from adyield.sources.scratch import materialize, scratch_folder
+from adyield.sources.scratch import materialize, materialize_outcome, scratch_folder
 from adyield.sources.versioned import VersionedTable
 from tests.support import files_under, frame, tuples
 
 
 def failing(rows):
     """The same rows, except that computing the last ones raises."""
-    return rows.withColumn("id", F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("boom")))
+    return rows.selectExpr("if(id < 90, id, raise_error('boom')) AS id")
 
 
 def test_readers_get_the_newest_committed_snapshot_only(spark, lake):
@@ -81,6 +81,17 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_the_outcome_of_a_computation_is_kept(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(5)))
+        return steps[0].where("id > 2")
+
+    assert tuples(materialize_outcome(spark, compute)) == [(3,), (4,)]
+    assert not any(map(Files(spark).exists, steps[0].inputFiles()))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

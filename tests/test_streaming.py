@@ -1,5 +1,6 @@
 """Streams end with the batch answer, however their input is cut up and wherever they stop."""
 
+import os
 from contextlib import contextmanager
 
 import pyarrow.parquet as pq
@@ -84,6 +85,7 @@ def test_each_landed_file_is_ingested_exactly_once(spark, tmp_path):
     write_export(tmp_path / "landing/b.csv", csv_line(), csv_line(conversion=1), '"open', "")
     job.catch_up(exports.line_stream(spark))
     write_export(tmp_path / "landing/a.csv", csv_line(clicks=5))
+    os.utime(tmp_path / "landing/a.csv", (1e9, 1e9))
     write_export(tmp_path / "landing/empty.csv")
     with crashing_after_a_table_write():
         job.catch_up(exports.line_stream(spark, files_per_batch=1))
@@ -93,7 +95,7 @@ def test_each_landed_file_is_ingested_exactly_once(spark, tmp_path):
         ("empty.csv", 0, 0, 0, 0),
     ]
     assert job.bronze().count() == 3
-    assert tuples(job.unreadable_lines()) == [("b.csv", '"open')]
+    assert tuples(job.unreadable_lines()) == [("b.csv", '"open', "unclosed quote")]
     assert tuples(to_silver(job.bronze()), "file_name") == [("a.csv",)]
 
 
