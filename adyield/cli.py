@@ -57,14 +57,14 @@ def _rules(options: Namespace) -> Rules:
 
 def _raw_input(spark: SparkSession, options: Namespace) -> Exports | DataFrame:
     if options.input_format == "csv":
-        return Exports.detect(spark, options.input)
+        return Exports.detect(spark, options.input, options.multi_line)
     return spark.read.parquet(options.input)
 
 
 def _profile(spark: SparkSession, options: Namespace) -> int:
     """Show the first rows, types, missing values and statistics of any table."""
     if options.input_format == "csv":
-        table = Exports.detect(spark, options.input).with_inferred_types(spark)
+        table = Exports.detect(spark, options.input, options.multi_line).with_inferred_types(spark)
     elif options.input_format == "table":
         table = spark.table(options.input)
     else:
@@ -199,7 +199,9 @@ def _parser() -> ArgumentParser:
     storage.add_argument("--root", required=True, help="folder or URI that results are kept under")
     stage = ArgumentParser(add_help=False, parents=[storage, rules])
     stage.add_argument("--stamp", help="the run's stamp; by default the current UTC time")
-    raw = ArgumentParser(add_help=False)
+    dialect = ArgumentParser(add_help=False)
+    dialect.add_argument("--multi-line", action="store_true", help="CSV fields hold line breaks")
+    raw = ArgumentParser(add_help=False, parents=[dialect])
     raw.add_argument("input", help="file, folder or pattern of raw records")
     raw.add_argument("--input-format", choices=["csv", "parquet"], default="csv")
     rows = ArgumentParser(add_help=False)
@@ -218,7 +220,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    profile = command("profile", _profile)
+    profile = command("profile", _profile, dialect)
     profile.add_argument("input", help="path, or name in the catalog")
     profile.add_argument(
         "--input-format", choices=["csv", "parquet", "orc", "json", "table"], default="csv"

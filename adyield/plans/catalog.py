@@ -34,16 +34,19 @@ STATEMENTS = {
         SELECT row_number() OVER (ORDER BY avg_roi DESC NULLS LAST, device_type) AS position,
                device_type, avg_roi
         FROM {database}.device_performance
+        ORDER BY position
     """,
     "day_ranking": """
         SELECT row_number() OVER (ORDER BY avg_roi DESC NULLS LAST, day_of_week) AS position,
                day_of_week, total_conversions, avg_roi
         FROM {database}.day_performance
+        ORDER BY position
     """,
     "age_ranking": """
         SELECT row_number() OVER (ORDER BY avg_roi DESC NULLS LAST, age_group) AS position,
                age_group, avg_roi
         FROM {database}.age_performance
+        ORDER BY position
     """,
     "executive_summary": "SELECT metric, value FROM {database}.executive_summary",
 }

@@ -31,10 +31,6 @@ MOVEMENT_COLUMNS = (
     "roi_percentage",
 )
 
-# Up to this many records, their key hashes (8 bytes each) are broadcast to pick out the stored
-# rows that they could displace, so a small batch does not shuffle the whole table's keys.
-_FEW_RECORDS = 1_000_000
-
 _DELIVERY_REPORT = (
     "delivery_month date, rows_received long, inserted long, replaced long, removed long, "
     "silver_rows long, silver_spend double"
@@ -63,9 +59,6 @@ def _challenge(
     A few columns of the stored rows are sorted in front of the new records of their pair. So one
     shuffle both removes duplicates and compares, and no pair takes over two rows per task into it.
     """
-    if records.count() <= _FEW_RECORDS:
-        hashes = F.broadcast(records.select(F.xxhash64(*PAIR).alias("wanted")))
-        stored = stored.join(hashes, F.xxhash64(*PAIR) == F.col("wanted"), "left_semi")
     held = F.struct(
         _precedence().alias("precedence"),
         F.when(F.col("in_silver"), _movement(stored)).alias("displaced"),
@@ -164,7 +157,7 @@ class LiveSilver:
         in_silver = ~holds(F.col("change_type") == "delete") & is_valid(self._rules)
         priced = price(records, self._rules).withColumn("in_silver", in_silver).drop("change_type")
         if self._pairs.exists():
-            stored = self._pairs.read()
+            stored = self._pairs.rows_that_may_match(records.select(*PAIR))
             derived = {*self._scored(priced).columns, "displaced"}
             inherited = [name for name in stored.columns if name not in derived]
             rows = self._scored(_challenge(stored, priced, order, inherited))

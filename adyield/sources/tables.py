@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from adyield.sources.files import Files
 
-# A backlog is worked off in batches of about this size, so that a stop loses little work.
-BATCH_BYTES = 64 * 2**30
+# A backlog is worked off in batches of this much per core. Smaller ones would lose less work to a
+# stop, but every batch has to look its keys up in what is already stored.
+BATCH_BYTES_PER_CORE = 2**30
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -20,13 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def stream_options(files_per_batch: int | None) -> dict[str, object]:
+def stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, object]:
     """Options that bound the batches of a file stream: by files if given, else by bytes."""
     # By default Spark skips a file that lands with a modification time over a week old.
     any_age = {"maxFileAge": "36500d"}
     if files_per_batch:
         return {**any_age, "maxFilesPerTrigger": files_per_batch}
-    return {**any_age, "maxBytesPerTrigger": BATCH_BYTES}
+    cores = spark.sparkContext.defaultParallelism
+    return {**any_age, "maxBytesPerTrigger": BATCH_BYTES_PER_CORE * cores}
 
 
 def stream_parquet(
@@ -36,7 +38,8 @@ def stream_parquet(
     if Files(spark).is_file(path):
         # A file stream takes only folders and patterns; this pattern matches just the file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).options(**stream_options(files_per_batch)).parquet(path)
+    options = stream_options(spark, files_per_batch)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

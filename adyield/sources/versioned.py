@@ -12,7 +12,7 @@ the previous version readable. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import quote, unquote
 
@@ -31,6 +31,9 @@ _REMOVED = "is_removed"
 # so that a row is rewritten only a few times however many changes follow it.
 _CHANGES_BEFORE_COMPACTION = 8
 
+# The most key hashes, at 8 bytes each, that are broadcast to pick out stored rows.
+_BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -99,21 +102,23 @@ class VersionedTable:
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The current rows, or those right after the change ``as_of``."""
-        version = self._version(as_of)
-        first, *later = version.folder_bytes
-        if not (self.keys and later):
-            return self._visible(version, self._scan(version, [first, *later]))
-        changed = self._scan(version, later)
-        untouched = join_nulls_equal(
-            self._scan(version, [first]), changed.select(*self.keys), self.keys, "left_anti"
-        )
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_WRITE_ID))
-        newest = changed.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return self._visible(version, untouched.unionByName(newest.drop("_age")))
+        return self._resolve(self._version(as_of), lambda rows: rows)
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal some row of ``wanted`` in all of its columns."""
-        return join_nulls_equal(self.read(), wanted.distinct(), wanted.columns, "left_semi")
+        """The current rows that equal a row of ``wanted``, whose columns must be key columns."""
+        keys = wanted.distinct()
+        return self._resolve(
+            self._version(), lambda rows: join_nulls_equal(rows, keys, keys.columns, "left_semi")
+        )
+
+    def rows_that_may_match(self, wanted: DataFrame) -> DataFrame:
+        """At least :meth:`rows_matching`, for a caller that is about to shuffle by key anyway."""
+        if wanted.count() > _BROADCAST_KEYS:
+            return self.read()
+        key_hash = F.xxhash64(*wanted.columns)
+        hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
+        is_wanted = key_hash == F.col("_wanted")
+        return self._resolve(self._version(), lambda rows: rows.join(hashes, is_wanted, "semi"))
 
     def written_by(self, change_id: str) -> DataFrame:
         """The rows that one change stored."""
@@ -140,6 +145,19 @@ class VersionedTable:
         self._files.publish_text(self._versions, name, json.dumps(asdict(version)))
         return version
 
+    def _resolve(self, version: _Version, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each key's rows from the last folder that names it, among the keys ``narrow`` keeps."""
+        first, *later = version.folder_bytes
+        if not (self.keys and later):
+            return self._visible(version, narrow(self._scan(version, [first, *later])))
+        changed = narrow(self._scan(version, later))
+        untouched = join_nulls_equal(
+            narrow(self._scan(version, [first])), changed.select(*self.keys), self.keys, "left_anti"
+        )
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_WRITE_ID))
+        newest = changed.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return self._visible(version, untouched.unionByName(newest.drop("_age")))
+
     def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema).add(_WRITE_ID, "string")
         reader = self.spark.read.schema(schema).option("basePath", self._data)
