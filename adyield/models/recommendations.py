@@ -50,7 +50,7 @@ def _shelves(met: DataFrame) -> DataFrame:
 
 
 def _first_unseen(seen: DataFrame, count: int, page_size: int) -> DataFrame:
-    """The first ``count`` ranks that each user has not seen on each of their shelves.
+    """In ``ranks``, the first ``count`` that each user has not seen on each of their shelves.
 
     Seen ranks are gathered by page, so no list outgrows one however many ads a user has met. A
     page also answers for the ranks up to the next page that has a seen one.
@@ -83,11 +83,23 @@ def _first_unseen(seen: DataFrame, count: int, page_size: int) -> DataFrame:
             "shelf",
             "met",
             "all_met",
-            F.explode(F.slice(unseen, 1, F.col("wanted").cast("int"))).alias("rank"),
+            F.slice(unseen, 1, F.col("wanted").cast("int")).alias("ranks"),
         )
     )
 
 
+def _offers(unseen: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The ads at the unseen ranks.
+
+    Nearly all users need the same few top ranks. Cut down to those, the shelves are usually small
+    enough to broadcast, and a user's offers never leave the task that lists them.
+    """
+    rank = F.explode("ranks").alias("rank")
+    needed = shelves.join(unseen.select("shelf", rank).distinct(), ["shelf", "rank"], "left_semi")
+    places = unseen.repartition("user_id").select("user_id", "shelf", "met", "all_met", rank)
+    return join_skewed(places, materialize(needed), ["shelf", "rank"], ["user_id"])
+
+
 def recommend_ads(history: DataFrame, count: int = 10, page_size: int = _PAGE_SIZE) -> DataFrame:
     """For each user who has clicked, the best ``count`` clicked ads that they have not met."""
     category = F.when(present("ad_category"), F.xxhash64(F.lower(F.trim("ad_category"))))
@@ -101,8 +113,8 @@ def recommend_ads(history: DataFrame, count: int = 10, page_size: int = _PAGE_SI
     shelves = materialize(
         _shelves(met).withColumn("overall_share", overall_share.over(Window.partitionBy("ad_id")))
     )
-    unseen = _first_unseen(join_skewed(met, shelves, ["ad_id"], ["user_id"]), count, page_size)
-    offers = join_skewed(unseen, shelves, ["shelf", "rank"], ["user_id"])
+    seen = join_skewed(met, shelves, ["ad_id"], ["user_id"])
+    offers = _offers(materialize(_first_unseen(seen, count, page_size)), shelves)
     own_interest = F.when(F.col("shelf") != _ALL_ADS, F.col("met") * F.col("share")).otherwise(0)
     score = (own_interest + _PRIOR_ADS * F.col("overall_share")) / (F.col("all_met") + _PRIOR_ADS)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "ad_id")
