@@ -19,10 +19,11 @@ from adyield.plans import bronze, catalog, full_run, gold, silver
 from adyield.plans.daily_gold import DailyGold
 from adyield.plans.reports import log_reports, render
 from adyield.rules import DEFAULT_RULES, Rules
-from adyield.schemas import CORRECTIONS, INTERACTIONS
+from adyield.schemas import CORRECTIONS, INTERACTIONS, order_columns
 from adyield.session import build_session
 from adyield.sources.exports import DECLARED_HEADER, Exports
 from adyield.sources.lake import Lake
+from adyield.sources.scratch import materialize
 from adyield.sources.tables import stream_parquet
 from adyield.streaming.corrections import CorrectionMatch
 from adyield.streaming.ingest import BronzeIngest
@@ -64,13 +65,15 @@ def _raw_input(spark: SparkSession, options: Namespace) -> Exports | DataFrame:
 def _profile(spark: SparkSession, options: Namespace) -> int:
     """Show the first rows, types, missing values and statistics of any table."""
     if options.input_format == "csv":
-        table = Exports.detect(spark, options.input, options.multi_line).with_inferred_types(spark)
+        exports = Exports.detect(spark, options.input, options.multi_line)
+        table = materialize(exports.with_inferred_types(spark))
     elif options.input_format == "table":
         table = spark.table(options.input)
     else:
         table = spark.read.load(options.input, options.input_format)
     describe = profiling.approximate_profile if options.approximate else profiling.profile
-    log_reports({"First rows": profiling.preview(table), "Columns": describe(table)})
+    first_rows = profiling.preview(table).drop(*order_columns(table))
+    log_reports({"First rows": first_rows, "Columns": describe(table)})
     return 0
 
 

@@ -25,6 +25,9 @@ _LEVELS_PER_STEP = 64
 # front members, which rules out sets that meet by chance before they are verified.
 _SLACK = 0.05
 
+_SETS_PER_LANE = 64
+_MAX_LANES = 512
+
 
 def _with_levels(members: DataFrame) -> DataFrame:
     step = F.floor(F.log2(F.count("*")) * _RARITY_STEPS_PER_DOUBLING)
@@ -70,9 +73,14 @@ def _candidates(levelled: DataFrame, threshold: Fraction) -> DataFrame:
         )
     )
 
-    def side(role: str) -> DataFrame:
+    # A common member that is in many fronts all the same has its pairs divided among tasks.
+    sets = F.pow(2, F.col("step") / _RARITY_STEPS_PER_DOUBLING)
+    lanes = F.least(F.ceil(sets / _SETS_PER_LANE), F.lit(_MAX_LANES))
+
+    def side(role: str, lane: Column) -> DataFrame:
         return in_front.where(f"level <= end_{role}").select(
             "member",
+            lane.alias("lane"),
             F.col("set_id").alias(f"set_{role}"),
             F.col("size").alias(f"size_{role}"),
             f"end_{role}",
@@ -88,8 +96,8 @@ def _candidates(levelled: DataFrame, threshold: Fraction) -> DataFrame:
         F.col("rest_large")
     )
     return (
-        side("small")
-        .join(side("large"), "member")
+        side("small", F.pmod(F.xxhash64("set_id"), lanes))
+        .join(side("large", F.explode(F.sequence(F.lit(0), lanes - 1))), ["member", "lane"])
         .where(is_ordered & _reaches(F.col("size_small"), threshold))
         .groupBy("set_small", "set_large", "size_small", "size_large")
         .agg((F.count("*") + F.max(unseen)).alias("at_most"))

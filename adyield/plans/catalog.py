@@ -111,7 +111,7 @@ def register(lake: Lake, database: str = DATABASE) -> str | None:
     The database and its tables are created if they are missing. Every value is checked against
     its SQL type before any table is switched. Returns None if there is no gold run.
     """
-    stamp = lake.latest(gold.LAYER)
+    stamp = lake.latest(gold.LAYER, *gold.TABLES)
     if stamp is None:
         log.warning("%s has no gold run to serve", lake.root)
         return None

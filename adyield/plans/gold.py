@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DecimalType, StringType
 
 from adyield.operators import segments, summaries
 from adyield.operators.joins import union_all
@@ -46,12 +46,12 @@ def _table(figures: DataFrame, name: str, rules: Rules) -> DataFrame:
 def _for_reading(table: DataFrame) -> DataFrame:
     """Rows in order, which replaces any position column, and figures in plain decimals."""
     order = "position" if "position" in table.columns else table.columns[0]
-    figures = [field.name for field in table.schema if isinstance(field.dataType, DoubleType)]
-    return (
-        table.withColumns({name: F.col(name).cast("decimal(38,2)") for name in figures})
-        .sortWithinPartitions(order)
-        .drop("position")
-    )
+    figures = {
+        name: F.col(name).cast(DecimalType(38, 1 if name.endswith("_pct") else 2))
+        for name, data_type in table.dtypes
+        if data_type == "double"
+    }
+    return table.withColumns(figures).sortWithinPartitions(order).drop("position")
 
 
 def publish(
@@ -109,7 +109,7 @@ def run(
     begun = next(filter(None, (lake.stored(LAYER, name, stamp) for name in TABLES)), None)
     if begun and begun.source is not None:
         source = begun.source
-    source = lake.latest(silver.LAYER) if source is None else source
+    source = lake.latest(silver.LAYER, silver.TABLE) if source is None else source
     if source is None:
         log.warning("%s has no silver snapshot to aggregate", lake.root)
         return None

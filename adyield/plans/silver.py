@@ -33,7 +33,7 @@ def run(
     Returns its stamp, or None, having written nothing, if there is no bronze snapshot. Extra
     columns pass through. Work already stored under ``stamp`` is not redone.
     """
-    source = lake.latest(bronze.LAYER) if source is None else source
+    source = lake.latest(bronze.LAYER, bronze.TABLE) if source is None else source
     if source is None:
         log.warning("%s has no bronze snapshot to clean", lake.root)
         return None

@@ -10,6 +10,7 @@ from adyield.analytics import (
     budget,
     competition,
     exposure,
+    journeys,
     sketches,
     slices,
     trends,
@@ -116,7 +117,7 @@ def conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def removal_effect_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of conversions that journeys would lose without each platform."""
-    return attribution.removal_effect_attribution(raw_rows(spark, data_dir))
+    return journeys.removal_effects(raw_rows(spark, data_dir))
 
 
 def similar_ad_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,10 +148,12 @@ class Lake:
         markers = (name.split("-", 1) for name in names)
         return [stamp for _, stamp in sorted((at, unquote(name)) for at, name in markers)]
 
-    def latest(self, layer: str) -> str | None:
-        """The stamp of the newest committed run, if there is one."""
-        stamps = self.stamps(layer)
-        return stamps[-1] if stamps else None
+    def latest(self, layer: str, *tables: str) -> str | None:
+        """The stamp of the newest committed run that holds any of ``tables``, if there is one."""
+        for stamp in reversed(self.stamps(layer)):
+            if any(self.stored(layer, table, stamp) for table in tables):
+                return stamp
+        return None
 
     def is_committed(self, layer: str, stamp: str) -> bool:
         return stamp in self.stamps(layer)
@@ -168,10 +170,8 @@ class Lake:
 
     def snapshot(self, layer: str, table: str, stamp: str | None = None) -> StoredTable:
         """A committed snapshot: the one named, or else the newest."""
-        stamps = self.stamps(layer)
-        if stamp is None and stamps:
-            stamp = stamps[-1]
-        stored = self.stored(layer, table, stamp) if stamp in stamps else None
+        stamp = self.latest(layer, table) if stamp is None else stamp
+        stored = self.stored(layer, table, stamp) if stamp in self.stamps(layer) else None
         if stored is None:
             which = "" if stamp is None else f" {stamp}"
             raise SnapshotNotFound(f"{layer}/{table} has no committed snapshot{which}")

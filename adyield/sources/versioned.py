@@ -125,6 +125,12 @@ class VersionedTable:
         version = self._version(change_id)
         return self._visible(version, self._scan(version, list(version.folder_bytes)[-1:]))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current rows do not need, and that may be expired."""
+        needed = self._version().folder_bytes
+        older = (name for name in self._files.names(self._data) if name < max(needed))
+        return [f"{self._data}/{name}" for name in older if name not in needed]
+
     def _version_files(self) -> dict[str, str]:
         return {unquote(name.split("-", 1)[1]): name for name in self._files.names(self._versions)}
 

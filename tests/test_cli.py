@@ -64,5 +64,10 @@ def test_listing_and_running_queries(spark, data_root, tmp_path, capsys):
     assert spark.read.parquet(output).count() == 1
 
 
+def test_reports_make_odd_text_visible(spark):
+    texts = spark.sql("SELECT explode(array('a ', '', 'b\\nc', repeat('x', 99), NULL)) AS text")
+    assert render(texts).split("\n")[1:] == ["'a '", "''", "'b\\nc'", "x" * 57 + "...", "null"]
+
+
 def test_a_long_report_says_that_it_is_cut(spark):
     assert render(spark.range(5), 2) == "id\n0\n1\n(only the first 2 rows are shown)"

@@ -7,10 +7,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from adyield.analytics import attribution, sketches
+from adyield.analytics import journeys, sketches
 from adyield.models.lift import adjusted_ad_lift
 from adyield.queries import analysis, inputs, predictions, profiles
-from tests.support import duckdb_over, expected_frame, interactions, tuples
+from tests.support import (
+    assert_same_rows,
+    duckdb_over,
+    expected_frame,
+    interactions,
+    planned_like_a_large_input,
+    tuples,
+)
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -92,11 +99,11 @@ def test_bootstrap_intervals_match_drawing_rows_with_replacement(spark, data_dir
             assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
 
 
-def test_bootstrap_intervals_do_not_depend_on_partitioning(spark, awkward_dir, request):
+def test_bootstrap_intervals_do_not_depend_on_partitioning(spark, awkward_dir):
     silver = inputs.silver_rows(spark, awkward_dir)
     in_one_task = tuples(sketches.bootstrap_roi_interval(silver))
-    request.getfixturevalue("like_a_large_input")
-    assert tuples(sketches.bootstrap_roi_interval(silver)) == in_one_task
+    with planned_like_a_large_input(spark):
+        assert tuples(sketches.bootstrap_roi_interval(silver)) == in_one_task
 
 
 def chance_of_winning(steps, without=None):
@@ -131,8 +138,15 @@ def test_removal_effects_match_removing_each_platform_in_turn(spark, data_dir):
     ]
 
 
+def test_a_chain_too_large_for_one_matrix_gives_the_same_effects(spark, awkward_dir):
+    raw = inputs.raw_rows(spark, awkward_dir)
+    expected = journeys.removal_effects(raw).collect()
+    with planned_like_a_large_input(spark):
+        assert_same_rows(journeys.removal_effects(raw, matrix_platforms=2).collect(), expected)
+
+
 def test_removal_effects_are_null_without_conversions(spark):
-    effects = attribution.removal_effect_attribution(interactions(spark, {}))
+    effects = journeys.removal_effects(interactions(spark, {}))
     assert tuples(effects) == [("Facebook", 1, None, None)]
 
 

@@ -107,6 +107,7 @@ def test_splitting_lines(spark):
 
 def test_parsing_counts(spark):
     good = {"26": 26, " +7 ": 7, "-3.0": -3, "007": 7, "9223372036854775807.0": 2**63 - 1}
+    # Made up for the test: near misses that must not pass as counts.
     bad = ["26.00", "26.", "1e3", "9223372036854775808", " ", "1 2", "\t1", "1\n", "٣"]
     parsed = evaluate(spark, csv_fields.parse_count, [*good, *bad], "string")
     assert parsed == [*good.values(), *[None] * len(bad)]
@@ -114,6 +115,7 @@ def test_parsing_counts(spark):
 
 def test_parsing_decimals(spark):
     good = {"1": 1, "0.": 0, " .5": 0.5, "-1e-3": -0.001}
+    # Made up for the test: near misses that must not pass as decimals.
     bad = [".", "1e999", "inf", "Infinity", "1d", "0x1p3", "1,5"]
     parsed = evaluate(spark, csv_fields.parse_decimal, [*good, *bad], "string")
     assert parsed == [*good.values(), *[None] * len(bad)]

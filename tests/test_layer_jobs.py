@@ -24,7 +24,7 @@ def test_stages_without_input_write_nothing(lake, database, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_duplicates_go_by_file_order_and_unreadable_lines_take_no_part(lake, tmp_path, file_format):
-    # The first line is damaged on purpose.
+    # Made up for the test; the first line is damaged on purpose.
     write_export(tmp_path / "in/a.csv", csv_line(age="thirty"), csv_line(clicks=2))
     write_export(tmp_path / "in/b.csv", csv_line(clicks=3))
     stamp = bronze.run(lake, Exports(str(tmp_path / "in")), file_format=file_format)

@@ -19,13 +19,14 @@ def failing(rows):
 
 
 def test_readers_get_the_newest_committed_snapshot_only(spark, lake):
-    assert lake.latest("bronze") is None
+    assert lake.latest("bronze", "t") is None
     for number, stamp in enumerate(["1", "2", "3"], start=1):
         lake.write("bronze", "t", stamp, spark.range(number))
     with pytest.raises(SnapshotNotFound):
         lake.read("bronze", "t")
     lake.commit("bronze", "1")
     lake.commit("bronze", "2")
+    lake.publish("bronze", "another table", spark.range(9), "4")
     assert lake.read("bronze", "t").count() == 2
     assert all("/run_ts=2/" in path for path in lake.read("bronze", "t").inputFiles())
     assert lake.read("bronze", "t", "1").count() == 1
@@ -44,7 +45,7 @@ def test_newest_means_committed_last_and_ties_go_to_the_greater_stamp(lake):
 def test_a_failed_write_can_be_repeated_but_a_finished_one_is_never_replaced(spark, lake):
     with pytest.raises(PySparkException, match="boom"):
         lake.publish("bronze", "t", failing(spark.range(100)), "1")
-    assert lake.latest("bronze") is None
+    assert lake.latest("bronze", "t") is None
     assert lake.publish("bronze", "t", spark.range(100), "1").count() == 100
     with pytest.raises(FileExistsError):
         lake.write("bronze", "t", "1", spark.range(5))
@@ -148,3 +149,6 @@ class TestVersionedTable:
         assert dict(tuples(table.read())) == expected
         assert len(table.read().inputFiles()) <= 5
         assert table.has("0")
+        superseded = table.superseded_folders()
+        assert len(superseded) == 9
+        assert not any(old in path for old in superseded for path in table.read().inputFiles())

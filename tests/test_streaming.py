@@ -81,7 +81,7 @@ def test_batches_restarts_and_a_crash_do_not_change_the_result(spark, awkward_di
 def test_each_landed_file_is_ingested_exactly_once(spark, tmp_path):
     job = BronzeIngest(spark, tmp_path / "job")
     exports = Exports(str(tmp_path / "landing"))
-    # The line with the open quote is damaged on purpose.
+    # Made up for the test; the line with the open quote is damaged on purpose.
     write_export(tmp_path / "landing/b.csv", csv_line(), csv_line(conversion=1), '"open', "")
     job.catch_up(exports.line_stream(spark))
     write_export(tmp_path / "landing/a.csv", csv_line(clicks=5))
