@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import present
+from adyield.functions.columns import present, stacked
 from adyield.functions.numbers import floor_div, total
 from adyield.functions.text import title_case
 from adyield.functions.times import hours
@@ -68,7 +68,8 @@ def conversion_attribution(
 
     The path of a conversion is the user's touches within the lookback, and so a range of touch
     numbers. Its share is switched on at the first and off after the last of them, and a running
-    sum gives every touch its credit. Conversions are never paired with touches.
+    sum gives every touch its credit. First-touch credit is switched on for one touch in the same
+    way. Conversions are never paired with touches.
     """
     numbered = materialize(_number_touches(raw, lookback_hours))
     paths = (
@@ -79,15 +80,12 @@ def conversion_attribution(
     length = (F.col("after") - F.col("first")).cast("decimal(17,0)")
     share = (F.col("conversions").cast("decimal(19,0)") / length).cast(_SHARE)
     first, conversions = F.col("first"), F.col("conversions")
-    switches = paths.select(
-        "user_id",
-        F.stack(
-            F.lit(3),
-            *(first, share, conversions),
-            *(first + 1, F.lit(None), -conversions),
-            *(F.col("after"), -share, F.lit(None)),
-        ).alias("touch_no", "share_step", "first_step"),
+    steps = stacked(
+        (first, share, conversions),
+        (first + 1, F.lit(None), -conversions),
+        (F.col("after"), -share, F.lit(None)),
     )
+    switches = paths.select("user_id", steps.alias("touch_no", "share_step", "first_step"))
     credited = running(
         numbered.where("is_touch").unionByName(materialize(switches), allowMissingColumns=True),
         keys=["user_id"],

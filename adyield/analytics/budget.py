@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import first_match, present
+from adyield.functions.columns import first_match, present, stacked
 from adyield.functions.numbers import (
     cents,
     clamp,
@@ -96,12 +96,10 @@ def _water_level(ads: DataFrame, lowest: float, highest: float) -> float | None:
     """
     spend, pull = F.col("spend"), F.col("pull")
     budget = ads.agg(total_money("spend")).first()[0]
+    leaves_floor = (lowest / pull, spend * pull, -lowest * spend)
+    meets_ceiling = (highest / pull, -spend * pull, highest * spend)
     bends = ads.where(pull > 0).select(
-        F.stack(
-            F.lit(2),
-            *(lowest / pull, spend * pull, -lowest * spend),
-            *(highest / pull, -spend * pull, highest * spend),
-        ).alias("level", "slope_step", "offset_step")
+        stacked(leaves_floor, meets_ceiling).alias("level", "slope_step", "offset_step")
     )
     steps = bends.groupBy("level").agg(*(F.sum(c).alias(c) for c in ("slope_step", "offset_step")))
     pieces = running(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache, reduce, wraps
+from itertools import chain
 from typing import TypeVar
 
 from pyspark import SparkContext
@@ -71,3 +72,8 @@ def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None
     for condition, value in cases:
         chain = F.when(condition, value) if chain is None else chain.when(condition, value)
     return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
+
+
+def stacked(*rows: Sequence[Column]) -> Column:
+    """A generator that turns each input row into ``rows``."""
+    return F.stack(F.lit(len(rows)), *chain.from_iterable(rows))

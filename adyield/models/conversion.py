@@ -1,4 +1,4 @@
-"""How likely an interaction is to convert, judged before its conversions are known."""
+"""How likely an interaction is to convert, estimated before its conversions are known."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adyield.analytics.trends import daily_totals
+from adyield.functions.columns import present
 from adyield.sources.scratch import materialize
 
 
@@ -16,33 +17,39 @@ def _credible_part(signal: Column, noise: Column) -> Column:
     return F.greatest(1 - F.try_divide(noise, signal), F.lit(0.0))
 
 
-def _with_forecast(calendar: DataFrame) -> DataFrame:
-    """Extend the ``known`` spend of each platform over the days on which it is null."""
-    platform = Window.partitionBy("ad_platform")
+def _with_averages(calendar: DataFrame) -> DataFrame:
+    """Add the platform's mean ``level``, the ``usual`` spend of the weekday, and the ``offset``.
+
+    The offset counts days from the middle of that weekday's history, so that the weekly pattern is
+    not mistaken for a trend.
+    """
     weekday = Window.partitionBy("ad_platform", F.weekday("event_date"))
-    known, day = F.col("known"), F.unix_date("event_date")
-    level, usual, offset = F.col("level"), F.col("usual"), F.col("offset")
+    day = F.unix_date("event_date")
+    level = F.avg("known").over(Window.partitionBy("ad_platform"))
+    return calendar.withColumn("level", level).withColumns(
+        {
+            "usual": F.coalesce(F.avg("known").over(weekday), "level"),
+            "offset": F.zeroifnull(day - F.avg(F.when(present("known"), day)).over(weekday)),
+        }
+    )
+
+
+def _forecast() -> Column:
+    """Extends the ``known`` spend of each platform over the days on which it is null."""
+    known, level, usual, offset = map(F.col, ("known", "level", "usual", "offset"))
 
     def over_history(value: Column) -> Column:
-        return F.sum(F.when(known.isNotNull(), value)).over(platform)
+        return F.sum(F.when(known.isNotNull(), value)).over(Window.partitionBy("ad_platform"))
 
-    noise = F.try_divide(
-        over_history((known - usual) ** 2), F.greatest(over_history(F.lit(1)) - 7, F.lit(0))
-    )
+    # The seven weekday means use up seven degrees of freedom, and differ from the level in six.
+    spare_days = F.greatest(over_history(F.lit(1)) - 7, F.lit(0))
+    noise = F.try_divide(over_history((known - usual) ** 2), spare_days)
     weekly = _credible_part(over_history((usual - level) ** 2) / 6, noise) * (usual - level)
+
     spread = over_history(offset**2)
     slope = F.try_divide(over_history(offset * (known - usual)), spread)
     growth = F.zeroifnull(F.try_divide(_credible_part(slope**2 * spread, noise) * slope, level))
-    return (
-        calendar.withColumn("level", F.avg(known).over(platform))
-        .withColumns(
-            {
-                "usual": F.coalesce(F.avg(known).over(weekday), level),
-                "offset": F.zeroifnull(day - F.avg(F.when(known.isNotNull(), day)).over(weekday)),
-            }
-        )
-        .withColumn("forecast", F.greatest((level + weekly) * (1 + growth * offset), F.lit(0.0)))
-    )
+    return F.greatest((level + weekly) * (1 + growth * offset), F.lit(0.0))
 
 
 def forecast_spend(
@@ -66,7 +73,8 @@ def forecast_spend(
         .withColumn("known", F.when(is_history, F.col("spend")))
     )
     return (
-        _with_forecast(calendar)
+        _with_averages(calendar)
+        .withColumn("forecast", _forecast())
         .where(~is_history)
         .select(
             "ad_platform",

@@ -83,32 +83,44 @@ def _best_split(
     return budgets / (budgets.sum() or 1)
 
 
+class _Baseline:
+    """A weekly pattern and a trend, fitted with random weights on whole weeks.
+
+    Weeks are weighted rather than days, because neighbouring days are not independent.
+    """
+
+    def __init__(self, days: np.ndarray, seed: int):
+        weeks = np.unique(days // 7, return_inverse=True)[1]
+        self._weight = np.sqrt(np.random.default_rng(seed).exponential(size=weeks.max() + 1))[weeks]
+        self._calendar = np.column_stack([np.eye(7)[days % 7], (days - days.mean()) / len(days)])
+        self._solver = np.linalg.pinv(self._calendar * self._weight[:, None]) * self._weight
+
+    def fitted_to(self, series: np.ndarray) -> np.ndarray:
+        return self._calendar @ (self._solver @ series)
+
+    def removed_from(self, series: np.ndarray) -> np.ndarray:
+        """The weighted part of each daily series that no baseline could explain."""
+        flat = series.reshape(len(series), -1)
+        return ((flat - self.fitted_to(flat)) * self._weight[:, None]).reshape(series.shape)
+
+
 def _fit(panel: pd.DataFrame, limits: tuple[float, float]) -> pd.DataFrame:
-    """One fit, with random weights on whole weeks since neighbouring days are not independent."""
+    """One fit to the table of days and channels, as rows of ``_FIT_SCHEMA``."""
     spend = panel.pivot(index="event_date", columns="channel", values="spend").fillna(0)
     revenue = panel.groupby("event_date")["revenue"].sum().to_numpy()
     days = np.array([day.toordinal() for day in spend.index])
-    weeks = np.unique(days // 7, return_inverse=True)[1]
-    rng = np.random.default_rng(panel["fit_no"].iat[0])
-    weight = np.sqrt(rng.exponential(size=weeks.max() + 1))[weeks]
-
     means = spend.mean().to_numpy()
     effects = _responses(days, spend.to_numpy() / np.where(means > 0, means, 1)) * means[:, None]
-    calendar = np.column_stack([np.eye(7)[days % 7], (days - days.mean()) / len(days)])
-    solve_baseline = np.linalg.pinv(calendar * weight[:, None]) * weight
-
-    def beyond_baseline(series: np.ndarray) -> np.ndarray:
-        flat = series.reshape(len(days), -1)
-        return ((flat - calendar @ (solve_baseline @ flat)) * weight[:, None]).reshape(series.shape)
+    calendar = _Baseline(days, seed=panel["fit_no"].iat[0])
 
     # Before seeing the data, ads are thought to bring half of all revenue, give or take as much.
     prior = max(revenue.mean(), 1e-9) / (means.sum() or 1) / 2
-    target = beyond_baseline(revenue)
+    target = calendar.removed_from(revenue)
     noise = max(np.mean(target**2), 1e-6)
-    shapes, returns = _backfit(beyond_baseline(effects), target, prior, noise / prior**2)
+    shapes, returns = _backfit(calendar.removed_from(effects), target, prior, noise / prior**2)
 
     brought = effects[:, np.arange(len(means)), shapes] * returns
-    baseline = calendar @ (solve_baseline @ (revenue - brought.sum(axis=1)))
+    baseline = calendar.fitted_to(revenue - brought.sum(axis=1))
     half = _HALF_POINTS[shapes]
     figures = (
         _DECAYS[shapes],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import all_of
@@ -57,9 +57,11 @@ class SkewedRows:
         self._spread_by = list(spread_by)
 
     @cached_property
-    def _hot_hashes(self) -> list[int]:
-        hashes = self._rows.select(F.xxhash64(*self._keys).alias("hash"))
-        return hashes.freqItems(["hash"], _HOT_SHARE).first()[0]
+    def _salt_count(self) -> Column:
+        """Over how many tasks a key is spread. A frequent-items sketch names the hot ones."""
+        key_hash = F.xxhash64(*self._keys)
+        hot = self._rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
+        return F.when(key_hash.isin(hot), _SALTS).otherwise(1).cast("long")
 
     def join(
         self, table: DataFrame, how: str = "inner", sized_like: DataFrame | None = None
@@ -67,8 +69,7 @@ class SkewedRows:
         """Inner or left join with a stored ``table``, or one no larger than ``sized_like``."""
         if fits_broadcast(table if sized_like is None else sized_like):
             return self._rows.join(F.broadcast(table), self._keys, how)
-        is_hot = F.xxhash64(*self._keys).isin(self._hot_hashes)
-        salts = F.when(is_hot, _SALTS).otherwise(1).cast("long")
+        salts = self._salt_count
         salted = self._rows.withColumn("_salt", F.pmod(F.xxhash64(*self._spread_by), salts))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")

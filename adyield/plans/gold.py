@@ -34,9 +34,18 @@ class RunStopped(RuntimeError):
 
 
 def never() -> bool:
+    """The ``should_stop`` of a run that is left to finish."""
     return False
 
 
+def _figures(rows: DataFrame, names: list[str]) -> DataFrame:
+    tables = [segments.SEGMENT_TABLES[name] for name in names if name != SUMMARY_TABLE]
+    dimensions = {table.dimension for table in tables}
+    if SUMMARY_TABLE in names:
+        dimensions.update(summaries.EXECUTIVE_DIMENSIONS)
+    return segments.segment_figures(rows, sorted(dimensions))
+
+
 def _table(figures: DataFrame, name: str, rules: Rules) -> DataFrame:
     if name == SUMMARY_TABLE:
         return summaries.executive_summary(figures, rules)
@@ -85,14 +94,6 @@ def publish(
     return stamp
 
 
-def _figures(rows: DataFrame, names: list[str]) -> DataFrame:
-    tables = [segments.SEGMENT_TABLES[name] for name in names if name != SUMMARY_TABLE]
-    dimensions = {table.dimension for table in tables}
-    if SUMMARY_TABLE in names:
-        dimensions.update(summaries.EXECUTIVE_DIMENSIONS)
-    return segments.segment_figures(rows, sorted(dimensions))
-
-
 def run(
     lake: Lake,
     rules: Rules = DEFAULT_RULES,

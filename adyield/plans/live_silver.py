@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import ColumnLike, backticked, holds
+from adyield.functions.columns import ColumnLike, backticked, holds, stacked
 from adyield.functions.numbers import total_cents
 from adyield.operators.cleaning import is_valid, keep_first, normalize_text
 from adyield.operators.joins import union_all
@@ -132,7 +132,7 @@ class LiveSilver:
         """The rows that a change put into silver (``sign`` 1) and took out of it (``sign`` -1)."""
         change = self._pairs.written_by(change_id)
         entered = F.when(F.col("in_silver"), F.struct(*change.schema["displaced"].dataType.names))
-        sides = F.stack(F.lit(2), F.lit(1), entered, F.lit(-1), F.col("displaced"))
+        sides = stacked((F.lit(1), entered), (F.lit(-1), F.col("displaced")))
         return (
             change.select(*PAIR, sides.alias("sign", "row"))
             .where(F.col("row").isNotNull())

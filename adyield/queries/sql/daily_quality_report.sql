@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT received_at::DATE AS received_date,
            unnest(['missing_id', 'bad_age', 'no_impressions', 'bad_clicks', 'bad_conversion',
                    'bad_engagement', 'late']) AS rule_name,
@@ -12,7 +12,7 @@ WITH judged AS (
     FROM ad_interactions
 ), days AS (
     SELECT received_date, rule_name, count(*) AS row_count, count(*) FILTER (failed) AS failed_rows
-    FROM judged
+    FROM checked
     GROUP BY received_date, rule_name
 )
 SELECT *, failed_rows / row_count AS failed_share,

@@ -142,7 +142,8 @@ class VersionedTable:
         return _Version(**json.loads(self._files.read_text(f"{self._versions}/{name}")))
 
     def _publish(self, change_id: str, change: DataFrame, earlier: dict[str, int]) -> _Version:
-        number = f"{len(self._version_files()):012d}"
+        newest = max(self._version_files().values(), default="0")
+        number = f"{int(newest.split('-')[0]) + 1:012d}"
         folder = f"{_WRITE_ID}={number}-{unique_suffix()}"
         change.write.partitionBy(*self._partition_by).parquet(f"{self._data}/{folder}")
         size = self._files.folder_bytes(f"{self._data}/{folder}")

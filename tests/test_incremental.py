@@ -52,7 +52,7 @@ def test_the_latest_correction_decides_whenever_it_arrives(spark, silver):
         spark,
         {"user_id": "a", "clicks": 7, "issued_at": at(days=9)},
         {"user_id": "b", "change_type": "delete", "issued_at": at(days=9)},
-        {"user_id": "c", "change_type": "review"},
+        {"user_id": "c", "change_type": "pending"},
         {"user_id": "d", "clicks": 2},
     )
     older = corrections(
@@ -69,7 +69,7 @@ def test_the_latest_correction_decides_whenever_it_arrives(spark, silver):
         ("c", 1, None, at(days=3)),
         ("d", 2, 4, None),
     ]
-    assert tuples(silver.set_aside(), "correction_id", "change_type") == [(3, "review")]
+    assert tuples(silver.set_aside(), "correction_id", "change_type") == [(3, "pending")]
 
 
 def test_a_backfill_writes_only_the_days_it_changes(spark, tmp_path):
