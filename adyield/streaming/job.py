@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adyield.rules import DEFAULT_RULES, Rules
-from adyield.session import session_setting
+from adyield.session import session_settings
 from adyield.sources.files import Files
 from adyield.sources.scratch import scratch_scope
 from adyield.sources.tables import no_rows
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late, so state is never dropped and must not have to fit in memory. These
+# apply unless the session has chosen otherwise; counting state rows would cost a read per write.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -77,8 +83,8 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 flow.store(f"batch-{number}", batch)
 
-        # No row is ever too late, so state is never dropped and must not have to fit in memory.
-        with session_setting(self.spark, _STATE_STORE, self.spark.conf.get(_STATE_STORE, _ON_DISK)):
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        with session_settings(self.spark, settings):
             return (
                 flow.stream.writeStream.outputMode(flow.output_mode)
                 .foreachBatch(store)

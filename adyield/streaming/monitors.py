@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adyield.analytics.quality import is_late
 from adyield.functions.columns import holds, present
+from adyield.functions.numbers import total, total_money
+from adyield.functions.times import hours
 from adyield.operators.pricing import price
 from adyield.operators.segments import measures
 from adyield.rules import DEFAULT_RULES, Rules
@@ -14,6 +16,8 @@ from adyield.sources.scratch import materialize
 from adyield.sources.versioned import VersionedTable
 from adyield.streaming.job import Flow, StreamJob
 
+_WINDOW_STARTS = (0, 6, 12, 18)
+
 
 class HourlySpend(StreamJob):
     """Spend and revenue per platform and clock hour; late and undated rows go to a side table.
@@ -30,13 +34,13 @@ class HourlySpend(StreamJob):
     def flows(self, interactions: DataFrame) -> list[Flow]:
         priced = price(interactions, self.rules)
         is_on_time = holds(~is_late())
-        hours = (
+        totals = (
             priced.where(is_on_time & present("ad_platform"))
             .groupBy(F.window("event_time", "1 hour").start.alias("hour_start"), "ad_platform")
             .agg(*measures("row_count", "clicks", "conversions", "spend", "revenue"))
         )
         return [
-            Flow("hours", hours, self._store_hours, "update"),
+            Flow("hours", totals, self._store_hours, "update"),
             Flow("late_rows", priced.where(~is_on_time), self._set_aside.apply),
         ]
 
@@ -46,11 +50,25 @@ class HourlySpend(StreamJob):
     def late_rows(self) -> DataFrame:
         return self._set_aside.read()
 
-    def _store_hours(self, change_id: str, hours: DataFrame) -> None:
+    def _store_hours(self, change_id: str, totals: DataFrame) -> None:
         if self._hours.has(change_id):
             # Spark saves the running sums only if the batch is computed, even a repeated one.
-            hours.write.format("noop").mode("append").save()
-        self._hours.apply(change_id, hours)
+            totals.write.format("noop").mode("append").save()
+        self._hours.apply(change_id, totals)
+
+
+def _window_figures(start_hour: int) -> Column:
+    """Aggregate: the figures of the 24-hour window that starts at this hour of ``day``."""
+    start, end = F.col("day") + hours(start_hour), F.col("day") + hours(start_hour + 24)
+    is_inside = (start <= F.col("event_time")) & (F.col("event_time") < end)
+    return F.struct(
+        start.alias("window_start"),
+        end.alias("window_end"),
+        F.count_if(is_inside).alias("row_count"),
+        total(F.when(is_inside, F.col("clicks"))).alias("clicks"),
+        total_money(F.when(is_inside, F.col("amount_spent"))).alias("spend"),
+        F.count_if(is_inside & (F.col("conversion") > 0)).alias("converting"),
+    )
 
 
 class WastedSpendAlerts(StreamJob):
@@ -64,19 +82,17 @@ class WastedSpendAlerts(StreamJob):
         self._alerts = VersionedTable(spark, f"{path}/alerts", keys=["ad_id", "window_start"])
 
     def flows(self, interactions: DataFrame) -> list[Flow]:
-        figures = ("row_count", "clicks", "spend")
+        # The windows that start on one day share a state entry, which cuts the state to a third.
+        # The last of them reaches as far into the next day as it starts into its own.
+        moments = F.array("event_time", F.col("event_time") - hours(_WINDOW_STARTS[-1]))
+        days = F.array_distinct(moments.cast("array<date>")).cast("array<timestamp_ntz>")
         windows = (
             price(interactions, self.rules)
             .where(present("ad_id", "event_time"))
-            .groupBy("ad_id", F.window("event_time", "24 hours", "6 hours"))
-            .agg(*measures(*figures), F.count_if(F.col("conversion") > 0).alias("converting"))
-            .select(
-                "ad_id",
-                F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"),
-                *figures,
-                "converting",
-            )
+            .withColumn("day", F.explode(days))
+            .groupBy("ad_id", "day")
+            .agg(F.array(*map(_window_figures, _WINDOW_STARTS)).alias("windows"))
+            .select("ad_id", F.inline("windows"))
         )
         return [Flow("alerts", windows, self._store, "update")]
 

@@ -1,7 +1,6 @@
 """Building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,7 +13,7 @@ from pyspark.sql.types import StructType
 from adyield.operators.joins import BROADCAST_SETTING
 from adyield.queries import crosscheck
 from adyield.schemas import CORRECTIONS, INTERACTIONS, RAW
-from adyield.session import session_setting
+from adyield.session import session_settings
 
 START = datetime(2025, 1, 6)
 
@@ -89,15 +88,14 @@ def write_export(path, *lines, header=",".join(RAW.names), end="\n"):
     Path(path).write_bytes("".join(line + end for line in (header, *lines)).encode())
 
 
-@contextmanager
 def planned_like_a_large_input(spark):
-    """Nothing is broadcast and small partitions are not merged."""
-    with (
-        session_setting(spark, BROADCAST_SETTING, "-1"),
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
-        yield
+    """For a ``with`` block in which nothing is broadcast and small partitions are not merged."""
+    settings = {
+        BROADCAST_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return session_settings(spark, settings)
 
 
 def files_under(folder):

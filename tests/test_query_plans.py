@@ -7,7 +7,7 @@ import pytest
 from adyield import queries
 from adyield.operators.pricing import price
 from adyield.queries import inputs
-from adyield.session import session_setting
+from adyield.session import session_settings
 
 LAZY_QUERIES = [
     "clean_rows",
@@ -67,7 +67,7 @@ def test_filters_reach_the_scan(spark, data_dir, plan_of):
 
 
 def test_generated_methods_are_short_enough_to_be_compiled(spark, data_dir, plan_of):
-    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         bronze = price(inputs.export_files(spark, data_dir).records(spark))
         for table in (bronze, inputs.silver_rows(spark, data_dir)):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(table, "codegen"))
