@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from adyield import queries
 from adyield.operators.joins import BROADCAST_SETTING
 from adyield.queries import crosscheck
 from adyield.schemas import CORRECTIONS, INTERACTIONS, RAW
@@ -98,6 +101,24 @@ def planned_like_a_large_input(spark):
     return session_settings(spark, settings)
 
 
+@contextmanager
+def in_background(work, names):
+    """A future of ``work(name)`` by name. One small query at a time leaves most cores idle."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(work, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def run_queries(spark, names, data_dir, fetch):
+    """Finished futures of the named queries' results, so that each fails only its own test."""
+    available = queries.by_name()
+    with in_background(lambda name: fetch(available[name](spark, data_dir)), names) as futures:
+        wait(futures.values())
+    return futures
+
+
 def files_under(folder):
     """Every file with its time of last change, to tell whether anything was rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

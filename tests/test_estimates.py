@@ -9,31 +9,47 @@ import pytest
 
 from adyield.analytics import journeys, sketches
 from adyield.models.lift import adjusted_ad_lift
-from adyield.queries import analysis, inputs, predictions, profiles
+from adyield.queries import inputs
 from tests.support import (
     assert_same_rows,
     duckdb_over,
     expected_frame,
     interactions,
     planned_like_a_large_input,
+    run_queries,
     tuples,
 )
 
+MEASURED = [
+    "approx_profile",
+    "approx_rolling_reach",
+    "approx_kpi_quantiles",
+    "heavy_hitters",
+    "bootstrap_roi_interval",
+    "removal_effect_attribution",
+    "audience_adjusted_ad_lift",
+]
 
-@pytest.fixture(params=["sample", "awkward"])
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request, data_root, awkward_dir):
     return str(data_root / "sf0.01" if request.param == "sample" else awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def answers(spark, data_dir):
+    return run_queries(spark, MEASURED, data_dir, lambda result: result.collect())
+
+
 def assert_near_rank(values, estimate, quantile, tolerance):
     assert (values == estimate).any()
     assert (values < estimate).mean() <= quantile + tolerance
     assert (values <= estimate).mean() >= quantile - tolerance
 
 
-def test_approximate_profile(spark, data_dir):
+def test_approximate_profile(answers, data_dir):
     table = expected_frame("priced_rows", data_dir)
-    rows = profiles.approx_profile(spark, data_dir).collect()
+    rows = answers["approx_profile"].result()
     assert len(rows) == 17
     for row in rows:
         values = table[row.column_name].dropna()
@@ -46,14 +62,14 @@ def test_approximate_profile(spark, data_dir):
                 assert estimate is None
 
 
-def test_rolling_reach(spark, data_dir):
+def test_rolling_reach(answers, data_dir):
     shown = duckdb_over(data_dir).sql(
         "SELECT ad_platform, event_time::DATE, user_id FROM ad_interactions WHERE impressions > 0"
     )
     users = defaultdict(list)
     for platform, day, user in (row for row in shown.fetchall() if None not in row):
         users[platform.title(), day].append(user)
-    rows = analysis.approx_rolling_reach(spark, data_dir).collect()
+    rows = answers["approx_rolling_reach"].result()
     assert {row[:2]: row.row_count for row in rows} == {key: len(ids) for key, ids in users.items()}
     for platform, day, _, *estimates in rows:
         for period, estimate in zip((1, 7, 28), estimates):
@@ -61,20 +77,20 @@ def test_rolling_reach(spark, data_dir):
             assert estimate == pytest.approx(len(set().union(*days)), rel=0.05, abs=2)
 
 
-def test_kpi_quantiles(spark, data_dir):
+def test_kpi_quantiles(answers, data_dir):
     silver = expected_frame("silver_job", data_dir)
     values = silver.melt(["ad_platform", "ad_category"], list(sketches.KPI_MEASURES)).dropna()
     groups = dict(list(values.groupby(["ad_platform", "ad_category", "variable"])["value"]))
-    rows = analysis.approx_kpi_quantiles(spark, data_dir).collect()
+    rows = answers["approx_kpi_quantiles"].result()
     assert {row[:3]: row.value_count for row in rows} == {key: len(v) for key, v in groups.items()}
     for row in rows:
         for name, quantile in sketches.KPI_QUANTILES.items():
             assert_near_rank(groups[row[:3]], row[name], quantile, 0.005)
 
 
-def test_heavy_hitters_are_complete_and_exactly_counted(spark, data_dir):
+def test_heavy_hitters_are_complete_and_exactly_counted(answers, data_dir):
     table = expected_frame("priced_rows", data_dir)
-    assert tuples(analysis.heavy_hitters(spark, data_dir)) == sorted(
+    assert sorted(answers["heavy_hitters"].result()) == sorted(
         (column, value, rows, table[column].count())
         for column in ("ad_id", "user_id")
         for value, rows in table[column].value_counts().items()
@@ -82,10 +98,10 @@ def test_heavy_hitters_are_complete_and_exactly_counted(spark, data_dir):
     )
 
 
-def test_bootstrap_intervals_match_drawing_rows_with_replacement(spark, data_dir):
+def test_bootstrap_intervals_match_drawing_rows_with_replacement(answers, data_dir):
     silver = expected_frame("silver_job", data_dir).dropna(subset="roi_percentage")
     groups = dict(list(silver.groupby("ad_platform")["roi_percentage"]))
-    rows = analysis.bootstrap_roi_interval(spark, data_dir).collect()
+    rows = answers["bootstrap_roi_interval"].result()
     assert dict(row[:2] for row in rows) == {name: len(values) for name, values in groups.items()}
     rng = np.random.default_rng(0)
     for platform, count, mean, low, high, is_firm in rows:
@@ -120,7 +136,7 @@ def chance_of_winning(steps, without=None):
     return chance["start"]
 
 
-def test_removal_effects_match_removing_each_platform_in_turn(spark, data_dir):
+def test_removal_effects_match_removing_each_platform_in_turn(answers, data_dir):
     touches = expected_frame("touches", data_dir).sort_values(["event_time", "ingest_order"])
     steps, places = Counter(), defaultdict(lambda: "start")
     for touch in touches.itertuples():
@@ -132,7 +148,7 @@ def test_removal_effects_match_removing_each_platform_in_turn(spark, data_dir):
     counts = touches["ad_platform"].value_counts().to_dict()
     with_all = chance_of_winning(steps)
     effects = {name: 1 - chance_of_winning(steps, name) / with_all for name in counts}
-    assert tuples(analysis.removal_effect_attribution(spark, data_dir)) == [
+    assert sorted(answers["removal_effect_attribution"].result()) == [
         (name, counts[name], pytest.approx(effect), pytest.approx(effect / sum(effects.values())))
         for name, effect in sorted(effects.items())
     ]
@@ -162,10 +178,10 @@ def plain_lifts(rows):
     return dict(zip(names, lifts))
 
 
-def test_lifts_match_plain_iteration(spark, data_dir):
+def test_lifts_match_plain_iteration(answers, data_dir):
     rows = expected_frame("clean_rows", data_dir).dropna(subset=["user_id", "ad_id"])
-    lifts = tuples(predictions.audience_adjusted_ad_lift(spark, data_dir), "ad_id", "lift")
-    assert dict(lifts) == pytest.approx(plain_lifts(rows), rel=1e-7)
+    lifts = {row.ad_id: row.lift for row in answers["audience_adjusted_ad_lift"].result()}
+    assert lifts == pytest.approx(plain_lifts(rows), rel=1e-7)
 
 
 def test_lifts_settle_for_separate_audiences_with_many_clicks(spark):

@@ -19,16 +19,39 @@ from adyield.models import (
 )
 from adyield.models.features import is_before
 from adyield.operators.pricing import price
-from adyield.queries import inputs, predictions
+from adyield.queries import inputs
 from adyield.queries.predictions import CUTOFF
-from tests.support import assert_same_rows, at, expected_frame, frame, interactions, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    expected_frame,
+    frame,
+    interactions,
+    run_queries,
+    tuples,
+)
+
+MEASURED = [
+    "conversion_model",
+    "click_rate_model",
+    "engagement_imputation",
+    "audience_clusters",
+    "ad_recommendations",
+    "spend_forecast",
+    "targeting_rules",
+]
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
 def data_dir(request, data_root):
     return str(data_root / request.param)
 
 
+@pytest.fixture(scope="module")
+def answers(spark, data_dir):
+    return run_queries(spark, MEASURED, data_dir, lambda result: result.toPandas())
+
+
 def history_of(rows):
     return rows[rows["event_time"] < pd.Timestamp(CUTOFF)]
 
@@ -37,8 +60,8 @@ def future_of(rows):
     return rows[rows["event_time"] >= pd.Timestamp(CUTOFF)]
 
 
-def test_conversion_probabilities_rank_well_and_are_calibrated(spark, data_dir):
-    scored = predictions.conversion_model(spark, data_dir).toPandas()
+def test_conversion_probabilities_rank_well_and_are_calibrated(answers, data_dir):
+    scored = answers["conversion_model"].result()
     future = future_of(expected_frame("clean_rows", data_dir))
     assert sorted(scored["ingest_order"]) == sorted(future["ingest_order"])
     assert scored["probability"].between(0, 1).all()
@@ -50,8 +73,8 @@ def test_conversion_probabilities_rank_well_and_are_calibrated(spark, data_dir):
     assert known["probability"].mean() == pytest.approx(converted.mean(), rel=0.25)
 
 
-def test_click_rates_beat_the_overall_rate(spark, data_dir):
-    scored = predictions.click_rate_model(spark, data_dir).toPandas()
+def test_click_rates_beat_the_overall_rate(answers, data_dir):
+    scored = answers["click_rate_model"].result()
     clean = expected_frame("clean_rows", data_dir)
     assert sorted(scored["ingest_order"]) == sorted(future_of(clean)["ingest_order"])
     assert scored["predicted_rate"].between(0, 1).all()
@@ -63,8 +86,8 @@ def test_click_rates_beat_the_overall_rate(spark, data_dir):
     assert ours <= 0.8 * plain
 
 
-def test_imputed_engagement_beats_the_mean(spark, data_dir):
-    filled = predictions.engagement_imputation(spark, data_dir).toPandas()
+def test_imputed_engagement_beats_the_mean(answers, data_dir):
+    filled = answers["engagement_imputation"].result()
     clean = expected_frame("clean_rows", data_dir)
     rows = filled.merge(clean[["ingest_order", "event_time"]], validate="1:1")
     assert len(rows) == len(clean) and rows["predicted_score"].between(0, 1).all()
@@ -80,8 +103,8 @@ def test_imputed_engagement_beats_the_mean(spark, data_dir):
     assert ours <= 0.9 * plain
 
 
-def test_clusters_are_tight(spark, data_dir):
-    users = predictions.audience_clusters(spark, data_dir).toPandas().set_index("user_id")
+def test_clusters_are_tight(answers, data_dir):
+    users = answers["audience_clusters"].result().set_index("user_id")
     clean = expected_frame("clean_rows", data_dir)
     rows = clean[clean["engagement_score"].between(0, 1)].groupby("user_id")
     expected = [
@@ -110,7 +133,7 @@ def test_identical_users_share_a_cluster(spark):
     assert a == b != c
 
 
-def test_recommendations_beat_the_most_popular_ads(spark, data_dir):
+def test_recommendations_beat_the_most_popular_ads(answers, data_dir):
     raw = expected_frame("priced_rows", data_dir).dropna(subset=["user_id", "ad_id"])
     clicks = raw[raw["clicks"].fillna(0) > 0]
     met = history_of(raw).groupby("user_id")["ad_id"].agg(set)
@@ -118,7 +141,7 @@ def test_recommendations_beat_the_most_popular_ads(spark, data_dir):
     clickers = history_of(clicks).groupby("ad_id")["user_id"].nunique()
     popular = list(clickers.sort_values(ascending=False, kind="stable").index)
 
-    offers = predictions.ad_recommendations(spark, data_dir).toPandas().sort_values("position")
+    offers = answers["ad_recommendations"].result().sort_values("position")
     assert set(offers["user_id"]) == set(history_of(clicks)["user_id"])
     assert set(offers["ad_id"]) <= set(popular)
     assert (offers.groupby("user_id").cumcount() + 1 == offers["position"]).all()
@@ -153,8 +176,8 @@ def test_recommendations_are_the_exact_best_of_all_unseen_ads(spark):
     assert_same_rows(recommendations.recommend_ads(history, page_size=4).collect(), expected)
 
 
-def test_the_spend_forecast_beats_the_daily_mean(spark, data_dir):
-    days = predictions.spend_forecast(spark, data_dir).toPandas()
+def test_the_spend_forecast_beats_the_daily_mean(answers, data_dir):
+    days = answers["spend_forecast"].result()
     clean = expected_frame("clean_rows", data_dir).dropna(subset="ad_platform")
     history = history_of(clean)
     assert len(days) == 14 * history["ad_platform"].nunique()
@@ -174,11 +197,12 @@ def test_the_forecast_repeats_a_clean_weekly_pattern_and_is_flat_for_a_new_platf
     )
 
 
-def test_targeting_rules_divide_all_rows_and_explain_more_than_platforms(spark, data_dir):
+def test_targeting_rules_divide_all_rows_and_explain_more_than_platforms(answers, data_dir):
     columns = targeting.RULE_COLUMNS
     silver = expected_frame("silver_job", data_dir)
     rows = silver.dropna(subset=["roi_percentage", *columns.values()])
-    rules = predictions.targeting_rules(spark, data_dir).orderBy("rule_no").collect()
+    rules = [rule for _, rule in answers["targeting_rules"].result().iterrows()]
+    rules.sort(key=lambda rule: rule.rule_no)
     assert [rule.rule_no for rule in rules] == list(range(1, len(rules) + 1)) and len(rules) <= 12
     assert [rule.mean_roi for rule in rules] == sorted((r.mean_roi for r in rules), reverse=True)
     roi, matches, ours = rows["roi_percentage"], 0, 0

@@ -1,13 +1,11 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from adyield import queries
 from adyield.queries import crosscheck
 from tests.awkward_data import write_tables
-from tests.support import assert_matches_sql, planned_like_a_large_input
+from tests.support import assert_matches_sql, in_background, planned_like_a_large_input, run_queries
 
 QUERIES = queries.by_name()
 EXACT = sorted(set(QUERIES) & crosscheck.names())
@@ -21,16 +19,12 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="class")
 def comparisons(request, spark, data_dir):
-    """Runs a class's selected comparisons a few at a time; one alone leaves most cores idle."""
-
     def compare(name):
         assert_matches_sql(QUERIES[name](spark, str(data_dir)), name, data_dir)
 
     selected = (item for item in request.session.items if item.cls is request.cls)
-    names = [item.callspec.params["name"] for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with in_background(compare, (item.callspec.params["name"] for item in selected)) as futures:
+        yield futures
 
 
 class AgainstSql:
@@ -61,9 +55,17 @@ class TestOnEmptyTables(AgainstSql):
         return empty_dir
 
 
+@pytest.fixture(scope="module")
+def inexact_answers(spark, awkward_dir, empty_dir):
+    return [
+        run_queries(spark, INEXACT, str(folder), lambda result: (result.dtypes, result.collect()))
+        for folder in (awkward_dir, empty_dir)
+    ]
+
+
 @pytest.mark.parametrize("name", INEXACT)
-def test_estimates_and_models_keep_their_columns_on_any_input(spark, awkward_dir, empty_dir, name):
-    awkward, empty = (QUERIES[name](spark, str(folder)) for folder in (awkward_dir, empty_dir))
-    assert awkward.dtypes == empty.dtypes
-    assert awkward.collect()
-    assert len(empty.collect()) == (17 if name == "approx_profile" else 0)
+def test_estimates_and_models_keep_their_columns_on_any_input(inexact_answers, name):
+    (columns, rows), (empty_columns, empty_rows) = (each[name].result() for each in inexact_answers)
+    assert columns == empty_columns
+    assert rows
+    assert len(empty_rows) == (17 if name == "approx_profile" else 0)
