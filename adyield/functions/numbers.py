@@ -41,11 +41,6 @@ def cents(amount: ColumnLike) -> Column:
     return F.rint(as_column(amount) * 100).cast("long")
 
 
-def decimal_amount(hundredths: Column) -> Column:
-    """Whole hundredths as an exact two-decimal number."""
-    return (hundredths.cast("decimal(20,0)") / 100).cast("decimal(20,2)")
-
-
 def wide(count: ColumnLike) -> Column:
     """A whole number in a type in which the product of two cannot overflow."""
     return as_column(count).cast("decimal(19,0)")

@@ -128,9 +128,10 @@ def gold_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run after four gold tables, start it again, and list what storage then holds."""
     raw, lake = raw_rows(spark, data_dir), new_lake(spark)
-    stamp, writes = lake.new_stamp(), count()
+    # Check 0 comes after bronze, and check n before the nth gold table.
+    stamp, checks = lake.new_stamp(), count()
     with suppress(gold.RunStopped):
-        full_run.run(lake, raw, stamp=stamp, database=None, should_stop=lambda: next(writes) > 4)
+        full_run.run(lake, raw, stamp=stamp, database=None, should_stop=lambda: next(checks) > 4)
     reopened = Lake(spark, lake.root)
     full_run.run(reopened, raw, stamp=stamp, database=None)
     return full_run.inventory(reopened)
