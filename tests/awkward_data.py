@@ -15,7 +15,7 @@ from adyield.schemas import CORRECTIONS, INTERACTIONS, RAW
 from tests.support import write_parquet
 
 CHOICES = {
-    "age": [17, 18, 25, 26, 35, 36, 45, 46, 55, 56, 100, 101, 30, 40],
+    "age": [17, 18, 25, 26, 35, 36, 45, 46, 55, 56, 100, 101, 30, 40, 2**63 - 1],
     "gender": ["F", "f", "M", " F", "", "Other"],
     "location": ["USA", "usa", "port d'ambrelle", "zone 7b", "N/A", "", '"b", île', "x\r\ny"],
     "ad_category": ["Food", "food", "Home, Garden", "", "None"],
@@ -25,7 +25,7 @@ CHOICES = {
     "clicks": [-3, 0, 0, 1, 1, 2, 3, 8, 33],
     "conversion": [-1, 0, 0, 0, 0, 1, 1, 3],
     "day_of_week": ["Monday", "Friday", "Sunday", "monday", "Holiday", ""],
-    "device_type": ["Mobile", "mobile", "Desktop", "back\\slash"],
+    "device_type": ["Mobile", "mobile", "Desktop", "back\\slash", "\N{TELEVISION}", "\N{WATCH}"],
     "engagement_score": [0.0, 0.125, 0.5, 0.4567891, 1.0, -0.1, 1.5, nan, inf, -inf],
 }
 ODD_FIELDS = [
@@ -33,7 +33,11 @@ ODD_FIELDS = [
     *("26.0", "26.00", " +7 ", '"12"', "1e3", ".5", "0.", "1e999", "inf", "ten", " ", "0x1F", "1d"),
     *("9223372036854775808", "-0", "007", "٣"),
 ]
-BEFORE_THE_EPOCH = datetime(1969, 12, 31, 23, 59, 59, 500_000)
+FAR_MOMENTS = [
+    datetime(1582, 10, 10),
+    datetime(1969, 12, 31, 23, 59, 59, 500_000),
+    datetime(9999, 12, 20),
+]
 HEADER = ",".join(RAW.names)
 RUNS = [
     ("20250101_000000", datetime(2025, 3, 5)),
@@ -77,7 +81,7 @@ def _interactions(rng, count):
         delay = timedelta(hours=rng.choice([-100, 0, 1, 24, 25, 900]))
         yield _raw(rng) | {
             "ingest_order": order,
-            "event_time": _pick(rng, [moment] * 200 + [BEFORE_THE_EPOCH]),
+            "event_time": _pick(rng, [moment] * 200 + FAR_MOMENTS),
             "received_at": moment + delay,
             "landing_url": _pick(rng, ["", "a\nb", '\\"', " x ", "\r", "null", "u" * 9000]),
         }
