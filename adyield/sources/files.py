@@ -98,6 +98,9 @@ class Files:
             stream.close()
 
     def publish_text(self, folder: str, name: str, text: str) -> None:
+        self.publish_bytes(folder, name, text.encode())
+
+    def publish_bytes(self, folder: str, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all; never replace one."""
         system, target = self._open(f"{folder}/{name}")
         if system.exists(target):
@@ -105,7 +108,7 @@ class Files:
         draft = self._path(f"{folder}/.draft-{unique_suffix()}")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not system.rename(draft, target):

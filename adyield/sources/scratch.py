@@ -18,19 +18,20 @@ from adyield.sources.files import Files
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
-def _parent_folder(spark: SparkSession) -> str:
-    folder = (
-        _scope_folder.get()
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-    )
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for intermediate results."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return tempfile.gettempdir()
 
 
+def _parent_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or shared_folder(spark)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts until its :func:`scratch_scope` or the application ends."""
     parent = _parent_folder(spark)
