@@ -43,6 +43,11 @@ def backticked(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_literal(text: str) -> str:
+    """``text`` as a SQL string, whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
+
+
 def named(name: str) -> Column:
     """The top-level column called ``name``, even if that holds dots or backticks."""
     return F.col(backticked(name))

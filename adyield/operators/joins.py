@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import all_of
+from adyield.session import shuffle_partitions
+from adyield.sources.buckets import read_buckets, write_buckets
 from adyield.sources.files import Files
+from adyield.sources.scratch import scratch_folder
 
 # Session setting: the most bytes on disk that a table may have and still be broadcast.
 BROADCAST_SETTING = "spark.adyield.broadcastBytes"
@@ -69,10 +72,25 @@ class SkewedRows:
         """Inner or left join with a stored ``table``, or one no larger than ``sized_like``."""
         if fits_broadcast(table if sized_like is None else sized_like):
             return self._rows.join(F.broadcast(table), self._keys, how)
-        salts = self._salt_count
-        salted = self._rows.withColumn("_salt", F.pmod(F.xxhash64(*self._spread_by), salts))
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salt_count - 1)))
+        return self._salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+
+    @property
+    def _salted(self) -> DataFrame:
+        salt = F.pmod(F.xxhash64(*self._spread_by), self._salt_count)
+        return self._rows.withColumn("_salt", salt)
+
+
+class BucketedRows(SkewedRows):
+    """:class:`SkewedRows` for many joins: the rows are shuffled once, and stored that way."""
+
+    @cached_property
+    def _salted(self) -> DataFrame:
+        rows, spark = super()._salted, self._rows.sparkSession
+        path = f"{scratch_folder(spark, 'buckets')}/rows"
+        layout = [*self._keys, "_salt"], shuffle_partitions(spark)
+        write_buckets(rows, path, *layout)
+        return read_buckets(spark, path, rows.schema, *layout)
 
 
 def join_skewed(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +64,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+@contextmanager
+def successive_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for loops. Each step frees the one before, and the block the last."""
+    with ExitStack() as held:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                folder = Files(spark).temporary_folder(_parent_folder(spark), "adyield-pass")
+                return _store(rows, held.enter_context(folder))
+
+        yield store
+
+
 def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and free whatever it stored on the way."""
     folder = scratch_folder(spark, "step")
