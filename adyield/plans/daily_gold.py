@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +43,19 @@ class DailyGold:
     def load(self, change_id: str, raw: DataFrame) -> None:
         """Take in raw records, however late. Repeating a load changes nothing."""
         self.silver.merge_delivery(change_id, raw)
-        self._follow(change_id)
+        self.catch_up()
 
     def correct(self, change_id: str, corrections: DataFrame) -> None:
         """Take in a correction feed."""
         self.silver.apply_corrections(change_id, corrections)
-        self._follow(change_id)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Apply every change that silver has and this table lacks, as after a stop, in order."""
+        followed = next(self._days.latest_changes(), None)
+        missing = takewhile(lambda change_id: change_id != followed, self.silver.latest_changes())
+        for change_id in reversed(list(missing)):
+            self._follow(change_id)
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -59,8 +68,6 @@ class DailyGold:
         return joined.select(*KEYS, *FIGURES, revised.alias("revised"))
 
     def _follow(self, change_id: str) -> None:
-        if self._days.has(change_id):
-            return
         sign = F.col("sign")
         moved = self.silver.movements(change_id).select(
             F.to_date("event_time").alias("event_date"),
@@ -76,5 +83,9 @@ class DailyGold:
             return
         differences = materialize(differences.where(any_of(F.col(name) != 0 for name in FIGURES)))
         days = differences.select("event_date").distinct()
-        updated = _summed(self._days.rows_matching(days).unionByName(differences))
-        self._days.apply(change_id, updated.where("row_count > 0").repartition("event_date"), days)
+        day_number = F.unix_date("event_date")
+        touched = day_number.isin(days.agg(F.collect_list(day_number)).first()[0])
+        updated = _summed(self._days.read(where=touched).unionByName(differences))
+        impossible = F.raise_error(f"change {change_id} takes more rows from a day than it has")
+        remains = F.when(F.col("row_count") < 0, impossible).otherwise(F.col("row_count") > 0)
+        self._days.apply(change_id, updated.where(remains).repartition("event_date"), days)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -103,6 +103,10 @@ class LiveSilver:
         """Corrections that were not applied because their change type is unknown."""
         return self._set_aside.read()
 
+    def latest_changes(self) -> Iterator[str]:
+        """The ids of the deliveries and correction feeds applied so far, newest first."""
+        return self._pairs.latest_changes()
+
     def merge_delivery(self, change_id: str, raw: DataFrame) -> None:
         """Merge raw records. One that comes earlier in file order displaces the stored record."""
         require_columns(raw.columns, ["ingest_order", *RAW.names], f"delivery {change_id}")
@@ -157,7 +161,7 @@ class LiveSilver:
         in_silver = ~holds(F.col("change_type") == "delete") & is_valid(self._rules)
         priced = price(records, self._rules).withColumn("in_silver", in_silver).drop("change_type")
         if self._pairs.exists():
-            stored = self._pairs.rows_that_may_match(records.select(*PAIR))
+            stored = self._pairs.rows_that_may_match(records)
             derived = {*self._scored(priced).columns, "displaced"}
             inherited = [name for name in stored.columns if name not in derived]
             rows = self._scored(_challenge(stored, priced, order, inherited))

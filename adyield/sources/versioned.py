@@ -1,48 +1,48 @@
 """A Parquet table that jobs change in atomic, named, repeatable steps.
 
-Each change is written to a folder of its own and then listed in a new version file::
+Each change is written to a folder of its own, ``<path>/data/write_id=<version>-<id>``, and then
+listed in a new version. A change costs only its own rows, earlier files stay untouched, and a stop
+at any moment leaves the previous version readable. A table takes one writer at a time.
 
-    <path>/data/write_id=<version>-<id>/part-*
-    <path>/versions/<version>-<change id>
-
-A change costs only its own rows, earlier files stay untouched, and a stop at any moment leaves
-the previous version readable. A table takes one writer at a time.
+Recent folders are merged once they outweigh the one before them, which keeps their number
+logarithmic. A large folder of a table with keys is laid out by key bucket, so a lookup opens only
+the buckets that it asks about and never shuffles the rows that it does not.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from urllib.parse import quote, unquote
+import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adyield.functions.columns import backticked
-from adyield.operators.joins import join_nulls_equal
+from adyield.operators.joins import join_nulls_equal, union_all
+from adyield.sources.buckets import read_buckets, write_buckets
 from adyield.sources.files import Files, unique_suffix
+from adyield.sources.versions import Folder, Version, VersionLog
+
+# Session setting: the bytes on disk that one key bucket should hold.
+BUCKET_SETTING = "spark.adyield.bucketBytes"
+_BUCKET_BYTES = 64 * 2**20
 
 _WRITE_ID = "write_id"
 _REMOVED = "is_removed"
+_KEY_HASH = "key_hash"
 
-# Changes are folded into one folder once there are this many and they outweigh the first folder,
-# so that a row is rewritten only a few times however many changes follow it.
-_CHANGES_BEFORE_COMPACTION = 8
-
-# The most key hashes, at 8 bytes each, that are broadcast to pick out stored rows.
-_BROADCAST_KEYS = 1_000_000
-
-
-@dataclass(frozen=True)
-class _Version:
-    schema: dict
-    folder_bytes: dict[str, int]
+_FOLDERS_BEFORE_MERGING = 8
+# Appended rows never change, so a folder of this size is not worth writing again.
+_SETTLED_BYTES = 64 * 2**30
 
 
 class VersionedTable:
-    """A change replaces all rows of the ``keys`` that it names; without keys it only appends."""
+    """A change replaces all rows of the ``keys`` that it names; without keys it only appends.
+
+    Rows are laid out in the subfolders of ``partition_by``, or else in hash buckets of
+    ``lookup_by``: the keys, or those of them that lookups name.
+    """
 
     def __init__(
         self,
@@ -50,23 +50,26 @@ class VersionedTable:
         path: str,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        lookup_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.keys = list(keys)
         self._partition_by = list(partition_by)
+        self._lookup_by = list(lookup_by or keys)
         self._files = Files(spark)
         self._data = f"{path}/data"
-        self._versions = f"{path}/versions"
+        self._log = VersionLog(self._files, str(path))
 
-    def change_ids(self) -> list[str]:
-        """The changes applied so far, oldest first."""
-        return list(self._version_files())
+    def latest_changes(self) -> Iterator[str]:
+        """The ids of the changes applied so far, newest first, each read only when it is needed."""
+        changes = (version.change_id for version in self._log.newest_first())
+        return (change_id for change_id in changes if change_id is not None)
 
     def exists(self) -> bool:
-        return bool(self._version_files())
+        return self._log.newest_number() > 0
 
     def has(self, change_id: str) -> bool:
-        return change_id in self._version_files()
+        return self._log.find(change_id) is not None
 
     def apply(self, change_id: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Store ``rows`` and drop the earlier rows of their keys and of the keys in ``removed``.
@@ -87,90 +90,142 @@ class VersionedTable:
             removals = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
             change = change.unionByName(removals, allowMissingColumns=True)
         change = change.select(*map(backticked, schema.names))
-        first, *later = self._publish(change_id, change, current.folder_bytes).folder_bytes.values()
-        if self.keys and len(later) >= _CHANGES_BEFORE_COMPACTION and sum(later) >= first:
-            self.compact()
+        self._tidy(self._publish(change_id, change, current.folders))
 
     def replace(self, change_id: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless the change was applied before."""
         if not self.has(change_id):
-            self._publish(change_id, rows.withColumn(_REMOVED, F.lit(False)), {})
+            self._tidy(self._publish(change_id, rows.withColumn(_REMOVED, F.lit(False)), []))
 
     def compact(self) -> None:
         """Rewrite the current rows into one folder, which makes reading them a plain scan."""
-        self.replace(f"compaction-{unique_suffix()}", self.read())
+        self._merge_from(self._version(), 0)
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The current rows, or those right after the change ``as_of``."""
-        return self._resolve(self._version(as_of), lambda rows: rows)
+    def read(self, as_of: str | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those right after the change ``as_of``.
+
+        ``where`` reaches the files. It may name only columns that no change alters for a key.
+        """
+        version = self._version(as_of)
+        condition = F.lit(True) if where is None else where
+        first, *later = version.folders
+        if not (self.keys and later):
+            return self._visible(version, self._scan(version, version.folders).where(condition))
+        stored, changed = (self._scan(version, part).where(condition) for part in ([first], later))
+        # Only the hash is a join key, so that the first folder's buckets serve the join.
+        keys = F.struct(*self.keys)
+        named = changed.select(F.col(_KEY_HASH).alias("_hash"), keys.alias("_keys"))
+        named = named.repartition(first.buckets, "_hash") if first.buckets else named
+        is_named = (F.col(_KEY_HASH) == F.col("_hash")) & keys.between(*[F.col("_keys")] * 2)
+        untouched = stored.join(named, is_named, "left_anti")
+        return self._visible(version, untouched.unionByName(self._newest(changed)))
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal a row of ``wanted``, whose columns must be key columns."""
-        keys = wanted.distinct()
-        return self._resolve(
-            self._version(), lambda rows: join_nulls_equal(rows, keys, keys.columns, "left_semi")
-        )
+        """The current rows that equal a row of ``wanted`` in the ``lookup_by`` columns."""
+        keys = wanted.select(*self._lookup_by).distinct()
+        return join_nulls_equal(self.rows_that_may_match(wanted), keys, keys.columns, "left_semi")
 
     def rows_that_may_match(self, wanted: DataFrame) -> DataFrame:
-        """At least :meth:`rows_matching`, for a caller that is about to shuffle by key anyway."""
-        if wanted.count() > _BROADCAST_KEYS:
-            return self.read()
-        key_hash = F.xxhash64(*wanted.columns)
-        hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
-        is_wanted = key_hash == F.col("_wanted")
-        return self._resolve(self._version(), lambda rows: rows.join(hashes, is_wanted, "semi"))
+        """:meth:`rows_matching`, and the rare others whose keys hash alike."""
+        version = self._version()
+        hashes = wanted.select(F.xxhash64(*self._lookup_by).alias(_KEY_HASH)).distinct()
+        found = []
+        if small := [folder for folder in version.folders if not folder.buckets]:
+            found.append(self._scan(version, small).join(hashes, _KEY_HASH, "left_semi"))
+        if large := [folder for folder in version.folders if folder.buckets]:
+            # Bucket counts are powers of two, so the finest layout tells the buckets of all.
+            bucket = F.pmod(F.hash(_KEY_HASH), F.lit(max(folder.buckets for folder in large)))
+            touched = hashes.agg(F.collect_set(bucket)).first()[0]
+            for folder in large:
+                rows = self._buckets(version, folder, {each % folder.buckets for each in touched})
+                dealt = hashes.repartition(folder.buckets, _KEY_HASH)
+                found.append(rows.join(dealt, _KEY_HASH, "left_semi"))
+        rows = union_all(found)
+        return self._visible(version, self._newest(rows) if len(version.folders) > 1 else rows)
 
     def written_by(self, change_id: str) -> DataFrame:
         """The rows that one change stored."""
         version = self._version(change_id)
-        return self._visible(version, self._scan(version, list(version.folder_bytes)[-1:]))
+        return self._visible(version, self._scan(version, version.folders[-1:]))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current rows do not need, and that may be expired."""
-        needed = self._version().folder_bytes
+        needed = {folder.name for folder in self._version().folders}
         older = (name for name in self._files.names(self._data) if name < max(needed))
         return [f"{self._data}/{name}" for name in older if name not in needed]
 
-    def _version_files(self) -> dict[str, str]:
-        return {unquote(name.split("-", 1)[1]): name for name in self._files.names(self._versions)}
-
-    def _version(self, change_id: str | None = None) -> _Version:
-        files = self._version_files()
-        if not files:
+    def _version(self, change_id: str | None = None) -> Version:
+        if not self.exists():
             raise FileNotFoundError(f"nothing is stored in {self._data} yet")
-        name = max(files.values()) if change_id is None else files[change_id]
-        return _Version(**json.loads(self._files.read_text(f"{self._versions}/{name}")))
-
-    def _publish(self, change_id: str, change: DataFrame, earlier: dict[str, int]) -> _Version:
-        newest = max(self._version_files().values(), default="0")
-        number = f"{int(newest.split('-')[0]) + 1:012d}"
-        folder = f"{_WRITE_ID}={number}-{unique_suffix()}"
-        change.write.partitionBy(*self._partition_by).parquet(f"{self._data}/{folder}")
-        size = self._files.folder_bytes(f"{self._data}/{folder}")
-        version = _Version(change.schema.jsonValue(), {**earlier, folder: size})
-        name = f"{number}-{quote(change_id, safe='')}"
-        self._files.publish_text(self._versions, name, json.dumps(asdict(version)))
+        version = next(self._log.newest_first()) if change_id is None else self._log.find(change_id)
+        if version is None:
+            raise KeyError(change_id)
         return version
 
-    def _resolve(self, version: _Version, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Each key's rows from the last folder that names it, among the keys ``narrow`` keeps."""
-        first, *later = version.folder_bytes
-        if not (self.keys and later):
-            return self._visible(version, narrow(self._scan(version, [first, *later])))
-        changed = narrow(self._scan(version, later))
-        untouched = join_nulls_equal(
-            narrow(self._scan(version, [first])), changed.select(*self.keys), self.keys, "left_anti"
-        )
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_WRITE_ID))
-        newest = changed.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return self._visible(version, untouched.unionByName(newest.drop("_age")))
+    def _publish(
+        self, change_id: str | None, rows: DataFrame, earlier: list[Folder], buckets: int = 0
+    ) -> Version:
+        number = self._log.newest_number() + 1
+        name = f"{_WRITE_ID}={number:012d}-{unique_suffix()}"
+        if buckets:
+            hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*self._lookup_by))
+            write_buckets(hashed, f"{self._data}/{name}", [_KEY_HASH], buckets)
+        else:
+            rows.write.partitionBy(*self._partition_by).parquet(f"{self._data}/{name}")
+        folder = Folder(name, self._files.folder_bytes(f"{self._data}/{name}"), buckets)
+        version = Version(number, change_id, rows.schema.jsonValue(), [*earlier, folder])
+        self._log.append(version)
+        return version
 
-    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add(_WRITE_ID, "string")
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
+    def _buckets_for(self, size: int) -> int:
+        needed = size / int(self.spark.conf.get(BUCKET_SETTING, str(_BUCKET_BYTES)))
+        if self._partition_by or not self.keys or needed <= 1:
+            return 0
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return 2 ** min(math.ceil(math.log2(needed)), most.bit_length() - 1)
+
+    def _tidy(self, version: Version) -> None:
+        sizes = [folder.size for folder in version.folders]
+        for place, size in enumerate(sizes[:-_FOLDERS_BEFORE_MERGING]):
+            if sum(sizes[place + 1 :]) >= size and (self.keys or size < _SETTLED_BYTES):
+                self._merge_from(version, place)
+                return
+        if self._buckets_for(sizes[-1]):
+            self._merge_from(version, len(sizes) - 1)
+
+    def _merge_from(self, version: Version, place: int) -> None:
+        kept, merged = version.folders[:place], version.folders[place:]
+        rows = self._scan(version, merged)
+        rows = self._newest(rows) if self.keys and len(merged) > 1 else rows
+        # Removals are needed only as long as there is an earlier folder for them to act on.
+        rows = rows if kept else rows.where(~F.col(_REMOVED))
+        rows = rows.select(*map(backticked, StructType.fromJson(version.schema).names))
+        buckets = self._buckets_for(sum(folder.size for folder in merged))
+        rows = rows if buckets else rows.hint("rebalance", *self._partition_by)
+        self._publish(None, rows, kept, buckets)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's rows from the last folder that names it."""
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_WRITE_ID))
+        return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+
+    def _buckets(self, version: Version, folder: Folder, only: set[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add(_KEY_HASH, "long")
+        path = f"{self._data}/{folder.name}"
+        only = None if only is None or len(only) == folder.buckets else sorted(only)
+        rows = read_buckets(self.spark, path, schema, [_KEY_HASH], folder.buckets, only)
+        return rows.withColumn(_WRITE_ID, F.lit(folder.name.partition("=")[2]))
+
+    def _scan(self, version: Version, folders: Sequence[Folder]) -> DataFrame:
+        parts = [self._buckets(version, folder) for folder in folders if folder.buckets]
+        if plain := [f"{self._data}/{folder.name}" for folder in folders if not folder.buckets]:
+            schema = StructType.fromJson(version.schema).add(_WRITE_ID, "string")
+            rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*plain)
+            hashed = {_KEY_HASH: F.xxhash64(*self._lookup_by)} if self.keys else {}
+            parts.append(rows.withColumns(hashed))
+        return union_all(parts)
 
     @staticmethod
-    def _visible(version: _Version, rows: DataFrame) -> DataFrame:
+    def _visible(version: Version, rows: DataFrame) -> DataFrame:
         names = [name for name in StructType.fromJson(version.schema).names if name != _REMOVED]
         return rows.where(~F.col(_REMOVED)).select(*map(backticked, names))

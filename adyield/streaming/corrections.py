@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import present
+from adyield.functions.numbers import floor_div
 from adyield.functions.times import hours
 from adyield.operators.cleaning import keep_first
 from adyield.operators.joins import join_skewed
@@ -23,6 +24,16 @@ _INTERACTION = (*PAIR, "event_time", "ingest_order", *_COUNTS)
 _CORRECTION = (*PAIR, "issued_at", "correction_id", *_COUNTS)
 
 
+def _with_week(rows: DataFrame, moment: str) -> DataFrame:
+    return rows.withColumn("week", floor_div(F.unix_date(F.to_date(moment)), LOOKBACK_HOURS // 24))
+
+
+def _weeks_around(rows: DataFrame, step: int) -> Column:
+    """A condition for the weeks that ``rows`` lie in, and those ``step`` weeks on."""
+    weeks = rows.agg(F.collect_set("week")).first()[0]
+    return F.col("week").isin(sorted({*weeks, *(week + step for week in weeks)}))
+
+
 def _near(rows: DataFrame, moment: str, others: DataFrame, start: Column, end: Column) -> DataFrame:
     """The rows whose ``moment`` lies within the span that ``others`` cover for the same pair."""
     spans = others.groupBy(*PAIR).agg(F.min(start).alias("start"), F.max(end).alias("end"))
@@ -56,13 +67,14 @@ class CorrectionMatch(StreamJob):
     """Shows how late, and by how much, corrections move the figures.
 
     Either side may arrive first and however late, which a watermarked join of two streams
-    cannot allow. Both are stored, and a batch matches again only the corrections it can affect.
+    cannot allow. Both are stored by week. A batch reads only the weeks next to its own rows, and
+    matches again only the corrections it can affect.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, path, rules)
-        self._interactions = VersionedTable(spark, f"{path}/interactions")
-        self._matches = VersionedTable(spark, f"{path}/matches", keys=["correction_id"])
+        self._interactions = VersionedTable(spark, f"{path}/interactions", partition_by=["week"])
+        self._matches = VersionedTable(spark, f"{path}/matches", ["correction_id"], ["week"])
 
     def flows(self, interactions: DataFrame, corrections: DataFrame) -> list[Flow]:
         dated = interactions.where(present(*PAIR, "event_time")).select(*_INTERACTION)
@@ -83,16 +95,18 @@ class CorrectionMatch(StreamJob):
         if self._matches.has(change_id):
             return
         is_correction = present("correction_id")
-        self._interactions.apply(change_id, both.where(~is_correction).select(*_INTERACTION))
+        dated = _with_week(both.where(~is_correction).select(*_INTERACTION), "event_time")
+        self._interactions.apply(change_id, dated)
 
         happened, issued, week = F.col("event_time"), F.col("issued_at"), hours(LOOKBACK_HOURS)
         affected = both.where(is_correction).select(*_CORRECTION)
         if self._matches.exists():
-            stored = self._matches.read().select(*_CORRECTION)
             arrived = self._interactions.written_by(change_id)
+            stored = self._matches.read(where=_weeks_around(arrived, 1)).select(*_CORRECTION)
             reopened = _near(stored, "issued_at", arrived, happened, happened + week)
             affected = affected.unionByName(reopened)
-        affected = materialize(affected.distinct())
-        nearby = _near(self._interactions.read(), "event_time", affected, issued - week, issued)
+        affected = materialize(_with_week(affected.distinct(), "issued_at"))
+        recent = self._interactions.read(where=_weeks_around(affected, -1))
+        nearby = _near(recent, "event_time", affected, issued - week, issued)
         candidates = materialize(keep_first(nearby, [*PAIR, "event_time"]))
         self._matches.apply(change_id, match_corrections(affected, candidates))

@@ -104,7 +104,5 @@ class WastedSpendAlerts(StreamJob):
         withdrawn = None
         if self._alerts.exists():
             windows = materialize(windows)
-            withdrawn = self._alerts.rows_matching(
-                windows.where(~is_wasteful).select(*self._alerts.keys)
-            )
+            withdrawn = self._alerts.rows_matching(windows.where(~is_wasteful))
         self._alerts.apply(change_id, windows.where(is_wasteful).drop("converting"), withdrawn)

@@ -54,7 +54,7 @@ class UserSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, path, rules)
-        self._sessions = VersionedTable(spark, f"{path}/sessions", keys=_KEYS)
+        self._sessions = VersionedTable(spark, f"{path}/sessions", _KEYS, lookup_by=["user_id"])
 
     def flows(self, interactions: DataFrame) -> list[Flow]:
         priced = price(interactions, self.rules).where(present("user_id", "event_time"))
@@ -68,7 +68,7 @@ class UserSessions(StreamJob):
             return
         pieces = _pieces(priced).withColumn("is_new", F.lit(True))
         if self._sessions.exists():
-            stored = self._sessions.rows_matching(priced.select("user_id"))
+            stored = self._sessions.rows_that_may_match(priced)
             pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
             pieces = materialize(_with_joined_start(pieces))
         else:

@@ -4,7 +4,10 @@ import pytest
 
 from adyield.plans.daily_gold import DailyGold
 from adyield.plans.live_silver import LiveSilver
-from tests.support import at, corrections, files_under, interactions, tuples
+from adyield.queries import upkeep
+from adyield.session import session_settings
+from adyield.sources.versioned import BUCKET_SETTING
+from tests.support import assert_matches_sql, at, corrections, files_under, interactions, tuples
 
 
 @pytest.fixture
@@ -105,3 +108,25 @@ def test_a_backfill_writes_only_the_days_it_changes(spark, tmp_path):
     assert tuples(daily.revised_since("late").where("revised"), "event_date", "spend") == [
         (date(2025, 1, 7), 8.6)
     ]
+
+
+@pytest.mark.parametrize("retried", [True, False])
+def test_changes_that_stopped_after_silver_are_caught_up_in_order(spark, tmp_path, retried):
+    daily = DailyGold(spark, str(tmp_path))
+    daily.load("a", interactions(spark, {"ingest_order": 5, "user_id": "stays"}))
+    stopped = interactions(spark, {"ingest_order": 9, "event_time": at(days=1)})
+    daily.silver.merge_delivery("b", stopped)
+    daily.silver.apply_corrections("fix", corrections(spark, {"user_id": "stays", "clicks": 5}))
+    daily.load("c", interactions(spark, {"ingest_order": 1, "event_time": at(days=2)}))
+    if retried:
+        daily.load("b", stopped)
+    assert tuples(daily.read(), "event_date", "row_count", "spend") == [
+        (date(2025, 1, 6), 1, 8.6),
+        (date(2025, 1, 8), 1, 1.72),
+    ]
+
+
+def test_merges_into_bucketed_silver_equal_a_rebuild(spark, awkward_dir, like_a_large_input):
+    with session_settings(spark, {BUCKET_SETTING: "40000"}):
+        for query in (upkeep.silver_incremental_merge, upkeep.corrections_upsert):
+            assert_matches_sql(query(spark, str(awkward_dir)), query.__name__, awkward_dir)

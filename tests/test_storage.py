@@ -5,11 +5,18 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from adyield.session import session_settings
 from adyield.sources.files import Files
 from adyield.sources.lake import STAMP_FORMAT, SnapshotNotFound
-from adyield.sources.scratch import materialize, materialize_outcome, scratch_folder
-from adyield.sources.versioned import VersionedTable
+from adyield.sources.scratch import (
+    materialize,
+    materialize_outcome,
+    scratch_folder,
+    successive_steps,
+)
+from adyield.sources.versioned import BUCKET_SETTING, VersionedTable
 from tests.support import files_under, frame, tuples
 
 
@@ -18,6 +25,15 @@ def failing(rows):
     return rows.selectExpr("if(id < 90, id, raise_error('boom')) AS id")
 
 
+def recording(function, record):
+    def recorded(*arguments):
+        result = function(*arguments)
+        record(result)
+        return result
+
+    return recorded
+
+
 def test_readers_get_the_newest_committed_snapshot_only(spark, lake):
     assert lake.latest("bronze", "t") is None
     for number, stamp in enumerate(["1", "2", "3"], start=1):
@@ -93,6 +109,15 @@ def test_only_the_outcome_of_a_computation_is_kept(spark):
     assert not any(map(Files(spark).exists, steps[0].inputFiles()))
 
 
+def test_each_step_of_a_loop_frees_the_one_before(spark):
+    with successive_steps(spark) as store:
+        first = store(spark.range(3))
+        second = store(first.selectExpr("id + 1 AS id"))
+        assert not any(map(Files(spark).exists, first.inputFiles()))
+        assert tuples(second) == [(1,), (2,), (3,)]
+    assert not any(map(Files(spark).exists, second.inputFiles()))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -124,7 +149,7 @@ class TestVersionedTable:
     def test_a_change_is_applied_once(self, table, rows):
         for change_id, value in [("a/1", "old"), ("b-2", "new"), ("a/1", "old")]:
             table.apply(change_id, rows({1: value}))
-        assert table.change_ids() == ["a/1", "b-2"]
+        assert list(table.latest_changes()) == ["b-2", "a/1"]
         assert tuples(table.read()) == [(1, "new")]
 
     def test_a_failed_change_leaves_the_previous_version(self, spark, table):
@@ -152,3 +177,68 @@ class TestVersionedTable:
         superseded = table.superseded_folders()
         assert len(superseded) == 9
         assert not any(old in path for old in superseded for path in table.read().inputFiles())
+
+    def test_small_appended_folders_are_merged(self, spark, tmp_path):
+        table = VersionedTable(spark, str(tmp_path))
+        table.apply("large", spark.range(100, 100_000).coalesce(1))
+        (large,) = table.read().inputFiles()
+        for number in range(10):
+            table.apply(str(number), spark.range(number, number + 1).coalesce(1))
+        assert large in table.read().inputFiles() and len(table.read().inputFiles()) == 3
+        assert tuples(table.read(where=F.col("id") < 100)) == [(number,) for number in range(10)]
+        assert tuples(table.written_by("3")) == [(3,)]
+
+    def test_removals_outlast_a_merge_of_recent_folders(self, spark, table):
+        table.apply("large", spark.range(100_000).coalesce(1))
+        for number in range(10):
+            table.apply(str(number), spark.range(0), spark.range(number, number + 1).coalesce(1))
+        assert len(table.superseded_folders()) == 9
+        assert table.read().agg(F.min("id"), F.count("*")).first() == (10, 99_990)
+
+    def test_a_long_history_takes_no_more_file_calls(self, spark, tmp_path, monkeypatch):
+        def calls_after(versions):
+            path = tmp_path / str(versions)
+            VersionedTable(spark, str(path), keys=["id"]).apply("first", spark.range(1))
+            first = (path / "versions/1").read_text()
+            for number in range(2, versions + 1):
+                (path / f"versions/{number}").write_text(first.replace("first", f"n{number}"))
+            table, opened, listed = VersionedTable(spark, str(path), keys=["id"]), [], []
+            with monkeypatch.context() as patch:
+                patch.setattr(Files, "_open", recording(Files._open, opened.append))
+                patch.setattr(Files, "names", recording(Files.names, listed.extend))
+                table.apply("next", spark.range(2))
+                assert table.has("first") and table.read().count() == 2
+            return len(opened), len(listed)
+
+        assert calls_after(10_000) == calls_after(10)
+
+    def test_a_stop_before_the_version_is_written_applies_nothing(self, spark, table, monkeypatch):
+        table.apply("first", spark.range(1))
+        publish = Files.publish_text
+
+        def stop_at_version(files, folder, name, text):
+            if folder.endswith("/versions"):
+                raise OSError("stopped")
+            publish(files, folder, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(Files, "publish_text", stop_at_version)
+            table.apply("stopped", spark.range(5))
+        table.apply("other", spark.range(2))
+        assert not table.has("stopped")
+        table.apply("stopped", spark.range(5))
+        assert table.has("stopped") and table.read().count() == 5
+
+    def test_lookups_open_few_files_and_move_no_other_rows(self, spark, table, like_a_large_input):
+        with session_settings(spark, {BUCKET_SETTING: "20000"}):
+            table.apply("first", spark.range(50_000).selectExpr("id", "id AS value"))
+            table.apply("second", spark.sql("SELECT 7L AS id, -1L AS value"), spark.range(8, 9))
+        assert len(table.read().inputFiles()) > 16 and table.read().count() == 49_999
+        few = table.rows_matching(spark.range(6, 9))
+        assert tuples(few) == [(6, 6), (7, -1)]
+        assert len(set(few.inputFiles()) - set(table.written_by("second").inputFiles())) <= 3
+        assert table.rows_matching(spark.range(0)).isEmpty()
+        for result in (table.rows_that_may_match(spark.range(20_000)), table.read()):
+            plan = result._jdf.queryExecution().executedPlan().toString()
+            stored_side = plan[: plan.index("SelectedBucketsCount")].rpartition("Join")[2]
+            assert "Exchange" not in stored_side
