@@ -29,16 +29,16 @@ def _unquote(field: Column) -> Column:
 
 
 def null_if_missing(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_WORDS), text)
+    # One call per field, where isin would inline a comparison per word and outgrow the compiler.
+    return F.when(F.find_in_set(text, F.lit(",".join(MISSING_WORDS))) == 0, text)
 
 
 def split_line(line: Column) -> Column:
-    """The values of a line's fields; null instead if a quoted field is not properly closed."""
+    """The texts of a line's fields; null instead if a quoted field is not properly closed."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_SOUND_LINE), F.transform(quoted, _unquote)
     )
-    return F.transform(fields, null_if_missing)
 
 
 def parse_digits(text: Column) -> Column:

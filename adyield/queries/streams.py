@@ -26,7 +26,8 @@ def _run(spark: SparkSession, job: type[StreamJob], *streams: DataFrame) -> Data
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest each export file into bronze exactly once, and return the ledger of files."""
-    return _run(spark, BronzeIngest, export_files(spark, data_dir).line_stream(spark))
+    lines = export_files(spark, data_dir).line_stream(spark)
+    return _run(spark, BronzeIngest, lines).drop("file_path")
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:

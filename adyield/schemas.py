@@ -59,7 +59,7 @@ PAIR = ("user_id", "ad_id")
 BRONZE_COLUMNS = (*RAW.names, "amount_spent", "conversion_value")
 
 # Sorting rows that came from CSV exports by these columns restores their order in the files.
-FILE_POSITION = ("file_name", "file_part", "block_start", "block_row")
+FILE_POSITION = ("file_name", "file_path", "file_part", "block_start", "block_row")
 
 
 def order_columns(rows: DataFrame) -> list[str]:

@@ -28,6 +28,9 @@ _CSV_WRITE = {
 # from reading quoted empty text as null too.
 _CSV_READ = {**_CSV_WRITE, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\ufdd0null"}
 
+# A file with line breaks in its fields is read by a single task, so none may grow too large.
+_CSV_IN_PARTS = {**_CSV_WRITE, "maxRecordsPerFile": "500000"}
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -54,6 +57,6 @@ class FileFormat:
 # "csv" reads words such as N/A as null, like an export; "verbatim-csv" keeps them as text.
 FORMATS = {
     "parquet": FileFormat("parquet"),
-    "csv": FileFormat("csv", _CSV_WRITE, _CSV_READ, has_missing_words=True),
-    "verbatim-csv": FileFormat("csv", _CSV_WRITE, _CSV_READ),
+    "csv": FileFormat("csv", _CSV_IN_PARTS, _CSV_READ, has_missing_words=True),
+    "verbatim-csv": FileFormat("csv", _CSV_IN_PARTS, _CSV_READ),
 }

@@ -14,6 +14,8 @@ from adyield.sources.exports import DAMAGE, number_lines, parse_lines
 from adyield.sources.versioned import VersionedTable
 from adyield.streaming.job import Flow, StreamJob
 
+_FILE = ("file_name", "file_path")
+
 
 class BronzeIngest(StreamJob):
     """Appends the priced rows of ``Exports.line_stream`` to bronze and keeps a ledger per file."""
@@ -33,7 +35,7 @@ class BronzeIngest(StreamJob):
         """The ledger: rows loaded, lines set aside, spend and revenue of every file."""
         return (
             self._ledger.read()
-            .groupBy("file_name")
+            .groupBy(*_FILE)
             .agg(
                 *(total(name).alias(name) for name in ("loaded_rows", "unreadable_lines")),
                 *(total_money(name).alias(name) for name in ("spend", "revenue")),
@@ -44,7 +46,7 @@ class BronzeIngest(StreamJob):
         return self._lines.read().where("outcome = 'loaded'").drop(*DAMAGE, "outcome")
 
     def unreadable_lines(self) -> DataFrame:
-        return self._lines.read().where("outcome = 'unreadable'").select("file_name", *DAMAGE)
+        return self._lines.read().where("outcome = 'unreadable'").select(*_FILE, *DAMAGE)
 
     def _store(self, change_id: str, lines: DataFrame) -> None:
         lines = number_lines(lines).withColumn("outcome", F.when(F.isnull("line_text"), "listed"))
@@ -55,7 +57,7 @@ class BronzeIngest(StreamJob):
         is_loaded = F.col("outcome") == "loaded"
         entries = (
             self._lines.written_by(change_id)
-            .groupBy("file_name")
+            .groupBy(*_FILE)
             .agg(
                 F.count_if(is_loaded).alias("loaded_rows"),
                 F.count_if(F.col("outcome") == "unreadable").alias("unreadable_lines"),

@@ -102,7 +102,11 @@ def test_splitting_lines(spark):
         '"a""': None,
         '"a" ,b': None,
     }
-    assert evaluate(spark, csv_fields.split_line, cases, "string") == list(cases.values())
+
+    def values(line):
+        return F.transform(csv_fields.split_line(line), csv_fields.null_if_missing)
+
+    assert evaluate(spark, values, cases, "string") == list(cases.values())
 
 
 def test_parsing_counts(spark):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from adyield.operators.kpis import to_silver
+from adyield.plans import bronze
 from adyield.schemas import CORRECTIONS, INTERACTIONS
 from adyield.sources.exports import Exports
 from adyield.sources.files import Files
@@ -89,16 +90,30 @@ def test_each_landed_file_is_ingested_exactly_once(spark, tmp_path):
     write_export(tmp_path / "landing/empty.csv")
     with crashing_after_a_table_write():
         job.catch_up(exports.line_stream(spark, files_per_batch=1))
-    assert tuples(job.catch_up(exports.line_stream(spark, files_per_batch=1))) == [
+    ledger = job.catch_up(exports.line_stream(spark, files_per_batch=1))
+    assert tuples(ledger.drop("file_path")) == [
         ("a.csv", 1, 0, 8.6, 0),
         ("b.csv", 2, 1, 3.44, 50),
         ("empty.csv", 0, 0, 0, 0),
     ]
     assert job.bronze().count() == 3
-    assert tuples(job.unreadable_lines()) == [("b.csv", '"open', "unclosed quote")]
+    unreadable = job.unreadable_lines().drop("file_path")
+    assert tuples(unreadable) == [("b.csv", '"open', "unclosed quote")]
     assert tuples(to_silver(job.bronze()), "file_name") == [("a.csv",)]
 
 
+def test_files_of_one_name_keep_the_order_of_their_folders(spark, lake, tmp_path):
+    write_export(tmp_path / "in/d 1/e.csv", csv_line(clicks=1))
+    write_export(tmp_path / "in/d 2/e.csv", *[csv_line(clicks=2)] * 50)
+    exports = Exports(str(tmp_path / "in/*/e.csv"))
+    assert tuples(to_silver(bronze.read(lake, bronze.run(lake, exports))), "clicks") == [(1,)]
+
+    job = BronzeIngest(spark, tmp_path / "job")
+    ledger = tuples(job.catch_up(exports.line_stream(spark)), "file_path", "loaded_rows")
+    assert [(path[-9:], rows) for path, rows in ledger] == [("d 1/e.csv", 1), ("d 2/e.csv", 50)]
+    assert tuples(to_silver(job.bronze()), "clicks") == [(1,)]
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Land one more file of interactions and let a job catch up with it."""
