@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adyield.analytics.trends import daily_totals
-from adyield.functions.columns import present
 from adyield.sources.scratch import materialize
 
 
@@ -17,6 +16,10 @@ def _credible_part(signal: Column, noise: Column) -> Column:
     return F.greatest(1 - F.try_divide(noise, signal), F.lit(0.0))
 
 
+def _mean(value: Column, days: WindowSpec) -> Column:
+    return F.try_divide(F.sum(F.col("weight") * value).over(days), F.sum("weight").over(days))
+
+
 def _with_averages(calendar: DataFrame) -> DataFrame:
     """Add the platform's mean ``level``, the ``usual`` spend of the weekday, and the ``offset``.
 
@@ -25,11 +28,11 @@ def _with_averages(calendar: DataFrame) -> DataFrame:
     """
     weekday = Window.partitionBy("ad_platform", F.weekday("event_date"))
     day = F.unix_date("event_date")
-    level = F.avg("known").over(Window.partitionBy("ad_platform"))
+    level = _mean(F.col("known"), Window.partitionBy("ad_platform"))
     return calendar.withColumn("level", level).withColumns(
         {
-            "usual": F.coalesce(F.avg("known").over(weekday), "level"),
-            "offset": F.zeroifnull(day - F.avg(F.when(present("known"), day)).over(weekday)),
+            "usual": F.coalesce(_mean(F.col("known"), weekday), "level"),
+            "offset": F.zeroifnull(day - _mean(day, weekday)),
         }
     )
 
@@ -39,7 +42,7 @@ def _forecast() -> Column:
     known, level, usual, offset = map(F.col, ("known", "level", "usual", "offset"))
 
     def over_history(value: Column) -> Column:
-        return F.sum(F.when(known.isNotNull(), value)).over(Window.partitionBy("ad_platform"))
+        return F.sum(F.col("weight") * value).over(Window.partitionBy("ad_platform"))
 
     # The seven weekday means use up seven degrees of freedom, and differ from the level in six.
     spare_days = F.greatest(over_history(F.lit(1)) - 7, F.lit(0))
@@ -53,24 +56,29 @@ def _forecast() -> Column:
 
 
 def forecast_spend(
-    clean: DataFrame, start: date, days_ahead: int = 14, days_back: int = 112
+    clean: DataFrame, start: date, days_ahead: int = 14, recent_days: int = 112
 ) -> DataFrame:
     """Forecast each platform's spend from ``start`` on, next to what it turned out to be.
 
     The forecast is the platform's recent level with its weekly pattern and its trend. Both are
     damped to the extent that they could be chance, so a small platform gets a flat forecast.
+
+    Every day of history counts: the ``recent_days`` fully, and earlier ones by the inverse square
+    of their age.
     """
     days = materialize(daily_totals(clean, ["ad_platform"], ["spend"]))
     is_history = F.col("event_date") < F.lit(start)
-    first = F.greatest(F.min("event_date"), F.lit(start - timedelta(days_back)))
+    last = F.lit(start + timedelta(days_ahead - 1))
+    age = F.greatest(F.datediff(F.lit(start), "event_date"), F.lit(recent_days))
     calendar = (
         days.where(is_history)
         .groupBy("ad_platform")
-        .agg(F.sequence(first, F.lit(start + timedelta(days_ahead - 1))).alias("dates"))
+        .agg(F.sequence(F.min("event_date"), last).alias("dates"))
         .select("ad_platform", F.explode("dates").alias("event_date"))
         .join(days, ["ad_platform", "event_date"], "left")
         .withColumn("spend", F.zeroifnull("spend"))
         .withColumn("known", F.when(is_history, F.col("spend")))
+        .withColumn("weight", F.when(is_history, (recent_days / age) ** 2))
     )
     return (
         _with_averages(calendar)

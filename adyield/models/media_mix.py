@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import first_match, present
+from adyield.functions.columns import present
 from adyield.operators.segments import measures
 from adyield.rules import DEFAULT_RULES, Rules
 from adyield.sources.scratch import materialize
@@ -29,12 +29,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # spend, in multiples of the platform's daily mean, at which half the greatest effect is reached.
 _DECAYS, _HALF_POINTS = np.array(list(product((0, 0.2, 0.4, 0.6, 0.8), (0.5, 1, 2, 8)))).T
 
-# Platforms are numbered from 1 as channels; these are the other parts of a day's revenue.
-_OTHER_PLATFORMS, _BASELINE, _UNEXPLAINED = 0, -1, -2
+_MAX_PASSES = 10_000
 
 _CHANNEL_FIGURES = ("daily_decay", "half_saturation", "marginal_return", "suggested_spend_share")
 _FIT_SCHEMA = ", ".join(
-    ["event_date date", "channel int"]
+    ["event_date date", "component string", "ad_platform string"]
     + [f"{name} double" for name in ("spend", "revenue", *_CHANNEL_FIGURES)]
 )
 
@@ -56,7 +55,7 @@ def _backfit(
     channels = effects.shape[1]
     shapes, returns, residual = np.zeros(channels, int), np.zeros(channels), target.copy()
     power = (effects**2).sum(axis=0) + stiffness
-    for _ in range(200):
+    for _ in range(_MAX_PASSES):
         before = returns.copy()
         for channel in range(channels):
             residual += effects[:, channel, shapes[channel]] * returns[channel]
@@ -66,8 +65,8 @@ def _backfit(
             returns[channel] = best[shapes[channel]]
             residual -= effects[:, channel, shapes[channel]] * returns[channel]
         if np.allclose(returns, before, rtol=1e-4):
-            break
-    return shapes, returns
+            return shapes, returns
+    raise RuntimeError(f"the media mix did not settle within {_MAX_PASSES} passes")
 
 
 def _best_split(
@@ -106,6 +105,8 @@ class _Baseline:
 
 def _fit(panel: pd.DataFrame, limits: tuple[float, float]) -> pd.DataFrame:
     """One fit to the table of days and channels, as rows of ``_FIT_SCHEMA``."""
+    channels, platforms = pd.factorize(panel["ad_platform"], sort=True)
+    panel = panel.assign(channel=channels)
     spend = panel.pivot(index="event_date", columns="channel", values="spend").fillna(0)
     revenue = panel.groupby("event_date")["revenue"].sum().to_numpy()
     days = np.array([day.toordinal() for day in spend.index])
@@ -120,7 +121,7 @@ def _fit(panel: pd.DataFrame, limits: tuple[float, float]) -> pd.DataFrame:
     shapes, returns = _backfit(calendar.removed_from(effects), target, prior, noise / prior**2)
 
     brought = effects[:, np.arange(len(means)), shapes] * returns
-    baseline = calendar.fitted_to(revenue - brought.sum(axis=1))
+    baseline = np.maximum(calendar.fitted_to(revenue - brought.sum(axis=1)), 0)
     half = _HALF_POINTS[shapes]
     figures = (
         _DECAYS[shapes],
@@ -128,55 +129,41 @@ def _fit(panel: pd.DataFrame, limits: tuple[float, float]) -> pd.DataFrame:
         returns * half / (1 + half),
         _best_split(means, returns, half, limits),
     )
-    parts = pd.DataFrame(brought, spend.index, spend.columns)
-    parts[_BASELINE], parts[_UNEXPLAINED] = baseline, revenue - baseline - brought.sum(axis=1)
-    return (
-        pd.DataFrame({"spend": spend.stack(), "revenue": parts.stack()})
-        .reset_index()
-        .join(pd.DataFrame(dict(zip(_CHANNEL_FIGURES, figures)), spend.columns), on="channel")
+    by_channel = pd.DataFrame(
+        {
+            "component": np.where(spend.columns < 0, "other_platforms", "platform"),
+            "ad_platform": np.append(platforms, None)[spend.columns],
+            **dict(zip(_CHANNEL_FIGURES, figures)),
+        },
+        spend.columns,
     )
+    bought = pd.DataFrame({"spend": spend.stack(), "revenue": brought.ravel()}).join(by_channel)
+    rest = {"baseline": baseline, "unexplained": revenue - baseline - brought.sum(axis=1)}
+    others = (pd.DataFrame({"component": k, "revenue": v}, spend.index) for k, v in rest.items())
+    return pd.concat([bought.droplevel("channel"), *others]).reset_index()
 
 
-def media_mix(
-    clean: DataFrame, rules: Rules = DEFAULT_RULES, max_platforms: int = 24, fits: int = 32
-) -> DataFrame:
+def media_mix(clean: DataFrame, rules: Rules = DEFAULT_RULES, fits: int = 32) -> DataFrame:
     """One row per day and ``component``; a day's ``revenue`` values add up to what it earned.
 
-    The components are ``baseline``, one ``platform`` each, ``other_platforms`` for unnamed ones and
-    any beyond the ``max_platforms`` largest, and what stays ``unexplained``. Platform rows repeat
-    the platform's decay, its half-saturation spend per day, the revenue expected of one more dollar
-    and its suggested share of the budget, which moves no further than the advice allows.
+    The components are a ``baseline`` of 0 or more, one ``platform`` each, ``other_platforms`` for
+    rows without one, and what stays ``unexplained``. Platform rows repeat the platform's decay, its
+    half-saturation spend per day, the revenue expected of one more dollar and its suggested share
+    of the budget, which moves no further than the advice allows.
     """
     days = materialize(
         clean.where(present("event_time"))
         .groupBy("ad_platform", F.to_date("event_time").alias("event_date"))
         .agg(*measures("spend", "revenue"))
     )
-    platforms = days.where(present("ad_platform")).groupBy("ad_platform").sum("spend")
-    largest = platforms.orderBy(F.desc("sum(spend)"), "ad_platform").take(max_platforms)
-    names = F.lit([row["ad_platform"] for row in largest]).cast("array<string>")
     factors = [advice.budget_factor for advice in rules.advice]
     limits = (min(factors), max(factors))
-
-    channel = F.col("channel")
-    component = first_match(
-        [
-            (channel == _OTHER_PLATFORMS, "other_platforms"),
-            (channel == _BASELINE, "baseline"),
-            (channel == _UNEXPLAINED, "unexplained"),
-        ],
-        otherwise="platform",
-    )
     likely = F.percentile_approx("revenue", [0.05, 0.95])
     return (
-        days.withColumn("channel", F.zeroifnull(F.array_position(names, F.col("ad_platform"))))
-        .groupBy("event_date", "channel")
-        .agg(F.sum("spend").alias("spend"), F.sum("revenue").alias("revenue"))
-        .withColumn("fit_no", F.explode(F.sequence(F.lit(1), F.lit(fits))))
+        days.withColumn("fit_no", F.explode(F.sequence(F.lit(1), F.lit(fits))))
         .repartition(min(fits, clean.sparkSession.sparkContext.defaultParallelism), "fit_no")
         .groupBy("fit_no")
         .applyInPandas(lambda panel: _fit(panel, limits), _FIT_SCHEMA)
-        .withColumns({"component": component, "ad_platform": F.get(names, channel - 1)})
         .groupBy("event_date", "component", "ad_platform")
         .agg(
             F.max("spend").alias("spend"),

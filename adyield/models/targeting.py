@@ -6,13 +6,12 @@ the four columns, and Spark searches those cells for each leaf's best split.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import first_match, present
 from adyield.functions.numbers import total_cents
+from adyield.operators.joins import join_skewed
 from adyield.operators.segments import by_dimension
 from adyield.sources.scratch import materialize
 
@@ -25,20 +24,13 @@ RULE_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
-class _Split:
-    gain: float
-    column: str
-    values: list[str]
-
-
 def _in_leaves(cells: DataFrame, leaves: dict[int, Column]) -> DataFrame:
     leaf = first_match((condition, number) for number, condition in leaves.items())
     return cells.withColumn("leaf", leaf).where(present("leaf"))
 
 
-def _best_splits(cells: DataFrame, leaves: dict[int, Column], min_rows: int) -> dict[int, _Split]:
-    """The split of each leaf that removes the most squared error, if it has one.
+def _best_splits(cells: DataFrame, leaves: dict[int, Column], min_rows: int) -> DataFrame:
+    """The values on the low side of the split that removes the most squared error from each leaf.
 
     The best two-way split of a column's values is a cut in their order by mean (Fisher 1958).
     """
@@ -57,22 +49,36 @@ def _best_splits(cells: DataFrame, leaves: dict[int, Column], min_rows: int) ->
     is_allowed = F.least(low_rows, high_rows) >= min_rows
     gain = F.when(is_allowed, gap**2 * low_rows * high_rows / all_rows)
     best = F.max(F.struct("gain", "dimension", "place")).over(Window.partitionBy("leaf"))
-    chosen = (
+    return materialize(
         values.withColumns({"gain": gain, "place": F.row_number().over(lower)})
         .withColumn("best", best)
         .where("best.gain > 0 AND dimension = best.dimension AND place <= best.place")
-        .groupBy("leaf", "best.gain", "dimension")
-        .agg(F.collect_list("segment"))
+        .select("leaf", "best.gain", "dimension", "segment")
     )
-    return {leaf: _Split(*split) for leaf, *split in chosen.collect()}
 
 
-def _grow(splits: dict[int, _Split], max_rules: int) -> dict[int, Column]:
+def _with_sides(cells: DataFrame, low_values: DataFrame, columns: set[str]) -> DataFrame:
+    """Add to ``low_in`` the leaves whose split puts each cell on the low side."""
+    for column in sorted(columns):
+        leaves = (
+            low_values.where(F.col("dimension") == column)
+            .groupBy(F.col("segment").alias(column))
+            .agg(F.collect_list("leaf").alias("leaves"))
+        )
+        cells = (
+            join_skewed(cells, leaves, [column], list(RULE_COLUMNS.values()), "left")
+            .withColumn("low_in", F.coalesce(F.concat("low_in", "leaves"), "low_in"))
+            .drop("leaves")
+        )
+    return materialize(cells) if columns else cells
+
+
+def _grow(gains: dict[int, float], max_rules: int) -> dict[int, Column]:
     """Apply the known splits, greatest gain first. Leaf n divides into leaves 2n and 2n + 1."""
     leaves = {1: F.lit(True)}
-    while len(leaves) < max_rules and (ready := sorted(leaves.keys() & splits.keys())):
-        parent = max(ready, key=lambda leaf: splits[leaf].gain)
-        rule, is_low = leaves.pop(parent), F.col(splits[parent].column).isin(splits[parent].values)
+    while len(leaves) < max_rules and (ready := sorted(leaves.keys() & gains.keys())):
+        parent = max(ready, key=gains.get)
+        rule, is_low = leaves.pop(parent), F.array_contains("low_in", parent)
         leaves |= {2 * parent: rule & is_low, 2 * parent + 1: rule & ~is_low}
     return leaves
 
@@ -84,17 +90,21 @@ def targeting_rules(silver: DataFrame, max_rules: int = 12, min_percent: int = 2
         .groupBy(*RULE_COLUMNS.values())
         .agg(F.count("*").alias("rows"), total_cents("roi_percentage").alias("roi"))
         .where(present(*RULE_COLUMNS.values()))
+        .withColumn("low_in", F.array().cast("array<int>"))
     )
     all_rows = cells.agg(F.sum("rows")).first()[0] or 0
     min_rows = -(-all_rows * min_percent // 100)
     # Each pass examines every leaf of the best tree known so far, until none is left to examine.
-    splits: dict[int, _Split] = {}
+    gains: dict[int, float] = {}
     examined: set[int] = set()
-    leaves = _grow(splits, max_rules)
+    leaves = _grow(gains, max_rules)
     while pending := {leaf: rule for leaf, rule in leaves.items() if leaf not in examined}:
-        splits |= _best_splits(cells, pending, min_rows)
+        low_values = _best_splits(cells, pending, min_rows)
+        chosen = low_values.drop("segment").distinct().collect()
+        gains |= {row["leaf"]: row["gain"] for row in chosen}
+        cells = _with_sides(cells, low_values, {row["dimension"] for row in chosen})
         examined.update(pending)
-        leaves = _grow(splits, max_rules)
+        leaves = _grow(gains, max_rules)
     rules = (
         _in_leaves(cells, leaves)
         .groupBy("leaf")

@@ -197,6 +197,17 @@ def test_the_forecast_repeats_a_clean_weekly_pattern_and_is_flat_for_a_new_platf
     )
 
 
+def test_spend_from_long_ago_still_moves_the_forecast(spark):
+    def first_forecast(early_clicks):
+        clicks = [early_clicks] * 165 + [5] * 200
+        days = ({"event_time": at(days=day), "clicks": count} for day, count in enumerate(clicks))
+        year = price(interactions(spark, *days))
+        return tuples(forecast.forecast_spend(year, date(2026, 1, 6)))[0][2]
+
+    assert first_forecast(5) == pytest.approx(8.6)
+    assert first_forecast(9) < 8.5 and first_forecast(1) > 8.7
+
+
 def test_targeting_rules_divide_all_rows_and_explain_more_than_platforms(answers, data_dir):
     columns = targeting.RULE_COLUMNS
     silver = expected_frame("silver_job", data_dir)
@@ -216,6 +227,25 @@ def test_targeting_rules_divide_all_rows_and_explain_more_than_platforms(answers
     assert ours < plain
 
 
+def test_every_one_of_many_platforms_gets_a_contribution_and_a_share(spark):
+    rng = np.random.default_rng(1)
+    rows = (
+        {
+            "ad_platform": platform,
+            "event_time": at(days=day),
+            "clicks": int(rng.integers(10)),
+            "conversion": int(rng.integers(2)),
+        }
+        for day in range(21)
+        for platform in (None, *(f"P{number}" for number in range(40)))
+    )
+    parts = media_mix.media_mix(price(interactions(spark, *rows)), fits=4).toPandas()
+    platforms = parts[parts["component"] == "platform"].groupby("ad_platform")
+    assert platforms.ngroups == 40 and (platforms["suggested_spend_share"].min() > 0).all()
+    assert parts["revenue"].notna().all()
+    assert (parts.loc[parts["component"] == "baseline", "revenue"] >= 0).all()
+
+
 def test_the_media_mix_recovers_a_delayed_and_a_useless_platform(spark):
     rng = np.random.default_rng(0)
     rows, carried, brought = [], 100.0, 0
