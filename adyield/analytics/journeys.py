@@ -7,18 +7,14 @@ from there. Both follow from the chain's expected visits, so it is solved once f
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adyield.analytics.attribution import touches
 from adyield.operators.joins import join_skewed
 from adyield.operators.running import BLOCK, in_blocks
-from adyield.sources.scratch import materialize
+from adyield.sources.scratch import materialize, successive_steps
 
-# A chain of up to this many platforms is solved as one small matrix, a larger one by Spark.
-MATRIX_PLATFORMS = 1_000
 _NEGLIGIBLE_CHANCE = 1e-13
 
 
@@ -57,36 +53,30 @@ def journey_steps(raw: DataFrame) -> DataFrame:
     )
 
 
-def _solve_as_matrix(platforms: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each platform's expected ``visits`` to itself and its chance of ``winning``."""
-    states = sorted(platforms.collect())
-    place = {state["ad_platform"]: index for index, state in enumerate(states)}
-    chances = np.zeros((len(states), len(states)))
-    for origin, target, chance in moves.collect():
-        chances[place[origin], place[target]] = chance
-    visits = np.linalg.inv(np.eye(len(states)) - chances)
-    winning = visits @ [state["wins"] / state["touches"] for state in states]
-    solved = pa.table({"ad_platform": list(place), "visits": np.diag(visits), "winning": winning})
-    return platforms.sparkSession.createDataFrame(solved)
+def _doubled(walks: DataFrame) -> DataFrame:
+    """``chance`` is that of a walk of the current length; ``visits`` sums it over all up to that."""
+    heads = walks.selectExpr("origin AS start", "ad_platform AS origin", "chance AS so_far")
+    longer = join_skewed(heads, walks, ["origin"], ["start"]).selectExpr(
+        "start", "ad_platform", "so_far * chance", "so_far * visits"
+    )
+    return (
+        walks.withColumn("chance", F.lit(0.0))
+        .union(longer)
+        .groupBy("origin", "ad_platform")
+        .agg(F.sum("chance").alias("chance"), F.sum("visits").alias("visits"))
+    )
 
 
-def _solve_by_doubling(platforms: DataFrame, moves: DataFrame) -> DataFrame:
-    """The same for any number of platforms, by following walks twice as long in each pass.
+def _solve(platforms: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each platform's expected ``visits`` to itself and its chance of ``winning``.
 
-    ``chance`` is that of a walk of the current length, and ``visits`` sums it over all up to that.
+    Every pass follows walks twice as long, until next to no journey is still under way.
     """
-    walks = materialize(moves.withColumn("visits", F.col("chance")))
-    while (walks.agg(F.sum("chance")).first()[0] or 0) > _NEGLIGIBLE_CHANCE:
-        heads = walks.selectExpr("origin AS start", "ad_platform AS origin", "chance AS so_far")
-        longer = join_skewed(heads, walks, ["origin"], ["start"]).selectExpr(
-            "start", "ad_platform", "so_far * chance", "so_far * visits"
-        )
-        walks = materialize(
-            walks.withColumn("chance", F.lit(0.0))
-            .union(longer)
-            .groupBy("origin", "ad_platform")
-            .agg(F.sum("chance").alias("chance"), F.sum("visits").alias("visits"))
-        )
+    with successive_steps(moves.sparkSession) as store:
+        walks = store(moves.withColumn("visits", F.col("chance")))
+        while (walks.agg(F.sum("chance")).first()[0] or 0) ** 2 > _NEGLIGIBLE_CHANCE:
+            walks = store(_doubled(walks))
+        walks = materialize(_doubled(walks))
     standing_still = platforms.selectExpr("ad_platform", "ad_platform", "0D", "1D")
     visits = F.col("visits")
     return (
@@ -101,7 +91,7 @@ def _solve_by_doubling(platforms: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(raw: DataFrame, matrix_platforms: int = MATRIX_PLATFORMS) -> DataFrame:
+def removal_effects(raw: DataFrame) -> DataFrame:
     """The share of wins lost without each platform, and its part of all those shares."""
     steps = materialize(journey_steps(raw))
     platforms = steps.groupBy("ad_platform").agg(*(F.sum(c).alias(c) for c in ("touches", "wins")))
@@ -109,10 +99,9 @@ def removal_effects(raw: DataFrame, matrix_platforms: int = MATRIX_PLATFORMS) ->
     moves = steps.join(leaving, "origin").selectExpr(
         "origin", "ad_platform", "touches / leaving AS chance"
     )
-    count, wins = steps.agg(F.count_distinct("ad_platform"), F.sum("wins")).first()
-    solve = _solve_as_matrix if 0 < count <= matrix_platforms else _solve_by_doubling
+    wins = steps.agg(F.sum("wins")).first()[0]
     effect = F.try_divide(F.col("touches") / F.col("visits") * F.col("winning"), F.lit(wins or 0))
-    return platforms.join(solve(platforms, moves), "ad_platform").select(
+    return platforms.join(_solve(platforms, moves), "ad_platform").select(
         "ad_platform",
         "touches",
         effect.alias("removal_effect"),

@@ -7,6 +7,8 @@ things cut the number of passes over the rows by more than half:
 * Doubling all lifts and halving all propensities barely changes the fit, so passes settle that
   balance very slowly. It is solved for directly instead.
 * The next guess is the blend of recent results whose errors cancel best (Anderson 1965).
+
+A pass moves only the lifts and propensities. The rows stay where they are stored.
 """
 
 from __future__ import annotations
@@ -20,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import present
-from adyield.operators.joins import SkewedRows, join_skewed
+from adyield.operators.joins import BucketedRows, join_skewed
 from adyield.schemas import PAIR
-from adyield.sources.scratch import materialize
+from adyield.sources.scratch import materialize, materialize_outcome, successive_steps
 
 _AD_COLUMNS = ("ad_id", "users", "impressions", "clicks")
 _BLENDED_PASSES = 5
@@ -99,6 +101,12 @@ def adjusted_ad_lift(
     ``prior_clicks`` are added to both the actual and the expected clicks of every ad and user,
     which pulls those with little data towards 1 and makes the solution unique.
     """
+    return materialize_outcome(
+        clean.sparkSession, lambda: _solve(clean, prior_clicks, tolerance, max_passes)
+    )
+
+
+def _solve(clean: DataFrame, prior_clicks: int, tolerance: float, max_passes: int) -> DataFrame:
     named = materialize(clean.where(present(*PAIR)).select(*PAIR, "impressions", "clicks"))
     totals = [F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")]
     ads = _numbered(named.groupBy("ad_id").agg(F.count("*").alias("users"), *totals), "ad")
@@ -109,8 +117,8 @@ def adjusted_ad_lift(
     user_count = users.count()
     rows = join_skewed(named, ads.select("ad_id", "ad"), ["ad_id"], ["user_id"])
     rows = materialize(join_skewed(rows, users, ["user_id"], ["ad"]).drop(*PAIR))
-    by_ad = SkewedRows(rows, ["ad"], spread_by=["user"])
-    by_user = SkewedRows(rows, ["user"], spread_by=["ad"])
+    by_ad = BucketedRows(rows, ["ad"], spread_by=["user"])
+    by_user = BucketedRows(rows, ["user"], spread_by=["ad"])
 
     def fitted_to(other: str) -> Column:
         expected = F.sum(F.col("impressions") * F.col(other)) * (clicks / impressions)
@@ -134,19 +142,20 @@ def adjusted_ad_lift(
 
     passes: list[_Pass] = []
     guess = F.lit(0.0)
-    for number in range(max_passes):
-        remembered = [name for step in passes for name in (step.result, step.change)]
-        guessed = ads.select("ad", *_AD_COLUMNS, *remembered, guess.alias("guess"))
-        ads = materialize(refit(guessed, _Pass(number)))
-        latest, inner = _measure(ads, passes, number, user_count)
-        if latest.error < tolerance:
-            lift = F.exp(F.col(latest.result) + latest.shift)
-            return ads.select(*_AD_COLUMNS, lift.alias("lift"))
-        if len(passes) > 1 and not latest.error < 2 * passes[-1].error:
-            # The blend overshot. A plain pass from the last good result always makes progress.
-            passes, inner = passes[-1:], np.ones((1, 1))
-        else:
-            passes.append(latest)
-        guess = _blend(passes, inner)
-        passes = passes[1 - _BLENDED_PASSES :]
+    with successive_steps(clean.sparkSession) as store:
+        for number in range(max_passes):
+            remembered = [name for step in passes for name in (step.result, step.change)]
+            guessed = ads.select("ad", *_AD_COLUMNS, *remembered, guess.alias("guess"))
+            ads = store(refit(guessed, _Pass(number)))
+            latest, inner = _measure(ads, passes, number, user_count)
+            if latest.error < tolerance:
+                lift = F.exp(F.col(latest.result) + latest.shift)
+                return materialize(ads.select(*_AD_COLUMNS, lift.alias("lift")))
+            if len(passes) > 1 and not latest.error < 2 * passes[-1].error:
+                # The blend overshot. A plain pass from the last good result always makes progress.
+                passes, inner = passes[-1:], np.ones((1, 1))
+            else:
+                passes.append(latest)
+            guess = _blend(passes, inner)
+            passes = passes[1 - _BLENDED_PASSES :]
     raise RuntimeError(f"the lifts did not settle within {max_passes} passes")

@@ -154,11 +154,11 @@ def test_removal_effects_match_removing_each_platform_in_turn(answers, data_dir)
     ]
 
 
-def test_a_chain_too_large_for_one_matrix_gives_the_same_effects(spark, awkward_dir):
+def test_removal_effects_are_the_same_without_broadcasts(spark, awkward_dir):
     raw = inputs.raw_rows(spark, awkward_dir)
     expected = journeys.removal_effects(raw).collect()
     with planned_like_a_large_input(spark):
-        assert_same_rows(journeys.removal_effects(raw, matrix_platforms=2).collect(), expected)
+        assert_same_rows(journeys.removal_effects(raw).collect(), expected)
 
 
 def test_removal_effects_are_null_without_conversions(spark):
@@ -184,7 +184,7 @@ def test_lifts_match_plain_iteration(answers, data_dir):
     assert lifts == pytest.approx(plain_lifts(rows), rel=1e-7)
 
 
-def test_lifts_settle_for_separate_audiences_with_many_clicks(spark):
+def test_lifts_settle_for_separate_audiences_with_many_clicks(spark, like_a_large_input):
     rng = np.random.default_rng(0)
     clean = interactions(
         spark,
