@@ -12,11 +12,14 @@ from adyield.operators.components import connected_components
 from adyield.operators.joins import join_skewed
 from adyield.operators.similarity import overlapping_sets
 from adyield.schemas import PAIR
+from adyield.session import shuffle_partitions
 from adyield.sources.scratch import materialize, materialize_outcome
 
 MIN_USERS = 20
 MIN_OVERLAP = Fraction(1, 2)
 
+_ADS_PER_LANE = 16
+
 
 def _audiences(raw: DataFrame, min_users: int, min_overlap: Fraction) -> tuple[DataFrame, ...]:
     """Three stored tables: the ads, their distinct audiences, and the links between those.
@@ -40,16 +43,38 @@ def _audiences(raw: DataFrame, min_users: int, min_overlap: Fraction) -> tuple[D
     return ads, audiences, links
 
 
+def _pairs_of_ads(audience_pairs: DataFrame, ads: DataFrame) -> DataFrame:
+    """Each pair of audiences once for every ``small`` ad of the one and ``large`` ad of the other.
+
+    The result can be far larger than the inputs, which adaptive execution does not foresee. So the
+    small ads are dealt into lanes, more of them the more ads they are to meet.
+    """
+    partitions = shuffle_partitions(ads.sparkSession)
+    lanes = F.least(F.ceil(F.count("*") / _ADS_PER_LANE), F.lit(8 * partitions)).alias("lanes")
+
+    def side(role: str) -> DataFrame:
+        ad = F.struct("ad_id", "users")
+        return ads.select(F.col("audience").alias(f"set_{role}"), ad.alias(role))
+
+    widths = materialize(side("large").groupBy("set_large").agg(lanes))
+    pairs = materialize(join_skewed(audience_pairs, widths, ["set_large"], ["set_small"]))
+    small = join_skewed(side("small"), pairs, ["set_small"], ["small"]).withColumn(
+        "lane", F.pmod(F.xxhash64("small"), F.col("lanes"))
+    )
+    large = join_skewed(side("large"), widths, ["set_large"], ["large"]).withColumn(
+        "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    )
+    place = ["set_large", "lane"]
+    return small.drop("lanes").repartition(partitions, *place).join(large.hint("merge"), place)
+
+
 def similar_ads(
     raw: DataFrame, min_users: int = MIN_USERS, min_overlap: Fraction = MIN_OVERLAP
 ) -> DataFrame:
     """Every two ads whose shared users are at least ``min_overlap`` of all their users."""
     ads, audiences, links = _audiences(raw, min_users, min_overlap)
     twins = audiences.where("ads > 1").select("audience", "audience", "users")
-    pairs = links.select("set_small", "set_large", "shared").union(twins)
-    for role in ("small", "large"):
-        ad = F.struct("ad_id", "users").alias(role)
-        pairs = pairs.join(ads.select(F.col("audience").alias(f"set_{role}"), ad), f"set_{role}")
+    pairs = _pairs_of_ads(links.select("set_small", "set_large", "shared").union(twins), ads)
     first, second = F.least("small", "large"), F.greatest("small", "large")
     shared = F.col("shared")
     return pairs.where("set_small <> set_large OR small < large").select(

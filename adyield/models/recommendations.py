@@ -53,19 +53,27 @@ def _first_unseen(seen: DataFrame, count: int, page_size: int) -> DataFrame:
     """In ``ranks``, the first ``count`` that each user has not seen on each of their shelves.
 
     Seen ranks are gathered by page, so no list outgrows one however many ads a user has met. A
-    page also answers for the ranks up to the next page that has a seen one.
+    page also answers for the ranks up to the next page that has a seen one. Only the counts of a
+    user's pages meet in one task; the lists are fetched for just the few pages that are needed.
     """
     user = Window.partitionBy("user_id")
     shelf = Window.partitionBy("user_id", "shelf")
     pages = shelf.orderBy("page")
-    on_page = F.array_size("seen")
+    on_page = F.col("on_page")
     seen_before = F.sum(on_page).over(pages) - on_page
     start = F.when(seen_before == 0, 1).otherwise(F.col("page") * page_size + 1)
     end = F.least(F.col("start") + on_page + F.col("wanted") - 1, F.col("next_page") * page_size)
     unseen = F.array_except(F.sequence("start", end), "seen")
+    paged = materialize(
+        seen.groupBy("user_id", "shelf", floor_div(F.col("rank") - 1, page_size).alias("page")).agg(
+            F.collect_list("rank").alias("seen"),
+            F.count("*").alias("on_page"),
+            F.bool_or("clicked").alias("clicked"),
+        )
+    )
+    place = ["user_id", "shelf", "page"]
     return (
-        seen.groupBy("user_id", "shelf", floor_div(F.col("rank") - 1, page_size).alias("page"))
-        .agg(F.collect_list("rank").alias("seen"), F.bool_or("clicked").alias("clicked"))
+        paged.drop("seen")
         .repartition("user_id")
         .withColumns(
             {
@@ -78,6 +86,7 @@ def _first_unseen(seen: DataFrame, count: int, page_size: int) -> DataFrame:
             }
         )
         .where("clicked AND wanted > 0")
+        .join(paged.select(*place, "seen"), place)
         .select(
             "user_id",
             "shelf",

@@ -64,6 +64,10 @@ def _reaches(shared: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= union * threshold.numerator
 
 
+def _size_band(size: Column) -> Column:
+    return F.floor(F.log2(size))
+
+
 def _candidates(levelled: DataFrame, threshold: Fraction) -> DataFrame:
     fronts = materialize(_fronts(levelled, threshold))
     # A member of one set only has step 0 and cannot be shared.
@@ -87,6 +91,14 @@ def _candidates(levelled: DataFrame, threshold: Fraction) -> DataFrame:
             f"rest_{role}",
         )
 
+    # A set meets only those whose size is in a band that could reach the threshold.
+    least_size = F.ceil(F.col("size_large") * threshold.numerator / threshold.denominator)
+    small = side("small", F.pmod(F.xxhash64("set_id"), lanes)).withColumn(
+        "band", _size_band(F.col("size_small"))
+    )
+    large = side("large", F.explode(F.sequence(F.lit(0), lanes - 1))).withColumn(
+        "band", F.explode(F.sequence(_size_band(least_size), _size_band(F.col("size_large"))))
+    )
     is_ordered = (F.col("size_small") < F.col("size_large")) | (
         (F.col("size_small") == F.col("size_large")) & (F.col("set_small") < F.col("set_large"))
     )
@@ -96,8 +108,7 @@ def _candidates(levelled: DataFrame, threshold: Fraction) -> DataFrame:
         F.col("rest_large")
     )
     return (
-        side("small", F.pmod(F.xxhash64("set_id"), lanes))
-        .join(side("large", F.explode(F.sequence(F.lit(0), lanes - 1))), ["member", "lane"])
+        small.join(large, ["member", "lane", "band"])
         .where(is_ordered & _reaches(F.col("size_small"), threshold))
         .groupBy("set_small", "set_large", "size_small", "size_large")
         .agg((F.count("*") + F.max(unseen)).alias("at_most"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adyield.analytics import attribution, competition
 from adyield.operators import profiling
 from adyield.operators.components import connected_components
-from adyield.operators.joins import fits_broadcast, join_skewed
+from adyield.operators.joins import BucketedRows, fits_broadcast, join_skewed
 from adyield.operators.quantiles import exact_quantiles
 from adyield.operators.running import BLOCK, in_blocks, running
 from adyield.operators.similarity import overlapping_sets
@@ -158,6 +158,22 @@ def test_ads_with_identical_and_drifting_audiences(spark, tmp_path, like_a_large
     assert_matches_sql(competition.competing_groups(raw), "competing_ad_groups", tmp_path)
 
 
+def test_the_pairs_of_many_identical_audiences_spread_over_the_tasks(spark, like_a_large_input):
+    raw = spark.range(20_000).selectExpr("string(id % 20) AS user_id", "string(id DIV 20) AS ad_id")
+    pairs = competition.similar_ads(raw).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in pairs.collect()]
+    assert sum(sizes) == 499_500 and max(sizes) < 0.3 * 499_500
+
+
+def test_bucketed_rows_join_without_being_shuffled_again(spark, like_a_large_input):
+    rows = spark.range(3_000).selectExpr("id", "if(id < 1000, 0, id % 50) AS key")
+    table = materialize(spark.range(50).selectExpr("id AS key", "2 * id AS doubled"))
+    joined = BucketedRows(rows, ["key"], ["id"]).join(table)
+    assert tuples(joined) == tuples(rows.join(table, "key"))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("SelectedBucketsCount")]
+
+
 def test_attribution_paths_may_span_many_blocks(spark, awkward_dir):
     raw = read_table(spark, awkward_dir, "ad_interactions")
     credited = attribution.conversion_attribution(raw, touches_per_block=7)
