@@ -83,10 +83,24 @@ def exact_mean(figure: ColumnLike) -> Column:
     return F.try_divide(F.sum(cents(figure)), F.count(figure) * 100)
 
 
-def rounded_mean(figure: ColumnLike, decimals: int = 2) -> Column:
-    """Aggregate: the mean of a figure taken to ``decimals``, rounded half to even to two."""
-    units = F.sum(F.rint(as_column(figure) * 10**decimals).cast("long"))
-    return divide_half_even(units, F.count(figure) * 10 ** (decimals - 2)) / 100
+def mean_of_units(units: Column, decimals: int = 2) -> Column:
+    """Aggregate: the mean of a figure in whole units of its last decimal, half to even to two."""
+    return divide_half_even(F.sum(units), F.count(units) * 10 ** (decimals - 2)) / 100
+
+
+def rounded_mean(figure: ColumnLike) -> Column:
+    """Aggregate: the mean of a two-decimal figure, rounded half to even to two."""
+    return mean_of_units(cents(figure))
+
+
+def mean_of_unchecked(figure: Column, decimals: int = 2) -> Column:
+    """:func:`rounded_mean` of a score with ``decimals`` that no rule keeps within bounds.
+
+    A group with a value of a million or more is averaged in doubles, so junk overflows nothing.
+    """
+    is_junk = F.abs(figure) >= 1e6
+    exact = mean_of_units(F.when(~is_junk, F.rint(figure * 10**decimals).cast("long")), decimals)
+    return F.when(F.bool_or(is_junk), round_cents(F.avg(figure))).otherwise(exact)
 
 
 def clamp(value: Column, lowest: float, highest: float) -> Column:

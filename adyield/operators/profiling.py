@@ -92,16 +92,17 @@ def column_counts(table: DataFrame) -> DataFrame:
 def profile(table: DataFrame) -> DataFrame:
     """:func:`column_counts` with the mean, sample deviation, extremes and exact quartiles."""
     summary = materialize(_per_column(table, {}, _MOMENTS))
-    numbers = [
-        f"{position}, double({_value(field)})"
-        for position, field in _fields(table).items()
-        if _is_numeric(field)
-    ]
+    fields = _fields(table)
+
+    def values_of(unsettled: DataFrame) -> DataFrame:
+        positions = sorted({row["position"] for row in unsettled.collect()})
+        numbers = ", ".join(f"{number}, double({_value(fields[number])})" for number in positions)
+        stacked = f"stack({len(positions)}, {numbers}) AS (position, value)"
+        return table.selectExpr(stacked, "1 AS weight")
+
     counts = summary.drop(*_MOMENTS).columns
-    if numbers:
-        stacked = f"stack({len(numbers)}, {', '.join(numbers)}) AS (position, value)"
-        values = table.selectExpr(stacked, "1 AS weight")
-        quartiles = exact_quantiles(values, summary, ["position"], QUARTILES)
+    if any(map(_is_numeric, fields.values())):
+        quartiles = exact_quantiles(values_of, summary, ["position"], QUARTILES)
         summary = summary.join(quartiles, "position", "left")
     else:
         summary = summary.withColumns(dict.fromkeys(QUARTILES, F.lit(None).cast("double")))

@@ -7,14 +7,14 @@ spread values take three passes.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import any_of, first_match
-from adyield.operators.joins import SkewedRows
+from adyield.operators.joins import join_skewed
 from adyield.sources.scratch import materialize
 
 BINS = 16_384
@@ -59,7 +59,7 @@ def _interpolated(probability: float) -> Column:
 
 
 def exact_quantiles(
-    values: DataFrame,
+    values: DataFrame | Callable[[DataFrame], DataFrame],
     extents: DataFrame,
     keys: Sequence[str],
     probabilities: Mapping[str, float],
@@ -70,7 +70,8 @@ def exact_quantiles(
     Quantile q lies at position ``q * (n - 1)`` among the n sorted values, interpolated linearly.
 
     ``values`` has the keys, a finite or null double ``value`` and a whole ``weight`` that says how
-    often it occurs; it is read once per pass. ``extents`` is a stored table with each key's
+    often it occurs; it is read once per pass. It may also be a function that is given the keys which
+    are still open and returns just their values. ``extents`` is a stored table with each key's
     ``value_count``, ``min_value`` and ``max_value``.
     """
     is_wanted = any_of(
@@ -87,9 +88,9 @@ def exact_quantiles(
         F.lit(0).cast("long").alias("below"),
         F.col("value_count").alias("inside"),
     )
-    by_key = SkewedRows(values, keys, spread_by=["value"])
-    while not ranges.where(is_open).isEmpty():
-        in_range = by_key.join(ranges.where(is_open)).where("value BETWEEN low AND high")
+    while not (unsettled := ranges.where(is_open)).isEmpty():
+        rows = values if isinstance(values, DataFrame) else values(unsettled.select(*keys))
+        in_range = join_skewed(rows, unsettled, keys, ["value"]).where("value BETWEEN low AND high")
         narrowed = _narrow(in_range, keys, bins).where(is_wanted)
         ranges = materialize(ranges.where(~is_open).unionByName(narrowed))
     return ranges.groupBy(*keys).agg(

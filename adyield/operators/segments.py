@@ -10,29 +10,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import built_once, first_match, named, present
-from adyield.functions.numbers import cents, divide_half_even, rounded_mean, total, total_money
+from adyield.functions.numbers import (
+    cents,
+    divide_half_even,
+    mean_of_unchecked,
+    mean_of_units,
+    total,
+)
 from adyield.functions.times import weekday_rank
 from adyield.rules import DEFAULT_RULES, Rules
 
+
+@dataclass(frozen=True)
+class Measure:
+    """The ``summary`` of what ``per_row`` makes of a column."""
+
+    column: str | None
+    per_row: Callable[[str], Column]
+    summary: Callable[[Column], Column]
+
+
+def _money(column: str) -> Measure:
+    return Measure(column, cents, lambda amounts: total(amounts) / 100)
+
+
+def _mean(column: str) -> Measure:
+    return Measure(column, cents, mean_of_units)
+
+
 # A measure means the same in every table. Means are unweighted means of the rounded row figures,
 # not ratios of totals, so a segment can have a positive avg_roi and still lose money.
-MEASURES: dict[str, Callable[[], Column]] = {
-    "row_count": partial(F.count, "*"),
-    "campaigns": partial(F.count, "user_id"),
-    "impressions": partial(total, "impressions"),
-    "clicks": partial(total, "clicks"),
-    "conversions": partial(total, "conversion"),
-    "spend": partial(total_money, "amount_spent"),
-    "revenue": partial(total_money, "conversion_value"),
-    "profit": partial(total_money, "profit"),
-    "avg_ctr": partial(rounded_mean, "ctr"),
-    "avg_conversion_rate": partial(rounded_mean, "conversion_rate"),
-    "avg_cpc": partial(rounded_mean, "cost_per_click"),
-    "avg_cpa": partial(rounded_mean, "cost_per_conversion"),
-    "avg_roi": partial(rounded_mean, "roi_percentage"),
-    "avg_roas": partial(rounded_mean, "roas"),
-    "avg_engagement": partial(rounded_mean, "engagement_score", decimals=6),
-    "avg_quality_score": partial(rounded_mean, "quality_score"),
+MEASURES = {
+    "row_count": Measure(None, lambda _: F.lit(1), F.count),
+    "campaigns": Measure("user_id", F.col, F.count),
+    "impressions": Measure("impressions", F.col, total),
+    "clicks": Measure("clicks", F.col, total),
+    "conversions": Measure("conversion", F.col, total),
+    "spend": _money("amount_spent"),
+    "revenue": _money("conversion_value"),
+    "profit": _money("profit"),
+    "avg_ctr": _mean("ctr"),
+    "avg_conversion_rate": _mean("conversion_rate"),
+    "avg_cpc": _mean("cost_per_click"),
+    "avg_cpa": _mean("cost_per_conversion"),
+    "avg_roi": _mean("roi_percentage"),
+    "avg_roas": _mean("roas"),
+    "avg_engagement": Measure("engagement_score", F.col, partial(mean_of_unchecked, decimals=6)),
+    "avg_quality_score": Measure("quality_score", F.col, mean_of_unchecked),
 }
 
 # The dimension whose only segment holds every row.
@@ -92,7 +116,14 @@ def _measure_of(column_name: str) -> str:
 
 @built_once
 def _measure(name: str) -> Column:
-    return MEASURES[_measure_of(name)]().alias(name)
+    measure = MEASURES[_measure_of(name)]
+    return measure.summary(measure.per_row(measure.column)).alias(name)
+
+
+@built_once
+def _measure_in_steps(name: str) -> tuple[Column, Column]:
+    measure = MEASURES[name]
+    return measure.per_row(measure.column).alias(name), measure.summary(F.col(name)).alias(name)
 
 
 def measures(*names: str) -> list[Column]:
@@ -115,8 +146,14 @@ def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def segment_figures(
     silver: DataFrame, dimensions: Sequence[str], names: Iterable[str] = tuple(MEASURES)
 ) -> DataFrame:
-    """Measures for the segments of several dimensions, from one scan and one small shuffle."""
-    return by_dimension(silver, dimensions).groupBy("dimension", "segment").agg(*measures(*names))
+    """Measures for the segments of several dimensions, from one scan and one small shuffle.
+
+    The columns are named without ``total_``. Each row is converted once, before it is copied.
+    """
+    wanted = set(map(_measure_of, names))
+    per_row, summaries = zip(*(_measure_in_steps(name) for name in MEASURES if name in wanted))
+    converted = silver.select(*(name for name in dimensions if name != OVERALL), *per_row)
+    return by_dimension(converted, dimensions).groupBy("dimension", "segment").agg(*summaries)
 
 
 def recommendation(avg_roi: Column, rules: Rules = DEFAULT_RULES) -> Column:

@@ -16,6 +16,10 @@ from adyield.schemas import data_columns
 
 # What the two gold summaries need from ``segments.segment_figures``.
 EXECUTIVE_DIMENSIONS = (OVERALL, "ad_platform")
+EXECUTIVE_MEASURES = (
+    *("row_count", "conversions", "spend", "revenue", "profit"),
+    *("avg_roi", "avg_ctr", "avg_conversion_rate", "avg_cpa"),
+)
 DEMOGRAPHICS = ("age_group", "gender", "location")
 BEST_DIMENSIONS = ("ad_platform", *DEMOGRAPHICS, "day_of_week")
 
@@ -70,26 +74,22 @@ def platform_breakdown(bronze: DataFrame) -> DataFrame:
     )
 
 
-def rows_removed(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """How many rows cleaning removed and left. For stored layers, no column has to be read."""
-    marked = bronze.select(F.lit(False).alias("kept")).union(silver.select(F.lit(True)))
-    return marked.agg(
-        (F.count_if(~F.col("kept")) - F.count_if("kept")).alias("removed_rows"),
-        F.count_if("kept").alias("remaining_rows"),
-    )
-
-
-def silver_summary(silver: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Silver's size and unrounded mean KPIs. Of ``bronze``, only the column names are used."""
+def silver_figures(silver: DataFrame, bronze: DataFrame) -> list[Column]:
+    """Aggregates: silver's size and unrounded mean KPIs. Only the tables' columns are used."""
     columns = len(data_columns(silver))
-    return silver.agg(
+    return [
         F.count("*").alias("row_count"),
         F.lit(columns).alias("column_count"),
         F.lit(columns - len(data_columns(bronze))).alias("columns_added"),
         exact_mean("roi_percentage").alias("avg_roi"),
         exact_mean("ctr").alias("avg_ctr"),
         exact_mean("conversion_rate").alias("avg_conversion_rate"),
-    )
+    ]
+
+
+def silver_summary(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+    """One row of the :func:`silver_figures`."""
+    return silver.agg(*silver_figures(silver, bronze))
 
 
 def platform_roi_ranking(silver: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
-from adyield.functions.columns import backticked
+from adyield.functions.columns import backticked, sql_literal
 from adyield.operators.joins import union_all
 from adyield.plans import gold
 from adyield.sources.formats import FORMATS
@@ -52,6 +53,10 @@ STATEMENTS = {
 }
 
 
+class MixedRuns(RuntimeError):
+    """A switch was cut off midway, so the tables show different runs. Registering again mends it."""
+
+
 def _served_type(field: StructField) -> DataType:
     """Counts and money totals are wide enough for large inputs; means need fewer digits."""
     if not isinstance(field.dataType, DecimalType):
@@ -68,10 +73,6 @@ def _served_schema(stored: StoredTable) -> StructType:
     return StructType([StructField(field.name, _served_type(field)) for field in fields])
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
-
-
 def _require_values_fit(lake: Lake, stamp: str, tables: dict[str, StoredTable]) -> None:
     def too_large(name: str) -> DataFrame:
         checks = "".join(
@@ -87,21 +88,53 @@ def _require_values_fit(lake: Lake, stamp: str, tables: dict[str, StoredTable])
         raise OverflowError(f"a value of {culprit} in run {stamp} does not fit its SQL type")
 
 
+def _locations(spark: SparkSession, database: str) -> dict[str, str]:
+    """The folder that each served gold table reads."""
+    names = "|".join(SERVED_NAMES.get(name, name) for name in gold.TABLES)
+    listed = spark.sql(f"SHOW TABLE EXTENDED IN {backticked(database)} LIKE '{names}'")
+    return {
+        row["tableName"]: re.search("^Location: (.*)", row["information"], re.MULTILINE)[1]
+        for row in listed.collect()
+    }
+
+
+def _served_tables(spark: SparkSession, database: str) -> list[str]:
+    """The gold tables of a database, provided that their folders are all of one run."""
+    locations = _locations(spark, database)
+    stamps = {path.rpartition("/run_ts=")[2].partition("/")[0] for path in locations.values()}
+    if len(stamps) > 1:
+        raise MixedRuns(f"{database} serves the runs {', '.join(sorted(stamps))} side by side")
+    return list(locations)
+
+
+def _point(spark: SparkSession, table: str, location: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(location)}")
+    spark.catalog.refreshTable(table)
+
+
+def _roll_back(spark: SparkSession, database: str, before: dict[str, str]) -> None:
+    for name, location in _locations(spark, database).items():
+        if name not in before:
+            spark.sql(f"DROP TABLE {backticked(database)}.{name}")
+        elif location != before[name]:
+            _point(spark, f"{backticked(database)}.{name}", before[name])
+
+
 def _serve(lake: Lake, table: str, stored: StoredTable) -> None:
     file_format = FORMATS[stored.file_format]
-    options = ", ".join(f"{key} {_literal(text)}" for key, text in file_format.read_options.items())
+    options = ", ".join(
+        f"{key} {sql_literal(text)}" for key, text in file_format.read_options.items()
+    )
     columns = ", ".join(
         f"{backticked(field.name)} {field.dataType.simpleString()}"
         for field in _served_schema(stored)
     )
-    location = _literal(lake.location(stored))
     if lake.spark.catalog.tableExists(table):
-        lake.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        lake.spark.catalog.refreshTable(table)
+        _point(lake.spark, table, lake.location(stored))
     else:
         lake.spark.sql(
             f"CREATE EXTERNAL TABLE {table} ({columns}) USING {file_format.source} "
-            f"OPTIONS ({options}) LOCATION {location}"
+            f"OPTIONS ({options}) LOCATION {sql_literal(lake.location(stored))}"
         )
 
 
@@ -109,7 +142,9 @@ def register(lake: Lake, database: str = DATABASE) -> str | None:
     """Point the database's tables at the newest committed gold run and return its stamp.
 
     The database and its tables are created if they are missing. Every value is checked against
-    its SQL type before any table is switched. Returns None if there is no gold run.
+    its SQL type before any table is switched, and a switch that fails is undone. If the process
+    dies midway instead, :func:`ask` and :func:`describe` refuse the mixture. Returns None if there
+    is no gold run.
     """
     stamp = lake.latest(gold.LAYER, *gold.TABLES)
     if stamp is None:
@@ -122,22 +157,26 @@ def register(lake: Lake, database: str = DATABASE) -> str | None:
     lake.spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {backticked(database)} "
         "COMMENT 'Advertising cost and return by segment' "
-        f"LOCATION {_literal(f'{lake.root}/catalog')}"
+        f"LOCATION {sql_literal(f'{lake.root}/catalog')}"
     )
-    for name, table in tables.items():
-        _serve(lake, f"{backticked(database)}.{SERVED_NAMES.get(name, name)}", table)
+    before = _locations(lake.spark, database)
+    try:
+        for name, table in tables.items():
+            _serve(lake, f"{backticked(database)}.{SERVED_NAMES.get(name, name)}", table)
+    except Exception:
+        _roll_back(lake.spark, database, before)
+        raise
     return stamp
 
 
 def describe(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """What the catalog serves: one row per gold table and column, with the table's row count."""
     folders = {SERVED_NAMES.get(name, name): name for name in gold.TABLES}
-    listed = spark.sql(f"SHOW TABLES IN {backticked(database)} LIKE '{'|'.join(folders)}'")
 
     def columns_of(name: str) -> DataFrame:
         table = spark.table(f"{backticked(database)}.{name}")
         columns = ", ".join(
-            f"{position}, {_literal(column)}, {_literal(data_type)}"
+            f"{position}, {sql_literal(column)}, {sql_literal(data_type)}"
             for position, (column, data_type) in enumerate(table.dtypes, start=1)
         )
         return table.selectExpr("count(*) AS row_count").selectExpr(
@@ -147,11 +186,12 @@ def describe(spark: SparkSession, database: str = DATABASE) -> DataFrame:
             "row_count",
         )
 
-    return union_all(columns_of(row["tableName"]) for row in listed.collect())
+    return union_all(map(columns_of, _served_tables(spark, database)))
 
 
 def ask(spark: SparkSession, statement: str, database: str = DATABASE) -> DataFrame:
     """Answer one of ``STATEMENTS`` from the served tables."""
+    _served_tables(spark, database)
     return spark.sql(STATEMENTS[statement].format(database=backticked(database)))
 
 

@@ -41,9 +41,11 @@ def never() -> bool:
 def _figures(rows: DataFrame, names: list[str]) -> DataFrame:
     tables = [segments.SEGMENT_TABLES[name] for name in names if name != SUMMARY_TABLE]
     dimensions = {table.dimension for table in tables}
+    measures = {measure for table in tables for measure in table.measures}
     if SUMMARY_TABLE in names:
+        measures.update(summaries.EXECUTIVE_MEASURES)
         dimensions.update(summaries.EXECUTIVE_DIMENSIONS)
-    return segments.segment_figures(rows, sorted(dimensions))
+    return segments.segment_figures(rows, sorted(dimensions), measures)
 
 
 def _table(figures: DataFrame, name: str, rules: Rules) -> DataFrame:

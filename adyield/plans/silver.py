@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adyield.operators import cleaning, summaries
 from adyield.operators.kpis import to_silver
@@ -41,7 +42,9 @@ def run(
     if not lake.stored(LAYER, TABLE, stamp):
         priced = bronze.read(lake, source)
         require_columns(priced.columns, BRONZE_COLUMNS, f"bronze snapshot {source}")
-        lake.write(LAYER, TABLE, stamp, to_silver(priced, rules), file_format, source)
+        rows = to_silver(priced, rules)
+        figures = summaries.silver_figures(rows, priced)
+        lake.write(LAYER, TABLE, stamp, rows, file_format, source, figures)
     lake.commit(LAYER, stamp)
     return stamp
 
@@ -66,9 +69,14 @@ def quarantine(
 
 def reports(lake: Lake, stamp: str) -> dict[str, DataFrame]:
     """What cleaning removed and how the remaining rows perform, by title."""
-    silver, priced = read(lake, stamp), source_rows(lake, stamp)
+    figures = lake.snapshot(LAYER, TABLE, stamp).figures
+    remaining = F.lit(figures["row_count"])
     return {
-        "Rows removed and remaining": summaries.rows_removed(priced, silver),
-        "Size and mean KPIs": summaries.silver_summary(silver, priced),
-        "Platforms by mean return": summaries.platform_roi_ranking(silver),
+        "Rows removed and remaining": source_rows(lake, stamp).agg(
+            (F.count("*") - remaining).alias("removed_rows"), remaining.alias("remaining_rows")
+        ),
+        "Size and mean KPIs": lake.spark.range(1, numPartitions=1).select(
+            *(F.lit(value).alias(name) for name, value in figures.items())
+        ),
+        "Platforms by mean return": summaries.platform_roi_ranking(read(lake, stamp)),
     }

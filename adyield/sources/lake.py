@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta, timezone
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from adyield.sources.files import Files, unique_suffix
@@ -35,13 +35,14 @@ class SnapshotNotFound(LookupError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A finished write. ``source`` is the stamp of the snapshot that it was computed from."""
+    """A finished write, the stamp of its ``source`` snapshot, and ``figures`` taken on the way."""
 
     folder: str
     file_format: str
     file_schema: dict
     columns: list[str]
     source: str | None = None
+    figures: dict | None = None
 
 
 @dataclass(frozen=True)
@@ -88,13 +89,20 @@ class Lake:
         rows: DataFrame,
         file_format: str = "parquet",
         source: str | None = None,
+        figures: Sequence[Column] = (),
     ) -> None:
-        """Store one table of a run. Readers do not see it before :meth:`commit`."""
+        """Store one table of a run, and the aggregates ``figures`` as the rows go by.
+
+        Readers do not see it before :meth:`commit`.
+        """
         if self.stored(layer, table, stamp):
             raise FileExistsError(f"{layer}/{table} already has run {stamp}")
         folder = f"{_run_folder(layer, table, stamp)}/attempt-{unique_suffix()}"
-        FORMATS[file_format].write(rows, f"{self.root}/{folder}")
-        stored = StoredTable(folder, file_format, rows.schema.jsonValue(), rows.columns, source)
+        observation = Observation()
+        observed = rows.observe(observation, *figures) if figures else rows
+        FORMATS[file_format].write(observed, f"{self.root}/{folder}")
+        schema, taken = rows.schema.jsonValue(), observation.get if figures else None
+        stored = StoredTable(folder, file_format, schema, rows.columns, source, taken)
         self._record(layer, table, stamp, stored)
 
     def write_many(

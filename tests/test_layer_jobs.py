@@ -125,3 +125,47 @@ def test_unfinished_export_runs_are_stored_but_not_readable(spark, lake, awkward
         archive.read(lake, "20250302_020003")
     assert archive.read(lake, "20250201_000000").isEmpty()
     assert len({path.rsplit("/", 1)[0] for path in archive.read(lake).inputFiles()}) == 1
+
+
+def test_a_failed_switch_is_undone_and_one_cut_off_is_refused(spark, lake, database, monkeypatch):
+    full_run.run(lake, interactions(spark, {"clicks": 1}), database=database)
+    full_run.run(lake, interactions(spark, {"clicks": 2}), database=None)
+    serve, before = catalog._serve, catalog._locations(spark, database)
+
+    def register_until(stop, failure):
+        switches = count()
+
+        def serve_or_fail(*arguments):
+            serve(*arguments)
+            if next(switches) == stop:
+                raise failure
+
+        with monkeypatch.context() as patch, pytest.raises(failure):
+            patch.setattr(catalog, "_serve", serve_or_fail)
+            catalog.register(lake, database)
+
+    for stop in range(len(gold.TABLES)):
+        register_until(stop, OSError)
+        assert catalog._locations(spark, database) == before
+    assert summary(spark, database)["Total Ad Spend"] == "$1.72"
+
+    register_until(2, SystemExit)
+    for read in (summary, catalog.describe):
+        with pytest.raises(catalog.MixedRuns):
+            read(spark, database)
+    catalog.register(lake, database)
+    assert summary(spark, database)["Total Ad Spend"] == "$3.44"
+
+
+def test_a_junk_engagement_score_does_not_stop_gold(spark, lake):
+    junk = [{"engagement_score": 1e13}, {"user_id": "U2", "gender": "M", "engagement_score": 1e20}]
+    full_run.run(lake, interactions(spark, *junk, {"user_id": "U3", "gender": "X"}), database=None)
+    means = tuples(gold.read(lake, "gender_performance"), "gender", "avg_engagement")
+    assert [float(mean) for _, mean in means] == [1e13, 1e20, 0.5]
+
+
+def test_silver_reports_what_it_saw_while_writing(spark, lake):
+    bronze.run(lake, interactions(spark, {}, {}, {"user_id": "U2", "clicks": 3}))
+    reports = silver.reports(lake, silver.run(lake))
+    assert tuples(reports["Rows removed and remaining"]) == [(1, 2)]
+    assert tuples(reports["Size and mean KPIs"], "columns_added", "avg_ctr") == [(12, 20)]
