@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adyield import queries
 from adyield.operators import profiling
-from adyield.plans import bronze, catalog, full_run, gold, silver
+from adyield.plans import audit, bronze, catalog, full_run, gold, silver
 from adyield.plans.daily_gold import DailyGold
-from adyield.plans.reports import log_reports, render
+from adyield.plans.reports import log_reports, pages
 from adyield.rules import DEFAULT_RULES, Rules
 from adyield.schemas import CORRECTIONS, INTERACTIONS, order_columns
 from adyield.session import build_session
@@ -62,6 +62,14 @@ def _raw_input(spark: SparkSession, options: Namespace) -> Exports | DataFrame:
     return spark.read.parquet(options.input)
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+        return
+    for page in pages(result):
+        print(page)
+
+
 def _profile(spark: SparkSession, options: Namespace) -> int:
     """Show the first rows, types, missing values and statistics of any table."""
     if options.input_format == "csv":
@@ -73,7 +81,8 @@ def _profile(spark: SparkSession, options: Namespace) -> int:
         table = spark.read.load(options.input, options.input_format)
     describe = profiling.approximate_profile if options.approximate else profiling.profile
     first_rows = profiling.preview(table).drop(*order_columns(table))
-    log_reports({"First rows": first_rows, "Columns": describe(table)})
+    log_reports({"First rows": first_rows})
+    _deliver(describe(table), options)
     return 0
 
 
@@ -115,10 +124,8 @@ def _catalog(spark: SparkSession, options: Namespace) -> int:
     """Serve the newest gold run as SQL tables, then list them or answer a statement."""
     if catalog.register(Lake(spark, options.root), options.database) is None:
         return 1
-    if options.sql:
-        print(render(spark.sql(options.sql)))
-    else:
-        log_reports({"Served tables": catalog.describe(spark, options.database)})
+    result = spark.sql(options.sql) if options.sql else catalog.describe(spark, options.database)
+    _deliver(result, options)
     return 0
 
 
@@ -146,6 +153,16 @@ def _run(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def _audit(spark: SparkSession, options: Namespace) -> int:
+    """Balance stored bronze against each gold table, and fail if a table does not add up."""
+    balances = materialize(audit.reconcile(Lake(spark, options.root), _rules(options)))
+    _deliver(balances.orderBy("table_name", "measure"), options)
+    unbalanced = balances.where("NOT balanced").select("table_name").distinct().collect()
+    for (table,) in sorted(unbalanced):
+        log.warning("%s does not balance", table)
+    return 1 if unbalanced else 0
+
+
 def _merge(spark: SparkSession, options: Namespace) -> int:
     """Merge a Parquet delivery or correction feed into stored silver and its daily table."""
     daily = DailyGold(spark, options.root, _rules(options))
@@ -176,11 +193,7 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
 
 def _query(spark: SparkSession, options: Namespace) -> int:
     """Run a ready-made query on a folder of input tables."""
-    result = queries.by_name()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        print(render(result))
+    _deliver(queries.by_name()[options.name](spark, options.data_dir), options)
     return 0
 
 
@@ -213,6 +226,8 @@ def _parser() -> ArgumentParser:
     source.add_argument("--source", help="stamp of the snapshot to read; by default the newest")
     served = ArgumentParser(add_help=False)
     served.add_argument("--database", default=catalog.DATABASE)
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--output", help="write the result as Parquet instead of printing it")
 
     parser = ArgumentParser("adyield", description="Advertising analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -223,7 +238,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    profile = command("profile", _profile, dialect)
+    profile = command("profile", _profile, dialect, result)
     profile.add_argument("input", help="path, or name in the catalog")
     profile.add_argument(
         "--input-format", choices=["csv", "parquet", "orc", "json", "table"], default="csv"
@@ -234,10 +249,13 @@ def _parser() -> ArgumentParser:
         "--quarantine", action="store_true", help="also store the rejected records"
     )
     command("gold", _gold, stage, source)
-    command("catalog", _catalog, storage, served).add_argument("--sql", help="statement to answer")
+    command("catalog", _catalog, storage, served, result).add_argument(
+        "--sql", help="statement to answer"
+    )
     command("run", _run, raw, stage, rows, served).add_argument(
         "--stop-after-minutes", type=float, default=inf, help="start no write after this long"
     )
+    command("audit", _audit, storage, rules, result)
     merge = command("merge", _merge, storage, rules)
     merge.add_argument("input")
     merge.add_argument("--id", required=True, help="names the change; a repeated id is skipped")
@@ -248,10 +266,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--corrections", help="landing folder of the correction feed")
     stream.add_argument("--header", default=DECLARED_HEADER, help="first line of the CSV files")
     stream.add_argument("--every", help="interval such as '30 seconds'")
-    query = command("query", _query)
+    query = command("query", _query, result)
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the whole result as Parquet instead of showing it")
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 

@@ -1,10 +1,18 @@
 import pytest
 
 from adyield.cli import main
-from adyield.plans import silver
+from adyield.plans import full_run, gold, silver
 from adyield.plans.reports import render
 from adyield.schemas import INTERACTIONS
-from tests.support import csv_line, records, tuples, write_export, write_parquet
+from tests.support import (
+    csv_line,
+    files_under,
+    interactions,
+    records,
+    tuples,
+    write_export,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -22,8 +30,9 @@ def test_the_stages_one_by_one(export, lake, database, caplog, capsys):
     assert main(["silver", *root, "--quarantine"]) == 0
     assert main(["gold", *root]) == 0
     assert main(["catalog", *root, "--database", database]) == 0
-    for expected in ["Platform breakdown", "removed_rows", "$5.72", "$20.00", "decimal(10,4)"]:
+    for expected in ["Platform breakdown", "removed_rows", "$5.72", "$20.00"]:
         assert expected in caplog.text
+    assert "decimal(10,4)" in capsys.readouterr().out
     rejected = lake.read(silver.QUARANTINE_LAYER, silver.REJECTED_TABLE)
     assert tuples(rejected, "reason") == [("duplicate",)]
 
@@ -43,9 +52,9 @@ def test_a_run_that_is_out_of_time_is_finished_by_the_next(spark, export, lake,
     assert [float(row[0]) for row in tuples(served, "total_spend")] == [1.72, 3]
 
 
-def test_profiling_a_csv_file(export, caplog):
+def test_profiling_a_csv_file(export, capsys):
     assert main(["profile", export]) == 0
-    assert "3 age bigint 3 14 0 3 30.0" in " ".join(caplog.text.split())
+    assert "3 age bigint 3 14 0 3 30.0" in " ".join(capsys.readouterr().out.split())
 
 
 def test_streaming_and_merging(export, tmp_path, caplog):
@@ -66,8 +75,37 @@ def test_listing_and_running_queries(spark, data_root, tmp_path, capsys):
 
 def test_reports_make_odd_text_visible(spark):
     texts = spark.sql("SELECT explode(array('a ', '', 'b\\nc', repeat('x', 99), NULL)) AS text")
-    assert render(texts).split("\n")[1:] == ["'a '", "''", "'b\\nc'", "x" * 57 + "...", "null"]
+    assert render(texts).split("\n")[1:] == ["'a '", "''", "'b\\nc'", "x" * 99, "null"]
 
 
 def test_a_long_report_says_that_it_is_cut(spark):
     assert render(spark.range(5), 2) == "id\n0\n1\n(only the first 2 rows are shown)"
+
+
+def test_results_are_delivered_whole(spark, export, lake, database, tmp_path, capsys):
+    served = ["--root", lake.root, "--database", database]
+    assert main(["run", export, *served]) == 0
+    ask = ["catalog", *served, "--sql", "SELECT repeat('x', 90) AS text FROM range(2500)"]
+    assert main(ask) == 0
+    assert capsys.readouterr().out.split().count("x" * 90) == 2500
+    assert main([*ask, "--output", str(tmp_path / "answer")]) == 0
+    assert spark.read.parquet(str(tmp_path / "answer")).count() == 2500
+
+    wide = str(tmp_path / "wide")
+    spark.range(1).selectExpr(*(f"'a' AS column{n}" for n in range(150))).write.parquet(wide)
+    assert main(["profile", wide, "--input-format", "parquet"]) == 0
+    assert "column149" in capsys.readouterr().out
+
+
+def test_the_audit_finds_the_one_stale_table(spark, lake, tmp_path, caplog):
+    rows = [{}, {}, {"user_id": "U2", "gender": None, "conversion": 1}, {"user_id": "U3", "age": 1}]
+    full_run.run(lake, interactions(spark, *rows), database=None)
+    gold.publish(lake, silver.read(lake).where("user_id = 'U1'"), tables=("device_performance",))
+    stored = files_under(tmp_path / "lake")
+    assert main(["audit", "--root", lake.root, "--output", str(tmp_path / "audit")]) == 1
+    assert files_under(tmp_path / "lake") == stored
+    assert caplog.messages == ["device_performance does not balance"]
+    found = {row[:2]: row[2:] for row in tuples(spark.read.parquet(str(tmp_path / "audit")))}
+    assert len(found) == 30
+    assert found["gender_performance", "spend"] == (6.88, 3.44, 1.72, 1.72, 0, True)
+    assert found["device_performance", "revenue"] == (50, 0, 0, 0, 50, False)
