@@ -24,16 +24,23 @@ from adyield.rules import DEFAULT_RULES, Rules
 from adyield.sources.scratch import materialize
 
 
-def budget_plan(platforms: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Follow each platform's recommendation, then scale all budgets back to today's total."""
-    factor = first_match(
-        (F.col("budget_recommendation") == advice.label, advice.budget_factor)
-        for advice in rules.advice
-    )
-    spend, revenue, everything = F.col("total_spend"), F.col("total_revenue"), Window.partitionBy()
+def budget_plan(
+    platforms: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    within: Sequence[str] = (),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Follow each platform's recommendation, if any, then scale all budgets back to their total.
+
+    Each value of ``within`` has a plan of its own, and the columns in ``keep`` pass through.
+    """
+    advised = F.col("budget_recommendation")
+    factor = first_match(((advised == each.label, each.budget_factor) for each in rules.advice), 1)
+    spend, revenue = F.col("total_spend"), F.col("total_revenue")
+    everything = Window.partitionBy(*within)
     scale = F.try_divide(F.sum(spend).over(everything), F.sum("recommended_spend").over(everything))
     return (
-        platforms.select("ad_platform", "budget_recommendation", spend, revenue)
+        platforms.select(*within, *keep, "ad_platform", advised, spend, revenue)
         .withColumn("recommended_spend", spend * factor)
         .withColumn("planned_spend", F.coalesce(F.col("recommended_spend") * scale, F.lit(0.0)))
         .withColumn(

@@ -25,6 +25,11 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def week_start(moment: ColumnLike) -> Column:
+    """The date of the Monday on which a moment's week begins."""
+    return F.trunc(F.to_date(moment), "week")
+
+
 def time_slot(moment: ColumnLike, slot_minutes: int) -> Column:
     """Numbers consecutive periods of ``slot_minutes``; later moments never get a lower number."""
     seconds = (as_column(moment) - midnight(date.min)).cast("long")

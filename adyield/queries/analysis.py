@@ -14,6 +14,7 @@ from adyield.analytics import (
     sketches,
     slices,
     trends,
+    weekly,
 )
 from adyield.queries.inputs import clean_rows, new_lake, priced_rows, raw_rows, silver_rows
 from adyield.queries.performance import platform_performance
@@ -149,3 +150,18 @@ def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_roi_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """An uncertainty range around each platform's mean return."""
     return sketches.bootstrap_roi_interval(silver_rows(spark, data_dir))
+
+
+def advice_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the budget advice, as it stood each Monday, would have spent and earned."""
+    return weekly.advice_backtest(priced_rows(spark, data_dir))
+
+
+def cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new users come back, and how their profit builds up."""
+    return weekly.cohort_payback(clean_rows(spark, data_dir))
+
+
+def roi_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each week's change in return is shifted traffic, and how much changed payback."""
+    return weekly.roi_change_drivers(silver_rows(spark, data_dir))

@@ -13,6 +13,7 @@ from adyield.operators.pricing import price_by_rate_card
 from adyield.plans import archive, silver
 from adyield.plans.daily_gold import DailyGold
 from adyield.plans.live_silver import LiveSilver, land_monthly_deliveries, merge_deliveries
+from adyield.plans.record_history import RecordHistory
 from adyield.queries.inputs import new_lake, priced_rows, raw_rows
 from adyield.schemas import PAIR, RAW
 from adyield.sources.scratch import scratch_folder
@@ -64,6 +65,15 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_diff(older, newer)
 
 
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every record, from folding the complete exports into one stored table."""
+    exports, runs = (read_table(spark, data_dir, name) for name in ("ad_snapshots", "snapshot_runs"))
+    stored = RecordHistory(spark, scratch_folder(spark, "history"))
+    for stamp in archive.newest_runs(runs, runs.count()):
+        stored.fold_in(stamp, exports.where(F.col("run_ts") == stamp))
+    return stored.read()
+
+
 def recommendation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The platform advice of every kept export, and when it changed."""
     return history.recommendation_history(
