@@ -42,6 +42,8 @@ class WordCache:
         for separator in self._separators:
             found = np.flatnonzero(data[:-1] == separator)
             edges[found] = _VISIBLE[data[found + 1]]
+        # What follows a text's last byte belongs to the next text.
+        edges[offsets - 1] = False
         edges[offsets] = True
         cuts = np.flatnonzero(edges)
         return from_bytes(data, cuts), np.searchsorted(cuts, offsets)

@@ -2,9 +2,8 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from adyield.llm import queries
@@ -41,6 +40,7 @@ def test_any_ranks_give_the_librarys_ids(tokens, text):
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text(" \n\t\r\u00a0\u2003\x1f'sté1.日", max_size=20) | st.text(), min_size=1))
+@example(["a\n\n", "b  ", "c"])
 def test_cutting_into_words_changes_no_id(texts):
     assert ENCODER.encode(pa.array(texts)).to_pylist() == list(map(LIBRARY.encode_ordinary, texts))
 
