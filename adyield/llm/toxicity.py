@@ -14,24 +14,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adyield.llm import arrays
 from adyield.llm.crf import Tagger, word_cues
 from adyield.llm.tasks import map_batches, over_texts, spare_name, text_slices, utf8
-from adyield.llm.words import Words, split_words
+from adyield.llm.words import Words, min_hashes, shingle, split_words
 from adyield.sources.scratch import materialize, scratch_scope
 
 _SPANS = "array<struct<start: long, end: long>>"
 _PASSAGE_WORDS = 16
 _POOLED_FEATURES = 4
+_COPY_BANDS, _COPY_BAND_SIZE = 12, 4
 
-# A cue needs so many toxic documents, and so large a share of its documents must be toxic.
-_CUE_DOCUMENTS = 3
+# Insults come in bursts, so a cue counts more than once per text, but no single text decides.
+_SIGHTINGS_PER_TEXT = 3
+# A cue needs so many sightings in toxic texts, and so large a share of all its sightings there.
+_CUE_SIGHTINGS = 5
 _CUE_PRECISION = 0.6
-# A document is explained by its cues that have this share of the evidence of its strongest.
-_CUE_STRENGTH = 0.4
+# A text is explained by its cues that have this share of the evidence of its strongest.
+_CUE_STRENGTH = 0.25
 
 
 @dataclass(frozen=True)
@@ -53,10 +56,8 @@ def _character_spans(texts: pa.Array, words: Words, marked: np.ndarray) -> pa.Ar
     rows = np.searchsorted(words.offsets, places, "right") - 1
     edges = arrays.run_offsets(rows, places - np.arange(len(places)))
     rows, continuations = rows[edges[:-1]], np.flatnonzero(data >> 6 == 0b10)
-    origin, start, end = (
-        at - np.searchsorted(continuations, at)
-        for at in (offsets[rows], words.starts[places[edges[:-1]]], words.ends[places[edges[1:] - 1]])
-    )
+    in_bytes = offsets[rows], words.starts[places[edges[:-1]]], words.ends[places[edges[1:] - 1]]
+    origin, start, end = (at - np.searchsorted(continuations, at) for at in in_bytes)
     spans = arrays.structs(start=start - origin, end=end - origin)
     return arrays.from_values(spans, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
@@ -92,8 +93,8 @@ class ToxicityModel:
         )
 
 
-def _distinct_cues(texts: pa.Array, known: np.ndarray | None = None) -> pa.Array:
-    """Each text's cues, or with ``known`` their places in that list."""
+def _sightings(texts: pa.Array, known: np.ndarray | None = None) -> pa.Array:
+    """The cues sighted in each text, or with ``known`` their places in that list."""
     words = split_words(texts)
     cues = word_cues(words.hashes, words.heads)
     # A short word's longer prefixes only repeat the one before.
@@ -101,7 +102,8 @@ def _distinct_cues(texts: pa.Array, known: np.ndarray | None = None) -> pa.Array
     keys = pa.array(np.concatenate(cues)[fresh].view(np.int64)).dictionary_encode()
     rows = np.tile(arrays.rows_of(words.offsets), len(cues))[fresh]
     entries = np.sort(rows << 32 | keys.indices.to_numpy())
-    rows, codes = np.divmod(entries[arrays.run_offsets(entries)[:-1]], 2**32)
+    nth = arrays.ranges(0, np.diff(arrays.run_offsets(entries)))
+    rows, codes = np.divmod(entries[nth < _SIGHTINGS_PER_TEXT], 2**32)
     values = keys.dictionary.to_numpy()
     if known is not None:
         listed = arrays.among(values, known)[codes]
@@ -110,7 +112,7 @@ def _distinct_cues(texts: pa.Array, known: np.ndarray | None = None) -> pa.Array
 
 
 def _count_cues(examples: DataFrame, cues: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """In how many texts each of the sorted ``cues`` is among those with the most evidence."""
+    """How often each of the sorted ``cues`` is sighted among a text's strongest by ``evidence``."""
     shared = examples.sparkSession.sparkContext.broadcast((cues, evidence))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,35 +120,36 @@ def _count_cues(examples: DataFrame, cues: np.ndarray, evidence: np.ndarray) ->
         counts = np.zeros(len(known), np.int64)
         for batch in batches:
             for some in text_slices(batch["text"]):
-                found, offsets = arrays.to_values(_distinct_cues(batch["text"][some], known))
+                found, offsets = arrays.to_values(_sightings(batch["text"][some], known))
                 rows, strongest = arrays.rows_of(offsets), np.zeros(len(offsets))
                 np.maximum.at(strongest, rows, weights[found])
                 np.add.at(counts, found[weights[found] >= _CUE_STRENGTH * strongest[rows]], 1)
-        yield pa.record_batch({"cue": np.flatnonzero(counts), "texts": counts[counts > 0]})
+        yield pa.record_batch({"cue": np.flatnonzero(counts), "sightings": counts[counts > 0]})
 
     counts = np.zeros(len(cues), np.int64)
     if len(cues):
         texts = examples.select(utf8("text").alias("text"))
-        by_task = map_batches(texts, count, "cue long, texts long")
-        totals = by_task.groupBy("cue").agg(F.sum("texts").alias("texts")).toArrow()
-        counts[totals["cue"].to_numpy()] = totals["texts"].to_numpy()
+        by_task = map_batches(texts, count, "cue long, sightings long")
+        totals = by_task.groupBy("cue").agg(F.sum("sightings").alias("sightings")).toArrow()
+        counts[totals["cue"].to_numpy()] = totals["sightings"].to_numpy()
     return counts
 
 
 def _toxic_cues(examples: DataFrame, most: int) -> np.ndarray:
     """The sorted keys of the words and prefixes that best explain which texts are toxic."""
     toxic, clean = examples.where("toxic"), examples.where(~F.col("toxic"))
+    sighted = over_texts(_sightings, "array<long>", "text")
     frequent = (
-        toxic.select(F.explode_outer(over_texts(_distinct_cues, "array<long>", "text")).alias("cue"))
+        toxic.select(F.explode_outer(sighted).alias("cue"))
         .groupBy("cue")
-        .agg(F.count("cue").alias("texts"))
-        .where(F.col("texts") >= _CUE_DOCUMENTS)
-        .orderBy(F.desc("texts"), "cue")
+        .agg(F.count("cue").alias("sightings"))
+        .where(F.col("sightings") >= _CUE_SIGHTINGS)
+        .orderBy(F.desc("sightings"), "cue")
         .limit(most)
         .toArrow()
         .sort_by("cue")
     )
-    cues, in_toxic = frequent["cue"].to_numpy(), frequent["texts"].to_numpy()
+    cues, in_toxic = frequent["cue"].to_numpy(), frequent["sightings"].to_numpy()
     in_clean = _count_cues(clean, cues, np.ones(len(cues)))
 
     prior = examples.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
@@ -154,16 +157,16 @@ def _toxic_cues(examples: DataFrame, most: int) -> np.ndarray:
     evidence = in_toxic * np.log(precision / prior)
     evidence += in_clean * np.log((1 - precision) / (1 - prior))
     telling = precision >= prior + _CUE_PRECISION * (1 - prior)
-    cues, in_toxic, evidence = cues[telling], in_toxic[telling], evidence[telling]
-    # The other words of a much-copied toxic text are telling too, but they are never needed.
-    return cues[2 * _count_cues(toxic, cues, evidence) > in_toxic]
+    beyond_chance = evidence[telling] >= 2 * np.log(len(cues) + 1)
+    needed = _count_cues(toxic, cues[telling], evidence[telling]) >= _CUE_SIGHTINGS
+    return cues[telling][beyond_chance | needed]
 
 
 def infer_spans(examples: DataFrame, bounds: TrainingBounds = TrainingBounds()) -> DataFrame:
     """Add ``spans`` to stored rows of ``text`` and boolean ``toxic``: the words to blame.
 
     Those are the words of toxic texts that have a cue: a word or prefix that is found mostly in
-    toxic texts and that, in most of these, no much stronger cue makes needless.
+    toxic texts, either too often for chance or where no much stronger cue explains the label.
     """
     cues = examples.sparkSession.sparkContext.broadcast(_toxic_cues(examples, bounds.cues))
 
@@ -249,8 +252,24 @@ def _fit_pooling(examples: DataFrame, tagger: Tagger) -> np.ndarray:
         features[:, 1 + weights[1:].argmin()] = 0
 
 
-def _sample(rows: DataFrame, most: int, *by: str) -> DataFrame:
-    return rows.orderBy(F.xxhash64(*by), *by).limit(most)
+def _copy_bands(texts: pa.Array) -> pa.Array:
+    shingles, offsets = shingle(split_words(texts), 5)
+    minima = min_hashes(shingles, np.unique(offsets), _COPY_BANDS * _COPY_BAND_SIZE)
+    bands = arrays.mix(minima.T.astype(np.uint64)).reshape(-1, _COPY_BAND_SIZE).sum(axis=1)
+    counts = _COPY_BANDS * (np.diff(offsets) > 0)
+    return arrays.from_values(bands.view(np.int64), arrays.offsets_of(counts))
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Keeps all the words of a much-copied toxic text from looking toxic."""
+    key, bands = F.xxhash64("text"), over_texts(_copy_bands, "array<long>", "text")
+    copies = (
+        examples.select(key.alias("copy"), "toxic", F.explode_outer(bands).alias("band"))
+        .withColumn("first", F.min("copy").over(Window.partitionBy("band", "toxic")))
+        .where(F.col("band").isNotNull() & (F.col("copy") != F.col("first")))
+    )
+    stored = F.broadcast(materialize(copies.select("copy")))
+    return examples.join(stored, key == F.col("copy"), "left_anti")
 
 
 def fit_to_spans(examples: DataFrame, bounds: TrainingBounds = TrainingBounds()) -> ToxicityModel:
@@ -275,7 +294,7 @@ def fit_to_labels(
     """Learn from ``labels`` of ``doc_id`` and ``toxic``, 0 or 1, and the ``text`` of ``docs``.
 
     Labels with a null in either column are ignored. A document or text that is labelled both ways
-    is toxic, and copies of a text count once. Without any label, nothing will be found toxic.
+    is toxic, and near copies count once. Without any label, nothing will be found toxic.
     """
     verdicts = (
         labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
@@ -283,11 +302,11 @@ def fit_to_labels(
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
     )
-    chosen = F.broadcast(_sample(verdicts, bounds.documents, "doc_id"))
+    chosen = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bounds.documents))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
     with scratch_scope(docs.sparkSession):
         examples = materialize(texts.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        return fit_to_spans(infer_spans(examples, bounds), bounds)
+        return fit_to_spans(infer_spans(_without_near_copies(examples), bounds), bounds)
 
 
 def _judgement(docs: DataFrame, model: ToxicityModel) -> Column:
