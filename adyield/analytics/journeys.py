@@ -54,7 +54,7 @@ def journey_steps(raw: DataFrame) -> DataFrame:
 
 
 def _doubled(walks: DataFrame) -> DataFrame:
-    """``chance`` is that of a walk of the current length; ``visits`` sums it over all up to that."""
+    """``chance`` is that of a walk of the current length; ``visits`` sums it up to that length."""
     heads = walks.selectExpr("origin AS start", "ad_platform AS origin", "chance AS so_far")
     longer = join_skewed(heads, walks, ["origin"], ["start"]).selectExpr(
         "start", "ad_platform", "so_far * chance", "so_far * visits"

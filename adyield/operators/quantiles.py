@@ -70,9 +70,9 @@ def exact_quantiles(
     Quantile q lies at position ``q * (n - 1)`` among the n sorted values, interpolated linearly.
 
     ``values`` has the keys, a finite or null double ``value`` and a whole ``weight`` that says how
-    often it occurs; it is read once per pass. It may also be a function that is given the keys which
-    are still open and returns just their values. ``extents`` is a stored table with each key's
-    ``value_count``, ``min_value`` and ``max_value``.
+    often it occurs; it is read once per pass. It may also be a function that is given the keys
+    which are still open and returns just their values. ``extents`` is a stored table with each
+    key's ``value_count``, ``min_value`` and ``max_value``.
     """
     is_wanted = any_of(
         _holds_rank(nearest(_position(probability)))

@@ -14,6 +14,7 @@ from adyield.plans import bronze, gold, silver
 from adyield.rules import DEFAULT_RULES, Rules
 from adyield.sources.lake import Lake
 
+_MEASURES = ("campaigns", "conversions", "spend", "revenue")
 _PARTS = ("bronze", "removed", "unassigned", "gold")
 
 # Each audited figure: its gold table, its measure, and the table's column for it.
@@ -21,7 +22,7 @@ _AUDITED = [
     (name, measure, column)
     for name, table in SEGMENT_TABLES.items()
     for column in table.measures
-    if (measure := column.removeprefix("total_")) in ("campaigns", "conversions", "spend", "revenue")
+    if (measure := column.removeprefix("total_")) in _MEASURES
 ]
 
 

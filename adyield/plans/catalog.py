@@ -54,7 +54,7 @@ STATEMENTS = {
 
 
 class MixedRuns(RuntimeError):
-    """A switch was cut off midway, so the tables show different runs. Registering again mends it."""
+    """A switch was cut off, so the tables show different runs. Registering again mends it."""
 
 
 def _served_type(field: StructField) -> DataType:

@@ -67,7 +67,8 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every record, from folding the complete exports into one stored table."""
-    exports, runs = (read_table(spark, data_dir, name) for name in ("ad_snapshots", "snapshot_runs"))
+    exports = read_table(spark, data_dir, "ad_snapshots")
+    runs = read_table(spark, data_dir, "snapshot_runs")
     stored = RecordHistory(spark, scratch_folder(spark, "history"))
     for stamp in archive.newest_runs(runs, runs.count()):
         stored.fold_in(stamp, exports.where(F.col("run_ts") == stamp))
