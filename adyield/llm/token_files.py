@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ class _Encoder:
 
     def __init__(self, definition: str, by_word: bool):
         self._definition = definition
-        self._words = WordCache(b" \n" if by_word else b"")
+        self._by_word = by_word
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -55,6 +56,21 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _words(self) -> WordCache:
+        if not self._by_word:
+            return WordCache(b"")
+        openings = bytearray(range(256))
+        if normalizer := self._tokenizer.normalizer:
+            # Added tokens are recognised before normalisation, so their openings must stay.
+            added = self._tokenizer.get_added_tokens_decoder().values()
+            reserved = {token.content[0].lower() for token in added}
+            for character, plain in zip(f"\n{ascii_uppercase}", f" {ascii_lowercase}"):
+                is_reserved = {character.lower(), plain} & reserved
+                if normalizer.normalize_str(character) == plain and not is_reserved:
+                    openings[ord(character)] = ord(plain)
+        return WordCache(b" \n", b".,", bytes(openings))
+
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
@@ -101,7 +117,8 @@ def write_token_files(
 
     Documents go in ascending order of ``doc_id``, null first. Rows that share an id are all
     written, in an order that their texts fix. A null or empty text gives just the end id, and other
-    columns are ignored. Set ``by_word`` to false for a tokenizer whose tokens span white space.
+    columns are ignored. Set ``by_word`` to false for a tokenizer that does not split text at white
+    space and punctuation, or that adds something to the start of a text.
 
     The texts are shuffled once, into ranges of ids; each range becomes one shard.
     """
@@ -119,7 +136,7 @@ def write_token_files(
 
     sizes = _stored(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     shard_start = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
-    sizes.select("shard", shard_start.alias("shard_start")).write.parquet(f"{folder}/shards")
+    sizes.withColumn("shard_start", shard_start).write.parquet(f"{folder}/shards")
 
 
 def _stored(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,8 +186,11 @@ def _unpack_range(start: int, stop: int, batches: Iterator[pa.RecordBatch]):
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """The stream from ``start`` up to ``stop``, as one row of ``start`` and ``ids`` per segment."""
+    shards = spark.read.parquet(f"{folder}/shards").where(
+        (F.col("shard_start") < stop) & (F.col("shard_start") + F.col("size") > start)
+    )
     touched = _placed_segments(spark, folder).where(
-        (F.col("shard_start") < stop)
+        F.col("shard").between(*shards.agg(F.min("shard"), F.max("shard")).first())
         & (F.col("start") < stop)
         & (F.col("start") + F.col("n_tokens") > start)
     )

@@ -11,12 +11,15 @@ import pyarrow as pa
 
 from adyield.llm.arrays import from_bytes, to_bytes
 
-_CACHE_BYTES = 96 * 2**20
+_CACHE_BYTES = 128 * 2**20
 _ENTRY_BYTES = 130
 
 # Bytes that start a character which cannot be white space.
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# A capital can combine with a following accent in another way than its small letter does.
+_FIRST_COMBINING_BYTE = "\N{COMBINING GRAVE ACCENT}".encode()[0]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -27,12 +30,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class WordCache:
     """Remembers, within a fixed amount of memory, what a tokenizer made of each word.
 
-    A word here runs from one of the ``separators`` that precedes a visible character up to the
-    next. Tokenizers that split at white space treat such words alike wherever they stand.
+    A word begins at one of the ``separators`` that precedes a visible character, and at one of the
+    ``stops`` that follows an ASCII letter. The tokenizer must treat such words alike wherever they
+    stand. ``openings`` is a byte table for spellings that it does not tell apart, such as capitals;
+    it is applied to each separator and the character after it.
     """
 
-    def __init__(self, separators: bytes):
-        self._separators = separators
+    def __init__(self, separators: bytes, stops: bytes = b"", openings: bytes | None = None):
+        self._separators, self._stops = separators, stops
+        self._openings = openings and np.frombuffer(openings, np.uint8)
         self._known: dict[bytes, object] = {}
         self._bytes = 0
 
@@ -44,6 +50,13 @@ class WordCache:
             edges[found] = _VISIBLE[data[found + 1]]
         # What follows a text's last byte belongs to the next text.
         edges[offsets - 1] = False
+        if self._openings is not None:
+            data, found = data.copy(), np.flatnonzero(edges[:-3])
+            for places in (found, found[data[found + 2] < _FIRST_COMBINING_BYTE] + 1):
+                data[places] = self._openings[data[places]]
+        for stop in self._stops:
+            found = np.flatnonzero(data[1:] == stop)
+            edges[found + 1] = _LETTER[data[found]]
         edges[offsets] = True
         cuts = np.flatnonzero(edges)
         return from_bytes(data, cuts), np.searchsorted(cuts, offsets)

@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from adyield.llm import frames, queries
-from adyield.llm.token_files import read_token_files, read_token_range, write_token_files
+from adyield.llm.token_files import _Encoder, read_token_files, read_token_range, write_token_files
 from adyield.llm.vocabulary import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
@@ -47,6 +48,22 @@ def test_outliers_do_not_widen_their_blocks():
     assert len(patched) < 0.75 * len(ids) and len(plain) > 3.8 * len(ids)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoding_word_by_word_changes_no_id(name):
+    definition = tokenizer_file(name).read_text(encoding="utf-8")
+    encoder, tokenizer = _Encoder(definition, by_word=True), Tokenizer.from_str(definition)
+    parts = [*" \n\t\u00a0.,'sSJI1é\u030c\u0307Σ", "<|endoftext|>", "<|ENDOFTEXT|>", " J", " I"]
+
+    @settings(deadline=None, database=None, max_examples=300)
+    @given(st.lists(st.lists(st.sampled_from(parts), max_size=15).map("".join), min_size=1))
+    def check(texts):
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+    check()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_files_hold_every_document_in_order(spark, tmp_path, like_a_large_input, name):
     texts = [*ODD_TEXTS, prose(0, 160_000), *(prose(seed, 30) for seed in range(1, 60))]
@@ -68,7 +85,7 @@ def test_null_and_repeated_ids_are_all_written(spark, tmp_path):
     rows = [(5, "b"), (None, "c"), (5, "b"), (5, "a"), (-1, None)]
     write_token_files(table(spark, rows), str(tmp_path), WORD_BPE, end_id=1, by_word=False)
     found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
-    assert [(row.doc_id, row.start) for row in found] == [(None, 0), (-1, 2), (5, 3), (5, 5), (5, 7)]
+    assert [row[:2] for row in found] == [(None, 0), (-1, 2), (5, 3), (5, 5), (5, 7)]
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(table(spark, rows), str(tmp_path), WORD_BPE, end_id=1)
 
