@@ -9,279 +9,162 @@ threshold is missed less than once in 100,000 times, and one at 0.9 less than on
 Pairs never become rows. Identical texts are one node, and nodes with a candidate are laid out in
 blocks of bounded size, similar ones side by side. A task works on a tile of two blocks that share
 a bucket, and reports for each node only its number of links and one node that it is connected to.
-A large group of near copies is thus spread over many tiles.
+A large group of near copies needs no tiles within itself: those of its texts that lie close enough
+to a common centre are provably all linked to each other.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from itertools import accumulate
-
-import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from adyield.llm.arrays import from_bytes, rows_of, run_offsets, structs, to_bytes
-from adyield.llm.tasks import look_up, over_texts, spare_name, text_slices, utf8
-from adyield.llm.words import min_hashes, shingle, split_words
+from adyield.llm import jaccard_tiles as tiles
+from adyield.llm.jaccard_tiles import HASHES, TILE, JoinSettings
+from adyield.llm.tasks import array_function, look_up, over_texts, spare_name, utf8
 from adyield.operators.components import connected_components
 from adyield.operators.joins import join_skewed
 from adyield.operators.running import running
+from adyield.session import shuffle_partitions
 from adyield.sources.scratch import materialize, materialize_outcome
 
-HASHES = 160
-HASHES_PER_STEP = 32
-
-# The chance, at most, that a pair exactly at the threshold agrees in no band.
-_BAND_MISS = 5e-6
 _BLOCK_SHINGLES = 2**19
-_PAIRS_AT_ONCE = 2**13
-_COLUMNS_AT_ONCE = 512
-_TILE = ["low_block", "high_block"]
-
-
-@dataclass(frozen=True)
-class JoinSettings:
-    """What counts as a link, the tolerance of the pruning, and the most texts in a block."""
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    tolerance: float = 1e-7
-    block_texts: int = 1024
-
-    def __post_init__(self):
-        if not 0.1 <= self.threshold <= 1:
-            raise ValueError("the threshold must lie between 0.1 and 1")
-
-    @property
-    def band_size(self) -> int:
-        """The most selective band that still finds a pair at the threshold."""
-        sizes = range(1, HASHES + 1)
-        return max(n for n in sizes if (1 - self.threshold**n) ** (HASHES // n) <= _BAND_MISS)
-
-    def fewest_matches(self, compared: int) -> int:
-        """How many of ``compared`` MinHash values must agree for a pair to stay a candidate.
-
-        Under a uniform prior, m matches in n make the similarity Beta(m + 1, n - m + 1). Its mass
-        above the threshold t is the chance of at most m successes in n + 1 trials of chance t.
-        """
-        trials, chance = compared + 1, self.threshold
-        posteriors = accumulate(
-            math.comb(trials, m) * chance**m * (1 - chance) ** (trials - m) for m in range(compared)
-        )
-        return sum(posterior < self.tolerance for posterior in posteriors)
-
-
-def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles and offsets. A text too short for one has its words, or else its bytes, as one."""
-    words = split_words(texts)
-    shingles, offsets = shingle(words, size)
-    short = np.flatnonzero(np.diff(offsets) == 0)
-    wholes = [
-        words.hashes[words.offsets[row] : words.offsets[row + 1]].tobytes() or texts[row].as_py()
-        for row in short.tolist()
-    ]
-    stand_ins = np.array([xxhash.xxh3_64_intdigest(whole) for whole in wholes], np.uint64)
-    added = np.searchsorted(short, np.arange(len(offsets)))
-    return np.insert(shingles, offsets[short], stand_ins), offsets + added
-
-
-def _matrix_rows(matrix: np.ndarray) -> pa.Array:
-    data = np.ascontiguousarray(matrix).view(np.uint8)
-    return from_bytes(data.ravel(), data.shape[1] * np.arange(len(data) + 1))
-
-
-def _as_matrix(rows: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return to_bytes(rows.combine_chunks())[0].view(kind).reshape(len(rows), -1)
-
-
-def _sketch(texts: pa.Array, size: int) -> pa.Array:
-    shingles, offsets = _shingle_sets(texts, size)
-    minima = min_hashes(shingles, offsets, HASHES)
-    # Sixteen bits of each minimum are kept. Chance agreement can only keep a candidate longer.
-    signatures = ((minima * np.uint32(0x9E3779B1)) >> 16).astype(np.uint16)
-    return structs(shingles=np.diff(offsets), signature=_matrix_rows(signatures.T))
-
-
-def surviving_pairs(
-    signatures: np.ndarray, low_count: int, settings: JoinSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The candidates that pruning leaves between the first ``low_count`` rows and the rest.
-
-    If there is no rest, they are those among the rows themselves.
-    """
-    size, high = settings.band_size, low_count % len(signatures)
-    banded = np.zeros((low_count, len(signatures) - high), bool)
-    for start in range(0, HASHES - size + 1, size):
-        band = _matrix_rows(signatures[:, start : start + size])
-        codes = band.dictionary_encode().indices.to_numpy()
-        banded |= codes[:low_count, None] == codes[high:]
-    lefts, rights = np.nonzero(banded if high else np.triu(banded, 1))
-    rights += high
-
-    steps = [
-        (signatures[:, end - HASHES_PER_STEP : end].copy(), settings.fewest_matches(end))
-        for end in range(HASHES_PER_STEP, HASHES + 1, HASHES_PER_STEP)
-    ]
-    survived = np.zeros(len(lefts), bool)
-    for first in range(0, len(lefts), _PAIRS_AT_ONCE):
-        pairs = np.arange(first, min(first + _PAIRS_AT_ONCE, len(lefts)))
-        matches = np.zeros(len(pairs), np.uint8)
-        for values, fewest in steps:
-            agree = values.take(lefts[pairs], axis=0) == values.take(rights[pairs], axis=0)
-            matches += np.bitwise_count(np.packbits(agree).view(np.uint32))
-            hopeful = matches >= fewest
-            pairs, matches = pairs[hopeful], matches[hopeful]
-        survived[pairs] = True
-    return lefts[survived], rights[survived]
-
-
-def _prune_tile(tile: pa.Table, settings: JoinSettings) -> pa.Table:
-    """The nodes that still have a candidate, each with a bitmap of its later partners' seats."""
-    tile = tile.sort_by("block")
-    low_count = int(np.sum(tile["block"].to_numpy() == tile["low_block"].to_numpy()))
-    lefts, rights = surviving_pairs(_as_matrix(tile["signature"], np.uint16), low_count, settings)
-    partners = np.zeros((len(tile), len(tile)), bool)
-    partners[lefts, rights] = True
-    kept = np.flatnonzero(partners.any(axis=0) | partners.any(axis=1))
-    bitmaps = np.packbits(partners[kept].take(kept, axis=1), axis=1)
-    return (
-        tile.select([*_TILE, "node", "key", "copies"])
-        .take(kept)
-        .append_column("seat", pa.array(np.arange(len(kept))))
-        .append_column("partners", _matrix_rows(bitmaps))
-    )
-
-
-def _overlaps(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of distinct shingles in each text, and the number that two texts share."""
-    shingles, holders = [], []
-    for rows in text_slices(texts):
-        values, offsets = _shingle_sets(texts[rows], size)
-        shingles.append(values)
-        holders.append(rows.start + rows_of(offsets))
-    # Codes follow first appearance, so neighbouring columns concern the same few texts.
-    codes = pa.array(np.concatenate(shingles)).dictionary_encode().indices.to_numpy()
-    entries = np.sort(codes.astype(np.int64) << 32 | np.concatenate(holders))
-    entries = entries[run_offsets(entries)[:-1]]
-    holders = entries & 0xFFFFFFFF
-    sizes = np.bincount(holders)
-
-    counts = np.diff(run_offsets(entries >> 32))
-    holders, counts = holders[np.repeat(counts > 1, counts)], counts[counts > 1]
-    shared, done = np.zeros((len(texts), len(texts)), np.int32), 0
-    for first in range(0, len(counts), _COLUMNS_AT_ONCE):
-        some = counts[first : first + _COLUMNS_AT_ONCE]
-        columns = np.repeat(np.arange(len(some)), some)
-        rows, places = np.unique(holders[done : done + len(columns)], return_inverse=True)
-        holds = np.zeros((len(rows), len(some)), np.float32)
-        holds[places, columns] = 1
-        shared[np.ix_(rows, rows)] += (holds @ holds.T).astype(np.int32)
-        done += len(columns)
-    return sizes, shared
-
-
-def _local_roots(count: int, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the least node that the given edges connect it to."""
-    roots = np.arange(count)
-    while len(lefts):
-        np.minimum.at(roots, np.maximum(lefts, rights), np.minimum(lefts, rights))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        apart = roots[lefts] != roots[rights]
-        lefts, rights = roots[lefts[apart]], roots[rights[apart]]
-    return roots
-
-
-def _verify_tile(tile: pa.Table, settings: JoinSettings) -> pa.Table:
-    tile = tile.sort_by("seat")
-    partners = np.unpackbits(_as_matrix(tile["partners"], np.uint8), axis=1)
-    lefts, rights = np.nonzero(partners.view(bool))
-    sizes, overlaps = _overlaps(tile["text"].combine_chunks(), settings.shingle_words)
-    shared = overlaps[lefts, rights]
-    similar = shared / (sizes[lefts] + sizes[rights] - shared) >= settings.threshold
-    lefts, rights = lefts[similar], rights[similar]
-
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.zeros(len(tile), np.int64)
-    np.add.at(links, lefts, copies[rights])
-    np.add.at(links, rights, copies[lefts])
-    roots = nodes[_local_roots(len(tile), lefts, rights)]
-    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+# A group of over so many blocks is searched for a clique, around the centre of a few of its texts.
+_CROWD_BLOCKS = 4
+_CENTRE_TEXTS = 15
 
 
 def _text_key() -> Column:
     return F.unhex(F.md5(utf8("text")))
 
 
-def _tile_seats(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each ``node`` that shares a bucket: its ``block``, and the ``blocks`` of its candidates."""
+def _texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One ``text`` for each stored ``key``."""
+    keyed = docs.select(_text_key().alias("key"), utf8("text").alias("text"))
+    return look_up(keyed, keys.select("key"), ["key"], "left_semi").distinct()
+
+
+def _bucket_members(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each ``node`` of each ``bucket`` that has several, with the least of them as ``leader``."""
     width = 2 * settings.band_size
     bands = (
         F.xxhash64(F.lit(band), F.substring("signature", 1 + band * width, width))
         for band in range(HASHES // settings.band_size)
     )
-    entries = nodes.select("node", "shingles", F.explode(F.array(*bands)).alias("bucket"))
+    weight = F.greatest("shingles", F.lit(_BLOCK_SHINGLES // settings.block_texts)).alias("weight")
+    entries = nodes.select("node", weight, F.explode(F.array(*bands)).alias("bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.max("node").alias("last"))
         .where(F.col("leader") < F.col("last"))
         .drop("last")
     )
-    members = materialize(join_skewed(entries, materialize(shared), ["bucket"], ["node"]))
+    return join_skewed(entries, materialize(shared), ["bucket"], ["node"])
 
-    weight = F.greatest("shingles", F.lit(_BLOCK_SHINGLES // settings.block_texts))
-    led = members.groupBy("node", "shingles").agg(F.min("leader").alias("leader"))
-    filled = running(led, [], ["leader", "node"], {"filled": (F.sum, weight)})
-    block = F.floor((F.col("filled") - weight) / _BLOCK_SHINGLES).alias("block")
-    placed = look_up(members, materialize(filled.select("node", block)), ["node"], "inner")
 
-    reach = materialize(placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks")))
+def _cliques(
+    docs: DataFrame, nodes: DataFrame, led: DataFrame, settings: JoinSettings
+) -> DataFrame | None:
+    """The nodes of large groups that are sure to be linked with all others of their ``home``.
+
+    A home is a range of blocks; those of cliques have negative numbers. The choice of centre
+    decides only how much work is saved, never a link.
+    """
+    blocks = F.ceil(F.sum("weight") / _BLOCK_SHINGLES).alias("blocks")
+    crowds = led.groupBy("leader").agg(blocks).where(F.col("blocks") > _CROWD_BLOCKS)
+    if not crowds.count():
+        return None
+    crowded = join_skewed(led, materialize(crowds.drop("blocks")), ["leader"], ["node"])
+    crowded = materialize(crowded.join(nodes.select("node", "key"), "node"))
+    texts = materialize(_texts_of(docs, crowded).join(crowded, "key"))
+
+    def centre(few: pa.Table) -> pa.Table:
+        shingles = tiles.majority_shingles(few["text"].combine_chunks(), settings)
+        return pa.table({"leader": few["leader"][:1], "centre": [shingles]})
+
+    centres = (
+        texts.withColumn("draw", F.row_number().over(Window.partitionBy("leader").orderBy("key")))
+        .where(F.col("draw") <= _CENTRE_TEXTS)
+        .groupBy("leader")
+        .applyInArrow(centre, "leader long, centre binary")
+    )
+    is_near = array_function(lambda *columns: tiles.near_centre(*columns, settings), "boolean")
+    near = materialize(
+        join_skewed(texts, materialize(centres), ["leader"], ["node"])
+        .where(is_near("text", "centre"))
+        .select("node", "weight", F.md5("centre").alias("clique"))
+    )
+    first = -F.sum("blocks").over(Window.orderBy("clique"))
+    home = F.struct(first.alias("first"), "blocks").alias("home")
+    homes = materialize(near.groupBy("clique").agg(blocks).select("clique", home))
+    return join_skewed(near, homes, ["clique"], ["node"]).select("node", "home")
+
+
+def _tile_seats(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each ``node`` that shares a bucket: its ``home``, and the ``homes`` of its candidates."""
+    members = materialize(_bucket_members(nodes, settings))
+    led = materialize(members.groupBy("node", "weight").agg(F.min("leader").alias("leader")))
+    cliques = _cliques(docs, nodes, led, settings)
+    others = led if cliques is None else led.join(cliques, "node", "left_anti")
+    filled = running(others, [], ["leader", "node"], {"filled": (F.sum, F.col("weight"))})
+    block = F.floor((F.col("filled") - F.col("weight")) / _BLOCK_SHINGLES)
+    home = F.struct(block.alias("first"), F.lit(1).cast("long").alias("blocks")).alias("home")
+    homes = filled.select("node", home)
+    homes = materialize(homes if cliques is None else homes.unionByName(cliques))
+
+    placed = look_up(members, homes, ["node"], "inner")
+    reach = materialize(placed.groupBy("bucket").agg(F.collect_set("home").alias("homes")))
     return (
         join_skewed(placed, reach, ["bucket"], ["node"])
-        .groupBy("node", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
+        .groupBy("node", "home")
+        .agg(F.array_distinct(F.flatten(F.collect_list("homes"))).alias("homes"))
     )
 
 
-def _by_tile(rows: DataFrame):
+def _by_tile(rows: DataFrame) -> GroupedData:
     # Tiles are small but slow, so their partitions must not be merged for their size.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *_TILE).groupBy(*_TILE)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *TILE).groupBy(*TILE)
 
 
-def _verified_links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per tile: each linked ``node``, its ``links`` to documents, and a connected ``root``."""
-    spark = docs.sparkSession
-    seats = materialize_outcome(spark, lambda: _tile_seats(nodes, settings))
+def _links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per tile or clique: each linked ``node``, its ``links`` to documents, and a ``root``."""
+    seats = materialize_outcome(docs.sparkSession, lambda: _tile_seats(docs, nodes, settings))
+    seated, in_clique = look_up(nodes, seats, ["node"], "inner"), F.col("home.first") < 0
+    first = F.col("other.first")
     visits = (
-        look_up(nodes, seats, ["node"], "inner")
-        .select("node", "key", "copies", "signature", "block", F.explode("blocks").alias("other"))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
+        seated.withColumn("other", F.explode("homes"))
+        .where(~in_clique | (F.col("other") != F.col("home")))
+        .withColumn("block", F.col("home.first") + F.pmod(F.xxhash64("key"), F.col("home.blocks")))
+        .withColumn("other", F.explode(F.sequence(first, first + F.col("other.blocks") - 1)))
+        .withColumns(dict(zip(TILE, (F.least("block", "other"), F.greatest("block", "other")))))
+        .select(*TILE, "block", "node", "key", "copies", "signature")
     )
     survivors = materialize(
         _by_tile(visits).applyInArrow(
-            lambda tile: _prune_tile(tile, settings),
+            lambda tile: tiles.prune_tile(tile, settings),
             "low_block long, high_block long, node long, key binary, copies long, seat long,"
             " partners binary",
         )
     )
-    keyed = docs.select(_text_key().alias("key"), utf8("text").alias("text"))
-    needed = materialize(survivors.select("key").distinct())
-    texts = look_up(keyed, needed, ["key"], "left_semi").distinct()
-    return _by_tile(join_skewed(texts, survivors, ["key"], ["key"])).applyInArrow(
-        lambda tile: _verify_tile(tile, settings), "node long, root long, links long"
+    with_texts = look_up(_texts_of(docs, survivors), survivors, ["key"], "inner")
+    verified = _by_tile(with_texts).applyInArrow(
+        lambda tile: tiles.verify_tile(tile, settings), "node long, root long, links long"
+    )
+    if seats.where(in_clique).isEmpty():
+        return verified
+    certain = seated.where(in_clique).select("node", "copies", "home")
+    totals = certain.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("all"))
+    return verified.unionByName(
+        join_skewed(certain, materialize(totals), ["home"], ["node"]).select(
+            "node", "root", (F.col("all") - F.col("copies")).alias("links")
+        )
     )
 
 
 def _text_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each text with a copy or a link, by ``key``: its class, links, and whether it leads."""
     sketch = over_texts(
-        lambda texts: _sketch(texts, settings.shingle_words),
+        lambda texts: tiles.sketch(texts, settings.shingle_words),
         "shingles long, signature binary",
         "text",
     )
@@ -293,7 +176,7 @@ def _text_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = materialize_outcome(docs.sparkSession, lambda: _verified_links(docs, nodes, settings))
+    found = materialize_outcome(docs.sparkSession, lambda: _links(docs, nodes, settings))
     components = connected_components(found.select("node", "root"))
     linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
     texts = materialize(

@@ -5,14 +5,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from adyield.llm import queries
-from adyield.llm.jaccard import (
-    HASHES,
-    JoinSettings,
-    drop_near_duplicates,
-    similarity_classes,
-    surviving_pairs,
-)
+from adyield.llm import jaccard, queries
+from adyield.llm.jaccard import JoinSettings, drop_near_duplicates, similarity_classes
+from adyield.llm.jaccard_tiles import HASHES, surviving_pairs
 from tests.llm.support import (
     ODD_TEXTS,
     bag,
@@ -61,7 +56,8 @@ def rows():
     texts += [f"{passage} {prose(seed, 15)}" for seed in range(100, 140)]
     texts += [prose(4, 104), " ".join(prose(4, 104).split()[:84]), " ".join(prose(4, 83).split())]
     texts += [prose(5, 170_000), edited(prose(5, 170_000), 300, 1)]
-    return [*enumerate(texts), (None, base), (None, prose(6, 9)), (30, texts[30]), (30, prose(7, 9))]
+    odd_ids = [(None, base), (None, prose(6, 9)), (30, texts[30]), (30, prose(7, 9))]
+    return [*enumerate(texts), *odd_ids]
 
 
 def test_classes_and_links_equal_brute_force_over_many_tiles(spark, rows, like_a_large_input):
@@ -69,6 +65,22 @@ def test_classes_and_links_equal_brute_force_over_many_tiles(spark, rows, like_a
     assert bag(similarity_classes(docs, JoinSettings(block_texts=16))) == brute_force(rows)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    bases = prose(1, 150), prose(2, 150)
+    texts = [edited(bases[seed % 2], 1, seed) for seed in range(400)]
+    texts += [edited(bases[0], 2 + seed % 3, seed) for seed in range(400, 412)] + texts[:9]
+    seats, by_tile = [], jaccard._by_tile
+
+    def counting_seats(rows):
+        seats.append(rows.count())
+        return by_tile(rows)
+
+    monkeypatch.setattr(jaccard, "_by_tile", counting_seats)
+    found = similarity_classes(table(spark, enumerate(texts)), JoinSettings(block_texts=16))
+    assert bag(found) == brute_force(list(enumerate(texts)))
+    assert max(seats) < 2 * len(texts)
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark, rows):
     docs = with_clashing_columns(table(spark, [*rows, rows[4]]))
     kept = drop_near_duplicates(docs)
