@@ -32,10 +32,12 @@ from adyield.llm import arrays
 from adyield.llm.suffixes import common_prefixes, longest_previous_factors, suffix_arrays
 from adyield.llm.tasks import array_function, look_up, map_batches, spare_name, text_slices, utf8
 from adyield.operators.joins import join_skewed, union_all
+from adyield.session import shuffle_partitions
 from adyield.sources.scratch import materialize, materialize_outcome
 
 # A document's place in the corpus: its id and, among rows that share one, a hash of its text.
 _DOC = ["doc", "variant"]
+_BUCKETS = "doc long, variant long, bucket long, runs long"
 _RUNS = "doc long, variant long, start long, lead long, bucket long, bytes binary"
 _SPANS = "doc long, variant long, start long, end long"
 
@@ -281,15 +283,10 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 def _buckets_by_document(texts: DataFrame, settings: RepeatSettings) -> tuple[DataFrame, int]:
     """Each document's shared buckets, ``fair`` and ``crowded``, and the most runs that are fair."""
-    spark = texts.sparkSession
-    listed = materialize(
-        map_batches(
-            texts, partial(_list_buckets, settings), "doc long, variant long, bucket long, runs long"
-        )
-    )
+    listed = materialize(map_batches(texts, partial(_list_buckets, settings), _BUCKETS))
     sizes = _shared_buckets(listed, F.col("runs"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    even_share = total // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    even_share = total // shuffle_partitions(texts.sparkSession)
     most = min(settings.bucket_runs, max(_FEWEST_CROWDED, even_share))
     is_fair = F.col("size") <= most
     buckets = (

@@ -32,10 +32,8 @@ CLASHING = "key node bucket doc variant spans class_id judged outcome count bloc
 
 def prose(seed, words):
     """Made-up words, almost none of which another seed shares."""
-    draw = random.Random(seed)
-    return " ".join(
-        "".join(draw.choices("abcdefghijklmnoprstuvéñ", k=draw.randint(3, 9))) for _ in range(words)
-    )
+    draw, letters = random.Random(seed), "abcdefghijklmnoprstuvéñ"
+    return " ".join("".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(words))
 
 
 def table(spark, rows, schema=DOCS, partitions=3):

@@ -105,10 +105,11 @@ def test_removal_keeps_the_first_copy_and_whole_characters(spark):
 
 def test_query_equals_brute_force(spark, data_root):
     docs = pq.read_table(data_root / "sf0.001/documents.parquet").to_pydict()
-    expected = Counter()
-    for doc_id, text, spans in zip(docs["doc_id"], docs["text"], brute_force(docs["text"], 200, False)):
+    expected, removed = Counter(), brute_force(docs["text"], 200, keep_first=False)
+    for doc_id, text, spans in zip(docs["doc_id"], docs["text"], removed):
         kept = data = text.encode()
         for start, end in reversed(spans):
             kept = kept[:start] + kept[end:]
-        expected[doc_id, len(data), len(data) - len(kept), len(spans), sha256(kept).hexdigest()] += 1
+        digest = sha256(kept).hexdigest()
+        expected[doc_id, len(data), len(data) - len(kept), len(spans), digest] += 1
     assert bag(queries.repeated_passages(spark, str(data_root / "sf0.001"))) == expected

@@ -61,4 +61,5 @@ def test_query_gives_the_librarys_counts(spark, data_root):
     tokenizer = library(PIECES)
     docs = pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist()
     found = queries.unigram_token_counts(spark, str(data_root / "sf0.01"))
-    assert dict(found.collect()) == {doc["doc_id"]: len(tokenizer.encode(doc["text"])) for doc in docs}
+    expected = {doc["doc_id"]: len(tokenizer.encode(doc["text"])) for doc in docs}
+    assert dict(found.collect()) == expected

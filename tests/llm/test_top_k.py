@@ -20,7 +20,7 @@ def brute_force(queries, rows, k):
             for vec_id, vector in rows
             if vec_id != query_id
         )
-        hits.update((query_id, n, vec_id, -score) for n, (score, vec_id) in enumerate(scored[:k], 1))
+        hits.update((query_id, n, hit, -score) for n, (score, hit) in enumerate(scored[:k], 1))
     return hits
 
 

@@ -76,8 +76,9 @@ def test_given_spans_teach_phrases_whose_words_are_harmless_alone(spark):
     schema = "text string, toxic boolean, spans array<struct<start: int, end: int>>"
     model = fit_to_spans(table(spark, [*rows, (None, None, None)], schema))
     texts = ["you soggy turnip", "a soggy day and one turnip"]
-    found = sorted(score_toxicity(documents(spark, texts), model).collect())
-    assert [(marked(row), row.score > 0.5) for row in found] == [(["soggy turnip"], True), ([], False)]
+    together, apart = sorted(score_toxicity(documents(spark, texts), model).collect())
+    assert marked(together) == ["soggy turnip"] and marked(apart) == []
+    assert together.score > 0.5 > apart.score
 
 
 def test_held_out_documents_are_classified_well(spark, data_root):
