@@ -13,22 +13,19 @@ tasks on any file system, and a trainer needs only PyArrow and :func:`frames.unp
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property, partial
-from itertools import pairwise
+from functools import partial
 from pathlib import Path
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from adyield.llm import frames
 from adyield.llm.arrays import from_bytes, from_values, offsets_of
 from adyield.llm.tasks import look_up, map_batches, text_slices, utf8
-from adyield.llm.vocabulary import WordCache
+from adyield.llm.word_tokenizer import WordTokenizer
 
 _SEGMENTS = (
     "shard int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, blocks binary"
@@ -39,48 +36,6 @@ _CONTAINER = {
     "parquet.block.size": str(32 * 2**20),
     "parquet.page.size.row.check.min": "1",
 }
-_WORDS_PER_CALL = 256
-
-
-class _Encoder:
-    """A tokenizer of the ``tokenizers`` library, which is asked about each word only once."""
-
-    def __init__(self, definition: str, by_word: bool):
-        self._definition = definition
-        self._by_word = by_word
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _words(self) -> WordCache:
-        if not self._by_word:
-            return WordCache(b"")
-        openings = bytearray(range(256))
-        if normalizer := self._tokenizer.normalizer:
-            # Added tokens are recognised before normalisation, so their openings must stay.
-            added = self._tokenizer.get_added_tokens_decoder().values()
-            reserved = {token.content[0].lower() for token in added}
-            for character, plain in zip(f"\n{ascii_uppercase}", f" {ascii_lowercase}"):
-                is_reserved = {character.lower(), plain} & reserved
-                if normalizer.normalize_str(character) == plain and not is_reserved:
-                    openings[ord(character)] = ord(plain)
-        return WordCache(b" \n", b".,", bytes(openings))
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, np.int32).tobytes()
-            edges = 4 * np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            yield from (ids[start:end] for start, end in pairwise(edges.tolist()))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._words.token_ids(texts, self._encode_words)
 
 
 def _pack_shard(
@@ -124,7 +79,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = spark.sparkContext.broadcast(_Encoder(definition, by_word))
+    encoder = spark.sparkContext.broadcast(WordTokenizer(definition, by_word))
     order = [F.col("doc_id"), F.xxhash64("text")]
     shards = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))

@@ -4,14 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from adyield.llm import frames, queries
-from adyield.llm.token_files import _Encoder, read_token_files, read_token_range, write_token_files
+from adyield.llm.token_files import read_token_files, read_token_range, write_token_files
 from adyield.llm.vocabulary import tokenizer_file
+from adyield.llm.word_tokenizer import WordTokenizer
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
 WORD_BPE = tokenizer_file("word_bpe_49k.json")
@@ -51,11 +52,13 @@ def test_outliers_do_not_widen_their_blocks():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_word_by_word_changes_no_id(name):
     definition = tokenizer_file(name).read_text(encoding="utf-8")
-    encoder, tokenizer = _Encoder(definition, by_word=True), Tokenizer.from_str(definition)
-    parts = [*" \n\t\u00a0.,'sSJI1é\u030c\u0307Σ", "<|endoftext|>", "<|ENDOFTEXT|>", " J", " I"]
+    encoder, tokenizer = WordTokenizer(definition, by_word=True), Tokenizer.from_str(definition)
+    parts = [*" \n\t\u00a0.,'sSJI1é\u030c\u0307ΣİßǅЖʰ", " J", " I"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(parts), max_size=15).map("".join), min_size=1))
+    @example([f" {letter} {letter}{letter} a{letter}" for letter in map(chr, range(0x600))])
     def check(texts):
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
