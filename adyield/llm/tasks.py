@@ -33,7 +33,9 @@ def _ship(context: SparkContext) -> None:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in sorted(_LIBRARY.rglob("*.py")):
-            zipped.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
+            # Undated entries make equal archives, which Spark accepts even if threads send two.
+            entry = zipfile.ZipInfo(module.relative_to(_LIBRARY.parent).as_posix())
+            zipped.writestr(entry, module.read_bytes())
     files = Files(spark)
     folder = files.make_temporary_folder(shared_folder(spark), "adyield-code")
     files.publish_bytes(folder, "adyield-modules.zip", archive.getvalue())
