@@ -164,9 +164,7 @@ def _links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFra
 def _text_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each text with a copy or a link, by ``key``: its class, links, and whether it leads."""
     sketch = over_texts(
-        lambda texts: tiles.sketch(texts, settings.shingle_words),
-        "shingles long, signature binary",
-        "text",
+        lambda texts: tiles.sketch(texts, settings), "shingles long, signature binary", "text"
     )
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     nodes = materialize(

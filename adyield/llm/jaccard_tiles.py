@@ -27,10 +27,14 @@ TILE = ["low_block", "high_block"]
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """What counts as a link, the tolerance of the pruning, and the most texts in a block."""
+    """What counts as a link, the tolerance of the pruning, and the most texts in a block.
+
+    Words are split at white space, with case folded. Without ``symbols``, punctuation is ignored.
+    """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    symbols: bool = True
     tolerance: float = 1e-7
     block_texts: int = 1024
 
@@ -57,10 +61,10 @@ class JoinSettings:
         return sum(posterior < self.tolerance for posterior in posteriors)
 
 
-def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_sets(texts: pa.Array, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray]:
     """Shingles and offsets. A text too short for one has its words, or else its bytes, as one."""
-    words = split_words(texts)
-    shingles, offsets = shingle(words, size)
+    words = split_words(texts, settings.symbols)
+    shingles, offsets = shingle(words, settings.shingle_words)
     short = np.flatnonzero(np.diff(offsets) == 0)
     wholes = [
         words.hashes[words.offsets[row] : words.offsets[row + 1]].tobytes() or texts[row].as_py()
@@ -80,9 +84,9 @@ def _as_matrix(rows: pa.ChunkedArray, kind: type) -> np.ndarray:
     return to_bytes(rows.combine_chunks())[0].view(kind).reshape(len(rows), -1)
 
 
-def sketch(texts: pa.Array, size: int) -> pa.Array:
+def sketch(texts: pa.Array, settings: JoinSettings) -> pa.Array:
     """Each text's number of ``shingles`` and its MinHash ``signature``."""
-    shingles, offsets = _shingle_sets(texts, size)
+    shingles, offsets = _shingle_sets(texts, settings)
     minima = min_hashes(shingles, offsets, HASHES)
     # Sixteen bits of each minimum are kept. Chance agreement can only keep a candidate longer.
     signatures = ((minima * np.uint32(0x9E3779B1)) >> 16).astype(np.uint16)
@@ -139,11 +143,11 @@ def prune_tile(tile: pa.Table, settings: JoinSettings) -> pa.Table:
     )
 
 
-def _overlaps(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _overlaps(texts: pa.Array, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray]:
     """The number of distinct shingles in each text, and the number that two texts share."""
     shingles, holders = [], []
     for rows in text_slices(texts):
-        values, offsets = _shingle_sets(texts[rows], size)
+        values, offsets = _shingle_sets(texts[rows], settings)
         shingles.append(values)
         holders.append(rows.start + rows_of(offsets))
     # Codes follow first appearance, so neighbouring columns concern the same few texts.
@@ -184,7 +188,7 @@ def verify_tile(tile: pa.Table, settings: JoinSettings) -> pa.Table:
     tile = tile.sort_by("seat")
     partners = np.unpackbits(_as_matrix(tile["partners"], np.uint8), axis=1)
     lefts, rights = np.nonzero(partners.view(bool))
-    sizes, overlaps = _overlaps(tile["text"].combine_chunks(), settings.shingle_words)
+    sizes, overlaps = _overlaps(tile["text"].combine_chunks(), settings)
     shared = overlaps[lefts, rights]
     similar = shared / (sizes[lefts] + sizes[rights] - shared) >= settings.threshold
     lefts, rights = lefts[similar], rights[similar]
@@ -197,15 +201,15 @@ def verify_tile(tile: pa.Table, settings: JoinSettings) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
-def _distinct_shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+def _distinct_shingles(texts: pa.Array, settings: JoinSettings) -> Iterator[np.ndarray]:
     for rows in text_slices(texts):
-        shingles, offsets = _shingle_sets(texts[rows], size)
+        shingles, offsets = _shingle_sets(texts[rows], settings)
         yield from map(np.unique, np.split(shingles, offsets[1:-1]))
 
 
 def majority_shingles(texts: pa.Array, settings: JoinSettings) -> bytes:
     """The sorted shingles that more than half of some texts have."""
-    held = np.concatenate(list(_distinct_shingles(texts, settings.shingle_words)))
+    held = np.concatenate(list(_distinct_shingles(texts, settings)))
     shingles, holders = np.unique(held, return_counts=True)
     return shingles[2 * holders > len(texts)].tobytes()
 
@@ -217,7 +221,7 @@ def near_centre(texts: pa.Array, centres: pa.Array, settings: JoinSettings) -> p
     similarity of at least (c - m - m') / (c + e + e'). Each may use up half of the slack.
     """
     threshold, near = settings.threshold, []
-    for own, stored in zip(_distinct_shingles(texts, settings.shingle_words), centres):
+    for own, stored in zip(_distinct_shingles(texts, settings), centres):
         centre = np.frombuffer(stored.as_py(), np.uint64)
         shared = int(among(own, centre).sum())
         used = len(centre) - shared + threshold * (len(own) - shared)

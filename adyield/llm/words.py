@@ -1,7 +1,7 @@
 """Words, word shingles and MinHash values of a slice of texts.
 
-A word is a run of letters, digits and combining marks, in any script, with case folded. Words and
-shingles stand for themselves as 64-bit hashes.
+A word is a run of letters, digits and combining marks, in any script, with case folded; with
+``symbols``, it is any run between white space. Words and shingles travel as 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,34 +25,32 @@ class Words(NamedTuple):
 
 
 @lru_cache(maxsize=2**16)
-def _fold(encoded: int) -> int:
+def _fold(encoded: int, symbols: bool) -> int:
     """A character's lower case, both as little-endian UTF-8; zero if it is no part of a word."""
     original = encoded.to_bytes(4, "little").decode()[0]
-    if unicodedata.category(original)[0] not in "LMN":
+    if original.isspace() or not (symbols or unicodedata.category(original)[0] in "LMN"):
         return 0
     lower = original.lower().encode()
     return int.from_bytes(lower, "little") if len(lower) == len(original.encode()) else encoded
 
 
-_FOLD_ASCII = bytes(_fold(byte) if byte < 0x80 else byte for byte in range(256))
-
-
-def _folded(data: np.ndarray) -> np.ndarray:
+def _folded(data: np.ndarray, symbols: bool) -> np.ndarray:
     """Lower-case bytes in their original places, with zeros between the words."""
-    folded = np.frombuffer(bytearray(data).translate(_FOLD_ASCII), np.uint8)
+    for_ascii = bytes(_fold(byte, symbols) if byte < 0x80 else byte for byte in range(256))
+    folded = np.frombuffer(bytearray(data).translate(for_ascii), np.uint8)
     leads = np.flatnonzero(data >= 0xC0)
     widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
     distinct, which = np.unique(eight_bytes(data)[leads] & BYTE_MASKS[widths], return_inverse=True)
-    lower = np.array([_fold(encoded) for encoded in distinct.tolist()], np.int64)[which]
+    lower = np.array([_fold(encoded, symbols) for encoded in distinct.tolist()], np.int64)[which]
     for byte in range(4):
         wide = widths > byte
         folded[leads[wide] + byte] = (lower[wide] >> 8 * byte) & 0xFF
     return folded
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, symbols: bool = False) -> Words:
     data, offsets = to_bytes(texts)
-    folded = _folded(data)
+    folded = _folded(data, symbols)
     inside = np.concatenate([[False], folded != 0, [False]])
     begins, stops = inside[1:] > inside[:-1], inside[1:] < inside[:-1]
     begins[offsets], stops[offsets] = inside[offsets + 1], inside[offsets]

@@ -53,13 +53,14 @@ def bag(rows, *columns):
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
-def plain_words(text):
-    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+def plain_words(text, symbols=False):
+    lower = (text or "").lower().replace("\x00", " ")
+    return lower.split() if symbols else regex.findall(r"[\p{L}\p{M}\p{N}]+", lower)
 
 
-def plain_shingles(text, size=5):
-    words = plain_words(text)
-    return {tuple(words[start : start + size]) for start in range(len(words) - size + 1)}
+def plain_shingles(text, symbols=False):
+    words = plain_words(text, symbols)
+    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
 
 
 def plan_of(rows):

@@ -19,8 +19,11 @@ from tests.llm.support import (
 )
 
 
-def brute_force(rows):
-    sets = [plain_shingles(text) or {tuple(plain_words(text)) or text or ""} for _, text in rows]
+def brute_force(rows, symbols=True):
+    sets = [
+        plain_shingles(text, symbols) or {tuple(plain_words(text, symbols)) or text or ""}
+        for _, text in rows
+    ]
     holders = defaultdict(list)
     for row, shingles in enumerate(sets):
         for one in shingles:
@@ -50,7 +53,7 @@ def edited(text, changes, seed):
 @pytest.fixture(scope="module")
 def rows():
     chain, base, passage = prose(1, 400).split(), prose(2, 150), prose(3, 60)
-    texts = [*ODD_TEXTS, *ODD_TEXTS[2:], "Two words", "two, WORDS!", "words two"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS[2:], "Two words", "two\nWORDS", "two, words!", "words two"]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 8)]
     texts += [edited(base, seed % 5, seed) for seed in range(70)]
     texts += [f"{passage} {prose(seed, 15)}" for seed in range(100, 140)]
@@ -83,9 +86,9 @@ def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, mon
 
 def test_one_row_of_each_class_stays_with_its_columns(spark, rows):
     docs = with_clashing_columns(table(spark, [*rows, rows[4]]))
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, JoinSettings(symbols=False))
     assert kept.columns == docs.columns
-    classes = {(class_id, size) for _, class_id, size, _ in brute_force(rows)}
+    classes = {(class_id, size) for _, class_id, size, _ in brute_force(rows, symbols=False)}
     assert bag(kept, "doc_id", "key") == Counter((class_id, "mine") for class_id, _ in classes)
 
 
