@@ -27,6 +27,7 @@ from adyield.llm import arrays
 from adyield.llm.tasks import over_texts, utf8
 from adyield.llm.words import min_hashes, shingle, split_words
 from adyield.operators.joins import union_all
+from adyield.sources.scratch import materialize
 
 _MATCHES = "array<struct<item_id: long, n_shingles: long, n_shared: long>>"
 _ITEM_BYTES = 128
@@ -165,6 +166,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds nothing."""
-    for search in _searches(benchmark, settings):
-        docs = docs.where(F.size(search) == 0)
+    for number, search in enumerate(_searches(benchmark, settings)):
+        # Storing the rows between blocks keeps a task from holding several blocks at once.
+        docs = (materialize(docs) if number else docs).where(F.size(search) == 0)
     return docs

@@ -146,7 +146,7 @@ def _links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFra
             " partners binary",
         )
     )
-    with_texts = look_up(_texts_of(docs, survivors), survivors, ["key"], "inner")
+    with_texts = _texts_of(docs, survivors).join(survivors, "key")
     verified = _by_tile(with_texts).applyInArrow(
         lambda tile: tiles.verify_tile(tile, settings), "node long, root long, links long"
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adyield.llm import arrays
 from adyield.llm.crf import Tagger, word_cues
-from adyield.llm.tasks import map_batches, over_texts, spare_name, text_slices, utf8
+from adyield.llm.tasks import look_up, map_batches, over_texts, spare_name, text_slices, utf8
 from adyield.llm.words import Words, min_hashes, shingle, split_words
 from adyield.sources.scratch import materialize, scratch_scope
 
@@ -268,8 +268,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
         .withColumn("first", F.min("copy").over(Window.partitionBy("band", "toxic")))
         .where(F.col("band").isNotNull() & (F.col("copy") != F.col("first")))
     )
-    stored = F.broadcast(materialize(copies.select("copy")))
-    return examples.join(stored, key == F.col("copy"), "left_anti")
+    stored = materialize(copies.select("copy"))
+    return look_up(examples.withColumn("copy", key), stored, ["copy"], "left_anti").drop("copy")
 
 
 def fit_to_spans(examples: DataFrame, bounds: TrainingBounds = TrainingBounds()) -> ToxicityModel:

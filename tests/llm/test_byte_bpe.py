@@ -30,7 +30,7 @@ def test_joining_encodings_is_encoding_the_joined_bytes(left, right):
 
 
 @settings(deadline=None, database=None, max_examples=100)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=60))
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=150))
 def test_any_ranks_give_the_librarys_ids(tokens, text):
     spellings = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
     ranks = {token: rank for rank, token in enumerate(spellings)}
@@ -66,7 +66,8 @@ def test_query_digests_the_librarys_ids(spark, data_root):
     expected = set()
     for doc in pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist():
         ids = LIBRARY.encode_ordinary(doc["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), doc["text"]))
+        texts = " ".join(map(str, ids)), doc["text"]
+        digests = (sha256(text.encode()).hexdigest() for text in texts)
         expected.add((doc["doc_id"], len(ids), *digests))
     found = queries.byte_bpe_round_trip(spark, str(data_root / "sf0.01"))
     assert set(map(tuple, found.collect())) == expected

@@ -57,7 +57,8 @@ def test_matches_equal_brute_force(spark, settings):
 def test_only_contaminated_rows_are_dropped(spark):
     rows = [(1, f"{prose(1, 50)} {ITEMS[4][1]}"), (1, prose(1, 50)), (2, None), (None, "")]
     docs = with_clashing_columns(table(spark, rows))
-    kept = drop_contaminated(docs, table(spark, ITEMS + ODD_ITEMS, BENCHMARK))
+    in_blocks = SearchSettings(block_bytes=10_000)
+    kept = drop_contaminated(docs, table(spark, ITEMS + ODD_ITEMS, BENCHMARK), in_blocks)
     assert kept.columns == docs.columns and bag(kept, "doc_id", "text") == Counter(rows[1:])
     assert drop_contaminated(docs, table(spark, [], BENCHMARK)).count() == len(rows)
 

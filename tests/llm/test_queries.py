@@ -3,6 +3,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from adyield.llm import crosscheck, queries
+from adyield.llm.__main__ import main
+from adyield.llm.queries import QUERIES
 from tests.llm.support import plan_of
 from tests.support import in_background
 
@@ -20,15 +22,6 @@ WITHOUT_SHUFFLE = [
     queries.benchmark_contamination,
     queries.url_verdicts,
 ]
-ALL = [
-    *WITHOUT_SHUFFLE,
-    queries.toxicity_scores,
-    queries.token_file_round_trip,
-    queries.chat_perspectives,
-    queries.near_duplicate_classes,
-    queries.repeated_passages,
-    queries.nearest_embeddings,
-]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +30,7 @@ def on_empty_tables(spark, data_root, tmp_path_factory):
     for name in TABLES:
         schema = pq.read_schema(data_root / f"sf0.001/{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
-    with in_background(lambda query: query(spark, str(folder)).collect(), ALL) as results:
+    with in_background(lambda query: query(spark, str(folder)).collect(), QUERIES) as results:
         yield results
 
 
@@ -59,6 +52,12 @@ def test_row_by_row_queries_take_no_shuffle(spark, data_root, query):
     assert "html" not in plan and "source" not in plan
 
 
-@pytest.mark.parametrize("query", ALL, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(on_empty_tables, query):
     assert on_empty_tables[query].result() == []
+
+
+def test_the_command_line_stores_a_whole_result(spark, data_root, tmp_path):
+    folder, output = data_root / "sf0.001", str(tmp_path / "verdicts")
+    main(["url_verdicts", str(folder), output])
+    assert spark.read.parquet(output).count() == pq.read_metadata(folder / "pages.parquet").num_rows
