@@ -3,8 +3,7 @@ import pytest
 import corpus_pipeline
 from adyield.llm.queries import byte_pair_codec
 from adyield.sources.scratch import materialize
-from tests.llm.support import prose, table, with_clashing_columns
-from tests.llm.test_toxicity import LABELS, insulting
+from tests.llm.support import LABELS, insulting, prose, table, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM, PASSAGE = prose("item", 20), prose("passage", 60)
@@ -23,7 +22,7 @@ PLANTED = {
 
 
 def write_tables(spark, folder, texts):
-    docs = [(n, text, None, "made-up", text and len(text) or 0) for n, text in texts.items()]
+    docs = [(n, text, None, "made-up", len(text or "")) for n, text in texts.items()]
     tables = {
         "documents": with_clashing_columns(table(spark, docs + docs[:2], DOCUMENTS)),
         "labels": table(spark, [(n, int(n % 4 == 0)) for n in TEXTS], LABELS),

@@ -1,4 +1,3 @@
-import random
 from itertools import product
 from zlib import crc32
 
@@ -10,19 +9,16 @@ import pytest
 from adyield.llm import queries
 from adyield.llm.crf import forward_backward
 from adyield.llm.toxicity import drop_toxic, fit_to_labels, fit_to_spans, score_toxicity
-from tests.llm.support import ODD_TEXTS, bag, documents, prose, table, with_clashing_columns
-
-LABELS = "doc_id long, toxic int"
-
-# Made up for the tests: two insults, and a stem that takes many endings.
-INSULTS = ["zwork", "yexxy", *(f"wyzqu{ending}" for ending in ("a", "en", "ito", "eux", "ung"))]
-
-
-def insulting(seed, words):
-    draw, text = random.Random(seed), prose(seed, words).split()
-    for _ in range(2 + words // 100):
-        text.insert(draw.randrange(words), draw.choice(INSULTS))
-    return " ".join(text)
+from tests.llm.support import (
+    LABELS,
+    ODD_TEXTS,
+    bag,
+    documents,
+    insulting,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 
 def marked(row):
