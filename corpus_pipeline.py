@@ -32,7 +32,10 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all but the first copy of any 200 bytes. A document with nothing left goes."""
+    """Cut out all but the first copy of any 200 bytes, and count ``n_chars`` again.
+
+    A document with nothing left goes.
+    """
     kept = remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return kept
