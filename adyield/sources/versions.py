@@ -68,6 +68,8 @@ class VersionLog:
     def append(self, version: Version) -> None:
         """Publish ``version``; fails if another writer has taken its number."""
         name = str(version.number)
+        if version.number == 1 and self._files.names(f"{self._path}/versions"):
+            raise FileExistsError(f"{self._path} already holds versions in another layout")
         if version.change_id is not None:
             pointers = self._pointers(version.change_id)
             if not self._files.exists(f"{pointers}/{name}"):
