@@ -14,6 +14,8 @@ from __future__ import annotations
 import base64
 import heapq
 from array import array
+from itertools import repeat
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -23,17 +25,19 @@ import regex
 from pyspark.sql import Column, SparkSession
 
 from adyield.functions.columns import ColumnLike, as_column
-from adyield.llm.arrays import bounded_slices, from_values, offsets_of, subdivide
+from adyield.llm.arrays import bounded_slices, from_values, offsets_of, structs, subdivide
 from adyield.llm.tasks import array_function, over_texts
 from adyield.llm.vocabulary import WordCache
 
 # The split pattern that is published with the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-Tokens = tuple[int, ...]
+Tokens = tuple[bytes, ...]
 
-_REMEMBERED_ENTRIES = 200_000
-_REMEMBERED_BYTES = 32
+_NO_MERGE = 2**30 - 1
+_SHORT_WINDOW = 64
+_REMEMBERED_WINDOWS = 340_000
+_REMEMBERED_BYTES = 8
 _DECODE_FAN_OUT = 64
 _DECODE_SLICE = 2**19
 
@@ -49,21 +53,37 @@ class TreeEncoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
-        self._spellings = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
         # Only the published pattern is known never to match across the start of a word.
-        self._words = WordCache(b" \n" if pattern == SPLIT_PATTERN else b"")
+        self._words = WordCache(b" \n", b".,") if pattern == SPLIT_PATTERN else WordCache(b"")
+        self._singles = [bytes([byte]) for byte in range(256)]
+        self._spellings = {rank: token for token, rank in ranks.items()}
         self._known: dict[bytes, Tokens] = {}
 
     def _remember(self, data: bytes, tokens: Tokens) -> Tokens:
         if len(data) <= _REMEMBERED_BYTES:
-            if len(self._known) >= _REMEMBERED_ENTRIES:
+            if len(self._known) >= _REMEMBERED_WINDOWS:
                 self._known.clear()
             self._known[data] = tokens
         return tokens
 
     def merge(self, data: bytes) -> Tokens:
         """Encode a window: merge the neighbours of lowest rank, leftmost first, while any can."""
+        if len(data) > _SHORT_WINDOW:
+            return self._merge_by_heap(data)
+        rank_of, parts = self._ranks.get, [self._singles[byte] for byte in data]
+        ranks = [*map(rank_of, map(add, parts, parts[1:]), repeat(_NO_MERGE)), _NO_MERGE]
+        while (lowest := min(ranks)) != _NO_MERGE:
+            at = ranks.index(lowest)
+            del parts[at], ranks[at]
+            parts[at] = merged = self._spellings[lowest]
+            if at:
+                ranks[at - 1] = rank_of(parts[at - 1] + merged, _NO_MERGE)
+            if at + 1 < len(parts):
+                ranks[at] = rank_of(merged + parts[at + 1], _NO_MERGE)
+        return tuple(parts)
+
+    def _merge_by_heap(self, data: bytes) -> Tokens:
         rank_of, size = self._ranks.get, len(data)
         after, before = list(range(1, size + 2)), list(range(-1, size))
         pairs = ((rank_of(data[start : start + 2]), start, start + 2) for start in range(size - 1))
@@ -77,38 +97,35 @@ class TreeEncoder:
             for low, high in ((before[start], end), (start, after[end])):
                 if low >= 0 and high <= size and (rank := rank_of(data[low:high])) is not None:
                     heapq.heappush(queue, (rank, low, high))
-        return tuple([self._ranks[data[at : after[at]]] for at in range(size) if after[at]])
+        return tuple([data[at : after[at]] for at in range(size) if after[at]])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of two neighbours' bytes together, given the encoding of each."""
         if not (left and right):
             return left + right
-        back = ahead = 1
+        data, back, ahead = left[-1] + right[0], 1, 1
         while True:
-            data = b"".join(map(self._spellings.__getitem__, left[-back:] + right[:ahead]))
             window = self._known.get(data) or self._remember(data, self.merge(data))
-            if back < len(left) and window[0] != left[-back]:
-                back *= 2
-            elif ahead < len(right) and window[-1] != right[ahead - 1]:
-                ahead *= 2
-            else:
+            left_moved = back < len(left) and window[0] != left[-back]
+            right_moved = ahead < len(right) and window[-1] != right[ahead - 1]
+            if not (left_moved or right_moved):
                 return left[:-back] + window + right[ahead:]
+            back, ahead = back << left_moved, ahead << right_moved
+            data = b"".join(left[-back:] + right[:ahead])
 
     def reduce(self, data: bytes) -> Tokens:
         """Encode the halves of ``data`` and join them."""
-        if tokens := self._known.get(data):
-            return tokens
-        if len(data) <= 2:
-            return self._remember(data, self.merge(data))
-        half = len(data) // 2
-        return self._remember(data, self.join(self.reduce(data[:half]), self.reduce(data[half:])))
+        if len(data) < 2:
+            return self.merge(data)
+        left, right, known = data[: len(data) // 2], data[len(data) // 2 :], self._known.get
+        tokens = self.join(known(left) or self.reduce(left), known(right) or self.reduce(right))
+        return self._remember(data, tokens)
 
     def _encode_word(self, word: bytes) -> bytes:
-        ids = array("i")
+        tokens: list[bytes] = []
         for piece in map(str.encode, self._pattern.findall(word.decode())):
-            whole = self._ranks.get(piece)
-            ids.extend(self.reduce(piece) if whole is None else (whole,))
-        return ids.tobytes()
+            tokens += (piece,) if piece in self._ranks else self.reduce(piece)
+        return array("i", [self._ranks[token] for token in tokens]).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return from_values(*self._words.token_ids(texts, lambda new: map(self._encode_word, new)))
@@ -135,7 +152,7 @@ def _decode(spellings: pa.Array, lists: pa.Array) -> pa.Array:
 
 
 class BytePairCodec:
-    """Column functions between texts and the ids of a rank file. Neither takes a shuffle."""
+    """Column functions between texts and the ids of a rank file. None takes a shuffle."""
 
     def __init__(self, spark: SparkSession, ranks_file: str | Path, pattern: str = SPLIT_PATTERN):
         ranks = read_ranks(ranks_file)
@@ -159,3 +176,13 @@ class BytePairCodec:
         spellings = self._spellings
         decode = array_function(lambda lists: _decode(spellings.value, lists), "binary")
         return decode(as_column(ids).cast("array<int>"))
+
+    def round_trip(self, text: ColumnLike) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, both from one Python worker."""
+        encoder, spellings = self._encoder, self._spellings
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            return structs(ids=ids, decoded=_decode(spellings.value, ids))
+
+        return over_texts(there_and_back, "ids array<int>, decoded binary", text)

@@ -58,13 +58,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of BPE ids, with digests of the ids and of their decoding."""
-    codec = byte_pair_codec(spark)
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    trips = docs.select("doc_id", byte_pair_codec(spark).round_trip("text").alias("trip"))
+    return trips.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -128,3 +128,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", quantize("embedding", 64).alias("vector")
     )
     return top_inner_products(rows.where(F.col("vec_id") % 20 == 0), rows, k=20)
+
+
+QUERIES = (
+    toxicity_scores,
+    byte_bpe_round_trip,
+    token_file_round_trip,
+    chat_perspectives,
+    unigram_token_counts,
+    near_duplicate_classes,
+    benchmark_contamination,
+    url_verdicts,
+    repeated_passages,
+    nearest_embeddings,
+)
