@@ -17,6 +17,9 @@ from adyield.sources.scratch import scratch_folder
 # Session setting: the most bytes on disk that a table may have and still be broadcast.
 BROADCAST_SETTING = "spark.adyield.broadcastBytes"
 _BROADCAST_BYTES = 32 * 2**20
+# Its rows, written out as text, may take so many times that.
+_EXPANSION = 4
+_TINY_SHARE = 1 / 16
 
 # A key with at least this share of the rows is hot, so at most 1,000 keys are.
 _HOT_SHARE = 0.001
@@ -35,15 +38,21 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all files that ``table`` is read from are, together, small enough to broadcast."""
+    """Whether a table that is read from files is small enough to broadcast.
+
+    Unless the files are tiny, its rows are measured too, because compression can hide their size.
+    """
     spark = table.sparkSession
-    files = Files(spark)
-    room = int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    files, on_disk = Files(spark), 0
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     for uri in table.inputFiles():
-        room -= files.file_bytes(uri)
-        if room < 0:
+        on_disk += files.file_bytes(uri)
+        if on_disk > limit:
             return False
-    return bool(table.inputFiles())
+    if on_disk <= max(limit, 0) * _TINY_SHARE:
+        return on_disk > 0
+    written_out = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return written_out <= limit * _EXPANSION
 
 
 class SkewedRows:

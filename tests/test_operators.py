@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from adyield.analytics import attribution, competition
 from adyield.operators import profiling
 from adyield.operators.components import connected_components
-from adyield.operators.joins import BucketedRows, fits_broadcast, join_skewed
+from adyield.operators.joins import BROADCAST_SETTING, BucketedRows, fits_broadcast, join_skewed
 from adyield.operators.quantiles import exact_quantiles
 from adyield.operators.running import BLOCK, in_blocks, running
 from adyield.operators.similarity import overlapping_sets
 from adyield.schemas import INTERACTIONS
+from adyield.session import session_settings
 from adyield.sources.scratch import materialize
 from adyield.sources.tables import read_table
 from tests.support import (
@@ -165,6 +166,13 @@ def test_the_pairs_of_many_identical_audiences_spread_over_the_tasks(spark, like
     assert sum(sizes) == 499_500 and max(sizes) < 0.3 * 499_500
 
 
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
+    ids = spark.range(20_000, numPartitions=1)
+    with session_settings(spark, {BROADCAST_SETTING: "200000"}):
+        assert fits_broadcast(materialize(ids))
+        assert not fits_broadcast(materialize(ids.withColumn("text", F.lit("x" * 1000))))
+
+
 def test_bucketed_rows_join_without_being_shuffled_again(spark, like_a_large_input):
     rows = spark.range(3_000).selectExpr("id", "if(id < 1000, 0, id % 50) AS key")
     table = materialize(spark.range(50).selectExpr("id AS key", "2 * id AS doubled"))
