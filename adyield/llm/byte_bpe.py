@@ -36,7 +36,7 @@ Tokens = tuple[bytes, ...]
 
 _NO_MERGE = 2**30 - 1
 _SHORT_WINDOW = 64
-_REMEMBERED_WINDOWS = 340_000
+_REMEMBERED_WINDOWS = 170_000
 _REMEMBERED_BYTES = 8
 _DECODE_FAN_OUT = 64
 _DECODE_SLICE = 2**19
@@ -128,7 +128,7 @@ class TreeEncoder:
         return array("i", [self._ranks[token] for token in tokens]).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return from_values(*self._words.token_ids(texts, lambda new: map(self._encode_word, new)))
+        return from_values(*self._words.apply(texts, lambda new: map(self._encode_word, new)))
 
 
 def _concatenate_up(parts: pa.Array, offsets: np.ndarray) -> pa.Array:

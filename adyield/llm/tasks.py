@@ -23,6 +23,7 @@ from adyield.sources.scratch import shared_folder
 # Working arrays take a few dozen times this much, so a slice fits the processor's cache.
 SLICE_BYTES = 2**20
 _ROW_BYTES = 64
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LIBRARY = Path(__file__).parents[1]
 
@@ -42,10 +43,16 @@ def _ship(context: SparkContext) -> None:
     context.addPyFile(files.qualified(f"{folder}/adyield-modules.zip"))
 
 
-def ship_library() -> None:
-    """Let executors import this library. If it runs from an archive, they already have that."""
+def prepare_workers() -> None:
+    """Let executors import this library, and have texts sent to them in small batches.
+
+    Executors already have a library that runs from an archive. A batch size that the session has
+    chosen stays; Spark's own would hold some hundred megabytes of text per task.
+    """
+    spark = SparkSession.active()
     if _LIBRARY.is_dir():
-        _ship(SparkContext.getOrCreate())
+        _ship(spark.sparkContext)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(4 * SLICE_BYTES)))
 
 
 def utf8(text: ColumnLike) -> Column:
@@ -63,7 +70,7 @@ def array_function(compute: Callable[..., pa.Array], returns: str) -> Callable[.
     def by_batch(*columns: pa.Array) -> pa.Array:
         return compute(*columns)
 
-    ship_library()
+    prepare_workers()
     return F.arrow_udf(by_batch, returns)
 
 
@@ -75,7 +82,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Colu
             for rows in text_slices(texts):
                 yield compute(texts[rows])
 
-    ship_library()
+    prepare_workers()
     return F.arrow_udf(by_slice, returns)(utf8(text))
 
 
@@ -84,7 +91,7 @@ def map_batches(
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     returns: str,
 ) -> DataFrame:
-    ship_library()
+    prepare_workers()
     return rows.mapInArrow(compute, returns)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -100,16 +101,14 @@ class PieceCounter:
                 counts[last] = counts[before] + (0 if fuses and fusing[before] else pieces)
         return counts[len(word) - 1]
 
-    def _count_marked(self, text: bytes) -> int:
+    def _count_marked(self, text: bytes) -> bytes:
         words = text.decode().replace(" ", WORD_MARK).split(WORD_MARK)[1:]
-        return sum([self.count_word(WORD_MARK + word) for word in words])
+        return array("i", [self.count_word(WORD_MARK + word) for word in words]).tobytes()
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The pieces in texts that are empty or begin with a space or the word mark."""
-        counts, offsets = self._words.apply(
-            texts, lambda new: map(self._count_marked, new), pa.int64()
-        )
-        return pa.array(np.diff(offsets_of(counts.to_numpy())[offsets]))
+        counts, offsets = self._words.apply(texts, lambda new: map(self._count_marked, new))
+        return pa.array(np.diff(offsets_of(counts)[offsets]))
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adyield.functions.columns import ColumnLike
 from adyield.llm.arrays import ranges, rows_of, to_values
-from adyield.llm.tasks import ship_library
+from adyield.llm.tasks import prepare_workers
 from adyield.sources.scratch import materialize
 
 _LONG = np.iinfo(np.int64)
@@ -131,7 +131,7 @@ def top_inner_products(
     """
     blocks, every_block = _dealt(queries, "block", block_size)
     shards, every_shard = _dealt(rows, "shard", shard_size)
-    ship_library()
+    prepare_workers()
     hits = (
         blocks.withColumn("shard", every_shard)
         .groupBy("block", "shard")

@@ -8,11 +8,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from adyield.llm.arrays import from_bytes, to_bytes
+from adyield.llm.arrays import eight_bytes, from_bytes, hash_spans, to_bytes
 
-_CACHE_BYTES = 128 * 2**20
-_ENTRY_BYTES = 130
+# Turns words into their numbers, as the bytes of one int32 array per word.
+Compute = Callable[[list[bytes]], Iterable[bytes]]
+
+# With these, a cache takes at most 80 MiB, in a few arrays that are given back whole.
+_SLOT_BITS = 22
+_ENTRIES = 2**21
+_WORD_BYTES, _VALUE_BYTES = 16 * 2**20, 32 * 2**20
 
 # Bytes that start a character which cannot be white space.
 _VISIBLE = np.zeros(256, bool)
@@ -27,6 +33,35 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Log:
+    """Byte strings, end to end in a fixed space. The first is empty."""
+
+    def __init__(self, size: int):
+        self._data, self._offsets = np.empty(size, np.uint8), np.zeros(_ENTRIES + 1, np.int32)
+        self.count = 1
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return from_bytes(self._data, self._offsets[: self.count + 1]).take(entries)
+
+    def append(self, strings: pa.Array) -> bool:
+        """Add ``strings`` if there is room, and tell whether there was."""
+        (data, offsets), used = to_bytes(strings), int(self._offsets[self.count])
+        if used + len(data) > len(self._data) or self.count + len(strings) > _ENTRIES:
+            return False
+        self._data[used : used + len(data)] = data
+        self._offsets[self.count : self.count + len(offsets)] = used + offsets
+        self.count += len(strings)
+        return True
+
+
+class _Table:
+    """Words and their values. A word's slot names the last entry that hashed there."""
+
+    def __init__(self):
+        self.slots = np.zeros(2**_SLOT_BITS, np.int32)
+        self.words, self.values = _Log(_WORD_BYTES), _Log(_VALUE_BYTES)
+
+
 class WordCache:
     """Remembers, within a fixed amount of memory, what a tokenizer made of each word.
 
@@ -39,8 +74,7 @@ class WordCache:
     def __init__(self, separators: bytes, stops: bytes = b"", openings: bytes | None = None):
         self._separators, self._stops = separators, stops
         self._openings = openings and np.frombuffer(openings, np.uint8)
-        self._known: dict[bytes, object] = {}
-        self._bytes = 0
+        self._table: _Table | None = None
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, offsets = to_bytes(texts)
@@ -61,27 +95,24 @@ class WordCache:
         cuts = np.flatnonzero(edges)
         return from_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
-    def apply(
-        self, texts: pa.Array, compute: Callable[[list[bytes]], Iterable], kind: pa.DataType
-    ) -> tuple[pa.Array, np.ndarray]:
-        """The value of every word, and the offset of each text's first word."""
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        words, offsets = self._split(texts)
+    def _values_of(self, words: pa.Array, compute: Compute) -> pa.Array:
+        table = self._table = self._table or _Table()
+        data, offsets = to_bytes(words)
+        slots = hash_spans(eight_bytes(data), offsets[:-1], np.diff(offsets)) >> (64 - _SLOT_BITS)
+        entries = table.slots[slots]
+        unknown = pc.not_equal(table.words.take(entries), words)
+        new = words.filter(unknown)
+        computed = pa.array(list(compute(new.to_numpy(zero_copy_only=False).tolist())), pa.binary())
+        if table.words.append(new) and table.values.append(computed):
+            added = np.arange(table.words.count - len(new), table.words.count)
+            table.slots[slots[unknown.to_numpy(zero_copy_only=False)]] = added
+        else:
+            self._table = None
+        return pc.replace_with_mask(table.values.take(entries), unknown, computed)
+
+    def apply(self, texts: pa.Array, compute: Compute) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words end to end, and the offset of each text's first number."""
+        words, first_words = self._split(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        gaps = [place for place, value in enumerate(values) if value is None]
-        new = [distinct[place] for place in gaps]
-        for place, word, value in zip(gaps, new, compute(new), strict=True):
-            values[place] = self._known[word] = value
-        self._bytes += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return pa.array(values, kind).take(coded.indices), offsets
-
-    def token_ids(
-        self, texts: pa.Array, encode: Callable[[list[bytes]], Iterable[bytes]]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """All ids and each text's offset, given each word's ids as the bytes of an int32 array."""
-        encoded, first_words = self.apply(texts, encode, pa.large_binary())
-        data, offsets = to_bytes(encoded)
+        data, offsets = to_bytes(self._values_of(coded.dictionary, compute).take(coded.indices))
         return data.view(np.int32), offsets[first_words] // 4

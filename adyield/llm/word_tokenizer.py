@@ -96,4 +96,4 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offset of each text's first."""
-        return self._words.token_ids(texts, self._encode_words)
+        return self._words.apply(texts, self._encode_words)

@@ -4,6 +4,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from adyield.llm import vocabulary
 from adyield.llm.words import min_hashes, shingle, split_words
 from tests.llm.support import prose
 
@@ -33,3 +34,18 @@ def test_min_hashes_agree_like_independent_draws():
     agreement = (minima[:, ::2] == minima[:, 1::2]).mean(axis=0)
     assert abs(agreement.mean() - 0.8) < 0.01
     assert agreement.std() < 1.15 * np.sqrt(0.8 * 0.2 / 160)
+
+
+def test_a_full_word_cache_starts_again_and_stays_right(monkeypatch):
+    monkeypatch.setattr(vocabulary, "_WORD_BYTES", 500)
+    monkeypatch.setattr(vocabulary, "_SLOT_BITS", 4)
+    cache, asked = vocabulary.WordCache(b" "), []
+
+    def spell(words):
+        asked.extend(words)
+        return [np.array(list(word), np.int32).tobytes() for word in words]
+
+    for text in [*(prose(seed % 5, 20) for seed in range(20)), prose(9, 200), "again", "again"]:
+        numbers, offsets = cache.apply(pa.array(["", text]), spell)
+        assert bytes(numbers.tolist()) == text.encode() and offsets.tolist() == [0, 0, len(numbers)]
+    assert asked.count(b"again") == 1
