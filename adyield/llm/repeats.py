@@ -43,7 +43,7 @@ _SPANS = "doc long, variant long, start long, end long"
 
 _STRETCH = 2**15
 _RUNS_AT_ONCE = 2**14
-_FEWEST_CROWDED = 1024
+_FEWEST_CROWDED = 512
 
 
 @dataclass(frozen=True)
@@ -286,8 +286,9 @@ def _buckets_by_document(texts: DataFrame, settings: RepeatSettings) -> tuple[Da
     listed = materialize(map_batches(texts, partial(_list_buckets, settings), _BUCKETS))
     sizes = _shared_buckets(listed, F.col("runs"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
+    # Several large buckets can fall to one task, so each gets only a part of an even share.
     even_share = total // shuffle_partitions(texts.sparkSession)
-    most = min(settings.bucket_runs, max(_FEWEST_CROWDED, even_share))
+    most = min(settings.bucket_runs, max(_FEWEST_CROWDED, even_share // 4))
     is_fair = F.col("size") <= most
     buckets = (
         join_skewed(listed, sizes, ["bucket"], _DOC)
