@@ -377,12 +377,13 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
     Only whole characters go, so the texts stay valid. Null and empty texts stay as they are.
     """
-    spans, had_text = spare_name(docs, "spans"), spare_name(docs, "had_text")
+    spans = spare_name(docs, "spans")
+    everything = F.struct(F.lit(0).alias("start"), F.length(utf8("text")).alias("end"))
     rest = kept_bytes("text", spans, whole_characters=True).cast("string")
+    # A filter on the cut text would make Spark cut it twice, in two Python workers per task.
     return (
         find_repeats(docs, settings, spans)
-        .withColumn(had_text, F.size(spans) > 0)
-        .withColumn("text", F.when(F.col(had_text), rest).otherwise(F.col("text")))
-        .where(~F.col(had_text) | (F.col("text") != ""))
-        .drop(spans, had_text)
+        .where(~F.array_contains(spans, everything))
+        .withColumn("text", F.when(F.size(spans) > 0, rest).otherwise(F.col("text")))
+        .drop(spans)
     )

@@ -31,7 +31,7 @@ ODD_TEXTS = [
 INSULTS = ["zwork", "yexxy", *(f"wyzqu{ending}" for ending in ("a", "en", "ito", "eux", "ung"))]
 
 # Names that the operators use for their own working columns.
-CLASHING = "key node bucket doc variant spans class_id judged outcome count block had_text".split()
+CLASHING = "key node bucket doc variant spans class_id judged outcome count block".split()
 
 
 def prose(seed, words):

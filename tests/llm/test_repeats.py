@@ -13,7 +13,15 @@ from hypothesis import strategies as st
 from adyield.llm import queries
 from adyield.llm.repeats import RepeatSettings, find_repeats, remove_repeats
 from adyield.llm.suffixes import longest_previous_factors
-from tests.llm.support import ODD_TEXTS, bag, documents, prose, table, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    bag,
+    documents,
+    plan_of,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 
 def brute_force(texts, length, keep_first):
@@ -99,7 +107,7 @@ def test_removal_keeps_the_first_copy_and_whole_characters(spark):
     rows = [(1, f"é{passage}é"), (2, f"ĩ{passage}è"), (None, passage), (3, None), (4, "")]
     docs = with_clashing_columns(table(spark, rows))
     kept = remove_repeats(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and plan_of(kept).count("ArrowEvalPython") == 1
     assert bag(kept, "doc_id", "text") == Counter([rows[0], (2, "ĩè"), (3, None), (4, "")])
 
 
