@@ -21,8 +21,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from adyield.functions.columns import ColumnLike, as_column
 from adyield.llm.arrays import bounded_slices, from_values, offsets_of, structs, subdivide
@@ -53,7 +54,8 @@ class TreeEncoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
-        self._pattern = regex.compile(pattern)
+        # This engine agrees with tiktoken's on which characters are letters and digits.
+        self._matches = Split(Regex(pattern), "removed", invert=True)
         # Only the published pattern is known never to match across the start of a word.
         self._words = WordCache(b" \n", b".,") if pattern == SPLIT_PATTERN else WordCache(b"")
         self._singles = [bytes([byte]) for byte in range(256)]
@@ -123,7 +125,8 @@ class TreeEncoder:
 
     def _encode_word(self, word: bytes) -> bytes:
         tokens: list[bytes] = []
-        for piece in map(str.encode, self._pattern.findall(word.decode())):
+        for match, _ in self._matches.pre_tokenize_str(word.decode()):
+            piece = match.encode()
             tokens += (piece,) if piece in self._ranks else self.reduce(piece)
         return array("i", [self._ranks[token] for token in tokens]).tobytes()
 
@@ -152,7 +155,10 @@ def _decode(spellings: pa.Array, lists: pa.Array) -> pa.Array:
 
 
 class BytePairCodec:
-    """Column functions between texts and the ids of a rank file. None takes a shuffle."""
+    """Column functions between texts and the ids of a rank file. None takes a shuffle.
+
+    The split ``pattern`` is a regular expression in the syntax of the ``tokenizers`` library.
+    """
 
     def __init__(self, spark: SparkSession, ranks_file: str | Path, pattern: str = SPLIT_PATTERN):
         ranks = read_ranks(ranks_file)

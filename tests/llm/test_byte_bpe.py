@@ -1,7 +1,9 @@
+import sys
 from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import regex
 import tiktoken
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -45,6 +47,14 @@ def test_cutting_into_words_changes_no_id(texts):
     assert ENCODER.encode(pa.array(texts)).to_pylist() == list(map(LIBRARY.encode_ordinary, texts))
 
 
+def test_recently_assigned_characters_split_as_in_the_library():
+    known_to_python = (chr(code) for code in range(sys.maxunicode) if chr(code).isalnum())
+    anywhere = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode))))
+    texts = [f"{new}'s 1{new}2 ({new})" for new in sorted({*anywhere} - {*known_to_python})]
+    found = ENCODER.encode(pa.array(texts, pa.string())).to_pylist()
+    assert sum(ids != LIBRARY.encode_ordinary(text) for ids, text in zip(found, texts)) == 0
+
+
 def test_odd_and_long_texts_make_the_round_trip(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 20_001, "=" * 5_003, prose(1, 200_000)]
     codec = queries.byte_pair_codec(spark)
