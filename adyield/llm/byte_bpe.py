@@ -21,9 +21,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, SparkSession
 from tokenizers import Regex
-from tokenizers.pre_tokenizers import Split
+from tokenizers.normalizers import Replace
 
 from adyield.functions.columns import ColumnLike, as_column
 from adyield.llm.arrays import bounded_slices, from_values, offsets_of, structs, subdivide
@@ -49,13 +50,25 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+class _AssignedCharacters(dict):
+    """A ``str.translate`` table that hides characters which are too recent for tiktoken.
+
+    The ``regex`` module would take them for letters or digits. The ``tokenizers`` library has the
+    same Unicode tables as tiktoken, and is asked once about each character.
+    """
+
+    _HIDE = Replace(Regex(r"\p{Unassigned}"), "\N{REPLACEMENT CHARACTER}")
+
+    def __missing__(self, code: int) -> int:
+        return self.setdefault(code, ord(self._HIDE.normalize_str(chr(code))))
+
+
 class TreeEncoder:
     """Encodes bytes inside a task."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
-        # This engine agrees with tiktoken's on which characters are letters and digits.
-        self._matches = Split(Regex(pattern), "removed", invert=True)
+        self._pattern, self._assigned = regex.compile(pattern), _AssignedCharacters()
         # Only the published pattern is known never to match across the start of a word.
         self._words = WordCache(b" \n", b".,") if pattern == SPLIT_PATTERN else WordCache(b"")
         self._singles = [bytes([byte]) for byte in range(256)]
@@ -125,8 +138,9 @@ class TreeEncoder:
 
     def _encode_word(self, word: bytes) -> bytes:
         tokens: list[bytes] = []
-        for match, _ in self._matches.pre_tokenize_str(word.decode()):
-            piece = match.encode()
+        text = word.decode()
+        for match in self._pattern.finditer(text.translate(self._assigned)):
+            piece = text[match.start() : match.end()].encode()
             tokens += (piece,) if piece in self._ranks else self.reduce(piece)
         return array("i", [self._ranks[token] for token in tokens]).tobytes()
 
@@ -155,10 +169,7 @@ def _decode(spellings: pa.Array, lists: pa.Array) -> pa.Array:
 
 
 class BytePairCodec:
-    """Column functions between texts and the ids of a rank file. None takes a shuffle.
-
-    The split ``pattern`` is a regular expression in the syntax of the ``tokenizers`` library.
-    """
+    """Column functions between texts and the ids of a rank file. None takes a shuffle."""
 
     def __init__(self, spark: SparkSession, ranks_file: str | Path, pattern: str = SPLIT_PATTERN):
         ranks = read_ranks(ranks_file)
