@@ -1,5 +1,6 @@
 """Models are measured on held-out rows, and must not look at what they predict."""
 
+import re
 from datetime import date
 
 import numpy as np
@@ -21,6 +22,7 @@ from adyield.models.features import is_before
 from adyield.operators.pricing import price
 from adyield.queries import inputs
 from adyield.queries.predictions import CUTOFF
+from adyield.sources.scratch import materialize
 from tests.support import (
     assert_same_rows,
     at,
@@ -176,6 +178,31 @@ def test_recommendations_are_the_exact_best_of_all_unseen_ads(spark):
     assert_same_rows(recommendations.recommend_ads(history, page_size=4).collect(), expected)
 
 
+def test_a_user_who_has_met_most_ads_is_spread_over_the_tasks(
+    spark, like_a_large_input, monkeypatch, capsys
+):
+    ranks_by_task = []
+
+    def watched(rows):
+        rows.explain("formatted")
+        if "seen" in rows.columns:
+            by_task = rows.where("user_id = 'shared'").groupBy(F.spark_partition_id())
+            ranks_by_task.extend(ranks for _, ranks in by_task.agg(F.sum(F.size("seen"))).collect())
+        return materialize(rows)
+
+    monkeypatch.setattr(recommendations, "materialize", watched)
+    ads = spark.range(3_000).selectExpr("id", "string(id) ad_id", "'c' ad_category", "1 clicks")
+    shared = ads.where("id % 300 > 0").withColumn("user_id", F.lit("shared"))
+    history = shared.unionByName(ads.withColumn("user_id", F.col("ad_id")))
+    offers = recommendations.recommend_ads(history, page_size=32).where("user_id = 'shared'")
+    assert {row.ad_id for row in offers.collect()} == set(map(str, range(0, 3_000, 300)))
+    assert sum(ranks_by_task) == 2 * 2_990 and max(ranks_by_task) < 0.3 * 2 * 2_990
+    by_user = re.findall(
+        r"Input .*\nArguments: hashpartitioning\(user_id#\d+, \d+\)", capsys.readouterr().out
+    )
+    assert by_user and not any(re.search(r"\b(seen|ad_id)#", shuffle) for shuffle in by_user)
+
+
 def test_the_spend_forecast_beats_the_daily_mean(answers, data_dir):
     days = answers["spend_forecast"].result()
     clean = expected_frame("clean_rows", data_dir).dropna(subset="ad_platform")
