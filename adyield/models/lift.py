@@ -8,7 +8,7 @@ things cut the number of passes over the rows by more than half:
   balance very slowly. It is solved for directly instead.
 * The next guess is the blend of recent results whose errors cancel best (Anderson 1965).
 
-A pass moves only the lifts and propensities. The rows stay where they are stored.
+A pass moves only figures of ads. The rows and the propensities stay in their blocks of users.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import present
-from adyield.operators.joins import BucketedRows, join_skewed
+from adyield.models.audience_blocks import AudienceBlocks
 from adyield.schemas import PAIR
 from adyield.sources.scratch import materialize, materialize_outcome, successive_steps
 
@@ -110,47 +110,34 @@ def _solve(clean: DataFrame, prior_clicks: int, tolerance: float, max_passes: in
     named = materialize(clean.where(present(*PAIR)).select(*PAIR, "impressions", "clicks"))
     totals = [F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")]
     ads = _numbered(named.groupBy("ad_id").agg(F.count("*").alias("users"), *totals), "ad")
-    users = _numbered(named.select("user_id").distinct(), "user")
     impressions, clicks = ads.agg(*totals).first()
     if not clicks:
         return ads.select(*_AD_COLUMNS, F.lit(1.0).alias("lift"))
-    user_count = users.count()
-    rows = join_skewed(named, ads.select("ad_id", "ad"), ["ad_id"], ["user_id"])
-    rows = materialize(join_skewed(rows, users, ["user_id"], ["ad"]).drop(*PAIR))
-    by_ad = BucketedRows(rows, ["ad"], spread_by=["user"])
-    by_user = BucketedRows(rows, ["user"], spread_by=["ad"])
-
-    def fitted_to(other: str) -> Column:
-        expected = F.sum(F.col("impressions") * F.col(other)) * (clicks / impressions)
-        return (F.sum("clicks") + prior_clicks) / (expected + prior_clicks)
-
-    # Each row carries its part of its user's propensity, so the ads' sums add up to all users'.
-    user_figures = [fitted_to("lift").alias("propensity"), F.count("*").alias("ads")]
-    propensity_part = F.sum(F.col("propensity") / F.col("ads")).alias("propensities")
-    log_lift = F.log(fitted_to("propensity"))
+    click_rate = clicks / impressions
+    audiences = AudienceBlocks(named, ads, click_rate, prior_clicks)
+    expected = F.col("exposure") * click_rate
+    log_lift = F.log((F.col("clicks") + prior_clicks) / (expected + prior_clicks))
 
     def refit(guessed: DataFrame, step: _Pass) -> DataFrame:
-        lifts = guessed.select("ad", F.exp("guess").alias("lift"))
-        propensities = by_ad.join(lifts).groupBy("user").agg(*user_figures)
-        results = (
-            by_user.join(propensities, sized_like=users)
-            .groupBy("ad")
-            .agg(log_lift.alias(step.result), propensity_part)
+        exposures = audiences.exposures(guessed.select("ad", F.exp("guess").alias("lift")))
+        return (
+            guessed.join(exposures, "ad")
+            .withColumn(step.result, log_lift)
+            .withColumn(step.change, F.col(step.result) - F.col("guess"))
+            .drop("exposure", "guess")
         )
-        change = F.col(step.result) - F.col("guess")
-        return guessed.join(results, "ad").withColumn(step.change, change)
 
     passes: list[_Pass] = []
-    guess = F.lit(0.0)
+    fitted, guess = ads, F.lit(0.0)
     with successive_steps(clean.sparkSession) as store:
         for number in range(max_passes):
             remembered = [name for step in passes for name in (step.result, step.change)]
-            guessed = ads.select("ad", *_AD_COLUMNS, *remembered, guess.alias("guess"))
-            ads = store(refit(guessed, _Pass(number)))
-            latest, inner = _measure(ads, passes, number, user_count)
+            guessed = fitted.select("ad", "clicks", *remembered, guess.alias("guess"))
+            fitted = store(refit(guessed, _Pass(number)))
+            latest, inner = _measure(fitted, passes, number, audiences.user_count)
             if latest.error < tolerance:
-                lift = F.exp(F.col(latest.result) + latest.shift)
-                return materialize(ads.select(*_AD_COLUMNS, lift.alias("lift")))
+                lift = F.exp(F.col(latest.result) + latest.shift).alias("lift")
+                return materialize(ads.join(fitted.select("ad", lift), "ad").drop("ad"))
             if len(passes) > 1 and not latest.error < 2 * passes[-1].error:
                 # The blend overshot. A plain pass from the last good result always makes progress.
                 passes, inner = passes[-1:], np.ones((1, 1))

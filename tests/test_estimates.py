@@ -1,6 +1,8 @@
 """Sketches stay within their stated error, and iterative results match a plain solution."""
 
+import re
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 from datetime import timedelta
 
 import numpy as np
@@ -10,6 +12,8 @@ import pytest
 from adyield.analytics import journeys, sketches
 from adyield.models.lift import adjusted_ad_lift
 from adyield.queries import inputs
+from adyield.session import TASK_ROWS_SETTING, session_settings
+from adyield.sources.scratch import materialize
 from tests.support import (
     assert_same_rows,
     duckdb_over,
@@ -202,3 +206,31 @@ def test_lifts_settle_for_separate_audiences_with_many_clicks(spark, like_a_larg
     )
     lifts = dict(tuples(adjusted_ad_lift(clean, max_passes=40), "ad_id", "lift"))
     assert lifts == pytest.approx(plain_lifts(clean.toPandas()), rel=1e-6)
+
+
+def viewings(spark, count, user, ad):
+    counts = ["10 + id % 7 AS impressions", "pmod(xxhash64(id), 4) AS clicks"]
+    return spark.range(count).selectExpr(f"string({user}) user_id", f"string({ad}) ad_id", *counts)
+
+
+def test_a_pass_over_the_lifts_shuffles_no_rows_and_no_users(
+    spark, like_a_large_input, monkeypatch, capsys
+):
+    def watched(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr("adyield.models.lift.successive_steps", lambda _: nullcontext(watched))
+    clean = viewings(spark, 300, user="id div 3", ad="id % 40")
+    lifts = dict(tuples(adjusted_ad_lift(clean), "ad_id", "lift"))
+    assert lifts == pytest.approx(plain_lifts(clean.toPandas()), rel=1e-7)
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any(re.search("user|impressions", columns) for columns in shuffled)
+
+
+def test_lifts_count_a_user_with_more_ads_than_a_block_holds(spark):
+    everywhere = viewings(spark, 5_000, user="-1", ad="id")
+    clean = everywhere.union(viewings(spark, 9_000, user="id div 3", ad="id % 4500 + 1000"))
+    with session_settings(spark, {TASK_ROWS_SETTING: "400"}):
+        lifts = dict(tuples(adjusted_ad_lift(clean), "ad_id", "lift"))
+    assert lifts == pytest.approx(plain_lifts(clean.toPandas()), rel=1e-7)
