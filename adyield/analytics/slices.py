@@ -23,6 +23,7 @@ from adyield.operators.joins import join_skewed
 from adyield.operators.quantiles import exact_quantiles
 from adyield.operators.segments import DIMENSIONS, OVERALL, aggregate, by_dimension, measures
 from adyield.rules import WEEKDAYS
+from adyield.session import tasks_for
 from adyield.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ("ad_platform", "age_group", "device_type", "day_of_week")
@@ -38,8 +39,9 @@ def segment_cube(silver: DataFrame, dimensions: tuple[str, ...] = CUBE_DIMENSION
 
     A row with a null in a grouped column is left out of that subset, so a null in the result
     always means "all". ``cube`` with a distinct count would shuffle each row once per subset.
-    Here a user's rows are reduced to one per cell and brought together once; the subsets are then
-    formed, and the user counted in each, without moving them again.
+    Here a user's rows are reduced to one per cell, and the totals are rolled up from whole cells.
+    Only the count of users needs each user's cells in every subset. Those are formed after the
+    shuffle, in tasks that are sized for all subsets, so they are neither moved nor spilled.
     """
     parts = {
         "row_count": F.count("*"),
@@ -53,28 +55,41 @@ def segment_cube(silver: DataFrame, dimensions: tuple[str, ...] = CUBE_DIMENSION
     subsets = [
         list(compress(dimensions, chosen)) for chosen in product((0, 1), repeat=len(dimensions))
     ]
-    choices = (
+    choices = [
         F.struct(
-            F.lit(",".join(subset)).alias("grouped_by"),
+            F.lit(number).alias("subset"),
             *(F.lit(name in subset).alias(f"by_{name}") for name in dimensions),
         )
-        for subset in subsets
+        for number, subset in enumerate(subsets)
+    ]
+    labels = F.array(*(F.lit(",".join(subset)) for subset in subsets))
+
+    def in_every_subset(cells: DataFrame) -> DataFrame:
+        return (
+            cells.select("*", F.inline(F.array(*choices)))
+            .where(all_of(~F.col(f"by_{name}") | present(name) for name in dimensions))
+            .withColumns({name: F.when(F.col(f"by_{name}"), F.col(name)) for name in dimensions})
+            .select("subset", *cells.columns)
+        )
+
+    user_cells = materialize(
+        silver.groupBy("user_id", *dimensions).agg(*(parts[name].alias(name) for name in parts))
     )
-    user_cells = (
-        silver.groupBy("user_id", *dimensions)
-        .agg(*(part.alias(name) for name, part in parts.items()))
-        .repartition("user_id")
-        .select("*", F.inline(F.array(*choices)))
-        .where(all_of(~F.col(f"by_{name}") | present(name) for name in dimensions))
-        .withColumns({name: F.when(F.col(f"by_{name}"), F.col(name)) for name in dimensions})
-        .groupBy("user_id", "grouped_by", *dimensions)
-        .agg(*summed)
+    tasks = tasks_for(silver.sparkSession, user_cells.count() * len(subsets))
+    members = user_cells.where(present("user_id")).select("user_id", *dimensions)
+    users = (
+        in_every_subset(members.repartition(tasks, "user_id"))
+        .distinct()
+        .groupBy("subset", *dimensions)
+        .agg(F.count("*").alias("users"))
     )
     return (
-        user_cells.groupBy("grouped_by", *dimensions)
-        .agg(F.count("user_id").alias("users"), *summed)
+        in_every_subset(user_cells.groupBy(*dimensions).agg(*summed))
+        .unionByName(users, allowMissingColumns=True)
+        .groupBy("subset", *dimensions)
+        .agg(total("users").alias("users"), *summed)
         .select(
-            "grouped_by",
+            labels[F.col("subset")].alias("grouped_by"),
             *dimensions,
             "row_count",
             "users",

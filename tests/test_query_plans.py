@@ -5,9 +5,12 @@ import re
 import pytest
 
 from adyield import queries
+from adyield.analytics.slices import segment_cube
+from adyield.operators.kpis import to_silver
 from adyield.operators.pricing import price
 from adyield.queries import inputs
-from adyield.session import session_settings
+from adyield.session import TASK_ROWS_SETTING, session_settings
+from tests.support import interactions, tuples
 
 LAZY_QUERIES = [
     "clean_rows",
@@ -72,3 +75,24 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark, data_dir, plan
         for table in (bronze, inputs.silver_rows(spark, data_dir)):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(table, "codegen"))
             assert max(map(int, sizes)) < 8000
+
+
+def test_the_cube_counts_users_in_tasks_sized_for_all_subsets(spark, plan_of):
+    rows = [
+        {"user_id": f"U{user}", "ad_id": device, "device_type": device}
+        for user in range(100)
+        for device in ("Mobile", "Tablet")
+    ]
+    silver = to_silver(price(interactions(spark, *rows, {"user_id": None, "device_type": "TV"})))
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        cube = segment_cube(silver)
+    by_user = r"Input (.*)\nArguments: hashpartitioning\(user_id#\d+, (\d+)\)"
+    [(columns, tasks)] = re.findall(by_user, plan_of(cube))
+    assert int(tasks) >= 16 * len(rows) / 100 and "cents" not in columns
+    devices = cube.where("grouped_by IN ('', 'device_type')")
+    assert tuples(devices, "device_type", "row_count", "users") == [
+        ("Mobile", 100, 100),
+        ("TV", 1, 0),
+        ("Tablet", 100, 100),
+        (None, 201, 100),
+    ]
