@@ -22,6 +22,7 @@ from adyield.models.features import is_before
 from adyield.operators.pricing import price
 from adyield.queries import inputs
 from adyield.queries.predictions import CUTOFF
+from adyield.session import TASK_ROWS_SETTING, session_settings
 from adyield.sources.scratch import materialize
 from tests.support import (
     assert_same_rows,
@@ -178,6 +179,16 @@ def test_recommendations_are_the_exact_best_of_all_unseen_ads(spark):
     assert_same_rows(recommendations.recommend_ads(history, page_size=4).collect(), expected)
 
 
+def test_more_users_make_more_tasks_and_not_more_offers_in_each(spark):
+    history = spark.range(1_000).selectExpr(
+        "string(id) user_id", "string(id % 50) ad_id", "'c' ad_category", "1 clicks"
+    )
+    with session_settings(spark, {TASK_ROWS_SETTING: "500"}):
+        offers = recommendations.recommend_ads(history)
+        by_task = [rows for _, rows in offers.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 10 * 1_000 and max(by_task) <= 500
+
+
 def test_a_user_who_has_met_most_ads_is_spread_over_the_tasks(
     spark, like_a_large_input, monkeypatch, capsys
 ):
