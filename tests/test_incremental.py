@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -5,7 +6,8 @@ import pytest
 from adyield.plans.daily_gold import DailyGold
 from adyield.plans.live_silver import LiveSilver
 from adyield.queries import upkeep
-from adyield.session import session_settings
+from adyield.session import TASK_ROWS_SETTING, session_settings
+from adyield.sources.buckets import write_buckets
 from adyield.sources.versioned import BUCKET_SETTING
 from tests.support import assert_matches_sql, at, corrections, files_under, interactions, tuples
 
@@ -130,3 +132,32 @@ def test_merges_into_bucketed_silver_equal_a_rebuild(spark, awkward_dir, like_a_
     with session_settings(spark, {BUCKET_SETTING: "40000"}):
         for query in (upkeep.silver_incremental_merge, upkeep.corrections_upsert):
             assert_matches_sql(query(spark, str(awkward_dir)), query.__name__, awkward_dir)
+
+
+def test_a_large_delivery_is_shuffled_once_and_written_once(
+    spark, silver, tmp_path, monkeypatch, capsys
+):
+    def watched(rows, *layout):
+        rows.explain("formatted")
+        write_buckets(rows, *layout)
+
+    monkeypatch.setattr("adyield.sources.versioned.write_buckets", watched)
+    first = [{"ingest_order": 1000 + user, "user_id": f"U{user}"} for user in range(300)]
+    late = [{"ingest_order": user, "user_id": f"U{user}"} for user in range(200, 500)]
+    with session_settings(spark, {BUCKET_SETTING: "4000", TASK_ROWS_SETTING: "100"}):
+        for change_id, rows in {"first": first, "late": late, "late again": late}.items():
+            silver.merge_delivery(change_id, interactions(spark, *rows))
+            plan = capsys.readouterr().out
+            assert len(re.findall(r"\) Exchange\nInput .*landing_url#", plan)) == 1
+    assert len(list((tmp_path / "pairs" / "data").iterdir())) == 3
+    assert tuples(silver.read(), "ingest_order") == [
+        (order,) for order in (*range(200, 500), *range(1000, 1200))
+    ]
+    assert tuples(silver.change_counts("late")) == [(200, 100, 0, 200 * 172)]
+    assert tuples(silver.change_counts("late again")) == [(0, 0, 0, 0)]
+
+
+def test_merges_dealt_straight_into_buckets_equal_a_rebuild(spark, awkward_dir):
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        for query in (upkeep.silver_incremental_merge, upkeep.corrections_upsert):
+            assert_matches_sql(query(spark, str(awkward_dir)), query.__name__, awkward_dir)
