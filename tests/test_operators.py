@@ -1,6 +1,7 @@
 """The skew-proof building blocks, each against a plain version of the same thing."""
 
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -11,20 +12,22 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adyield.analytics import attribution, competition
-from adyield.operators import profiling
+from adyield.operators import cleaning, profiling
 from adyield.operators.components import connected_components
 from adyield.operators.joins import BROADCAST_SETTING, BucketedRows, fits_broadcast, join_skewed
+from adyield.operators.pricing import price
 from adyield.operators.quantiles import exact_quantiles
 from adyield.operators.running import BLOCK, in_blocks, running
 from adyield.operators.similarity import overlapping_sets
 from adyield.schemas import INTERACTIONS
-from adyield.session import session_settings
+from adyield.session import TASK_ROWS_SETTING, session_settings
 from adyield.sources.scratch import materialize
 from adyield.sources.tables import read_table
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    interactions,
     records,
     tuples,
     write_parquet,
@@ -186,3 +189,28 @@ def test_attribution_paths_may_span_many_blocks(spark, awkward_dir):
     raw = read_table(spark, awkward_dir, "ad_interactions")
     credited = attribution.conversion_attribution(raw, touches_per_block=7)
     assert_matches_sql(credited, "conversion_attribution", awkward_dir)
+
+
+def test_rejected_rows_are_found_with_one_shuffle(spark, like_a_large_input, capsys):
+    rows = interactions(spark, {"age": 5}, {}, {"clicks": None}, {"user_id": "kept"})
+    rejected = cleaning.rejected_rows(price(rows))
+    rejected.explain()
+    assert re.findall("Exchange|Join", capsys.readouterr().out) == ["Exchange"]
+    assert tuples(rejected, "ingest_order", "reason", "first_ingest_order", "counts_differ") == [
+        (1, "bad_age", None, None),
+        (2, "duplicate", 1, False),
+        (3, "duplicate", 1, True),
+    ]
+
+
+def test_the_copies_of_a_crowded_pair_are_rejected_where_they_lie(spark, like_a_large_input):
+    copies = [{"user_id": None, "conversion": None if n % 2 else 1} for n in range(1, 301)]
+    others = [{"user_id": f"U{n // 2}"} for n in range(100)]
+    priced = price(interactions(spark, *copies, *others)).repartition(8, "ingest_order")
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        rejected = cleaning.rejected_rows(priced)
+    assert tuples(rejected, "ingest_order", "first_ingest_order", "counts_differ") == [
+        *((order, 1, order % 2 == 0) for order in range(2, 301)),
+        *((order, order - 1, False) for order in range(302, 401, 2)),
+    ]
+    assert max(n for _, n in rejected.groupBy(F.spark_partition_id()).count().collect()) <= 100
