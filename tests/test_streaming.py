@@ -6,13 +6,16 @@ from contextlib import contextmanager
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from adyield.operators.kpis import to_silver
 from adyield.plans import bronze
 from adyield.schemas import CORRECTIONS, INTERACTIONS
+from adyield.session import TASK_ROWS_SETTING, session_settings
 from adyield.sources.exports import Exports
 from adyield.sources.files import Files
 from adyield.sources.tables import stream_parquet
+from adyield.sources.versioned import BUCKET_SETTING, VersionedTable
 from adyield.streaming.corrections import CorrectionMatch
 from adyield.streaming.ingest import BronzeIngest
 from adyield.streaming.monitors import HourlySpend, WastedSpendAlerts
@@ -160,3 +163,22 @@ def test_a_running_job_sets_late_and_undated_rows_aside(spark, tmp_path):
         query.stop()
     assert tuples(job.read(), "hour_start", "row_count") == [(at(hours=0), 1)]
     assert tuples(job.late_rows(), "ingest_order") == [(2,), (3,)]
+
+
+def test_a_large_batch_is_stored_once_and_no_pair_crowds_a_task(spark, tmp_path, monkeypatch):
+    deal, rows_by_task = VersionedTable.deal, []
+
+    def watched(*arguments, **layout):
+        rows = deal(*arguments, **layout)
+        rows_by_task.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "deal", watched)
+    rows = records(*({"user_id": f"U{user}"} for user in range(400)), *[{"user_id": None}] * 300)
+    write_parquet(tmp_path / "feed" / "part.parquet", rows, INTERACTIONS)
+    with session_settings(spark, {BUCKET_SETTING: "4000", TASK_ROWS_SETTING: "100"}):
+        feed = stream_parquet(spark, str(tmp_path / "feed"), INTERACTIONS)
+        silver = SilverStream(spark, tmp_path / "job").catch_up(feed)
+    assert tuples(silver, "ingest_order") == [(order,) for order in range(1, 402)]
+    [folder] = (tmp_path / "job" / "silver" / "pairs" / "data").iterdir()
+    assert len(list(folder.glob("*.parquet"))) == len(rows_by_task) and max(rows_by_task) <= 100
