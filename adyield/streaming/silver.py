@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adyield.functions.columns import present
 from adyield.functions.numbers import cents, divide_half_even, total
 from adyield.operators.segments import with_budget_advice
-from adyield.plans.live_silver import LiveSilver
+from adyield.plans.live_silver import SMALL_SPLITS, LiveSilver
 from adyield.rules import DEFAULT_RULES, Rules
 from adyield.schemas import RAW
 from adyield.sources.versioned import VersionedTable
@@ -22,6 +22,8 @@ class SilverStream(StreamJob):
     file order wins however late it comes, so the stored table serves as the state.
     """
 
+    settings = SMALL_SPLITS
+
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, path, rules)
         self.silver = LiveSilver(spark, f"{path}/silver", rules)
@@ -40,6 +42,8 @@ class PlatformAdvice(StreamJob):
     they displaced, so silver is never aggregated again.
     """
 
+    settings = SMALL_SPLITS
+
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, path, rules)
         self._silver = LiveSilver(spark, f"{path}/silver", rules)

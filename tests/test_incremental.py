@@ -8,7 +8,7 @@ from adyield.plans.live_silver import LiveSilver
 from adyield.queries import upkeep
 from adyield.session import TASK_ROWS_SETTING, session_settings
 from adyield.sources.buckets import write_buckets
-from adyield.sources.versioned import BUCKET_SETTING
+from adyield.sources.versioned import BUCKET_SETTING, VersionedTable
 from tests.support import assert_matches_sql, at, corrections, files_under, interactions, tuples
 
 
@@ -161,3 +161,18 @@ def test_merges_dealt_straight_into_buckets_equal_a_rebuild(spark, awkward_dir):
     with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
         for query in (upkeep.silver_incremental_merge, upkeep.corrections_upsert):
             assert_matches_sql(query(spark, str(awkward_dir)), query.__name__, awkward_dir)
+
+
+def test_a_large_delivery_is_priced_after_its_shuffle(spark, silver, monkeypatch):
+    deal, shuffled = VersionedTable.deal, set()
+
+    def watched(table, rows, **layout):
+        shuffled.update(rows.columns)
+        return deal(table, rows, **layout)
+
+    monkeypatch.setattr(VersionedTable, "deal", watched)
+    users = ({"user_id": f"U{user}"} for user in range(20))
+    with session_settings(spark, {TASK_ROWS_SETTING: "10"}):
+        silver.merge_delivery("first", interactions(spark, *users))
+    assert "clicks" in shuffled and not shuffled & {"amount_spent", "conversion_value", "in_silver"}
+    assert tuples(silver.read(), "amount_spent") == [(1.72,)] * 20

@@ -3,11 +3,13 @@ import tempfile
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adyield.session import session_settings
+from adyield.sources.buckets import write_buckets
 from adyield.sources.files import Files
 from adyield.sources.lake import STAMP_FORMAT, SnapshotNotFound
 from adyield.sources.scratch import (
@@ -124,6 +126,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
 
 
+def test_rows_dealt_into_buckets_are_written_as_they_come(spark, tmp_path):
+    rows = spark.range(1000).repartition(4, "id").sortWithinPartitions(F.desc("id"))
+    rows = rows.withColumn("place", F.monotonically_increasing_id())
+    write_buckets(rows, str(tmp_path / "rows"), ["id"], 4, is_dealt=True)
+    files = [pq.read_table(file)["place"].to_pylist() for file in tmp_path.glob("rows/*.parquet")]
+    assert len(files) == 4 and sum(map(len, files)) == 1000
+    assert all(places == sorted(places) for places in files)
+
+
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):

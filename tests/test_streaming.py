@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adyield.operators.kpis import to_silver
 from adyield.plans import bronze
+from adyield.plans.live_silver import LiveSilver
 from adyield.schemas import CORRECTIONS, INTERACTIONS
 from adyield.session import TASK_ROWS_SETTING, session_settings
 from adyield.sources.exports import Exports
@@ -182,3 +183,31 @@ def test_a_large_batch_is_stored_once_and_no_pair_crowds_a_task(spark, tmp_path,
     assert tuples(silver, "ingest_order") == [(order,) for order in range(1, 402)]
     [folder] = (tmp_path / "job" / "silver" / "pairs" / "data").iterdir()
     assert len(list(folder.glob("*.parquet"))) == len(rows_by_task) and max(rows_by_task) <= 100
+
+
+def test_a_batch_of_wide_rows_is_dealt_by_its_bytes(spark, tmp_path, deliver):
+    # The address is made up for the test.
+    wide = {"landing_url": "https://shop.example/" + "x" * 2000}
+    users = [*(f"U{user}" for user in range(4000)), *[None] * 900]
+    with session_settings(spark, {TASK_ROWS_SETTING: "4000"}):
+        job = SilverStream(spark, tmp_path / "job")
+        silver = deliver(job, *({"user_id": user, **wide} for user in users))
+    assert tuples(silver, "ingest_order") == [(order,) for order in range(1, 4002)]
+    buckets = (tmp_path / "job" / "silver").rglob("*.parquet")
+    assert max(pq.read_metadata(bucket).num_rows for bucket in buckets) <= 400
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(None, "16m"), ("64m", "64m")])
+def test_silver_batches_come_in_small_splits_unless_the_session_says_otherwise(
+    spark, tmp_path, deliver, monkeypatch, chosen, expected
+):
+    setting, merge, seen = "spark.sql.files.maxPartitionBytes", LiveSilver.merge_delivery, []
+
+    def watched(silver, change_id, batch):
+        seen.append(batch.sparkSession.conf.get(setting))
+        merge(silver, change_id, batch)
+
+    monkeypatch.setattr(LiveSilver, "merge_delivery", watched)
+    with session_settings(spark, {setting: chosen} if chosen else {}):
+        assert deliver(SilverStream(spark, tmp_path / "job"), {}).count() == 1
+        assert seen == [expected] and spark.conf.get(setting, None) == chosen
