@@ -211,3 +211,20 @@ def test_silver_batches_come_in_small_splits_unless_the_session_says_otherwise(
     with session_settings(spark, {setting: chosen} if chosen else {}):
         assert deliver(SilverStream(spark, tmp_path / "job"), {}).count() == 1
         assert seen == [expected] and spark.conf.get(setting, None) == chosen
+
+
+def test_a_backlog_of_silver_is_cut_into_small_splits(spark, tmp_path, monkeypatch):
+    merge, splits = LiveSilver.merge_delivery, []
+
+    def watched(silver, change_id, batch):
+        splits.append(batch.rdd.getNumPartitions())
+        merge(silver, change_id, batch)
+
+    monkeypatch.setattr(LiveSilver, "merge_delivery", watched)
+    for number, row in enumerate(records(*[{}] * 8)):
+        write_parquet(tmp_path / "feed" / f"{number}.parquet", [row], INTERACTIONS)
+    large_files = {"spark.sql.files.openCostInBytes": "8m", "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, large_files):
+        feed = stream_parquet(spark, str(tmp_path / "feed"), INTERACTIONS)
+        SilverStream(spark, tmp_path / "job").catch_up(feed)
+    assert splits == [4]
